@@ -97,6 +97,8 @@ class EpochClock:
         return epoch.cast("double") * self.seconds_per_epoch + self.genesis
 
 
-REWARD_CALENDAR = Calendar.before(date(2025, 2, 13), date(2025, 8, 13))
+# The default periods: 26 Thursdays for rewards, and 27 Saturdays for stake.
+REWARD_CALENDAR_END = date(2025, 8, 13)
+REWARD_CALENDAR = Calendar.before(date(2025, 2, 13), REWARD_CALENDAR_END)
 STAKE_CALENDAR = Calendar.through(date(2024, 8, 24), date(2025, 2, 22))
 CLOCK = EpochClock()

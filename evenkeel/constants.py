@@ -12,8 +12,9 @@ FALLBACK_PRICE = 1.0
 DAILY_BUDGET = 1296.0
 NETWORK_DAILY_MAX = 7200.0
 
-# Reward network: the trust score from which a slot is taken for a validator, and the day on
-# which subnets got prices of their own.
+# Reward network: the subnets collected unless others are named, the trust score from which a slot
+# is taken for a validator, and the day on which subnets got prices of their own.
+DEFAULT_SUBNETS = (64,)
 VALIDATOR_TRUST = 0.05
 PRICES_BEGIN = date(2025, 2, 13)
 

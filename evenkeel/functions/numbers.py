@@ -50,7 +50,7 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def magnitude_band(value: Column | str, per_doubling: int = 512) -> Column:
+def magnitude_band(value: Column | str, per_doubling: int) -> Column:
     """Number the narrow, logarithmically spaced range that a finite value falls in.
 
     The number never falls as the value rises, and does not depend on the rest of the data. Doubles

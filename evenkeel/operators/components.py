@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.schemas import columns
 from evenkeel.sources.workspace import materialize
@@ -28,7 +29,7 @@ def link_through(df: DataFrame, member: str, shared: str) -> DataFrame:
     Members are tied to the smallest of them rather than to each other, so a value shared by ``n``
     members gives ``n - 1`` edges. Nulls link nothing.
     """
-    pairs = df.select(shared, member).dropna().distinct()
+    pairs = known(df, shared, member).select(shared, member).distinct()
     hubs = (
         pairs.groupBy(shared)
         .agg(F.min(member).alias("a"), F.count("*").alias("members"))

@@ -1,7 +1,8 @@
 """Exact distributions and concentration measures of groups that are too large for one task.
 
-Rows are first reduced to a histogram, so equal values are combined before the shuffle. The distinct
-values are then ranked band by band (see :mod:`evenkeel.operators.running`).
+Most measures need ranks. For those, rows are first reduced to a histogram, so that equal values are
+combined before the shuffle, and the distinct values are then ranked band by band (see
+:mod:`evenkeel.operators.running`). The Gini alone has a cheaper way, :func:`gini`.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,22 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
 from evenkeel.functions import measures
-from evenkeel.functions.numbers import as_column, is_finite, magnitude_band
-from evenkeel.operators.running import sampled_band, sum_before, sum_overall, with_running
+from evenkeel.functions.numbers import as_column, is_finite
+from evenkeel.operators.filters import known
+from evenkeel.operators.running import (
+    sampled_band,
+    sum_before,
+    sum_overall,
+    value_band,
+    with_running,
+)
+
+# monotonically_increasing_id numbers the rows of a partition in its lower 33 bits.
+_ROW_IDS_PER_PARTITION = 1 << 33
+
+
+def _usable(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
+    return known(df, *by).where(is_finite(value))
 
 
 def histogram(df: DataFrame, value: Column | str, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -20,10 +35,7 @@ def histogram(df: DataFrame, value: Column | str, by: Sequence[str], *extra: Col
 
     Rows with a null group key, or with a value that is null, NaN or infinite, are left out.
     """
-    usable = is_finite(value)
-    for key in by:
-        usable &= F.col(key).isNotNull()
-    groups = df.where(usable).groupBy(*by, as_column(value).alias("value"))
+    groups = _usable(df, value, by).groupBy(*by, as_column(value).alias("value"))
     return groups.agg(F.count("*").alias("holders"), *extra)
 
 
@@ -44,7 +56,7 @@ def _rank(values: DataFrame, by: Sequence[str], band: Column | None) -> DataFram
 
 def rank_amounts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to a histogram the columns that :mod:`evenkeel.functions.measures` works on."""
-    return _rank(values, by, magnitude_band("value"))
+    return _rank(values, by, value_band(values, "value"))
 
 
 def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,14 +68,18 @@ def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return _rank(values, by, None)
 
 
-def merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge summaries of value ranges that do not overlap into one summary per key."""
-    lower = Window.partitionBy(*keys).orderBy("smallest").rowsBetween(Window.unboundedPreceding, -1)
+def merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Merge the summaries of a group's consecutive value ranges, which ascend along ``order``.
+
+    A summary has the range's ``holders``, their ``amount``, the ``smallest`` value, and ``gaps``:
+    the summed distance between all pairs of its holders.
+    """
+    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     holders, amount = F.col("holders"), F.col("amount")
     gaps_to_lower = amount * F.sum(holders).over(lower) - holders * F.sum(amount).over(lower)
     return (
         ranges.withColumn("gaps", F.col("gaps") + F.coalesce(gaps_to_lower, F.lit(0.0)))
-        .groupBy(*keys)
+        .groupBy(*by)
         .agg(
             F.sum(holders).alias("holders"),
             F.sum(amount).alias("amount"),
@@ -80,25 +96,35 @@ def gini(
     epsilon: float = GINI_EPSILON,
     of_shares: bool = False,
 ) -> DataFrame:
-    """The exact ``gini``, ``holder_count`` and ``total`` of each group.
+    """The exact ``gini``, ``holder_count`` and ``total`` of each group, in one shuffle of the rows.
+
+    The rows are sorted across tasks by group and value, which gives every task the same load
+    whatever the sizes of the groups. Each task sums up its piece of a group through the covariance
+    of value and position (Lerman and Yitzhaki, 1984), and the pieces are merged. Where the cuts
+    fall has no effect on the result, and a task that is run again gets the same rows.
 
-    Cheaper than ranking, because band summaries only travel upwards and nothing is joined back.
     With ``of_shares``, ``epsilon`` is added to each value's share of the total instead of to the
     value, without a pass to compute those shares.
     """
-    values = histogram(df, as_column(value).cast("double"), by).select(
-        *by,
-        "holders",
-        magnitude_band("value").alias("_band"),
-        F.col("value").alias("smallest"),
-        (F.col("value") * F.col("holders")).alias("amount"),
-        F.lit(0.0).alias("gaps"),
+    values = _usable(df, value, by).select(*by, as_column(value).cast("double").alias("value"))
+    # The source partition lets the sort cut through a long run of equal values.
+    in_order = (
+        values.withColumn("source", F.spark_partition_id())
+        .repartitionByRange(*by, "value", "source")
+        .sortWithinPartitions(*by, "value")
+        .withColumns({"piece": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+    )
+    position = F.col("row") % _ROW_IDS_PER_PARTITION
+    pieces = in_order.groupBy(*by, "piece").agg(
+        F.count("*").alias("holders"),
+        F.sum("value").alias("amount"),
+        (2 * F.count("*") * F.covar_pop(position, "value")).alias("gaps"),
+        F.min("value").alias("smallest"),
     )
-    groups = merge_ranges(merge_ranges(values, [*by, "_band"]), by)
     holders, amount = F.col("holders"), F.col("amount")
     lift = amount * epsilon if of_shares else epsilon
     coefficient = measures.gini_from_gaps(F.col("gaps"), holders, amount, F.col("smallest"), lift)
-    return groups.select(
+    return merge_ranges(pieces, by, "piece").select(
         *by, coefficient.alias("gini"), holders.alias("holder_count"), amount.alias("total")
     )
 

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import magnitude_band
-from evenkeel.operators.running import next_value, sum_before, with_running
+from evenkeel.operators.running import next_value, sum_before, value_band, with_running
 
 
 def boundaries(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,7 +32,7 @@ def level_changes(intervals: DataFrame, by: Sequence[str], on_calendar: bool = T
         changes.where(change != 0),
         by,
         ["position"],
-        None if on_calendar else magnitude_band("position", per_doubling=64),
+        None if on_calendar else value_band(changes, "position"),
         level_before=sum_before(change),
         next_position=next_value(F.col("position")),
     )
@@ -52,11 +51,12 @@ def constant_spells(intervals: DataFrame, by: Sequence[str], on_calendar: bool =
 def presence_changes(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     """``position`` and ``change``: +1 where a key opens its first interval, -1 after its last."""
     change = (F.signum("level") - F.signum("level_before")).cast("int")
-    return level_changes(intervals, by).where(change != 0).select("position", change.alias("change"))
+    crossings = level_changes(intervals, by).where(change != 0)
+    return crossings.select("position", change.alias("change"))
 
 
 def active_at(intervals: DataFrame) -> DataFrame:
-    """One row per interval and whole ``position`` in it: a point-in-interval join, sans join."""
+    """One row per interval and whole ``position`` in it, as a point-in-interval join would give."""
     positions = F.explode(F.sequence("start", F.col("end") - 1))
     filled = intervals.where(F.col("start") < F.col("end")).withColumn("position", positions)
     return filled.drop("start", "end")

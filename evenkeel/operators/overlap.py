@@ -9,6 +9,7 @@ last and proposes no pair, yet it counts in full when a proposed pair is measure
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import sum_before, sum_overall, with_running
 from evenkeel.sources.workspace import materialize
@@ -27,7 +28,7 @@ def similar_sets(
     Returns ``set_a`` < ``set_b``, their sizes ``size_a`` and ``size_b``, ``shared`` and
     ``jaccard``. Repeated rows count once and null members not at all.
     """
-    members = df.select(F.col(set_id).alias("id"), F.col(member).alias("member")).dropna()
+    members = known(df, set_id, member).select(set_id, member).toDF("id", "member")
     ranked = materialize(_rank_by_rarity(members.distinct()))
     pairs = _count_shared(_candidates(ranked, min_shared, min_jaccard), ranked)
 
@@ -77,7 +78,8 @@ def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: float) -> DataF
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small.id") < F.col("large.id"))
     )
-    possible = reaches(F.least("small_left", "large_left"), (small_size + large_size) * part_of_both)
+    most_shared = F.least("small_left", "large_left")
+    possible = reaches(most_shared, (small_size + large_size) * part_of_both)
     proposed = prefixes("small", 2 * part_of_both).join(prefixes("large", min_jaccard), "member")
     return proposed.where(in_order & possible).select("small", "large").distinct()
 
@@ -85,5 +87,6 @@ def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: float) -> DataF
 def _count_shared(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
     members = ranked.select("id", "member")
     of_small = attach(candidates.withColumn("id", F.col("small.id")), members, ["id"])
-    in_large = attach(of_small.withColumn("id", F.col("large.id")), members, ["id", "member"], "semi")
-    return in_large.groupBy("small", "large").agg(F.count("*").alias("shared"))
+    sought = of_small.withColumn("id", F.col("large.id"))
+    in_both = attach(sought, members, ["id", "member"], "semi")
+    return in_both.groupBy("small", "large").agg(F.count("*").alias("shared"))

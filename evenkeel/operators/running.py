@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The most keys that are fetched to cut an order into bands.
-MAX_SPLITTERS = 4096
+from evenkeel.functions.numbers import magnitude_band
+
+# Limits on how finely an order is cut. In between, it follows the number of shuffle partitions.
+MIN_CUTS = 32
+MAX_CUTS = 4096
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,8 @@ def with_running(
         *(run.summarize(run.value).alias(name) for name, run in columns.items())
     )
     bands = Window.partitionBy(*by).orderBy("_band")
-    across = summaries.select(
-        *keys,
-        F.struct(*(run.over(F.col(name), bands).alias(name) for name, run in columns.items())).alias(
-            "_across"
-        ),
-    )
+    from_other_bands = (run.over(F.col(name), bands).alias(name) for name, run in columns.items())
+    across = summaries.select(*keys, F.struct(*from_other_bands).alias("_across"))
     combined = {
         name: run.combine(F.col(name), F.col("_across")[name]) for name, run in columns.items()
     }
@@ -96,14 +95,23 @@ def with_running(
     return inside.join(across, keys).withColumns(combined).drop("_band", "_across")
 
 
+def _cut_count(df: DataFrame) -> int:
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(tasks, MIN_CUTS), MAX_CUTS)
+
+
+def value_band(df: DataFrame, number: str) -> Column:
+    """Bands for a number, so fine that values within a factor of two can occupy every task."""
+    return magnitude_band(number, per_doubling=_cut_count(df))
+
+
 def sampled_band(df: DataFrame, key: str) -> Column:
     """Bands of about equal size for a key of any ordered type, such as text.
 
     The cuts are the keys of a few pseudo-random rows. They become literals of the plan, so a task
     that is run again sees the same bands. They affect the balance of the work, never the result.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = df.orderBy(F.xxhash64(*df.columns)).limit(min(4 * tasks, MAX_SPLITTERS)).select(key)
+    drawn = df.orderBy(F.xxhash64(*df.columns)).limit(_cut_count(df)).select(key)
     cuts = sorted({row[key] for row in drawn.collect()} - {None})
     if not cuts:
         return F.lit(0)

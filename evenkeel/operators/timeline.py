@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.calendars import Calendar
 from evenkeel.constants import SECONDS_PER_DAY
 from evenkeel.functions.dates import time_slot, unix_bounds, utc_date, utc_midnight
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import max_before, with_running
 from evenkeel.operators.unions import union_all
@@ -72,7 +73,7 @@ def asof_join(
         rows.select(*instant), quotes.select(*instant, F.struct(time, *payload).alias("_quote"))
     )
     timeline = with_running(
-        events.dropna(subset=instant).groupBy(*instant).agg(F.max("_quote").alias("_quote")),
+        known(events, *instant).groupBy(*instant).agg(F.max("_quote").alias("_quote")),
         keys,
         [time],
         F.coalesce(time_slot(time, _ASOF_BAND_SECONDS), F.lit(0)),

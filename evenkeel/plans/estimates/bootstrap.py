@@ -55,12 +55,14 @@ def gini_bootstrap_interval(
 
 def _bins(rewarded: DataFrame) -> DataFrame:
     below, holders = F.col("holders_below"), F.col("holders")
-    first, last = (
-        whole_quotient(rank * RANK_BINS, F.col("all_holders")) for rank in (below, below + holders - 1)
+    bin_key = F.struct(
+        whole_quotient(below * RANK_BINS, F.col("all_holders")).alias("first_rank"),
+        whole_quotient((below + holders - 1) * RANK_BINS, F.col("all_holders")).alias("last_rank"),
+        magnitude_band("value", BINS_PER_DOUBLING).alias("magnitude"),
     )
     return (
         rank_amounts(histogram(rewarded, "incentive", ["date"]), ["date"])
-        .groupBy("date", F.struct(first, last, magnitude_band("value", BINS_PER_DOUBLING)).alias("bin"))
+        .groupBy("date", bin_key.alias("bin"))
         .agg(
             F.min("value").alias("smallest"),
             F.sum(holders).alias("holders"),

@@ -49,7 +49,7 @@ def gini_from_summaries(summaries: DataFrame) -> DataFrame:
         .withColumns({"smallest": F.col("amount") / F.col("holders"), "gaps": F.lit(0.0)})
     )
     estimate = clamp(F.col("gaps") / (F.col("holders") * F.col("amount")), 0.0, 1.0)
-    return merge_ranges(bands, period).select(
+    return merge_ranges(bands, period, "band").select(
         *period, F.col("holders").alias("miner_count"), estimate.alias("gini_estimate")
     )
 
@@ -110,7 +110,7 @@ def approx_heavy_entities(validators: DataFrame, min_share: float = 0.01) -> Dat
     cut = 0.9 * min_share
     most_above_cut = int(1 / cut) + 1
     counters = max(FREQUENT_ITEM_COUNTERS, 50 * most_above_cut)
-    top = F.call_function("approx_top_k", F.col("entity_id"), F.lit(most_above_cut), F.lit(counters))
+    top = F.expr(f"approx_top_k(entity_id, {most_above_cut}, {counters})")
     return (
         validators.agg(top.alias("top"), F.count("*").alias("total_validators"))
         .select(F.inline("top").alias("entity_id", "count_estimate"), "total_validators")

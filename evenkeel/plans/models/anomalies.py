@@ -26,6 +26,7 @@ PROPORTIONS = {
 _IQR_DEVIATIONS = 1.349
 # In natural logarithms: however uniform a subnet is, being 25% off is one deviation at most.
 _MIN_DEVIATION = 0.25
+_LOG_STEP = 0.02
 
 
 def miner_anomaly_scores(observations: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -42,14 +43,8 @@ def miner_anomaly_scores(observations: DataFrame, threshold: float = 6.0) -> Dat
         )
     )
     patterns = share_of_total(readings.groupBy("pattern").count(), "count", [])
-    # Rounded logarithms take a bounded number of values, which bounds the percentile's memory.
     peers = ["netuid", "rewarded"]
-    typical = readings.groupBy(*peers).agg(
-        *(
-            F.percentile(F.rint(F.col(name) * 50) / 50, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles")
-            for name in PROPORTIONS
-        )
-    )
+    typical = readings.groupBy(*peers).agg(*map(_quartiles, PROPORTIONS))
 
     deviations = {name: _deviation(name) for name in PROPORTIONS}
     deviations["rare_pattern"] = F.sqrt(2 * F.ln(1 / F.col("share")))
@@ -85,6 +80,12 @@ def _log_ratio(numerator: str, denominator: str | None) -> Column:
     return log(numerator) if denominator is None else log(numerator) - log(denominator)
 
 
+def _quartiles(name: str) -> Column:
+    # Logarithms in fixed steps take a bounded number of values, which bounds the memory needed.
+    stepped = F.rint(F.col(name) / _LOG_STEP) * _LOG_STEP
+    return F.percentile(stepped, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles")
+
+
 def _deviation(name: str) -> Column:
     lower, median, upper = (F.get(f"{name}_quartiles", at) for at in range(3))
     spread = F.greatest((upper - lower) / _IQR_DEVIATIONS, F.lit(_MIN_DEVIATION))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK, PRICES_BEGIN
 from evenkeel.functions.numbers import clamp, finite_or, is_finite, is_positive
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.plans.rewards.feeds import SLOT, current_readings
 from evenkeel.plans.rewards.records import AMOUNTS, SUBNET_DAY
@@ -28,10 +29,12 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
         return F.lit((positives + 1) / (rows + 2))
 
     examples = training.select(
-        array_to_vector(F.array(*inputs)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.array(*inputs)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (value * weight for value, weight in zip(inputs, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -93,7 +96,7 @@ def _dropout_examples(history: DataFrame) -> DataFrame:
     # In subnet tokens, so that stakes before and after prices began are comparable.
     stake = finite_or(F.try_divide("stake_tao_value", "alpha_price"), None)
     miners = (
-        history.where(F.col("hotkey").isNotNull())
+        known(history, "hotkey")
         .groupBy(*SUBNET_DAY, "hotkey")
         .agg(
             F.max(incentive).alias("incentive"),

@@ -21,7 +21,9 @@ def entity_traits(history: DataFrame) -> DataFrame:
     rows = holdings(history)
     weeks = rows.select("week").distinct()
     span = weeks.agg(
-        F.struct(F.count("*").alias("weeks"), F.min("week").alias("first"), F.max("week").alias("last"))
+        F.struct(
+            F.count("*").alias("weeks"), F.min("week").alias("first"), F.max("week").alias("last")
+        )
     )
     count = F.col("validator_count")
 

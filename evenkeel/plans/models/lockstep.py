@@ -1,9 +1,9 @@
 """Find miners that come, go and earn in lockstep although their keys look unrelated.
 
 A miner's *moves* are the weekly changes of its log incentive, less the mean change in its subnet.
-Two miners are linked if they were first and last seen on the same dates, and their moves go the same
-way every week, except perhaps around one reading of each. Such miners have a signature in common,
-so links come from grouping: no pair of miners is ever compared, and no link is missed.
+Two miners are linked if they were first and last seen on the same dates, and their moves go the
+same way every week, except perhaps around one reading of each. Such miners have a signature in
+common, so links come from grouping: no pair of miners is ever compared, and no link is missed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
 from evenkeel.functions.numbers import NEGLIGIBLE, is_positive
-from evenkeel.operators.components import connected_components, link_through, with_component
+from evenkeel.operators.components import connected_components, link_through
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
-from evenkeel.plans.rewards.owners import owner_links
+from evenkeel.plans.rewards.owners import clustered_keys
 from evenkeel.plans.rewards.records import SUBNET_DAY
 from evenkeel.sources.workspace import materialize
 
@@ -30,14 +31,16 @@ def hidden_operator_detection(
 ) -> DataFrame:
     """One row per member of each group in lockstep that spans several seemingly separate operators.
 
-    A signature counts only if it has ``min_moves``, and enough of them that fewer than
-    ``max_chance`` of the miners with the same tenure are expected to share it by accident.
-    ``known_operator`` is the member's cluster of linked owners, null if the feed never names one.
-    ``cohesion`` is the mean cosine between the members' moves, and so also weighs their sizes;
-    groups that reach ``min_cohesion`` are marked ``likely_one_operator``.
+    A signature counts only if it has ``min_moves``, and so many that if moves were coin tosses, at
+    most ``max_chance`` other miners of the same tenure would be expected to share it. Some groups
+    are accidents all the same, which their ``cohesion`` gives away: it is 1 if the members' moves
+    are equal, and about 0.7 if only their directions agree. Groups that reach ``min_cohesion`` are
+    marked ``likely_one_operator``. ``known_operator`` is a member's cluster of linked owners, null
+    if the feed never names an owner.
     """
     miners = materialize(_miner_moves(history).where(F.size("moves") >= min_moves))
-    links = link_through(_signatures(miners, min_moves, max_chance), "miner", "signature")
+    signatures = materialize(_signatures(miners, min_moves, max_chance))
+    links = link_through(signatures, "miner", "signature")
     groups = connected_components(links).toDF("miner", "group_id")
     members = materialize(
         attach(miners.join(groups, "miner"), _known_operators(observations), ["hotkey"], "left")
@@ -47,9 +50,7 @@ def hidden_operator_detection(
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_miners"), F.count_distinct(operator).alias("group_operators")
     )
-    count = F.col("group_miners")
-    cohesion = (F.col("squared_length") - count) / (count * (count - 1))
-    suspects = sizes.where(F.col("group_operators") > 1).join(_summed_directions(members), "group_id")
+    suspects = sizes.where(F.col("group_operators") > 1).join(_cohesion(members), "group_id")
     return attach(members, suspects, ["group_id"]).select(
         "group_id",
         *MINER,
@@ -58,16 +59,16 @@ def hidden_operator_detection(
         F.size("moves").cast("long").alias("move_count"),
         "group_miners",
         "group_operators",
-        cohesion.alias("cohesion"),
-        (cohesion >= min_cohesion).alias("likely_one_operator"),
+        "cohesion",
+        (F.col("cohesion") >= min_cohesion).alias("likely_one_operator"),
     )
 
 
 def _miner_moves(history: DataFrame) -> DataFrame:
-    """Each miner's tenure and its ``moves`` in date order, of which the calendar bounds the number."""
+    """Each miner's tenure and its ``moves`` in date order; the calendar bounds their number."""
     level = F.ln(F.max(F.when(is_positive("incentive"), F.col("incentive"))))
     levels = (
-        history.where(F.col("hotkey").isNotNull()).groupBy(*MINER, "date").agg(level.alias("level"))
+        known(history, "hotkey").groupBy(*MINER, "date").agg(level.alias("level"))
     )
     miner = Window.partitionBy(*MINER)
     week_before = miner.orderBy(F.unix_date("date")).rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK)
@@ -114,24 +115,24 @@ def _signatures(miners: DataFrame, min_moves: int, max_chance: float) -> DataFra
 
 
 def _known_operators(observations: DataFrame) -> DataFrame:
-    """Each hotkey's cluster. All owners of a hotkey are in one cluster, so any of them names it."""
-    owned = observations.select("hotkey", "coldkey").dropna().distinct()
-    owners = owned.groupBy("hotkey").agg(F.min("coldkey").alias("coldkey"))
-    clustered = with_component(owners, "coldkey", owner_links(observations), "known_operator")
-    return clustered.drop("coldkey")
+    """Each hotkey's cluster. It has just one, because sharing a hotkey is what links owners."""
+    clusters = clustered_keys(observations).withColumnRenamed("cluster_id", "known_operator")
+    return known(clusters, "hotkey").select("hotkey", "known_operator").distinct()
 
 
-def _summed_directions(members: DataFrame) -> DataFrame:
-    """The ``squared_length`` of the sum of each group's moves, taken as vectors of length one.
+def _cohesion(members: DataFrame) -> DataFrame:
+    """Each group's median, over its dates, of how nearly equal the members' moves are.
 
-    For ``n`` members it equals ``n`` plus the cosines of all ordered pairs.
+    On one date that is the mean product of two members' moves over their mean square. The products
+    follow from the sum and the sum of squares, without forming pairs.
     """
-    length = F.sqrt(F.aggregate("moves.size", F.lit(0.0), lambda total, size: total + size * size))
+    size, movers = F.col("size"), F.count("*")
+    squares = F.sum(size * size)
+    agreement = F.try_divide(F.sum(size) ** 2 - squares, (movers - 1) * squares)
     return (
-        members.withColumn("length", length)
-        .select("group_id", "length", F.inline("moves"))
+        members.select("group_id", F.inline("moves"))
         .groupBy("group_id", "date")
-        .agg(F.sum(F.col("size") / F.col("length")).alias("coordinate"))
+        .agg(agreement.alias("agreement"))
         .groupBy("group_id")
-        .agg(F.sum(F.col("coordinate") ** 2).alias("squared_length"))
+        .agg(F.median("agreement").alias("cohesion"))
     )

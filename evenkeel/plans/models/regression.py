@@ -24,11 +24,12 @@ def incentive_regression(history: DataFrame, min_rows: int = 30) -> DataFrame:
     rows = filter_rewarded(history).where(usable).withColumn("stake", F.log1p(stake))
 
     variables = sorted([*INPUTS, TARGET])
+    pairs = combinations_with_replacement(variables, 2)
     moments = rows.groupBy("netuid").agg(
         F.count("*").alias("row_count"),
         F.least(*map(varies, variables)).alias("all_vary"),
         *(F.avg(name).alias(f"mean_{name}") for name in variables),
-        *(F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in combinations_with_replacement(variables, 2)),
+        *(F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in pairs),
     )
 
     determinant = _determinant(INPUTS)

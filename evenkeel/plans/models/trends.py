@@ -71,11 +71,8 @@ def subnet_gini_forecast(history: DataFrame, horizon: int = 4, min_past: int = 8
         F.element_at("past", -1).alias("carried_gini"),
         F.col("fit.level").alias("forecast_gini"),
     )
-    return (
-        series.where(is_test)
-        .join(forecasts, "netuid")
-        .select("date", "netuid", F.col("gini").alias("actual_gini"), "carried_gini", "forecast_gini")
-    )
+    actual = series.where(is_test).select("date", "netuid", F.col("gini").alias("actual_gini"))
+    return actual.join(forecasts, "netuid").select(*actual.columns, "carried_gini", "forecast_gini")
 
 
 def _smooth(values: Column, rate: Column, horizon: int) -> Column:

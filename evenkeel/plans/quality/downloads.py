@@ -113,7 +113,9 @@ def fetch_completeness(miner_pages: DataFrame, price_pages: DataFrame) -> DataFr
     missing = F.coalesce(F.max(read_page) - F.count(read_page), F.lit(0))
     return pages.groupBy("endpoint", "fetch_id").agg(
         F.min("date").alias("date"),
-        *(F.sum(name).alias(name) for name in ("response_count", "throttled_count", "failed_count")),
+        F.sum("response_count").alias("response_count"),
+        F.sum("throttled_count").alias("throttled_count"),
+        F.sum("failed_count").alias("failed_count"),
         F.count(read_page).alias("pages_read"),
         F.max(read_page).alias("last_page"),
         missing.alias("missing_pages"),

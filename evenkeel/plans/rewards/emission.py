@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import DAILY_BUDGET, NETWORK_DAILY_MAX
 from evenkeel.functions.numbers import format_metric, is_positive, sum_or_zero
 from evenkeel.operators.distribution import exact_median
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.shares import allocate_budget
 from evenkeel.plans.rewards.history import filter_rewarded
@@ -70,7 +71,7 @@ def emission_series(
 ) -> DataFrame:
     """The daily emission, normalized and as reported, against the network's maximum."""
     totals = daily_emission_totals(history, budget)
-    return totals.where(F.col("normalized_emission").isNotNull()).select(
+    return known(totals, "normalized_emission").select(
         "date",
         "normalized_emission",
         "largest_emission",
@@ -105,4 +106,4 @@ def emission_unit_outliers(history: DataFrame, factor: float = 100.0) -> DataFra
     medians = exact_median(rates, rate, SUBNET_DAY).withColumnRenamed("median", "median_rate")
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
     judged = attach(rates, medians, SUBNET_DAY).withColumn("direction", direction)
-    return judged.where(F.col("direction").isNotNull())
+    return known(judged, "direction")

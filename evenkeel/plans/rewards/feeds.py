@@ -1,14 +1,16 @@
 """Reduce the continuous miner and price feeds, which repeat and reorder rows, to daily facts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.functions.dates import utc_date
 from evenkeel.functions.numbers import is_finite
+from evenkeel.operators.filters import known
 from evenkeel.operators.latest import last_seen, latest_by_version
 from evenkeel.plans.rewards.records import SLOT_DAY, SUBNET_DAY
 
 SLOT = ("netuid", "uid")
+# What it takes to tell which slot a reading is of, and whether it is the newest.
+READING_IDENTITY = (*SLOT, "obs_id", "block_number", "observed_at")
 
 
 def dated(feed: DataFrame) -> DataFrame:
@@ -17,17 +19,17 @@ def dated(feed: DataFrame) -> DataFrame:
 
 
 def daily_readings(dated_observations: DataFrame, *fields: str) -> DataFrame:
-    """Each slot's newest reading of each date, with ``fields``. Applying it again changes nothing."""
+    """Each slot's newest reading of each date, with ``fields``."""
     return _newest(dated_observations, SLOT_DAY, fields)
 
 
 def current_readings(observations: DataFrame, *fields: str) -> DataFrame:
     """Each slot's newest reading of all, with ``fields``. Readings without a uid name no slot."""
-    return _newest(observations.where(F.col("uid").isNotNull()), SLOT, fields)
+    return _newest(known(observations, "uid"), SLOT, fields)
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.where(F.col("netuid").isNotNull() & is_finite("price"))
+    return known(ticks, "netuid").where(is_finite("price"))
 
 
 def daily_tick_prices(dated_ticks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from evenkeel.calendars import REWARD_CALENDAR, Calendar
 from evenkeel.constants import FALLBACK_PRICE
 from evenkeel.functions.numbers import is_positive
 from evenkeel.functions.valuation import daily_emission, stake_value
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.timeline import sample_windows
 from evenkeel.plans.rewards.feeds import daily_readings, daily_tick_prices
@@ -84,9 +85,8 @@ def miner_history_from_feed(
     miners = daily_readings(sampled, "hotkey", *AMOUNTS, "active").withColumn(
         "trust", F.coalesce("trust", F.lit(0.0))
     )
-    for amount in AMOUNTS:
-        miners = miners.where(F.col(amount).isNotNull())
-    return value_miners(miners, daily_tick_prices(sample_windows(ticks, calendar, "observed_at")))
+    prices = daily_tick_prices(sample_windows(ticks, calendar, "observed_at"))
+    return value_miners(known(miners, *AMOUNTS), prices)
 
 
 def subnet_totals(history: DataFrame) -> DataFrame:

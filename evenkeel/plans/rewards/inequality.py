@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import GINI_EPSILON, VALIDATOR_TRUST
 from evenkeel.functions.numbers import is_finite, snap_to_zero, whole_quotient
 from evenkeel.operators.distribution import gini, histogram, rank_amounts
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach, attach_per_day
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.records import SUBNET_DAY
@@ -27,7 +28,8 @@ def incentive_gini(
 def incentive_gini_low_trust(history: DataFrame, max_trust: float = VALIDATOR_TRUST) -> DataFrame:
     """The daily Gini without likely validators, and how much was left out with them."""
     kept = F.col("kept")
-    rows = filter_rewarded(history).withColumn("kept", (F.col("trust") < max_trust).eqNullSafe(True))
+    is_low_trust = F.coalesce(F.col("trust") < max_trust, F.lit(False))
+    rows = filter_rewarded(history).withColumn("kept", is_low_trust)
     sides = gini(rows, "incentive", ["date", "kept"], of_shares=True)
 
     def sum_where(side: Column, name: str) -> Column:
@@ -70,7 +72,7 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
 
     If winners merely take turns, the rolling figure is well below the daily one.
     """
-    rows = filter_rewarded(history).where(F.col("hotkey").isNotNull())
+    rows = known(filter_rewarded(history), "date", "hotkey")
     earned = rows.groupBy("date", "hotkey").agg(F.sum("incentive").alias("incentive"))
 
     # Per date: its total, and the windows that it is part of.

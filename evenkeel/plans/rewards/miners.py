@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import DAILY_BUDGET, DAYS_PER_WEEK
 from evenkeel.functions.numbers import correlation, snap_to_zero
 from evenkeel.operators.distribution import mean_ranks
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.latest import first_per_key, highest_first
 from evenkeel.operators.shares import allocate_budget
@@ -20,7 +21,7 @@ def hotkey_reward_totals(history: DataFrame, budget: float = DAILY_BUDGET) -> Da
     """Each hotkey's rewards when every subnet splits its own daily budget, and its longest run."""
     allocated = allocate_budget(filter_rewarded(history), "incentive", SUBNET_DAY, budget)
     hotkeys = (
-        allocated.where(F.col("hotkey").isNotNull())
+        known(allocated, "hotkey")
         .groupBy("hotkey")
         .agg(
             F.sum("allocation").alias("total_emission"),
@@ -40,7 +41,7 @@ def hotkey_reward_totals(history: DataFrame, budget: float = DAILY_BUDGET) -> Da
 
 def top_miners_by_subnet(history: DataFrame, count: int = 5) -> DataFrame:
     """The best-rewarded miners of each date and subnet, with their share of its incentive."""
-    rows = filter_rewarded(history).where(F.col("uid").isNotNull())
+    rows = known(filter_rewarded(history), "uid")
     slots = first_per_key(
         rows.select(*SLOT_DAY, "block", "hotkey", "incentive"),
         SLOT_DAY,
@@ -62,7 +63,7 @@ def top_miners_by_subnet(history: DataFrame, count: int = 5) -> DataFrame:
 
 def slot_turnover(history: DataFrame) -> DataFrame:
     """How many of a subnet's slots kept or changed their holder since the week before."""
-    rows = history.select(*SLOT_DAY, "block", "hotkey").dropna(subset=["uid", "hotkey"])
+    rows = known(history, "uid", "hotkey").select(*SLOT_DAY, "block", "hotkey")
     holders = first_per_key(rows, SLOT_DAY, [highest_first("block"), "hotkey"])
     now, before = F.col("now"), F.col("before")
     kept, replaced = F.col("kept"), F.col("replaced")
@@ -84,7 +85,7 @@ def slot_turnover(history: DataFrame) -> DataFrame:
 
 def miner_cohort_retention(history: DataFrame) -> DataFrame:
     """How many of the miners first rewarded on a date are rewarded on each later date."""
-    rows = filter_rewarded(history).where(F.col("hotkey").isNotNull())
+    rows = known(filter_rewarded(history), "hotkey")
     members = rows.groupBy("netuid", "hotkey").agg(F.collect_set("date").alias("dates"))
     counts = (
         members.select(F.array_min("dates").alias("cohort_date"), F.explode("dates").alias("date"))
@@ -119,7 +120,7 @@ def miner_cohort_retention(history: DataFrame) -> DataFrame:
 def incentive_rank_persistence(history: DataFrame) -> DataFrame:
     """Spearman's correlation between a subnet's scores on a date and a week earlier."""
     keys = (*SUBNET_DAY, "hotkey")
-    rows = filter_rewarded(history).where(F.col("hotkey").isNotNull())
+    rows = known(filter_rewarded(history), "hotkey")
     scores = rows.groupBy(*keys).agg(F.max("incentive").alias("score"))
     pairs = materialize(_beside_week_before(scores, keys, "score", "inner").drop("hotkey"))
 

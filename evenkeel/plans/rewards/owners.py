@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import BLOCKING_SHARE, MAJORITY_SHARE
 from evenkeel.operators.components import connected_components, link_through, with_component
 from evenkeel.operators.distribution import concentration
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.overlap import similar_sets
 from evenkeel.operators.shares import share_of_total
@@ -15,6 +16,7 @@ from evenkeel.plans.rewards.feeds import daily_readings, dated
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.inequality import incentive_gini
 from evenkeel.plans.rewards.records import SUBNET_DAY
+from evenkeel.sources.workspace import materialize
 
 
 def owner_incentive_gini(observations: DataFrame) -> DataFrame:
@@ -53,14 +55,19 @@ def dominance_alerts(
 
 
 def owner_links(observations: DataFrame) -> DataFrame:
-    """The connected components of owners, where two are linked if they have held the same hotkey."""
+    """The connected components of owners; two are linked if they have held the same hotkey."""
     return connected_components(link_through(observations, "coldkey", "hotkey"))
 
 
+def clustered_keys(observations: DataFrame) -> DataFrame:
+    """Each owner once per hotkey that it was seen with, and its ``cluster_id``."""
+    held = materialize(known(observations, "coldkey").select("hotkey", "coldkey").distinct())
+    return with_component(held, "coldkey", owner_links(held), "cluster_id")
+
+
 def owner_clusters(observations: DataFrame) -> DataFrame:
     """Every owner with its cluster, named after the smallest coldkey, and the cluster's size."""
-    held = observations.where(F.col("coldkey").isNotNull()).select("hotkey", "coldkey").distinct()
-    clustered = with_component(held, "coldkey", owner_links(observations), "cluster_id")
+    clustered = clustered_keys(observations)
     sizes = clustered.groupBy("cluster_id").agg(
         F.count_distinct("coldkey").alias("cluster_owners"),
         F.count_distinct("hotkey").alias("cluster_hotkeys"),
@@ -104,7 +111,7 @@ def subnet_owner_overlap(
 
 def _owned_rewards(observations: DataFrame) -> DataFrame:
     readings = daily_readings(dated(observations), "coldkey", "incentive")
-    return filter_rewarded(readings).where(F.col("coldkey").isNotNull())
+    return known(filter_rewarded(readings), "date", "coldkey")
 
 
 def _earnings(rewards: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import FALLBACK_PRICE, SECONDS_PER_DAY
 from evenkeel.functions.dates import time_slot, utc_midnight
+from evenkeel.operators.filters import known
 from evenkeel.operators.timeline import asof_join
 from evenkeel.plans.rewards.feeds import dated, usable_ticks
 from evenkeel.plans.rewards.history import with_token_values
@@ -20,7 +21,8 @@ def observation_asof_valuation(
     observations: DataFrame, ticks: DataFrame, max_age_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
     """Value every reading at the price standing at that moment, or at the fallback price."""
-    readings = observations.select("obs_id", "netuid", "observed_at", "stake", "emission").distinct()
+    deliveries = known(observations, "netuid", "observed_at")
+    readings = deliveries.select("obs_id", "netuid", "observed_at", "stake", "emission").distinct()
     quotes = usable_ticks(ticks).select(*_TICK)
     priced = asof_join(readings, quotes, ["netuid"], "observed_at", "tick_id", max_age_seconds)
     valued = with_token_values(

@@ -39,7 +39,8 @@ def miner_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def miner_history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weekly table of valued miners from the continuous feeds."""
     return history.miner_history_from_feed(
-        load_table(spark, data_dir, "miner_observations"), load_table(spark, data_dir, "price_ticks")
+        load_table(spark, data_dir, "miner_observations"),
+        load_table(spark, data_dir, "price_ticks"),
     )
 
 
@@ -226,7 +227,8 @@ def subnet_owner_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_asof_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each reading at the price of its own moment."""
     return prices.observation_asof_valuation(
-        load_table(spark, data_dir, "miner_observations"), load_table(spark, data_dir, "price_ticks")
+        load_table(spark, data_dir, "miner_observations"),
+        load_table(spark, data_dir, "price_ticks"),
     )
 
 

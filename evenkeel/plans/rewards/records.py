@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json_values as json
+from evenkeel.operators.filters import known
 from evenkeel.operators.latest import latest_by_version
 from evenkeel.sources.documents import parse_once
 from evenkeel.sources.pages import page_records
@@ -22,16 +23,17 @@ def parse_prices(price_pages: DataFrame) -> DataFrame:
         netuid=json.whole_number(record, "netuid"),
         price=json.number(record, "price", default=0.0),
     )
-    usable = parsed.dropna(subset=["netuid", "price"])
+    usable = known(parsed, "netuid", "price")
     return usable.select(F.col("request_date").alias("date"), "netuid", "price", *ARRIVAL)
 
 
 def daily_prices(price_pages: DataFrame) -> DataFrame:
     """Per date and subnet, the last ``price`` to arrive and the ``record_count``."""
+    last_price = F.max_by("price", F.struct(*ARRIVAL))
     return (
         parse_prices(price_pages)
         .groupBy(*SUBNET_DAY)
-        .agg(F.max_by("price", F.struct(*ARRIVAL)).alias("price"), F.count("*").alias("record_count"))
+        .agg(last_price.alias("price"), F.count("*").alias("record_count"))
     )
 
 

@@ -1,6 +1,10 @@
-SELECT weeks.date AS week_start, netuid, count(*) AS day_count,
-    max(gini) FILTER (days.date = weeks.date) AS sampled_gini,
+WITH week_days AS (
+    SELECT sampled.date AS week_start, sampled.date + unnest(range(7))::INT AS date
+    FROM (${sampled_dates}) AS sampled
+)
+SELECT week_start, netuid, count(*) AS day_count,
+    max(gini) FILTER (date = week_start) AS sampled_gini,
     avg(gini) AS mean_gini, min(gini) AS min_gini, max(gini) AS max_gini
-FROM (${sampled_dates}) AS weeks
-JOIN (${daily_subnet_gini}) AS days ON days.date BETWEEN weeks.date AND weeks.date + 6
-GROUP BY weeks.date, netuid
+FROM (${daily_subnet_gini}) LEFT JOIN week_days USING (date)
+GROUP BY week_start, netuid
+HAVING count(week_start) > 0

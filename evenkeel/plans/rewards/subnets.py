@@ -53,15 +53,20 @@ def subnet_gini_daily_fill(history: DataFrame) -> DataFrame:
 def pre_post_concentration(history: DataFrame, turning_point: date = PRICES_BEGIN) -> DataFrame:
     """Each subnet's mean Gini and number of miners before a date and from that date on."""
     is_pre = F.col("date") < F.lit(turning_point)
-    periods = {"pre": is_pre, "post": ~is_pre}
-    figures = (("dates", F.count, "date"), ("gini", F.avg, "gini"), ("miners", F.avg, "miner_count"))
-    aggregates = [
-        aggregate(F.when(in_period, F.col(column))).alias(f"{period}_{name}")
-        for name, aggregate, column in figures
-        for period, in_period in periods.items()
-    ]
-    compared = subnet_gini(history).groupBy("netuid").agg(*aggregates)
-    return compared.withColumn("gini_change", snap_to_zero(F.col("post_gini") - F.col("pre_gini")))
+    gini, miners = F.col("gini"), F.col("miner_count")
+    return (
+        subnet_gini(history)
+        .groupBy("netuid")
+        .agg(
+            F.count_if(is_pre).alias("pre_dates"),
+            F.count_if(~is_pre).alias("post_dates"),
+            F.avg(F.when(is_pre, gini)).alias("pre_gini"),
+            F.avg(F.when(~is_pre, gini)).alias("post_gini"),
+            F.avg(F.when(is_pre, miners)).alias("pre_miners"),
+            F.avg(F.when(~is_pre, miners)).alias("post_miners"),
+        )
+        .withColumn("gini_change", snap_to_zero(F.col("post_gini") - F.col("pre_gini")))
+    )
 
 
 def gini_participation_correlation(history: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def gini_participation_correlation(history: DataFrame) -> DataFrame:
 
 
 def sampling_day_bias(observations: DataFrame, calendar: Calendar = REWARD_CALENDAR) -> DataFrame:
-    """A subnet's Gini on each sampled day, next to its range over the week that the day stands for."""
+    """A subnet's Gini on each sampled day, next to its range over the week the day stands for."""
     day = F.col("date")
     readings = daily_readings(dated(observations).where(calendar.covers(day)), "incentive")
     return (

@@ -123,8 +123,8 @@ def backfill_history(
     ]
     for step in batched(pending, dates_per_step):
         wanted = F.col("request_date").isin(*step)
-        rows = miner_history(miner_pages.where(wanted), price_pages.where(wanted), subnets, calendar)
-        table.replace(step, rows)
+        miners, prices = miner_pages.where(wanted), price_pages.where(wanted)
+        table.replace(step, miner_history(miners, prices, subnets, calendar))
         for day in step:
             (ledger / day.isoformat()).touch()
     return pending

@@ -51,7 +51,8 @@ def stake_concentration(
     """The weekly measures of an entity history, by default filled forward to every day."""
     counts = histogram(history.withColumn("date", utc_date("week")), "validator_count", ["date"])
     weekly = measure_counts(counts, threshold)
-    return (forward_fill_daily(weekly) if daily else weekly).withColumn("date", utc_midnight("date"))
+    series = forward_fill_daily(weekly) if daily else weekly
+    return series.withColumn("date", utc_midnight("date"))
 
 
 def stake_concentration_true_daily(

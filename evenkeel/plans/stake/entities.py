@@ -10,7 +10,6 @@ from evenkeel.functions.dates import utc_midnight
 from evenkeel.operators.components import connected_components, link_through, with_component
 from evenkeel.operators.distribution import histogram, rank_counts
 from evenkeel.operators.joins import attach, attach_per_day
-from evenkeel.operators.shares import share_of_total
 from evenkeel.plans.stake.concentration import holdings, measure_counts
 from evenkeel.plans.stake.history import holding_histogram
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from evenkeel.calendars import CLOCK, STAKE_CALENDAR, Calendar
 from evenkeel.constants import DAYS_PER_WEEK, SECONDS_PER_DAY
 from evenkeel.functions.dates import utc_date, utc_midnight
-from evenkeel.functions.numbers import clamp, magnitude_band, whole_quotient
+from evenkeel.functions.numbers import clamp, whole_quotient
 from evenkeel.operators.intervals import boundaries, presence_changes
 from evenkeel.operators.running import sum_before, with_running
 from evenkeel.operators.unions import union_all
 from evenkeel.plans.stake.history import on_calendar, owned
 
+_EPOCHS_PER_BAND = 1024
+
 
 def active_validators_by_epoch(
     validators: DataFrame, calendar: Calendar = STAKE_CALENDAR
@@ -27,7 +29,8 @@ def active_validators_by_epoch(
             "end": clamp(F.col("exit_epoch"), first - 1, last + 1).cast("long"),
         }
     )
-    flows = _flows(intervals, range(first - 1, last + 1), magnitude_band("position"))
+    band = F.floor(F.col("position") / _EPOCHS_PER_BAND)
+    flows = _flows(intervals, range(first - 1, last + 1), band)
     return flows.where(F.col("position").between(first, last)).select(
         F.col("position").alias("epoch"),
         "active_validators",

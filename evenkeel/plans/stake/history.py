@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.calendars import CLOCK, STAKE_CALENDAR, Calendar, EpochClock
 from evenkeel.functions.dates import utc_midnight
+from evenkeel.operators.filters import known
 from evenkeel.operators.intervals import active_at, constant_spells
 
 
@@ -18,7 +19,7 @@ def is_active(epoch: int) -> Column:
 
 def owned(validators: DataFrame) -> DataFrame:
     """The validators that belong to an entity."""
-    return validators.where(F.col("entity_id").isNotNull())
+    return known(validators, "entity_id")
 
 
 def on_calendar(validators: DataFrame, calendar: Calendar, clock: EpochClock = CLOCK) -> DataFrame:
@@ -58,7 +59,8 @@ def holding_histogram(validators: DataFrame, calendar: Calendar) -> DataFrame:
 
 def entity_holding_spells(validators: DataFrame) -> DataFrame:
     """Each entity's whole history, as the longest ranges of epochs with a constant count."""
-    intervals = owned(validators).withColumnsRenamed({"activation_epoch": "start", "exit_epoch": "end"})
+    bounds = {"activation_epoch": "start", "exit_epoch": "end"}
+    intervals = owned(validators).withColumnsRenamed(bounds)
     return constant_spells(intervals, ["entity_id"], on_calendar=False).withColumnsRenamed(
         {"start": "from_epoch", "end": "to_epoch", "level": "validator_count"}
     )

@@ -25,7 +25,8 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the snapshot's documents into a JSON Lines archive."""
-    return jobs.archive_snapshot(_snapshot(spark, data_dir), fresh_folder(spark, "snapshot_archive"))
+    output = fresh_folder(spark, "snapshot_archive")
+    return jobs.archive_snapshot(_snapshot(spark, data_dir), output)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

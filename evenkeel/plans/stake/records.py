@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import UNKNOWN_ENTITY
 from evenkeel.functions import json_values as json
+from evenkeel.operators.filters import known
 from evenkeel.operators.latest import first_per_key
 from evenkeel.sources.documents import parse_once
 
@@ -21,12 +22,16 @@ def examine_records(records: DataFrame) -> DataFrame:
     record, fields = F.col("record"), F.col("fields")
     parsed = parse_once(
         records.withColumn("fields", F.coalesce(json.field(record, "validator"), record)),
-        misshapen=F.when(~json.is_object(record), "record").when(~json.is_object(fields), "validator"),
+        has_fields=json.is_object(fields),
         entity_id=json.text(fields, "withdrawal_credentials", default=UNKNOWN_ENTITY),
         **{name: json.epoch(fields, name) for name in EPOCHS},
     )
-    fault = F.coalesce("misshapen", *(F.when(F.col(name).isNull(), name) for name in EPOCHS))
-    return parsed.withColumn("fault", fault).drop("misshapen")
+    not_an_object = F.when(json.is_object(record), "validator").otherwise("record")
+    fault = F.coalesce(
+        F.when(~F.col("has_fields"), not_an_object),
+        *(F.when(F.col(name).isNull(), name) for name in EPOCHS),
+    )
+    return parsed.withColumn("fault", fault).drop("has_fields")
 
 
 def parse_validators(records: DataFrame, strict: bool = True) -> DataFrame:
@@ -59,8 +64,8 @@ def describe_archive(records: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The validators whose owner or interval differs between a stored table and a newer snapshot."""
-    parsed = parse_validators(records, strict=False).dropna(subset=["validator_index"])
+    """The validators whose owner or interval differs between a stored table and a snapshot."""
+    parsed = known(parse_validators(records, strict=False), "validator_index")
     fresh = first_per_key(parsed, ["validator_index"], ORIGIN)
     old, new = F.col("old"), F.col("new")
     both = stored.select("validator_index", F.struct(*HOLDING).alias("old")).join(

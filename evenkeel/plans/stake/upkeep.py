@@ -22,18 +22,18 @@ class EntityHistoryTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schemas.columns(schemas.ENTITY_HISTORY, week_date=schemas.DATE)
-        self._table = PartitionedTable(spark, path, schema, "week_date")
+        self.weeks = PartitionedTable(spark, path, schema, "week_date")
 
     def start_from(self, history: DataFrame) -> None:
-        self._table.overwrite(history.withColumn("week_date", utc_date("week")))
+        self.weeks.overwrite(history.withColumn("week_date", utc_date("week")))
 
     def load_period(self, validators: DataFrame, calendar: Calendar) -> None:
         """Replace the calendar's weeks by holdings rebuilt from ``validators``."""
         rows = entity_history(validators, calendar).withColumn("week_date", utc_date("week"))
-        self._table.replace(calendar.dates, rows)
+        self.weeks.replace(calendar.dates, rows)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("week_date")
+        return self.weeks.read().drop("week_date")
 
 
 class ValidatorTable:
@@ -52,7 +52,7 @@ class ValidatorTable:
     def start_from(self, validators: DataFrame) -> None:
         unversioned = {name: F.lit(None).cast("long") for name in VERSION}
         rows = validators.withColumns({**unversioned, "outcome": F.lit("unchanged")})
-        self.buckets.overwrite(_bucketed(rows))
+        self.buckets.overwrite(self.bucketed(rows))
 
     def upsert(self, updates: DataFrame) -> list[int]:
         """Apply each validator's winning update, and return the buckets that had any.
@@ -66,35 +66,36 @@ class ValidatorTable:
             "seen_epoch",
             ["update_id"],
         )
-        touched = self.buckets.partitions_of(_bucketed(updates))
-        self.buckets.rewrite(touched, lambda stored: _bucketed(_merge(stored, winners)))
+        touched = self.buckets.partitions_of(self.bucketed(updates))
+        self.buckets.rewrite(touched, lambda stored: self.bucketed(_merge(stored, winners)))
         return touched
 
     def read(self) -> DataFrame:
         """The records, with the ``outcome`` of the last update that was applied to each."""
         return self.buckets.read().drop("update_id", "bucket")
 
-
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", id_bucket("validator_index", _INDEXES_PER_BUCKET))
+    @staticmethod
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", id_bucket("validator_index", _INDEXES_PER_BUCKET))
 
 
 def _merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        age = F.struct(highest_first("seen_epoch").alias("epoch"), "update_id")
-        packed = F.struct(F.struct(*RECORD).alias("record"), *VERSION, age.alias("age"))
-        return rows.withColumn(name, packed).drop(*RECORD, *VERSION)
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("validator_index", F.struct(*RECORD, *VERSION, "outcome").alias(side))
+
+    def record(side: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in RECORD))
+
+    def age(side: str) -> Column:
+        return F.struct(highest_first(f"{side}.seen_epoch").alias("epoch"), f"{side}.update_id")
 
     old, new = F.col("old"), F.col("new")
-    keeps_old: Column = new.isNull() | (old["age"] <= new["age"])
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(keeps_old, F.col("outcome"))
-        .when(old["record"] == new["record"], "unchanged")
-        .otherwise("updated")
-    )
-    both = side(stored, "old").join(side(winners, "new"), "validator_index", "full")
-    chosen = both.select(
-        "validator_index", F.when(keeps_old, old).otherwise(new).alias("row"), outcome.alias("outcome")
+    outcome = F.when(record("old") == record("new"), "unchanged").otherwise("updated")
+    merged = (
+        F.when(old.isNull(), new)
+        .when(new.isNull() | (age("old") <= age("new")), old)
+        .otherwise(new.withField("outcome", outcome))
     )
-    return chosen.select("validator_index", "row.record.*", "row.seen_epoch", "row.update_id", "outcome")
+    incoming = winners.withColumn("outcome", F.lit("inserted"))
+    both = packed(stored, "old").join(packed(incoming, "new"), "validator_index", "full")
+    return both.withColumn("merged", merged).select("validator_index", "merged.*")

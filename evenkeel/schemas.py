@@ -31,6 +31,11 @@ def columns(base: StructType | None = None, /, **types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in (inherited | types).items()])
 
 
+def pick(schema: StructType, *names: str) -> StructType:
+    """Some of a schema's columns."""
+    return StructType([schema[name] for name in names])
+
+
 PRICE_PAGES = columns(
     response_id=BIGINT,
     fetch_id=BIGINT,

@@ -17,7 +17,8 @@ _STRICT = {
 def _parse(body: Column, *fields: str) -> Column:
     # The parser reaches "complete" only if the body is exactly one JSON value.
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, ", ".join([*fields, "complete boolean", "rejected string"]), _STRICT)
+    schema = ", ".join([*fields, "complete boolean", "rejected string"])
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def _is_clean(parsed: Column) -> Column:

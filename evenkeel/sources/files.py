@@ -26,14 +26,22 @@ class Location:
             return set()
         return {entry.getPath().getName() for entry in self._system.listStatus(self._path)}
 
-    def size(self) -> int:
-        """The bytes stored at or below this location, which may be a glob."""
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this location, which may be a glob, and their bytes."""
         matches = self._system.globStatus(self._path) or ()
-        return sum(self._system.getContentSummary(entry.getPath()).getLength() for entry in matches)
+        parts = [self._system.getContentSummary(entry.getPath()) for entry in matches]
+        return sum(part.getFileCount() for part in parts), sum(part.getLength() for part in parts)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def move_to(self, target: Location) -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def remove(self) -> None:
         """Delete this location. Only for what the current run has made itself."""
         self._system.delete(self._path, True)

@@ -44,11 +44,13 @@ class PartitionedTable:
         self._folders = (key, *subkeys)
         self._root = Location(spark, path)
 
+    def is_new(self) -> bool:
+        """Whether no rows have been stored or staged yet."""
+        return not self._stored_folders(None) and not (self._root / _STAGING).names()
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the files of the others."""
-        present = {name for name in self._root.names() if name.startswith(f"{self.key}=")}
-        if partitions is not None:
-            present &= set(map(self._folder, partitions))
+        present = self._stored_folders(partitions)
         if not present:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
@@ -88,9 +90,13 @@ class PartitionedTable:
         self.recover()
         if not partitions:
             return
+        changed = change(self.read(partitions)).select(*self.schema.names)
+        if not self._stored_folders(partitions):
+            self.put(changed)
+            return
+
         staged = self._root / _STAGING / uuid.uuid4().hex
         seen = Observation()
-        changed = change(self.read(partitions)).select(*self.schema.names)
         self._observed(changed, seen).write.parquet(staged.uri)
         (staged / _READY).touch()
         self._publish(staged)
@@ -123,9 +129,13 @@ class PartitionedTable:
         writer.parquet(self._root.uri, mode="overwrite", compression="snappy")
 
     def _empty(self, partitions: Collection[Partition]) -> None:
+        if not partitions:
+            return
         nothing = empty_table(self.spark, self.schema).drop(*self._folders)
-        for name in set(map(self._folder, partitions)) & self._root.names():
+        for name in self._stored_folders(partitions):
             nothing.write.parquet(f"{self._root.uri}/{name}", mode="overwrite")
 
-    def _folder(self, partition: Partition) -> str:
-        return f"{self.key}={partition}"
+    def _stored_folders(self, partitions: Collection[Partition] | None) -> set[str]:
+        if partitions is None:
+            return {name for name in self._root.names() if name.startswith(f"{self.key}=")}
+        return self._root.names() & {f"{self.key}={partition}" for partition in partitions}

@@ -59,7 +59,8 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     documents = scan_parquet(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).size() < cores * _ROW_GROUP_BYTES:
+    files, size = Location(spark, path).usage()
+    if max(files, size // _ROW_GROUP_BYTES) < cores:
         return documents.repartition(cores, schema.names[0])
     return documents
 

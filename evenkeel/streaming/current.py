@@ -1,4 +1,4 @@
-"""Live tables of the present state: who holds each slot, and how many validators each entity has."""
+"""Live tables of the present: who holds each slot, and how many validators each entity has."""
 
 from datetime import date
 
@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from evenkeel import schemas
 from evenkeel.calendars import CLOCK
 from evenkeel.operators.shares import share_of_total
-from evenkeel.plans.rewards.feeds import current_readings
+from evenkeel.plans.rewards.feeds import READING_IDENTITY, current_readings
 from evenkeel.plans.stake.history import is_active, owned
 from evenkeel.plans.stake.upkeep import ValidatorTable
 from evenkeel.sources.partitioned import PartitionedTable, id_bucket
-from evenkeel.sources.tables import empty_table
 
-SLOT_FIELDS = ("observed_at", "hotkey", "coldkey", "stake", "incentive", "active")
+SLOT_FIELDS = ("hotkey", "coldkey", "stake", "incentive", "active")
 
 _SUBNETS_PER_BUCKET = 64
 
@@ -22,8 +21,10 @@ _SUBNETS_PER_BUCKET = 64
 class LatestMinerState:
     """Every slot's newest reading, in buckets of subnets."""
 
+    feed_schema = schemas.pick(schemas.MINER_OBSERVATIONS, *READING_IDENTITY, *SLOT_FIELDS)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = self._newest(empty_table(spark, schemas.MINER_OBSERVATIONS)).schema
+        schema = schemas.columns(self.feed_schema, bucket=schemas.INT)
         self._slots = PartitionedTable(spark, path, schema, "bucket")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +38,7 @@ class LatestMinerState:
         return self._slots.read().drop("bucket")
 
     def _newest(self, readings: DataFrame) -> DataFrame:
-        return self._bucketed(current_readings(readings, *SLOT_FIELDS))
+        return self._bucketed(current_readings(readings, "observed_at", *SLOT_FIELDS))
 
     @staticmethod
     def _bucketed(readings: DataFrame) -> DataFrame:
@@ -50,6 +51,8 @@ class EntityCounts:
     Counts are stored per bucket of validators, so a batch recounts only the buckets it changes.
     """
 
+    feed_schema = schemas.VALIDATOR_UPDATES
+
     def __init__(self, spark: SparkSession, path: str, active_on: date) -> None:
         schema = schemas.columns(
             bucket=schemas.INT, entity_id=schemas.STRING, validator_count=schemas.BIGINT
@@ -58,10 +61,14 @@ class EntityCounts:
         self._validators = ValidatorTable(spark, f"{path}/validators")
         self._counts = PartitionedTable(spark, f"{path}/counts", schema, "bucket")
 
+    def is_new(self) -> bool:
+        return self._validators.buckets.is_new()
+
     def start_from(self, validators: DataFrame) -> None:
         """Set the state that the first batch builds on."""
+        # Counts first: the table stays new, and can be started again, until both are stored.
+        self._counts.overwrite(self._count(ValidatorTable.bucketed(validators)))
         self._validators.start_from(validators)
-        self._counts.overwrite(self._count(self._validators.buckets.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self._validators.upsert(batch)

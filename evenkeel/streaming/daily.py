@@ -5,14 +5,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenkeel import schemas
 from evenkeel.calendars import REWARD_CALENDAR, Calendar
 from evenkeel.functions.numbers import sum_or_zero
+from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.unions import union_all
 from evenkeel.plans.rewards import history, records
-from evenkeel.plans.rewards.feeds import daily_readings, daily_tick_prices, dated
+from evenkeel.plans.rewards.feeds import READING_IDENTITY, daily_readings, daily_tick_prices, dated
 from evenkeel.plans.rewards.owners import dominance_alerts
 from evenkeel.plans.rewards.records import SUBNET_DAY
 from evenkeel.plans.rewards.subnets import subnet_gini
@@ -20,6 +22,10 @@ from evenkeel.sources.partitioned import PartitionedTable
 from evenkeel.sources.tables import empty_table
 
 
+def _readings_with(*fields: str) -> StructType:
+    return schemas.pick(schemas.MINER_OBSERVATIONS, *READING_IDENTITY, *fields)
+
+
 class SubnetDayTable(ABC):
     """Restates the dates and subnets that each batch brings rows for.
 
@@ -28,7 +34,7 @@ class SubnetDayTable(ABC):
     adds, changes and withdraws rows alike, whatever the order of delivery.
     """
 
-    feed_schema = schemas.MINER_OBSERVATIONS
+    feed_schema: StructType
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         reduced = self.reduce(self.prepare(empty_table(spark, self.feed_schema)))
@@ -99,6 +105,8 @@ class MinerHistory(SubnetDayTable):
 class SubnetGini(SubnetDayTable):
     """Every subnet's daily reward Gini."""
 
+    feed_schema = _readings_with("incentive")
+
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_readings(rows, "incentive")
 
@@ -109,6 +117,8 @@ class SubnetGini(SubnetDayTable):
 class DominanceAlerts(SubnetDayTable):
     """The owners that take a blocking share or a majority of a subnet's daily rewards."""
 
+    feed_schema = _readings_with("coldkey", "incentive")
+
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_readings(rows, "coldkey", "incentive")
 
@@ -124,7 +134,7 @@ class SubnetValue(SubnetDayTable):
     """
 
     feed_schema = schemas.columns(
-        schemas.MINER_OBSERVATIONS, tick_id=schemas.BIGINT, price=schemas.DOUBLE
+        _readings_with("stake", "emission"), tick_id=schemas.BIGINT, price=schemas.DOUBLE
     )
 
     def reduce(self, rows: DataFrame) -> DataFrame:
@@ -134,8 +144,11 @@ class SubnetValue(SubnetDayTable):
     def summarize(self, rows: DataFrame) -> DataFrame:
         readings, prices = self._separate(rows)
         # Summed as doubles, because base units can add up to more than a bigint holds.
-        amounts = (sum_or_zero(F.col(name).cast("double")).alias(name) for name in ("stake", "emission"))
-        subnets = readings.groupBy(*SUBNET_DAY).agg(F.count("*").alias("slot_count"), *amounts)
+        subnets = readings.groupBy(*SUBNET_DAY).agg(
+            F.count("*").alias("slot_count"),
+            sum_or_zero(F.col("stake").cast("double")).alias("stake"),
+            sum_or_zero(F.col("emission").cast("double")).alias("emission"),
+        )
         valued = history.with_token_values(history.attach_price(subnets, prices))
         return valued.drop("stake", "emission")
 
@@ -152,6 +165,10 @@ class RewardSessions(SubnetDayTable):
     joins the pieces, of which the calendar bounds the number.
     """
 
+    feed_schema = schemas.pick(
+        schemas.MINER_OBSERVATIONS, "obs_id", "netuid", "hotkey", "observed_at", "incentive"
+    )
+
     def __init__(
         self, spark: SparkSession, path: str, max_gap: timedelta = timedelta(hours=48)
     ) -> None:
@@ -161,8 +178,8 @@ class RewardSessions(SubnetDayTable):
         super().__init__(spark, path)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        earning = history.filter_rewarded(rows).where(F.col("hotkey").isNotNull())
-        return earning.select(*SUBNET_DAY, "hotkey", "obs_id", "observed_at", "incentive").distinct()
+        earning = known(history.filter_rewarded(rows), "hotkey")
+        return earning.select("date", *self.feed_schema.names).distinct()
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SUBNET_DAY, "hotkey").agg(

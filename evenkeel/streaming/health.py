@@ -21,9 +21,11 @@ class FeedHealth:
     Both are split by batch, so a batch that is applied again overwrites its own first attempt.
     """
 
+    feed_schema = schemas.MINER_OBSERVATIONS
+
     def __init__(self, spark: SparkSession, path: str, late_after_seconds: int = 3600) -> None:
         self._late_after_seconds = late_after_seconds
-        nothing = dated(empty_table(spark, schemas.MINER_OBSERVATIONS))
+        nothing = dated(empty_table(spark, self.feed_schema))
         readings = schemas.columns(nothing.schema, batch=schemas.BIGINT)
         hours = schemas.columns(self._figures(nothing, nothing).schema, batch=schemas.BIGINT)
         self._readings = PartitionedTable(spark, f"{path}/readings", readings, "date", "batch")

@@ -1,6 +1,6 @@
-"""Connect a feed to the table that it keeps current."""
+"""Connect feeds to the table that they keep current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.unions import union_all
+from evenkeel.sources.files import Location
 
 
 class LiveTable(Protocol):
-    """A stored result that is updated batch by batch."""
+    """A stored result that is updated batch by batch.
+
+    ``feed_schema`` names just the columns that it needs, since Spark cannot prune a stream's
+    columns on behalf of a batch function.
+    """
+
+    feed_schema: StructType
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch. The latest batch may be applied again, also after a failure halfway."""
@@ -28,24 +35,23 @@ class StoredFeed(NamedTuple):
     arrival: str
 
 
-def read_feed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 def follow(
-    stream: DataFrame, table: LiveTable, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    inboxes: Sequence[str],
+    table: LiveTable,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Apply a stream to a table, from where the checkpoint left off.
+    """Apply the Parquet files that land below ``inboxes`` to a table, resuming at the checkpoint.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped; without one it
     takes in what has landed and ends. A table must always be fed under the same checkpoint.
     """
+    reader = spark.readStream.schema(table.feed_schema).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = union_all(*(reader.parquet(inbox) for inbox in inboxes))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(table.apply).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
@@ -59,22 +65,31 @@ def replay(
 ) -> DataFrame:
     """Run stored feeds through a streaming job as they once arrived, and return its result.
 
-    The rows land in an inbox under ``folder`` in about equal batches. The stream ends after each
-    batch and resumes from its checkpoint for the next, as it would under a scheduler.
+    The rows land in inboxes under the new ``folder`` in about equal batches. The stream ends after
+    each batch and resumes from its checkpoint for the next, as it would under a scheduler.
     """
     spark = feeds[0].rows.sparkSession
-    table = open_table(spark, f"{folder}/table")
-    inboxes = {f"{folder}/inbox/{feed.arrival}": _split(feed, batches) for feed in feeds}
+    root = Location(spark, folder)
+    table = open_table(spark, (root / "table").uri)
+    inboxes = [root / "inbox" / feed.arrival for feed in feeds]
+    waiting = [root / "waiting" / feed.arrival for feed in feeds]
+    for feed, source, inbox in zip(feeds, waiting, inboxes, strict=True):
+        _write_deliveries(feed, table.feed_schema, batches, source.uri)
+        inbox.make_folder()
+
     for index in range(batches):
-        streams = []
-        for inbox, parts in inboxes.items():
-            parts[index].write.parquet(inbox, mode="append")
-            streams.append(read_feed(spark, inbox, parts[index].schema))
-        follow(union_all(*streams), table, f"{folder}/checkpoint").awaitTermination()
+        delivery = f"delivery={index}"
+        for source, inbox in zip(waiting, inboxes, strict=True):
+            if (source / delivery).exists():
+                (source / delivery).move_to(inbox / delivery)
+        query = follow(spark, [inbox.uri for inbox in inboxes], table, (root / "checkpoint").uri)
+        query.awaitTermination()
     return table.read()
 
 
-def _split(feed: StoredFeed, parts: int) -> list[DataFrame]:
-    cuts = feed.rows.approxQuantile(feed.arrival, [at / parts for at in range(1, parts)], 0.01)
-    part = sum(((F.col(feed.arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    return [feed.rows.where(part == index) for index in range(parts)]
+def _write_deliveries(feed: StoredFeed, schema: StructType, count: int, path: str) -> None:
+    cuts = feed.rows.approxQuantile(feed.arrival, [at / count for at in range(1, count)], 0.01)
+    delivery = sum(((F.col(feed.arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+    needed = [name for name in schema.names if name in feed.rows.columns]
+    rows = feed.rows.select(*needed, delivery.alias("delivery"))
+    rows.write.parquet(path, partitionBy="delivery")

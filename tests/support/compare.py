@@ -47,7 +47,8 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that rounding error cannot reorder them."""
-    positions = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
+    inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    positions = sorted(range(table.num_columns), key=inexact.__getitem__)
 
     def sortable(value: object) -> tuple:
         if value is None:
@@ -63,5 +64,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _same_value(got: object, wanted: object) -> bool:
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return got == wanted
-    both_nan = math.isnan(got) and math.isnan(wanted)
-    return both_nan or math.isclose(got, wanted, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
+    if math.isnan(got):
+        return math.isnan(wanted)
+    return math.isclose(got, wanted, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
