@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel import schemas
 from evenkeel.calendars import REWARD_CALENDAR, REWARD_CALENDAR_END, Calendar
 from evenkeel.cli.options import RESULT, ROWS, CommandGroup, calendar_options, deliver, option, path
-from evenkeel.constants import DAILY_BUDGET, DEFAULT_SUBNETS
+from evenkeel.constants import DAILY_BUDGET, DEFAULT_SUBNETS, GINI_EPSILON
 from evenkeel.plans.overview.reports import average_gini
 from evenkeel.plans.quality import downloads
 from evenkeel.plans.rewards import emission, history, inequality, jobs, records, upkeep
@@ -117,13 +117,17 @@ def normalize_emission(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    HISTORY, option("--per-subnet", "keep subnets apart", action="store_true"), MAX_TRUST, *RESULT
+    HISTORY,
+    option("--per-subnet", "keep subnets apart", action="store_true"),
+    option("--epsilon", "what is added to every share", type=float, default=GINI_EPSILON),
+    MAX_TRUST,
+    *RESULT,
 )
 def incentive_gini(spark: SparkSession, args: Namespace) -> None:
     """Measure the inequality of rewards on each date, and its average."""
     by = records.SUBNET_DAY if args.per_subnet else ["date"]
     stored = read_miner_history(spark, args.input)
-    series = materialize(inequality.incentive_gini(stored, by, args.max_trust))
+    series = materialize(inequality.incentive_gini(stored, by, args.max_trust, args.epsilon))
     deliver(series.orderBy(*by), args)
     average_gini(series).show()
 

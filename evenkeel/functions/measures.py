@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
-from evenkeel.functions.numbers import clamp
+from evenkeel.functions.numbers import clamp, snap_to_zero
 
 # In binary 0.33 * 300 is a hair above 99. Targets are lowered by this part of themselves, so that
 # reaching one exactly is enough.
@@ -62,7 +62,7 @@ def gini_from_gaps(
     changes a distance, so both show in the denominator only.
     """
     lifted_amount = amount - holders * F.least(smallest, F.lit(0.0)) + holders * epsilon
-    return F.try_divide(F.greatest(gaps, F.lit(0.0)), holders * lifted_amount)
+    return snap_to_zero(F.try_divide(F.greatest(gaps, F.lit(0.0)), holders * lifted_amount))
 
 
 def holder_count() -> Column:

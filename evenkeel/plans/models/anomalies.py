@@ -3,13 +3,13 @@
 Two things make a reading unusual. Its *pattern*, that is which fields are missing, zero, positive
 or out of range, may be rare in the feed. Or one of its *proportions* may lie far from what is
 typical of its subnet. Both are expressed in standard deviations and combined like the coordinates
-of a distance. Nothing says in advance what an error looks like.
+of a distance. The only thing said in advance is that a value out of range is always an anomaly.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import is_finite, is_positive
+from evenkeel.functions.numbers import is_positive
 from evenkeel.operators.joins import attach
 from evenkeel.operators.shares import share_of_total
 from evenkeel.plans.rewards.records import AMOUNTS
@@ -39,6 +39,7 @@ def miner_anomaly_scores(observations: DataFrame, threshold: float = 6.0) -> Dat
             *identity,
             is_positive("incentive").eqNullSafe(True).alias("rewarded"),
             F.concat_ws(", ", *map(_irregularity, AMOUNTS)).alias("pattern"),
+            F.greatest(*map(_is_out_of_range, AMOUNTS)).alias("out_of_range"),
             *(_log_ratio(*fields).alias(name) for name, fields in PROPORTIONS.items()),
         )
     )
@@ -48,9 +49,10 @@ def miner_anomaly_scores(observations: DataFrame, threshold: float = 6.0) -> Dat
 
     deviations = {name: _deviation(name) for name in PROPORTIONS}
     deviations["rare_pattern"] = F.sqrt(2 * F.ln(1 / F.col("share")))
+    deviations["out_of_range"] = F.when(F.col("out_of_range"), float(threshold)).otherwise(0.0)
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
     causes = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in deviations)
-    # Five fields in six states make at most 7,776 patterns.
+    # Five fields in four states make at most 1,024 patterns.
     compared = attach(attach(readings, typical, peers), F.broadcast(patterns), ["pattern"])
     return compared.withColumns(deviations).select(
         *identity,
@@ -61,16 +63,17 @@ def miner_anomaly_scores(observations: DataFrame, threshold: float = 6.0) -> Dat
     )
 
 
+def _is_out_of_range(name: str) -> Column:
+    return ~F.col(name).between(0, 1) if name in SCORES else F.col(name) < 0
+
+
 def _irregularity(name: str) -> Column:
     """How a field differs from an ordinary positive value, such as ``stake zero``; else null."""
-    value = F.col(name)
-    state = (
-        F.when(value.isNull(), f"{name} missing")
-        .when(~is_finite(value), f"{name} not finite")
-        .when(value < 0, f"{name} negative")
-        .when(value == 0, f"{name} zero")
+    return (
+        F.when(F.col(name).isNull(), f"{name} missing")
+        .when(_is_out_of_range(name), f"{name} out of range")
+        .when(F.col(name) == 0, f"{name} zero")
     )
-    return state.when(value > 1, f"{name} above one") if name in SCORES else state
 
 
 def _log_ratio(numerator: str, denominator: str | None) -> Column:

@@ -13,7 +13,11 @@ from evenkeel.sources.workspace import materialize
 
 TRAITS = ("log_size", "presence", "growth")
 
-Point = Sequence[float]
+# k-means is started afresh, a few times at most, until it leaves only this part of the spread.
+GOOD_FIT = 0.3
+MAX_STARTS = 5
+
+Point = tuple[float, ...]
 
 
 def entity_traits(history: DataFrame) -> DataFrame:
@@ -70,10 +74,7 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
     if len(few) <= segments:
         return [tuple(point) for point in few]
 
-    vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=200, tol=1e-6).fit(vectors)
-    centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]
-
+    centres = _best_of_restarts(points, segments, seed)
     # k-means can leave a centre without points. It then moves to the worst-served point.
     while True:
         nearest = _nearest(centres)
@@ -86,6 +87,27 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
         centres = [*(centres[number] for number in served.used), tuple(served.worst)]
 
 
+def _best_of_restarts(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    weight = F.col("weight")
+    spreads = (
+        F.sum(weight * F.col(trait) ** 2) - F.sum(weight * F.col(trait)) ** 2 / F.sum(weight)
+        for trait in TRAITS
+    )
+    total_spread = sum(points.agg(*spreads).first())
+    vectors = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
+    kmeans = KMeans(k=segments, weightCol="weight", maxIter=200, tol=1e-6)
+
+    fits = []
+    for start in range(MAX_STARTS):
+        model = kmeans.setSeed(seed + start).fit(vectors)
+        unexplained = model.summary.trainingCost
+        fits.append((unexplained, [tuple(centre.tolist()) for centre in model.clusterCenters()]))
+        if unexplained <= GOOD_FIT * total_spread:
+            break
+    _, centres = min(fits)
+    return centres
+
+
 def stake_tail_exponent(history: DataFrame, tail_from: int = 10) -> DataFrame:
     """A power law fitted to each week's large holders, with its error and its distance from them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import STAKE_CALENDAR, Calendar
-from evenkeel.functions.numbers import format_metric, snap_to_zero
+from evenkeel.functions.numbers import format_metric
 from evenkeel.operators.distribution import concentration
 from evenkeel.operators.timeline import forward_fill_daily
 from evenkeel.operators.unions import stack
@@ -51,6 +51,6 @@ def balance_concentration(holders: DataFrame, amount: str, by: Sequence[str]) ->
         "holder_count",
         F.col("total").alias("total_balance"),
         F.col("smallest").alias("min_balance"),
-        snap_to_zero(F.col("gini")).alias("gini"),
+        "gini",
         F.col("nakamoto").alias("nakamoto_33"),
     )

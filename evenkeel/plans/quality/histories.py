@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import CLOCK
+from evenkeel.constants import FALLBACK_PRICE
 from evenkeel.functions.dates import date_label, utc_date, utc_midnight
+from evenkeel.functions.numbers import finite_or
 from evenkeel.operators.inspection import (
     column_profile,
     first_rows,
@@ -46,6 +48,26 @@ def history_column_profile(miner_history: DataFrame, entity_history: DataFrame)
     )
 
 
+def fallback_price_exposure(miner_history: DataFrame) -> DataFrame:
+    """Per date, how much of the history is valued at the fallback price instead of a real one.
+
+    The fallback is far above most real prices, so a few such subnets can dominate a date's values.
+    """
+    at_fallback = F.col("alpha_price") == FALLBACK_PRICE
+
+    def exposed_part(name: str) -> Column:
+        amount = finite_or(name, 0.0)
+        return F.try_divide(F.sum(F.when(at_fallback, amount).otherwise(0.0)), F.sum(amount))
+
+    return miner_history.groupBy("date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(at_fallback).alias("fallback_rows"),
+        F.count_distinct(F.when(at_fallback, F.col("netuid"))).alias("fallback_subnets"),
+        exposed_part("stake_tao_value").alias("stake_share"),
+        exposed_part("emission_daily_tao").alias("emission_share"),
+    )
+
+
 def history_head_tail(entity_history: DataFrame, head: int = 5, tail: int = 20) -> DataFrame:
     """The first and last rows by week and entity, with their positions."""
     ends = stack(

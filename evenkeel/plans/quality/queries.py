@@ -49,6 +49,11 @@ def history_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fallback_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each date's value rests on the fallback price."""
+    return histories.fallback_price_exposure(load_table(spark, data_dir, "miner_history"))
+
+
 def history_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show both ends of the entity history."""
     return histories.history_head_tail(load_table(spark, data_dir, "entity_history"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.constants import GINI_EPSILON, VALIDATOR_TRUST
+from evenkeel.functions import measures
 from evenkeel.functions.numbers import is_finite, snap_to_zero, whole_quotient
 from evenkeel.operators.distribution import gini, histogram, rank_amounts
 from evenkeel.operators.filters import known
@@ -105,12 +106,9 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
 
 def stake_decile_reward_share(history: DataFrame) -> DataFrame:
     """The parts of each date's stake and rewards that go to each exact tenth of miners by stake."""
-    stake = F.col("stake_tao_value")
-    rows = filter_rewarded(history).where(is_finite(stake) & (stake >= 0))
-    stakes = histogram(rows, stake, ["date"], F.sum("incentive").alias("incentive"))
     decile = 1 + whole_quotient(10 * F.col("holders_below"), F.col("all_holders"))
     deciles = (
-        rank_amounts(stakes, ["date"])
+        _ranked_stakes(history)
         .groupBy("date", decile.alias("decile"))
         .agg(
             F.sum("holders").alias("miner_count"),
@@ -124,3 +122,32 @@ def stake_decile_reward_share(history: DataFrame) -> DataFrame:
     amounts = ("stake", "incentive")
     shares = {f"{name}_share": F.try_divide(name, F.sum(name).over(ten_rows)) for name in amounts}
     return deciles.withColumns(shares).drop(*amounts)
+
+
+def reward_progressivity(history: DataFrame) -> DataFrame:
+    """Whether each date's rewards widen or narrow the inequality of stake among rewarded miners.
+
+    ``reward_concentration`` is a Gini of rewards with the miners ordered by stake, from -1 (all to
+    the poorest) to 1 (all to the richest). Kakwani's index is its excess over the ``stake_gini``:
+    if that is positive, staking the rewards would make the stake more unequal.
+    """
+    lead_in_rank = F.col("holders_below") - measures.holders_above()
+    towards_rich = F.sum(F.col("incentive") * lead_in_rank) / F.sum("incentive")
+    return (
+        _ranked_stakes(history)
+        .groupBy("date")
+        .agg(
+            measures.holder_count().alias("miner_count"),
+            measures.gini(epsilon=0.0).alias("stake_gini"),
+            (towards_rich / measures.holder_count()).alias("reward_concentration"),
+        )
+        .withColumn("kakwani_index", F.col("reward_concentration") - F.col("stake_gini"))
+    )
+
+
+def _ranked_stakes(history: DataFrame) -> DataFrame:
+    """The ranked histogram of each date's rewarded stakes, with their summed ``incentive``."""
+    stake = F.col("stake_tao_value")
+    rows = filter_rewarded(history).where(is_finite(stake) & (stake >= 0))
+    stakes = histogram(rows, stake, ["date"], F.sum("incentive").alias("incentive"))
+    return rank_amounts(stakes, ["date"])

@@ -149,6 +149,11 @@ def stake_decile_reward_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.stake_decile_reward_share(load_table(spark, data_dir, "miner_history"))
 
 
+def reward_progressivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether rewards make the rich miners richer."""
+    return inequality.reward_progressivity(load_table(spark, data_dir, "miner_history"))
+
+
 def subnet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure reward concentration within each subnet."""
     return subnets.subnet_concentration(load_table(spark, data_dir, "miner_history"))

@@ -35,7 +35,7 @@ def subnet_concentration(history: DataFrame) -> DataFrame:
         *SUBNET_DAY,
         F.col("holder_count").alias("miner_count"),
         F.col("total").alias("total_incentive"),
-        snap_to_zero(F.col("gini")).alias("gini"),
+        "gini",
         "top_share",
         "hhi",
         F.col("nakamoto").alias("nakamoto_33"),

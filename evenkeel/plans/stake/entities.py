@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import STAKE_CALENDAR, Calendar
-from evenkeel.constants import UNKNOWN_ENTITY
+from evenkeel.constants import BLOCKING_SHARE, UNKNOWN_ENTITY
 from evenkeel.functions import measures
 from evenkeel.functions.dates import utc_midnight
 from evenkeel.operators.components import connected_components, link_through, with_component
 from evenkeel.operators.distribution import histogram, rank_counts
 from evenkeel.operators.joins import attach, attach_per_day
-from evenkeel.plans.stake.concentration import holdings, measure_counts
+from evenkeel.plans.stake.concentration import entity_ranking, holdings, measure_counts
 from evenkeel.plans.stake.history import holding_histogram
+from evenkeel.sources.workspace import materialize
 
 # The smallest validator count of size classes 1 to 5. Class 0 holds nothing.
 SIZE_CLASS_FLOORS = (1, 2, 10, 100, 1000)
@@ -103,6 +104,23 @@ def entity_size_transitions(history: DataFrame) -> DataFrame:
     return transitions.withColumn("probability", F.col("move_count") / from_same_class)
 
 
+def coalition_turnover(history: DataFrame, threshold: float = BLOCKING_SHARE) -> DataFrame:
+    """Who stayed in, joined and left the coalition of largest entities since the week before."""
+    members = entity_ranking(history, threshold).where("in_coalition")
+    coalitions = materialize(members.select("week", "entity_id", "validator_count"))
+    was_member, is_member = F.col("before") > 0, F.col("now") > 0
+    return (
+        weekly_moves(coalitions)
+        .groupBy("week", "previous_week")
+        .agg(
+            F.count_if(is_member).alias("members"),
+            F.count_if(was_member & is_member).alias("stayed"),
+            F.count_if(~was_member).alias("joined"),
+            F.count_if(~is_member).alias("departed"),
+        )
+    )
+
+
 def linked_entity_concentration(
     validators: DataFrame, updates: DataFrame, calendar: Calendar = STAKE_CALENDAR
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.constants import VALIDATORS_STORED_ON
-from evenkeel.plans.stake import concentration, entities, flows, jobs, records
+from evenkeel.plans.stake import concentration, entities, flows, jobs, records, revisions
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
 from evenkeel.sources.snapshots import snapshot_records
 from evenkeel.sources.tables import load_table, read_entity_history, table_path
@@ -31,8 +31,14 @@ def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the newer snapshot contradicts the stored validators."""
-    stored = load_table(spark, data_dir, "validators")
-    return records.snapshot_diff(stored, _snapshot(spark, data_dir))
+    newer = records.distinct_validators(_snapshot(spark, data_dir))
+    return revisions.snapshot_diff(load_table(spark, data_dir, "validators"), newer)
+
+
+def stake_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the weekly figures depend on which snapshot they are rebuilt from."""
+    newer = records.distinct_validators(_snapshot(spark, data_dir))
+    return revisions.stake_restatement(load_table(spark, data_dir, "validators"), newer)
 
 
 def entity_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +135,11 @@ def entity_size_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_size_transitions(load_table(spark, data_dir, "entity_history"))
 
 
+def coalition_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether the same entities hold a blocking share week after week."""
+    return entities.coalition_turnover(load_table(spark, data_dir, "entity_history"))
+
+
 def linked_entity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure stake concentration among groups of linked credentials."""
     return entities.linked_entity_concentration(

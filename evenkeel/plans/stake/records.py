@@ -63,17 +63,7 @@ def describe_archive(records: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_diff(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The validators whose owner or interval differs between a stored table and a snapshot."""
+def distinct_validators(records: DataFrame) -> DataFrame:
+    """The first valid record of each validator index in a snapshot."""
     parsed = known(parse_validators(records, strict=False), "validator_index")
-    fresh = first_per_key(parsed, ["validator_index"], ORIGIN)
-    old, new = F.col("old"), F.col("new")
-    both = stored.select("validator_index", F.struct(*HOLDING).alias("old")).join(
-        fresh.select("validator_index", F.struct(*HOLDING).alias("new")), "validator_index", "full"
-    )
-    difference = F.when(old.isNull(), "added").when(new.isNull(), "missing").otherwise("changed")
-    return both.where(~old.eqNullSafe(new)).select(
-        "validator_index",
-        difference.alias("difference"),
-        *(F.col(side)[name].alias(f"{side}_{name}") for name in HOLDING for side in ("old", "new")),
-    )
+    return first_per_key(parsed, ["validator_index"], ORIGIN).drop(*ORIGIN)

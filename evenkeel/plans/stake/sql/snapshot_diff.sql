@@ -1,8 +1,4 @@
-WITH fresh AS (
-    SELECT * FROM (${snapshot_records})
-    WHERE fault IS NULL AND validator_index IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY validator_index ORDER BY shard_id, pos) = 1
-)
+WITH fresh AS (${snapshot_validators})
 SELECT validator_index,
     CASE WHEN old.exit_epoch IS NULL THEN 'added' WHEN fresh.exit_epoch IS NULL THEN 'missing'
         ELSE 'changed' END AS difference,

@@ -214,12 +214,12 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, sample_dir):
     complete = F.least(*((F.col(name) > 0).eqNullSafe(True) for name in anomalies.SCORES))
     kind = F.when(complete & (F.col("stake") > 0), F.col("obs_id") % 200)
     errors = {
-        "emission": F.when(kind == 0, F.col("emission") * 1000),
+        "emission": F.when(kind == 0, F.col("emission") * 1000).when(kind == 3, 0),
         "consensus": F.when(kind == 1, F.col("consensus") / 100),
         "stake": F.when(kind == 2, -F.col("stake")),
     }
     feed = load_table(spark, sample_dir, "miner_observations")
-    planted = {row.obs_id for row in feed.where(kind <= 2).select("obs_id").collect()}
+    planted = {row.obs_id for row in feed.where(kind <= 3).select("obs_id").collect()}
     damaged = feed.withColumns({name: F.coalesce(value, name) for name, value in errors.items()})
 
     scores = anomalies.miner_anomaly_scores(damaged).toPandas()
@@ -227,7 +227,12 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, sample_dir):
     assert area_under_roc(is_planted, scores.anomaly_score) > 0.95
     assert scores[~is_planted].is_anomaly.mean() < 0.03
     causes = scores[is_planted].groupby(scores.obs_id % 200).main_cause.agg(pd.Series.mode)
-    assert causes.tolist() == ["emission_per_incentive", "consensus_per_incentive", "rare_pattern"]
+    assert causes.tolist() == [
+        "emission_per_incentive",
+        "consensus_per_incentive",
+        "out_of_range",
+        "rare_pattern",
+    ]
 
 
 def test_every_odd_reading_gets_one_finite_anomaly_score(spark, odd_dir):
