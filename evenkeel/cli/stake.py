@@ -12,14 +12,14 @@ from evenkeel.plans.overview.reports import average_gini
 from evenkeel.plans.stake import jobs
 from evenkeel.plans.stake.records import parse_validators
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
-from evenkeel.sources.snapshots import SNAPSHOT_LAYOUTS, read_snapshot
+from evenkeel.sources.snapshots import SNAPSHOT_READERS, read_snapshot
 from evenkeel.sources.tables import read_entity_history, scan_parquet
 
 commands = CommandGroup()
 
 SNAPSHOT = (
     path("--input", "validator snapshot"),
-    option("--layout", "how the snapshot is saved", choices=SNAPSHOT_LAYOUTS, default="table"),
+    option("--layout", "how it is saved", choices=list(SNAPSHOT_READERS), default="table"),
 )
 RECONSTRUCTION = (
     *SNAPSHOT,

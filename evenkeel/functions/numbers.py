@@ -8,6 +8,8 @@ NEGLIGIBLE = 1e-12
 
 # Every positive double is above 2 ** -1075.
 _SMALLEST_EXPONENT = -1075
+# monotonically_increasing_id numbers the rows of a partition in its lower 33 bits.
+_ROW_IDS_PER_PARTITION = 1 << 33
 
 
 def as_column(value: Column | str) -> Column:
@@ -61,6 +63,11 @@ def magnitude_band(value: Column | str, per_doubling: int) -> Column:
     return F.coalesce(distance * F.signum(value).cast("long"), F.lit(0))
 
 
+def position_in_task() -> Column:
+    """Number the rows of each partition from 0, in the order in which its task produces them."""
+    return F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a column holds more than one value. Exact, unlike a variance."""
     return F.max(value) > F.min(value)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
 from evenkeel.functions import measures
-from evenkeel.functions.numbers import as_column, is_finite
+from evenkeel.functions.numbers import as_column, is_finite, position_in_task
 from evenkeel.operators.filters import known
 from evenkeel.operators.running import (
     sampled_band,
@@ -22,9 +22,6 @@ from evenkeel.operators.running import (
     with_running,
 )
 
-# monotonically_increasing_id numbers the rows of a partition in its lower 33 bits.
-_ROW_IDS_PER_PARTITION = 1 << 33
-
 
 def _usable(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
     return known(df, *by).where(is_finite(value))
@@ -112,13 +109,12 @@ def gini(
         values.withColumn("source", F.spark_partition_id())
         .repartitionByRange(*by, "value", "source")
         .sortWithinPartitions(*by, "value")
-        .withColumns({"piece": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+        .withColumns({"piece": F.spark_partition_id(), "position": position_in_task()})
     )
-    position = F.col("row") % _ROW_IDS_PER_PARTITION
     pieces = in_order.groupBy(*by, "piece").agg(
         F.count("*").alias("holders"),
         F.sum("value").alias("amount"),
-        (2 * F.count("*") * F.covar_pop(position, "value")).alias("gaps"),
+        (2 * F.count("*") * F.covar_pop("position", "value")).alias("gaps"),
         F.min("value").alias("smallest"),
     )
     holders, amount = F.col("holders"), F.col("amount")

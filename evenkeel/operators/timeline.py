@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import Calendar
@@ -17,6 +17,14 @@ _MICROS_PER_SECOND = 1_000_000
 _ASOF_BAND_SECONDS = 3600
 
 
+def along_calendar(day: Column | str, by: Sequence[str] = ()) -> WindowSpec:
+    """A window over a series with at most one row per ``by`` and date.
+
+    The calendar bounds such a series however large the data, so one task may well hold it.
+    """
+    return Window.partitionBy(*by).orderBy(day)
+
+
 def sampling_grid(keys: DataFrame, calendar: Calendar) -> DataFrame:
     """Each distinct row of ``keys`` once per sampled ``date``."""
     return keys.distinct().withColumn("date", F.explode(F.lit(calendar.dates).cast("array<date>")))
@@ -40,10 +48,9 @@ def sample_windows(
 def forward_fill_daily(series: DataFrame, day: str = "date", by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row of a series for every day until the next one; nothing follows the last.
 
-    ``series`` has at most one row per ``by`` and date, so the calendar bounds each window. Rows are
-    copied whole: a null measurement stays null instead of showing an older value.
+    Rows are copied whole: a null measurement stays null instead of showing an older value.
     """
-    following = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
+    following = F.lead(day).over(along_calendar(day, by))
     days = F.coalesce(F.datediff(following, day), F.lit(1))
     return (
         series.withColumn("_days", days)

@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK, PRICES_BEGIN
 from evenkeel.functions.numbers import clamp, finite_or, is_finite, is_positive
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.plans.rewards.feeds import SLOT, current_readings
 from evenkeel.plans.rewards.records import AMOUNTS, SUBNET_DAY
 from evenkeel.sources.workspace import materialize
@@ -108,8 +109,8 @@ def _dropout_examples(history: DataFrame) -> DataFrame:
     )
     subnets = history.groupBy(*SUBNET_DAY).agg(F.avg(incentive).alias("subnet_incentive"))
 
-    own_dates = Window.partitionBy("netuid", "hotkey").orderBy(F.unix_date("date"))
-    subnet_dates = Window.partitionBy("netuid").orderBy(F.unix_date("date"))
+    own_dates = along_calendar(F.unix_date("date"), by=["netuid", "hotkey"])
+    subnet_dates = along_calendar(F.unix_date("date"), by=["netuid"])
     miner_returns, subnet_returns = (
         F.count("*").over(dates.rangeBetween(DAYS_PER_WEEK, DAYS_PER_WEEK)) > 0
         for dates in (own_dates, subnet_dates)

@@ -11,6 +11,7 @@ from evenkeel.functions.numbers import is_finite, snap_to_zero, whole_quotient
 from evenkeel.operators.distribution import gini, histogram, rank_amounts
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach, attach_per_day
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.records import SUBNET_DAY
 
@@ -77,7 +78,7 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
     earned = rows.groupBy("date", "hotkey").agg(F.sum("incentive").alias("incentive"))
 
     # Per date: its total, and the windows that it is part of.
-    by_day = Window.orderBy(F.unix_date("date"))
+    by_day = along_calendar(F.unix_date("date"))
     window = F.struct(F.col("date").alias("window_end"), "window_dates")
     dates = (
         rows.groupBy("date")

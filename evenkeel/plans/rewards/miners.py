@@ -12,6 +12,7 @@ from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.latest import first_per_key, highest_first
 from evenkeel.operators.shares import allocate_budget
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.records import SLOT_DAY, SUBNET_DAY
 from evenkeel.sources.workspace import materialize
@@ -103,7 +104,7 @@ def miner_cohort_retention(history: DataFrame) -> DataFrame:
     grid = (
         counts.groupBy("date")
         .agg(by_cohort.alias("by_cohort"))
-        .withColumn("cohorts", F.collect_list(new_cohort).over(Window.orderBy("date")))
+        .withColumn("cohorts", F.collect_list(new_cohort).over(along_calendar("date")))
         .select("date", "by_cohort", F.inline("cohorts"))
     )
     retained = F.coalesce(F.try_element_at("by_cohort", "cohort_date"), F.lit(0))

@@ -17,7 +17,7 @@ from evenkeel.functions.dates import utc_date, utc_midnight
 from evenkeel.functions.numbers import whole_quotient
 from evenkeel.operators.distribution import concentration, histogram, rank_counts, rank_holders
 from evenkeel.operators.joins import attach
-from evenkeel.operators.timeline import forward_fill_daily
+from evenkeel.operators.timeline import along_calendar, forward_fill_daily
 from evenkeel.plans.stake.history import holding_histogram, is_active, owned
 
 
@@ -61,7 +61,7 @@ def stake_concentration_true_daily(
     """The measures of every single day, next to what filling the calendar's dates forward gives."""
     every_day = Calendar.through(calendar.start, calendar.dates[-1], step_days=1)
     sampled = F.when(calendar.contains(F.col("date")), F.struct("gini", "nakamoto_33"))
-    filled = F.last(sampled, ignorenulls=True).over(Window.orderBy("date"))
+    filled = F.last(sampled, ignorenulls=True).over(along_calendar("date"))
     return measure_counts(holding_histogram(validators, every_day)).withColumns(
         {
             "date": utc_midnight("date"),

@@ -10,6 +10,7 @@ from evenkeel.functions.dates import utc_midnight
 from evenkeel.operators.components import connected_components, link_through, with_component
 from evenkeel.operators.distribution import histogram, rank_counts
 from evenkeel.operators.joins import attach, attach_per_day
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.plans.stake.concentration import entity_ranking, holdings, measure_counts
 from evenkeel.plans.stake.history import holding_histogram
 from evenkeel.sources.workspace import materialize
@@ -43,7 +44,7 @@ def weekly_moves(history: DataFrame) -> DataFrame:
 
     An entity appears if it has a row in either week; the other count is then 0.
     """
-    in_order = Window.orderBy("week")
+    in_order = along_calendar("week")
     weeks = history.select("week").distinct()
     neighbours = weeks.withColumns(
         {"previous_week": F.lag("week").over(in_order), "next_week": F.lead("week").over(in_order)}
@@ -57,7 +58,7 @@ def weekly_moves(history: DataFrame) -> DataFrame:
             now.alias("now"),
         )
 
-    own_weeks = Window.partitionBy("entity_id").orderBy("week")
+    own_weeks = along_calendar("week", by=["entity_id"])
     count, nothing = F.col("validator_count"), F.lit(0).cast("long")
     was_present = F.lag("week").over(own_weeks) == F.col("previous_week")
     stays = F.lead("week").over(own_weeks).eqNullSafe(F.col("next_week"))

@@ -4,7 +4,7 @@ Left to itself, Spark's parser accepts single quotes, ignores whatever follows t
 keeps what it read before an error. Here a document counts only if all of it is valid JSON.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -30,13 +30,14 @@ def is_valid_json(body: Column) -> Column:
     return _parse(body)["complete"].isNotNull()
 
 
-def with_document(df: DataFrame, body: Column, schema: str) -> DataFrame:
-    """Add ``document``: the body parsed under a schema, or null if it is invalid or does not fit.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key. Have variants keep its last value instead of failing."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    JSON lets an object repeat a key. This tells the session to keep the last value in a variant,
-    rather than to reject the document.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def with_document(df: DataFrame, body: Column, schema: str) -> DataFrame:
+    """Add ``document``: the body parsed under a schema; null if it is invalid or does not fit."""
+    allow_repeated_keys(df.sparkSession)
     parsed = F.col("document")
     return df.withColumn("document", _parse(body, f"document {schema}")).withColumn(
         "document", F.when(_is_clean(parsed), parsed["document"])

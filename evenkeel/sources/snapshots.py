@@ -1,7 +1,7 @@
-"""Saved validator snapshots: whole JSON documents, and the splittable archive made from them.
+"""Saved validator snapshots, and the splittable archive made from them.
 
-A document is ``{"data": [...]}`` or a bare array. One task parses a whole document, so a snapshot
-should be saved in shards, or converted once into the archive, which any number of tasks can read.
+A document is ``{"data": [...]}`` or a bare array. Every reader returns one row per element of that
+array: the ``record``, and the ``shard_id`` and ``pos`` that say where it was found.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from evenkeel import schemas
 from evenkeel.functions.json_values import is_object
-from evenkeel.sources.documents import explode_elements, with_elements
+from evenkeel.functions.numbers import position_in_task
+from evenkeel.sources.documents import allow_repeated_keys, explode_elements, with_elements
 from evenkeel.sources.tables import read_documents
 
 ARCHIVE_LINE = "shard_id bigint, pos bigint, record variant"
 
+# Put after a piece of a large document to close its array.
+_END_OF_PIECE = "end of piece"
+
+
+def _begins_with(text: Column, character: str) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
+
 
 def is_bare_array(body: Column) -> Column:
-    return F.btrim(body, F.lit(" \t\r\n")).startswith("[")
+    return _begins_with(body, "[")
 
 
 def with_snapshot_elements(shards: DataFrame) -> DataFrame:
@@ -27,16 +35,47 @@ def with_snapshot_elements(shards: DataFrame) -> DataFrame:
 
 
 def snapshot_records(shards: DataFrame) -> DataFrame:
-    """``shard_id``, ``pos`` and ``record`` for every element of the documents, valid or not."""
+    """Every element of the shards' documents, valid or not. A broken document gives none."""
     return explode_elements(with_snapshot_elements(shards.select("shard_id", "body")))
 
 
-def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON files as shards. A shard's id is a hash of its file's path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("shard_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
+def read_shard_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with one document per row."""
+    return snapshot_records(read_documents(spark, path, schemas.SNAPSHOT_SHARDS))
+
+
+def read_shard_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read one document per file. A shard's id is a hash of its file's path."""
+    files = spark.read.text(path, wholetext=True)
+    shard_id = F.xxhash64("_metadata.file_path").alias("shard_id")
+    return snapshot_records(files.select(shard_id, F.col("value").alias("body")))
+
+
+def read_large_document(spark: SparkSession, path: str, first_key: str = "index") -> DataFrame:
+    """Read a single document of any size, with many tasks and little memory.
+
+    The file is cut wherever an object begins with ``first_key``, which cannot happen inside a JSON
+    string, and each piece is completed to a small document of its own. Records that begin otherwise
+    stay in the piece before them. If a piece cannot be completed, because the file breaks off
+    inside a record or a nested object begins with that key, the job fails. The shards are the byte
+    ranges that tasks read.
+    """
+    opening = f'{{"{first_key}"'
+    piece = F.col("value")
+    reopened = F.when(_begins_with(piece, ":"), F.concat(F.lit(f"[{opening}"), piece))
+    # This parser stops after one value, so the piece that ends the array ignores the added ending.
+    document = F.parse_json(F.concat(reopened.otherwise(piece), F.lit(f'"{_END_OF_PIECE}"]}}')))
+    arrays = (F.try_variant_get("document", at, "array<variant>") for at in ("$", "$.data"))
+
+    allow_repeated_keys(spark)
+    pieces = spark.read.text(path, lineSep=opening).select(
+        F.col("_metadata.file_block_start").alias("shard_id"), document.alias("document")
+    )
+    record = F.col("record")
+    return (
+        pieces.select("shard_id", F.explode(F.coalesce(*arrays)).alias("record"))
+        .where(is_object(record) | ~record.try_cast("string").eqNullSafe(_END_OF_PIECE))
+        .select("shard_id", position_in_task().alias("pos"), record)
     )
 
 
@@ -50,15 +89,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_LINE).json(path, mode="FAILFAST")
 
 
-SNAPSHOT_LAYOUTS = ("table", "files", "archive")
+SNAPSHOT_READERS = {
+    "table": read_shard_table,
+    "files": read_shard_files,
+    "document": read_large_document,
+    "archive": read_archive,
+}
 
 
 def read_snapshot(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
-    """The records of a snapshot kept as a table of shards, as JSON files or as an archive."""
-    if layout == "table":
-        return snapshot_records(read_documents(spark, path, schemas.SNAPSHOT_SHARDS))
-    if layout == "files":
-        return snapshot_records(read_snapshot_files(spark, path))
-    if layout == "archive":
-        return read_archive(spark, path)
-    raise ValueError(f"layout must be one of {SNAPSHOT_LAYOUTS}, not {layout!r}")
+    return SNAPSHOT_READERS[layout](spark, path)

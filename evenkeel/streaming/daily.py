@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from evenkeel.calendars import REWARD_CALENDAR, Calendar
 from evenkeel.functions.numbers import sum_or_zero
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.operators.unions import union_all
 from evenkeel.plans.rewards import history, records
 from evenkeel.plans.rewards.feeds import READING_IDENTITY, daily_readings, daily_tick_prices, dated
@@ -190,7 +191,7 @@ class RewardSessions(SubnetDayTable):
         )
 
     def read(self) -> DataFrame:
-        in_order = Window.partitionBy("netuid", "hotkey").orderBy("first_seen")
+        in_order = along_calendar("date", by=["netuid", "hotkey"])
         gap = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))
         pieces = super().read().withColumn("after_break", gap > self._max_gap_micros)
         return (

@@ -79,10 +79,40 @@ def test_snapshots_are_envelopes_or_bare_arrays(spark, tmp_path):
     expected = [(0, "null"), (0, '{"index":1}'), (1, '{"index":2}')]
     assert record_texts(snapshots.snapshot_records(shards(spark, *documents))) == expected
     assert record_texts(snapshots.read_snapshot(spark, str(tmp_path), "files")) == expected
-    with pytest.raises(ValueError, match="layout"):
+    with pytest.raises(KeyError, match="other"):
         snapshots.read_snapshot(spark, str(tmp_path), "other")
 
 
+def mixed_records():
+    records = [{"index": str(at), "note": 'é {"index": ]}', "validator": {}} for at in range(200)]
+    return [None, {"flat": 1}, *records[:90], "text", [], {"a": 1, "index": 2}, *records[90:], 7]
+
+
+@pytest.mark.parametrize(
+    ("text", "is_split"),
+    [
+        (json.dumps({"finalized": False, "data": mixed_records(), "after": [1]}), True),
+        (json.dumps(mixed_records(), separators=(",", ":"), ensure_ascii=False), True),
+        (json.dumps({"data": mixed_records()}, indent=2), False),
+    ],
+    ids=["envelope", "compact array", "pretty-printed"],
+)
+def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_path, text, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    (tmp_path / "snapshot.json").write_text(text, encoding="utf-8")
+    records = snapshots.read_snapshot(session, str(tmp_path / "snapshot.json"), "document")
+    rows = rows_of(records.select("shard_id", "pos", F.to_json("record")))
+    assert [json.loads(record) for *_, record in rows] == mixed_records()
+    assert (len({shard_id for shard_id, *_ in rows}) > 10) == is_split
+
+
+def test_a_large_document_that_breaks_off_is_an_error(spark, tmp_path):
+    (tmp_path / "snapshot.json").write_text(json.dumps({"data": mixed_records()})[:-20])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        snapshots.read_snapshot(spark, str(tmp_path / "snapshot.json"), "document").count()
+
+
 @pytest.mark.parametrize("stored", [DAY, "2025-02-13"])
 def test_history_dates_may_be_dates_or_text(spark, tmp_path, stored):
     pq.write_table(pa.table({"date": [stored], "incentive": [0.5]}), tmp_path / "history.parquet")
