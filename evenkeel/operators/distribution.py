@@ -3,6 +3,9 @@
 Most measures need ranks. For those, rows are first reduced to a histogram, so that equal values are
 combined before the shuffle, and the distinct values are then ranked band by band (see
 :mod:`evenkeel.operators.running`). The Gini alone has a cheaper way, :func:`gini`.
+
+Rows are shuffled by value, so a task that is run again must produce the very same values. A sum of
+doubles need not, as it depends on the order in which its parts arrive: store such sums first.
 """
 
 from collections.abc import Sequence

@@ -14,6 +14,7 @@ from evenkeel.operators.joins import attach, attach_per_day
 from evenkeel.operators.timeline import along_calendar
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.records import SUBNET_DAY
+from evenkeel.sources.workspace import materialize
 
 
 def incentive_gini(
@@ -74,7 +75,7 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
 
     If winners merely take turns, the rolling figure is well below the daily one.
     """
-    rows = known(filter_rewarded(history), "date", "hotkey")
+    rows = known(filter_rewarded(history), "hotkey")
     earned = rows.groupBy("date", "hotkey").agg(F.sum("incentive").alias("incentive"))
 
     # Per date: its total, and the windows that it is part of.
@@ -87,12 +88,17 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
         .withColumn("windows", F.collect_list(window).over(by_day.rangeBetween(0, window_days - 1)))
         .drop("window_dates")
     )
-    share = (F.col("incentive") / F.col("total")).alias("share")
-    accumulated = (
-        attach_per_day(earned, dates, "date")
-        .select("hotkey", share, F.inline("windows"))
-        .groupBy(F.col("window_end").alias("date"), "window_dates", "hotkey")
-        .agg((F.sum("share") / F.col("window_dates")).alias("mean_share"))
+    share = F.col("incentive") / F.col("total")
+    # A hotkey has one row per date by now, so gathering it before the rows multiply is safe.
+    accumulated = materialize(
+        attach_per_day(earned.repartition("hotkey"), dates, "date")
+        .select("*", F.inline("windows"))
+        .groupBy("hotkey", "window_end", "window_dates")
+        .agg(
+            (F.sum(share) / F.col("window_dates")).alias("mean_share"),
+            F.sum(F.when(F.col("date") == F.col("window_end"), share)).alias("day_share"),
+        )
+        .select(F.col("window_end").alias("date"), "window_dates", "mean_share", "day_share")
     )
 
     rolling = gini(accumulated, "mean_share", ["date", "window_dates"]).select(
@@ -101,7 +107,9 @@ def rolling_reward_gini(history: DataFrame, window_days: int = 28) -> DataFrame:
         F.col("holder_count").alias("hotkey_count"),
         F.col("gini").alias("rolling_gini"),
     )
-    single = incentive_gini(earned).select("date", F.col("gini").alias("day_gini"))
+    single = gini(accumulated, "day_share", ["date"]).select(
+        "date", F.col("gini").alias("day_gini")
+    )
     return attach(rolling, single, ["date"])
 
 

@@ -21,11 +21,10 @@ from evenkeel.sources.workspace import materialize
 
 def owner_incentive_gini(observations: DataFrame) -> DataFrame:
     """Daily reward concentration among owners, next to that among their miners."""
-    readings = _owned_rewards(observations)
+    readings = materialize(_owned_rewards(observations))
+    earnings = materialize(_earnings(readings, ["date", "coldkey"]).drop("coldkey"))
     miners = incentive_gini(readings).withColumnRenamed("gini", "miner_gini")
-    owners = concentration(
-        _earnings(readings, ["date", "coldkey"]), "incentive", ["date"], of_shares=True
-    )
+    owners = concentration(earnings, "incentive", ["date"], of_shares=True)
     return attach(miners, owners, ["date"]).select(
         "date",
         "miner_count",
@@ -78,11 +77,14 @@ def owner_clusters(observations: DataFrame) -> DataFrame:
 def cluster_reward_concentration(observations: DataFrame) -> DataFrame:
     """Daily reward concentration among clusters of linked owners."""
     owners = _earnings(_owned_rewards(observations), ["date", "coldkey"])
-    owner_counts = owners.groupBy("date").agg(F.count("incentive").alias("owner_count"))
-    clustered = with_component(owners, "coldkey", owner_links(observations), "cluster_id")
-    clusters = concentration(
-        _earnings(clustered, ["date", "cluster_id"]), "incentive", ["date"], of_shares=True
+    earnings = materialize(
+        with_component(owners, "coldkey", owner_links(observations), "cluster_id")
+        .groupBy("date", "cluster_id")
+        .agg(F.sum("incentive").alias("incentive"), F.count("*").alias("owners"))
+        .drop("cluster_id")
     )
+    owner_counts = earnings.groupBy("date").agg(F.sum("owners").alias("owner_count"))
+    clusters = concentration(earnings, "incentive", ["date"], of_shares=True)
     return attach(owner_counts, clusters, ["date"]).select(
         "date",
         "owner_count",
@@ -111,7 +113,7 @@ def subnet_owner_overlap(
 
 def _owned_rewards(observations: DataFrame) -> DataFrame:
     readings = daily_readings(dated(observations), "coldkey", "incentive")
-    return known(filter_rewarded(readings), "date", "coldkey")
+    return known(filter_rewarded(readings), "coldkey").select("date", "coldkey", "incentive")
 
 
 def _earnings(rewards: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def test_the_reward_filter_reaches_a_two_column_scan(spark, sample_dir):
     ("name", "scans"),
     [
         ("subnet_concentration", 1),
-        ("owner_incentive_gini", 1),
+        ("owner_incentive_gini", 2),
         ("slot_turnover", 1),
         ("top_miners_by_subnet", 1),
         ("stake_concentration_true_daily", 1),
