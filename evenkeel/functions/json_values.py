@@ -43,7 +43,8 @@ def is_object(record: Column, path: str | None = None) -> Column:
 
 
 def key_count(record: Column) -> Column:
-    return F.size(_get(record, None, "map<string, variant>")).cast("long")
+    """The number of an object's keys. Its values are not copied."""
+    return F.size(_get(record, None, "map<string, struct<>>")).cast("long")
 
 
 def _or_default(value: Column, record: Column, path: str, default: object) -> Column:

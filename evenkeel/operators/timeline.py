@@ -18,13 +18,18 @@ _ASOF_BAND_SECONDS = 3600
 
 
 def along_calendar(day: Column | str, by: Sequence[str] = ()) -> WindowSpec:
-    """A window over a series with at most one row per ``by`` and date.
+    """A window over a series with at most one row per ``by`` and date, week or epoch.
 
     The calendar bounds such a series however large the data, so one task may well hold it.
     """
     return Window.partitionBy(*by).orderBy(day)
 
 
+def value_days_later(value: Column, days: int, by: Sequence[str]) -> Column:
+    """A series' value exactly ``days`` after this row's ``date``; null if it has no row then."""
+    return F.max(value).over(along_calendar(F.unix_date("date"), by).rangeBetween(days, days))
+
+
 def sampling_grid(keys: DataFrame, calendar: Calendar) -> DataFrame:
     """Each distinct row of ``keys`` once per sampled ``date``."""
     return keys.distinct().withColumn("date", F.explode(F.lit(calendar.dates).cast("array<date>")))

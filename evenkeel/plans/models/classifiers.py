@@ -12,7 +12,7 @@ from evenkeel.constants import DAYS_PER_WEEK, PRICES_BEGIN
 from evenkeel.functions.numbers import clamp, finite_or, is_finite, is_positive
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
-from evenkeel.operators.timeline import along_calendar
+from evenkeel.operators.timeline import along_calendar, value_days_later
 from evenkeel.plans.rewards.feeds import SLOT, current_readings
 from evenkeel.plans.rewards.records import AMOUNTS, SUBNET_DAY
 from evenkeel.sources.workspace import materialize
@@ -109,18 +109,16 @@ def _dropout_examples(history: DataFrame) -> DataFrame:
     )
     subnets = history.groupBy(*SUBNET_DAY).agg(F.avg(incentive).alias("subnet_incentive"))
 
+    def is_back_next_week(*by: str) -> Column:
+        return value_days_later(F.col("date"), DAYS_PER_WEEK, by).isNotNull()
+
     own_dates = along_calendar(F.unix_date("date"), by=["netuid", "hotkey"])
-    subnet_dates = along_calendar(F.unix_date("date"), by=["netuid"])
-    miner_returns, subnet_returns = (
-        F.count("*").over(dates.rangeBetween(DAYS_PER_WEEK, DAYS_PER_WEEK)) > 0
-        for dates in (own_dates, subnet_dates)
-    )
     tracked = miners.withColumns(
         {
-            "dropped": ~miner_returns,
+            "dropped": ~is_back_next_week("netuid", "hotkey"),
             "dates_present": F.count("*").over(own_dates),
             "usual_incentive": F.avg("incentive").over(own_dates),
         }
     )
-    resampled = subnets.withColumn("resampled", subnet_returns).where("resampled").drop("resampled")
-    return attach(tracked, resampled, SUBNET_DAY)
+    resampled = subnets.withColumn("resampled", is_back_next_week("netuid")).where("resampled")
+    return attach(tracked, resampled.drop("resampled"), SUBNET_DAY)

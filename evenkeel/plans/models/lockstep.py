@@ -14,6 +14,7 @@ from evenkeel.functions.numbers import NEGLIGIBLE, is_positive
 from evenkeel.operators.components import connected_components, link_through
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
+from evenkeel.operators.timeline import value_days_later
 from evenkeel.plans.rewards.owners import clustered_keys
 from evenkeel.plans.rewards.records import SUBNET_DAY
 from evenkeel.sources.workspace import materialize
@@ -71,12 +72,11 @@ def _miner_moves(history: DataFrame) -> DataFrame:
         known(history, "hotkey").groupBy(*MINER, "date").agg(level.alias("level"))
     )
     miner = Window.partitionBy(*MINER)
-    week_before = miner.orderBy(F.unix_date("date")).rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK)
     changes = levels.withColumns(
         {
             "first_date": F.min("date").over(miner),
             "last_date": F.max("date").over(miner),
-            "change": F.col("level") - F.max("level").over(week_before),
+            "change": F.col("level") - value_days_later(F.col("level"), -DAYS_PER_WEEK, MINER),
         }
     )
     drift = changes.groupBy(*SUBNET_DAY).agg(F.avg("change").alias("drift"))

@@ -1,7 +1,5 @@
 """Individual miners over time: who earns, who stays and who is replaced."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.latest import first_per_key, highest_first
 from evenkeel.operators.shares import allocate_budget
-from evenkeel.operators.timeline import along_calendar
+from evenkeel.operators.timeline import along_calendar, value_days_later
 from evenkeel.plans.rewards.history import filter_rewarded
 from evenkeel.plans.rewards.records import SLOT_DAY, SUBNET_DAY
 from evenkeel.sources.workspace import materialize
@@ -65,11 +63,12 @@ def top_miners_by_subnet(history: DataFrame, count: int = 5) -> DataFrame:
 def slot_turnover(history: DataFrame) -> DataFrame:
     """How many of a subnet's slots kept or changed their holder since the week before."""
     rows = known(history, "uid", "hotkey").select(*SLOT_DAY, "block", "hotkey")
-    holders = first_per_key(rows, SLOT_DAY, [highest_first("block"), "hotkey"])
-    now, before = F.col("now"), F.col("before")
+    holders = first_per_key(rows, SLOT_DAY, [highest_first("block"), "hotkey"]).drop("block")
+    moved_on_a_week = holders.withColumn("date", F.date_add("date", DAYS_PER_WEEK))
+    now, before = F.col("hotkey"), F.col("before")
     kept, replaced = F.col("kept"), F.col("replaced")
     counted = (
-        _beside_week_before(holders, SLOT_DAY, "hotkey", "full")
+        holders.join(moved_on_a_week.withColumnRenamed("hotkey", "before"), list(SLOT_DAY), "full")
         .groupBy(*SUBNET_DAY)
         .agg(
             F.count_if(now == before).alias("kept"),
@@ -120,13 +119,13 @@ def miner_cohort_retention(history: DataFrame) -> DataFrame:
 
 def incentive_rank_persistence(history: DataFrame) -> DataFrame:
     """Spearman's correlation between a subnet's scores on a date and a week earlier."""
-    keys = (*SUBNET_DAY, "hotkey")
     rows = known(filter_rewarded(history), "hotkey")
-    scores = rows.groupBy(*keys).agg(F.max("incentive").alias("score"))
-    pairs = materialize(_beside_week_before(scores, keys, "score", "inner").drop("hotkey"))
+    scores = rows.groupBy(*SUBNET_DAY, "hotkey").agg(F.max("incentive").alias("now"))
+    before = value_days_later(F.col("now"), -DAYS_PER_WEEK, by=["netuid", "hotkey"])
+    pairs = materialize(known(scores.withColumn("before", before), "before").drop("hotkey"))
 
     sides = ["now", "before"]
-    values = pairs.unpivot(list(SUBNET_DAY), sides, "side", "value")
+    values = known(pairs, *SUBNET_DAY).unpivot(list(SUBNET_DAY), sides, "side", "value")
     ranks = materialize(mean_ranks(values, "value", [*SUBNET_DAY, "side"]))
     for side in sides:
         of_side = ranks.where(F.col("side") == side).select(
@@ -139,13 +138,6 @@ def incentive_rank_persistence(history: DataFrame) -> DataFrame:
     )
 
 
-def _beside_week_before(df: DataFrame, keys: Sequence[str], value: str, how: str) -> DataFrame:
-    """A value ``now`` and seven days ``before``. ``keys`` are unique, so the join has no skew."""
-    now = df.select(*keys, F.col(value).alias("now"))
-    before = df.select(*keys, F.col(value).alias("before"))
-    return now.join(before.withColumn("date", F.date_add("date", DAYS_PER_WEEK)), list(keys), how)
-
-
 def _longest_weekly_run(dates: Column) -> Column:
     """The most dates, among distinct ones, that follow each other a week apart."""
     days = F.transform(dates, lambda day: F.unix_date(day))

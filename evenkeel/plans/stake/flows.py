@@ -10,12 +10,10 @@ from evenkeel.constants import DAYS_PER_WEEK, SECONDS_PER_DAY
 from evenkeel.functions.dates import utc_date, utc_midnight
 from evenkeel.functions.numbers import clamp, whole_quotient
 from evenkeel.operators.intervals import boundaries, presence_changes
-from evenkeel.operators.running import sum_before, with_running
+from evenkeel.operators.timeline import along_calendar
 from evenkeel.operators.unions import union_all
 from evenkeel.plans.stake.history import on_calendar, owned
 
-_EPOCHS_PER_BAND = 1024
-
 
 def active_validators_by_epoch(
     validators: DataFrame, calendar: Calendar = STAKE_CALENDAR
@@ -29,8 +27,7 @@ def active_validators_by_epoch(
             "end": clamp(F.col("exit_epoch"), first - 1, last + 1).cast("long"),
         }
     )
-    band = F.floor(F.col("position") / _EPOCHS_PER_BAND)
-    flows = _flows(intervals, range(first - 1, last + 1), band)
+    flows = _flows(intervals, range(first, last + 1))
     return flows.where(F.col("position").between(first, last)).select(
         F.col("position").alias("epoch"),
         "active_validators",
@@ -48,7 +45,7 @@ def validator_flows_weekly(validators: DataFrame, calendar: Calendar = STAKE_CAL
         .groupBy(F.col("start").alias("position"))
         .agg(F.count("*").alias("unseen"))
     )
-    flows = _flows(intervals, range(calendar.size), band=None).join(unseen, "position", "left")
+    flows = _flows(intervals, range(calendar.size)).join(unseen, "position", "left")
     return flows.where(F.col("position").between(1, calendar.size - 1)).select(
         utc_midnight(calendar.date_at(F.col("position"))).alias("week"),
         "active_validators",
@@ -89,8 +86,11 @@ def _ever_active(validators: DataFrame) -> DataFrame:
     return validators.where(F.col("activation_epoch") < F.col("exit_epoch"))
 
 
-def _flows(intervals: DataFrame, positions: range, band: Column | None) -> DataFrame:
-    """Validators and entities that enter, exit and are active, at least at all of ``positions``."""
+def _flows(intervals: DataFrame, positions: range) -> DataFrame:
+    """Validators and entities that enter, exit and are active at each position of a calendar.
+
+    Each of ``positions`` has a row even if nothing happens there.
+    """
     quiet = intervals.sparkSession.range(positions.start, positions.stop).toDF("position")
     events = union_all(
         quiet,
@@ -103,10 +103,13 @@ def _flows(intervals: DataFrame, positions: range, band: Column | None) -> DataF
         F.count_if(F.col("entity") > 0).alias("entities_entered"),
         F.count_if(F.col("entity") < 0).alias("entities_exited"),
     )
-    net = {
-        "active_validators": F.col("entered") - F.col("exited"),
-        "active_entities": F.col("entities_entered") - F.col("entities_exited"),
-    }
-    so_far = {name: sum_before(change) for name, change in net.items()}
-    running = with_running(counted, [], ["position"], band, **so_far)
-    return running.withColumns({name: F.col(name) + change for name, change in net.items()})
+
+    def balance(entries: str, exits: str) -> Column:
+        return F.sum(F.col(entries) - F.col(exits)).over(along_calendar("position"))
+
+    return counted.withColumns(
+        {
+            "active_validators": balance("entered", "exited"),
+            "active_entities": balance("entities_entered", "entities_exited"),
+        }
+    )
