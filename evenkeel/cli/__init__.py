@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from evenkeel.cli import general, rewards, stake
+from evenkeel.cli.options import paths_inside_output
 from evenkeel.session import build_session
 
 
@@ -20,9 +21,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, in the active Spark session or else in a new one."""
-    args = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else in a new one."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if endangered := paths_inside_output(args):
+        parser.error(f"overwriting {args.output} would destroy {', '.join(endangered)}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("evenkeel").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(spark or build_session(), args)

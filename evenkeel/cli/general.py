@@ -29,7 +29,7 @@ FEED_TABLES = {
 }
 
 STREAM = (
-    option("--inbox", "folders in which the feeds' Parquet files land", nargs="+", required=True),
+    path("--inbox", "folders in which the feeds' Parquet files land", nargs="+"),
     path("--table", "folder of the table to keep current"),
     path("--checkpoint", "folder in which the stream keeps its progress"),
     option("--interval", "keep running, with a batch this often, such as '5 minutes'"),
@@ -83,7 +83,7 @@ def follow_miner_pages(spark: SparkSession, args: Namespace) -> None:
 
 @commands.command(
     *STREAM,
-    path("--start-from", "validators to begin with, if the table is new", False),
+    path("--start-from", "validators to begin with, if the table is new", required=False),
     day("--active-on", "the day on which validators are counted", UPDATES_END_ON),
 )
 def follow_validator_updates(spark: SparkSession, args: Namespace) -> None:

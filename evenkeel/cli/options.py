@@ -1,6 +1,7 @@
 """What the commands have in common."""
 
 import argparse
+import os
 from collections.abc import Callable
 from datetime import date
 from typing import Any
@@ -42,8 +43,28 @@ def option(flag: str, help: str, **settings: Any) -> Option:
     return flag, {"help": help, **settings}
 
 
-def path(flag: str, help: str, required: bool = True) -> Option:
-    return option(flag, help, metavar="PATH", required=required)
+class PathArgument(str):
+    """An argument that names a file or folder."""
+
+
+def path(flag: str, help: str, required: bool = True, **settings: Any) -> Option:
+    return option(flag, help, type=PathArgument, metavar="PATH", required=required, **settings)
+
+
+def paths_inside_output(args: argparse.Namespace) -> list[str]:
+    """The other path arguments that lie at or below ``--output``, which a command overwrites."""
+
+    def folder(uri: str) -> str:
+        return (uri if "://" in uri else os.path.abspath(uri)).rstrip("/") + "/"
+
+    others = dict(vars(args))
+    output = others.pop("output", None)
+    return [
+        value
+        for given in others.values()
+        for value in (given if isinstance(given, list) else [given])
+        if output and isinstance(value, PathArgument) and folder(value).startswith(folder(output))
+    ]
 
 
 def day(flag: str, help: str, default: date | None = None) -> Option:
@@ -59,7 +80,7 @@ def calendar_options(default: Calendar, end: date, end_help: str) -> tuple[Optio
 
 
 ROWS = option("--rows", "how many rows to print", type=int, default=50)
-RESULT = (path("--output", "store the result as Parquet instead of printing it", False), ROWS)
+RESULT = (path("--output", "store the result instead of printing it", required=False), ROWS)
 
 
 def deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ MINER_PAGES = path("--miner-pages", "saved miner responses")
 PRICE_PAGES = path("--price-pages", "saved price responses")
 SAMPLING = (
     option("--subnets", "subnets to keep", type=int, nargs="+", default=list(DEFAULT_SUBNETS)),
-    path("--subnet-table", "Parquet table of subnets to keep, instead of --subnets", False),
+    path("--subnet-table", "table of subnets to keep, instead of --subnets", required=False),
     *calendar_options(REWARD_CALENDAR, REWARD_CALENDAR_END, "end of sampling, excluded"),
 )
 COLLECTION = (MINER_PAGES, PRICE_PAGES, LAYOUT, *SAMPLING)
@@ -31,7 +31,7 @@ HISTORY = path("--input", "miner history")
 OUTPUT = path("--output", "table to overwrite")
 STORED = (
     path("--table", "miner history split by date, changed in place"),
-    path("--start-from", "history to fill the table with, if the table is new", False),
+    path("--start-from", "history to fill the table with, if the table is new", required=False),
 )
 BUDGET = option("--budget", "tokens to split each day", type=float, default=DAILY_BUDGET)
 MAX_TRUST = option("--max-trust", "leave out slots with this trust or more", type=float)
@@ -132,9 +132,9 @@ def incentive_gini(spark: SparkSession, args: Namespace) -> None:
     average_gini(series).show()
 
 
-@commands.command(*COLLECTION, path("--output", "folder of the tables to overwrite"), BUDGET, ROWS)
+@commands.command(*COLLECTION, path("--output-dir", "folder for the tables"), BUDGET, ROWS)
 def reward_report(spark: SparkSession, args: Namespace) -> None:
     """Run the whole reward side, from saved responses to concentration per date."""
     inputs = _collected(spark, args)
-    report = jobs.reward_report(*inputs, args.output, calendar_of(args), args.budget)
+    report = jobs.reward_report(*inputs, args.output_dir, calendar_of(args), args.budget)
     report.orderBy("date").show(args.rows)

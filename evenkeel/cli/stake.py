@@ -34,7 +34,7 @@ RECONSTRUCTION = (
 THRESHOLD = option("--threshold", "share of a coalition", type=float, default=BLOCKING_SHARE)
 STORED = (
     path("--table", "table to change in place"),
-    path("--start-from", "rows to fill the table with, if the table is new", False),
+    path("--start-from", "rows to fill the table with, if the table is new", required=False),
 )
 
 
@@ -83,10 +83,10 @@ def stake_concentration(spark: SparkSession, args: Namespace) -> None:
     average_gini(jobs.export_stake_concentration(history, args.output, args.threshold)).show()
 
 
-@commands.command(*RECONSTRUCTION, path("--output", "folder of the tables to overwrite"), THRESHOLD)
+@commands.command(*RECONSTRUCTION, path("--output-dir", "folder for the tables"), THRESHOLD)
 def stake_report(spark: SparkSession, args: Namespace) -> None:
     """Run the whole stake side, from a snapshot to the daily CSV."""
     records = read_snapshot(spark, args.input, args.layout)
     strict = args.mode == "strict"
-    daily = jobs.stake_report(records, args.output, _calendar(args), strict, args.threshold)
+    daily = jobs.stake_report(records, args.output_dir, _calendar(args), strict, args.threshold)
     average_gini(daily).show()

@@ -92,7 +92,7 @@ def fetch_completeness(miner_pages: DataFrame, price_pages: DataFrame) -> DataFr
     """For each paged fetch, whether every page up to the one that names no successor was read."""
     responses = stack("endpoint", miners=miner_pages, prices=price_pages)
     parsed = with_document(responses, answered_body(), "struct<pagination: variant>")
-    judged = parsed.withColumns(
+    classified = parsed.withColumns(
         {
             "readable": F.col("document").isNotNull() | is_valid_json(answered_body()),
             "is_final": json.text(F.col("document.pagination"), "next_page").isNull(),
@@ -100,7 +100,7 @@ def fetch_completeness(miner_pages: DataFrame, price_pages: DataFrame) -> DataFr
         }
     )
     readable = F.col("readable")
-    pages = judged.groupBy("endpoint", "fetch_id", "page").agg(
+    pages = classified.groupBy("endpoint", "fetch_id", "page").agg(
         F.min("request_date").alias("date"),
         F.count("*").alias("response_count"),
         F.count_if("throttled").alias("throttled_count"),

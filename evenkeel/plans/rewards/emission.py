@@ -105,5 +105,5 @@ def emission_unit_outliers(history: DataFrame, factor: float = 100.0) -> DataFra
     )
     medians = exact_median(rates, rate, SUBNET_DAY).withColumnRenamed("median", "median_rate")
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
-    judged = attach(rates, medians, SUBNET_DAY).withColumn("direction", direction)
-    return known(judged, "direction")
+    classified = attach(rates, medians, SUBNET_DAY).withColumn("direction", direction)
+    return known(classified, "direction")

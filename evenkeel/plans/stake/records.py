@@ -41,15 +41,15 @@ def parse_validators(records: DataFrame, strict: bool = True) -> DataFrame:
     left out.
     """
     is_valid = F.col("fault").isNull()
-    if strict:
-        message = F.format_string("invalid %s in shard %d at position %d", "fault", *ORIGIN)
-        is_valid = F.when(is_valid, True).otherwise(F.raise_error(message))
-    # The check sits below a generator, so that no later filter can hide a bad record from it.
-    checked = parse_once(
-        examine_records(records), is_valid=is_valid, **{name: F.col(name) for name in HOLDING}
-    )
     index = json.whole_number(F.col("record"), "index").alias("validator_index")
-    return checked.where("is_valid").select(*ORIGIN, index, *HOLDING)
+    if not strict:
+        return examine_records(records).where(is_valid).select(*ORIGIN, index, *HOLDING)
+
+    # Every field carries the check, so that no later filter on one of them can hide a bad record.
+    message = F.format_string("invalid %s in shard %d at position %d", "fault", *ORIGIN)
+    error = F.raise_error(message)
+    checked = (F.when(is_valid, F.col(name)).otherwise(error).alias(name) for name in HOLDING)
+    return examine_records(records).select(*ORIGIN, index, *checked)
 
 
 def describe_archive(records: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class PartitionedTable:
         self.spark = spark
         self.schema = schema
         self.key = key
-        self._folders = (key, *subkeys)
+        self._levels = (key, *subkeys)
         self._root = Location(spark, path)
 
     def is_new(self) -> bool:
@@ -50,12 +50,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the files of the others."""
-        present = self._stored_folders(partitions)
-        if not present:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
-        paths = (f"{self._root.uri}/{name}" for name in sorted(present))
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(self._stored_folders(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that some rows belong to."""
@@ -67,6 +62,8 @@ class PartitionedTable:
 
     def put(self, rows: DataFrame) -> list[Partition]:
         """Overwrite the partitions that ``rows`` fall in, and return which they were."""
+        # Left for later, a stopped rewrite would be published over these newer rows.
+        self.recover()
         seen = Observation()
         self._write(self._observed(self._clustered(rows), seen), "dynamic")
         return seen.get["partitions"]
@@ -76,7 +73,8 @@ class PartitionedTable:
 
         ``rows`` must not be read from this table. After a stop, calling again completes the change.
         """
-        self._empty(set(partitions) - set(self.put(rows)))
+        stored = self._stored_folders(partitions)
+        self._empty(stored - self._folder_names(self.put(rows)))
 
     def rewrite(
         self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]
@@ -90,8 +88,9 @@ class PartitionedTable:
         self.recover()
         if not partitions:
             return
-        changed = change(self.read(partitions)).select(*self.schema.names)
-        if not self._stored_folders(partitions):
+        stored = self._stored_folders(partitions)
+        changed = change(self._scan(stored)).select(*self.schema.names)
+        if not stored:
             self.put(changed)
             return
 
@@ -100,7 +99,7 @@ class PartitionedTable:
         self._observed(changed, seen).write.parquet(staged.uri)
         (staged / _READY).touch()
         self._publish(staged)
-        self._empty(set(partitions) - set(seen.get["partitions"]))
+        self._empty(stored - self._folder_names(seen.get["partitions"]))
         (staged / _READY).remove()
         staged.remove()
 
@@ -124,18 +123,29 @@ class PartitionedTable:
         return rows.observe(seen, F.collect_set(self.key).alias("partitions"))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(*self._folders)
+        writer = rows.write.partitionBy(*self._levels)
         writer.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._root.uri, mode="overwrite", compression="snappy")
 
-    def _empty(self, partitions: Collection[Partition]) -> None:
-        if not partitions:
-            return
-        nothing = empty_table(self.spark, self.schema).drop(*self._folders)
-        for name in self._stored_folders(partitions):
+    def _empty(self, folders: set[str]) -> None:
+        for name in folders:
+            nothing = empty_table(self.spark, self.schema).drop(*self._levels)
             nothing.write.parquet(f"{self._root.uri}/{name}", mode="overwrite")
 
+    def _scan(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
+        paths = (f"{self._root.uri}/{name}" for name in sorted(folders))
+        return reader.parquet(*paths).select(*self.schema.names)
+
     def _stored_folders(self, partitions: Collection[Partition] | None) -> set[str]:
+        stored = {name for name in self._root.names() if not name.startswith(("_", "."))}
+        if not all(name.startswith(f"{self.key}=") for name in stored):
+            raise ValueError(f"{self._root.uri} is not a table split by {self.key}")
         if partitions is None:
-            return {name for name in self._root.names() if name.startswith(f"{self.key}=")}
-        return self._root.names() & {f"{self.key}={partition}" for partition in partitions}
+            return stored
+        return stored & self._folder_names(partitions)
+
+    def _folder_names(self, partitions: Collection[Partition]) -> set[str]:
+        return {f"{self.key}={partition}" for partition in partitions}

@@ -1,6 +1,7 @@
 """The commands, from files to files."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -9,94 +10,97 @@ from evenkeel.catalog import QUERIES, sql_for
 from evenkeel.cli import main
 from tests.support.compare import assert_same_rows, run_sql
 
-
-@pytest.fixture
-def run(spark, odd_dir, tmp_path):
-    """Run a command line, in which {data} is the data folder and {out} a scratch folder."""
-    return lambda line: main(line.format(data=odd_dir, out=tmp_path).split())
-
-
-@pytest.fixture
-def check(spark, odd_dir, tmp_path):
-    """Compare a written table with the SQL of a query, leaving out some of that one's columns."""
-
-    def compare(table, query, without=()):
-        expected = run_sql(sql_for(query), odd_dir).drop_columns(list(without))
-        stored = spark.read.parquet(str(tmp_path / table)).select(*expected.column_names)
-        assert_same_rows(stored.toArrow(), expected)
-
-    return compare
-
-
 MINERS = "--miner-pages {data}/miner_pages.parquet"
 PRICES = "--price-pages {data}/price_pages.parquet"
 TRACKED = "--subnet-table {data}/tracked_subnets.parquet"
 HISTORY = "{data}/miner_history.parquet"
 SNAPSHOT = "--input {data}/snapshot_shards.parquet"
-LENIENT = f"{SNAPSHOT} --mode lenient"
-STREAM = "--table {out}/live --checkpoint {out}/checkpoint"
-
-WRITTEN_TABLES = {
-    f"build-miner-history {MINERS} {PRICES} {TRACKED}": "miner_history_build",
-    f"backfill-miner-history {MINERS} {PRICES} {TRACKED}": "miner_history_build",
-    f"build-prices {PRICES}": "daily_price_lookup",
-    f"ingest-miner-pages {MINERS}": "miner_page_files_ingest",
-    f"quarantine-miner-records {MINERS}": "miner_record_quarantine",
-    f"normalize-emission --input {HISTORY}": "normalized_emission",
-    f"incentive-gini --input {HISTORY}": "incentive_gini",
-    f"build-entity-history {LENIENT}": "entity_history_build",
-    "query nakamoto_thresholds --data-dir {data}": "nakamoto_thresholds",
+UPDATES = "{data}/validator_updates.parquet --start-from {data}/validators.parquet"
+OUTPUT = "--output {out}/result"
+IN_PLACE = "--table {out}/result"
+STREAM = "--table {out}/live --checkpoint {out}/checkpoint " + OUTPUT
+
+# Each command line leaves in {out}/result the rows of a named query.
+COMMAND_LINES = {
     f"follow-miner-feed subnet-value {STREAM}"
     " --inbox {data}/miner_observations.parquet {data}/price_ticks.parquet": "stream_subnet_value",
     f"follow-miner-pages {STREAM} {PRICES} {TRACKED}"
     " --inbox {data}/miner_pages.parquet": "stream_miner_history",
     f"follow-validator-updates {STREAM} --files-per-batch 1"
-    " --inbox {data}/validator_updates.parquet"
-    " --start-from {data}/validators.parquet": "stream_entity_counts",
+    f" --inbox {UPDATES}": "stream_entity_counts",
+    f"build-miner-history {MINERS} {PRICES} {TRACKED} {OUTPUT}": "miner_history_build",
+    f"backfill-miner-history {MINERS} {PRICES} {TRACKED} {OUTPUT}": "miner_history_build",
+    f"build-prices {PRICES} {OUTPUT}": "daily_price_lookup",
+    f"ingest-miner-pages {MINERS} {OUTPUT}": "miner_page_files_ingest",
+    f"quarantine-miner-records {MINERS} {OUTPUT}": "miner_record_quarantine",
+    f"normalize-emission --input {HISTORY} {OUTPUT}": "normalized_emission",
+    f"incentive-gini --input {HISTORY} {OUTPUT}": "incentive_gini",
+    f"build-entity-history {SNAPSHOT} --mode lenient {OUTPUT}": "entity_history_build",
+    f"query nakamoto_thresholds --data-dir {{data}} {OUTPUT}": "nakamoto_thresholds",
+    f"upsert-miner-history {MINERS} {PRICES} {TRACKED} {IN_PLACE}"
+    f" --start-from {HISTORY}": "miner_history_upsert",
+    f"reprice-miner-history {PRICES} {IN_PLACE} --start-from {HISTORY}": "miner_history_reprice",
+    f"extend-entity-history {SNAPSHOT} --mode lenient --end 2025-08-24 {IN_PLACE}"
+    " --start-from {data}/entity_history.parquet": "entity_history_extend",
+    f"upsert-validators {IN_PLACE} --input {UPDATES}": "validators_upsert",
 }
+AUDIT_COLUMNS = {"origin", "repriced"}
+
 
-CHANGED_TABLES = [
-    (f"upsert-miner-history {MINERS} {PRICES} {TRACKED}", "miner_history", "upsert", ["origin"]),
-    (f"reprice-miner-history {PRICES}", "miner_history", "reprice", ["repriced"]),
-    (f"extend-entity-history {LENIENT} --end 2025-08-24", "entity_history", "extend", []),
-    ("upsert-validators --input {data}/validator_updates.parquet", "validators", "upsert", []),
-]
+@pytest.fixture(scope="module")
+def run(spark, odd_dir):
+    """Run a command line, in which {data} is the data folder and {out} the given folder."""
+    return lambda line, out="": main(line.format(data=odd_dir, out=out).split(), spark)
 
 
-@pytest.mark.parametrize("line", WRITTEN_TABLES, ids=lambda line: line.split()[0])
-def test_command_writes_its_table(run, check, line):
-    run(line + " --output {out}/result")
-    check("result", WRITTEN_TABLES[line])
+@pytest.fixture(scope="module")
+def started(run, tmp_path_factory):
+    """Each command line's folder and its run. Small jobs mostly wait, so several run at a time."""
+    folders = {line: tmp_path_factory.mktemp("command") for line in COMMAND_LINES}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {line: (out, pool.submit(run, line, out)) for line, out in folders.items()}
 
 
-@pytest.mark.parametrize("case", CHANGED_TABLES, ids=lambda case: case[0].split()[0])
-def test_command_changes_a_stored_table(run, check, case):
-    line, table, change, audit_columns = case
-    run(f"{line} --table {{out}}/table --start-from {{data}}/{table}.parquet")
-    check("table", f"{table}_{change}", audit_columns)
+@pytest.mark.parametrize("line", COMMAND_LINES, ids=lambda line: line.split()[0])
+def test_command_leaves_the_rows_of_its_query(spark, odd_dir, started, line):
+    out, command = started[line]
+    command.result()
+    expected = run_sql(sql_for(COMMAND_LINES[line]), odd_dir)
+    columns = [name for name in expected.column_names if name not in AUDIT_COLUMNS]
+    stored = spark.read.parquet(str(out / "result")).select(*columns)
+    assert_same_rows(stored.toArrow(), expected.select(columns))
 
 
 def test_reward_report_takes_dates_and_subnets(run, tmp_path, capsys):
     period = "--start 2025-02-06 --end 2025-02-20"
-    run(f"reward-report {MINERS} {PRICES} {period} --subnets 64 3 --output {{out}}")
+    run(f"reward-report {MINERS} {PRICES} {period} --subnets 64 3 --output-dir {{out}}", tmp_path)
     history = pd.read_parquet(tmp_path / "miner_history")
     assert set(history.netuid) == {3, 64}
     assert set(history.date.astype(str)) == {"2025-02-06", "2025-02-13"}
     assert "normalized_emission" in capsys.readouterr().out
 
 
-def test_strict_mode_is_the_default(run):
+def test_strict_mode_is_the_default(run, tmp_path):
     with pytest.raises(Exception, match=r"invalid \w+ in shard"):
-        run(f"build-entity-history {SNAPSHOT} --output {{out}}")
+        run(f"build-entity-history {SNAPSHOT} {OUTPUT}", tmp_path)
+
+
+def test_an_output_may_not_overwrite_an_input(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("normalize-emission --input {out}/history --output {out}/", tmp_path)
+    assert "would destroy" in capsys.readouterr().err
 
 
 def test_from_a_snapshot_file_to_the_daily_csv(run, tmp_path, capsys):
     # Made-up credentials: one entity with three validators, and one with a single one.
     records = [{"withdrawal_credentials": name, "activation_epoch": "0"} for name in "aaab"]
     (tmp_path / "snapshot.json").write_text(json.dumps({"data": records}))
-    run("archive-snapshot --input {out}/snapshot.json --layout files --output {out}/archive")
-    run("stake-report --input {out}/archive --layout archive --output {out}")
-    run("stake-concentration --input {out}/entity_history --threshold 0.8 --output {out}/csv")
+    for line in (
+        "archive-snapshot --input {out}/snapshot.json --layout document --output {out}/archive",
+        "stake-report --input {out}/archive --layout archive --output-dir {out}",
+        "stake-concentration --input {out}/entity_history --threshold 0.8 --output {out}/csv",
+    ):
+        run(line, tmp_path)
 
     (csv,) = (tmp_path / "csv").glob("*.csv")
     daily = pd.read_csv(csv)

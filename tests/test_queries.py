@@ -26,7 +26,7 @@ def outcomes(request, spark):
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = dict.fromkeys((case["name"], case.get("folder", "sample_dir")) for case in selected)
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=7)
     yield {
         (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
         for name, folder in cases
