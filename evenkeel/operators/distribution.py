@@ -16,14 +16,9 @@ from pyspark.sql import functions as F
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
 from evenkeel.functions import measures
 from evenkeel.functions.numbers import as_column, is_finite, position_in_task
+from evenkeel.operators.bands import with_bands
 from evenkeel.operators.filters import known
-from evenkeel.operators.running import (
-    sampled_band,
-    sum_before,
-    sum_overall,
-    value_band,
-    with_running,
-)
+from evenkeel.operators.running import sum_before, sum_overall, with_running
 
 
 def _usable(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
@@ -54,13 +49,17 @@ def _rank(values: DataFrame, by: Sequence[str], band: Column | None) -> DataFram
     )
 
 
-def rank_amounts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to a histogram the columns that :mod:`evenkeel.functions.measures` works on."""
-    return _rank(values, by, value_band(values, "value"))
+def rank_amounts(
+    df: DataFrame, value: Column | str, by: Sequence[str], *extra: Column
+) -> DataFrame:
+    """A :func:`histogram` with the columns that :mod:`evenkeel.functions.measures` works on."""
+    all_values = _usable(df, value, by).select(value)
+    banded = with_bands(histogram(df, value, by, *extra), "value", all_values)
+    return _rank(banded, by, F.col("band")).drop("band")
 
 
 def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`rank_amounts` for values that count things, in a single shuffle.
+    """Add the same columns to a histogram of values that count things, in a single shuffle.
 
     ``k`` different counts add up to at least ``k * (k - 1) / 2``. Even a trillion counted things
     therefore leave fewer than 1.5 million rows per group, which one task sorts with ease.
@@ -141,7 +140,7 @@ def concentration(
     Returns ``by``, ``holder_count``, ``total``, ``smallest``, ``gini``, ``nakamoto``,
     ``top_share`` and ``hhi``. Measures that are not selected afterwards are never computed.
     """
-    ranked = rank_amounts(histogram(df, as_column(value).cast("double"), by), by)
+    ranked = rank_amounts(df, as_column(value).cast("double"), by)
     return ranked.groupBy(*by).agg(
         measures.holder_count().alias("holder_count"),
         measures.total().alias("total"),
@@ -157,14 +156,14 @@ def exact_median(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataF
     """Each group's ``median``: its middle value, or the mean of its two middle values."""
     below, count = F.col("holders_below"), F.col("all_holders")
     touches_middle = (2 * below <= count) & (2 * (below + F.col("holders")) >= count)
-    middle = rank_amounts(histogram(df, value, by), by).where(touches_middle)
+    middle = rank_amounts(df, value, by).where(touches_middle)
     return middle.groupBy(*by).agg(F.avg("value").alias("median"))
 
 
 def mean_ranks(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
     """The ascending ``rank`` of each group's distinct values; ties get the mean of their ranks."""
     rank = F.col("holders_below") + (F.col("holders") + 1) / 2
-    return rank_amounts(histogram(df, value, by), by).select(*by, "value", rank.alias("rank"))
+    return rank_amounts(df, value, by).select(*by, "value", rank.alias("rank"))
 
 
 def rank_holders(df: DataFrame, count: str, holder: str, by: Sequence[str]) -> DataFrame:
@@ -174,14 +173,13 @@ def rank_holders(df: DataFrame, count: str, holder: str, by: Sequence[str]) -> D
     Most holders may be tied, so bands cut through ties along the holders' names.
     """
     descending = -F.col(count)
-    band = F.struct(descending.alias("count"), sampled_band(df, holder).alias("holders"))
     ranked = with_running(
-        df,
+        with_bands(df, holder),
         by,
         [descending, holder],
-        band,
+        F.struct(descending.alias("count"), "band"),
         holder_rank=sum_before(F.lit(1)),
         amount_ahead=sum_before(F.col(count)),
         all_amount=sum_overall(F.col(count)),
     )
-    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1)
+    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1).drop("band")

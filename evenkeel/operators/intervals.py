@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.running import next_value, sum_before, value_band, with_running
+from evenkeel.operators.bands import with_bands
+from evenkeel.operators.running import next_value, sum_before, with_running
 
 
 def boundaries(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,16 +28,17 @@ def level_changes(intervals: DataFrame, by: Sequence[str], on_calendar: bool = T
     otherwise a key's positions are spread over several tasks.
     """
     change = F.col("change")
-    changes = boundaries(intervals, by).groupBy(*by, "position").agg(F.sum(change).alias("change"))
+    events = boundaries(intervals, by)
+    changes = events.groupBy(*by, "position").agg(F.sum(change).alias("change")).where(change != 0)
     levels = with_running(
-        changes.where(change != 0),
+        changes if on_calendar else with_bands(changes, "position", events.select("position")),
         by,
         ["position"],
-        None if on_calendar else value_band(changes, "position"),
+        None if on_calendar else F.col("band"),
         level_before=sum_before(change),
         next_position=next_value(F.col("position")),
     )
-    return levels.withColumn("level", F.col("level_before") + change).drop("change")
+    return levels.withColumn("level", F.col("level_before") + change).drop("change", "band")
 
 
 def constant_spells(intervals: DataFrame, by: Sequence[str], on_calendar: bool = True) -> DataFrame:

@@ -12,12 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenkeel.functions.numbers import magnitude_band
-
-# Limits on how finely an order is cut. In between, it follows the number of shuffle partitions.
-MIN_CUTS = 32
-MAX_CUTS = 4096
-
 
 @dataclass(frozen=True)
 class Running:
@@ -73,8 +67,9 @@ def with_running(
 ) -> DataFrame:
     """Add running columns, computed per group of ``by`` (never null) in ``order``.
 
-    ``band`` must never be null and never fall along ``order``. Pass ``None`` only if the size of a
-    group has a known bound, such as the length of a calendar; that takes one plain window.
+    ``band`` must never be null and never fall along ``order`` (see ``bands.with_bands``). Pass
+    ``None`` only if the size of a group has a known bound, such as the length of a calendar; that
+    takes one plain window.
     """
     if band is None:
         whole = Window.partitionBy(*by).orderBy(*order)
@@ -93,32 +88,3 @@ def with_running(
     }
     inside = with_running(banded, keys, order, None, **columns)
     return inside.join(across, keys).withColumns(combined).drop("_band", "_across")
-
-
-def _cut_count(df: DataFrame) -> int:
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(tasks, MIN_CUTS), MAX_CUTS)
-
-
-def value_band(df: DataFrame, number: str) -> Column:
-    """Bands for a number, so fine that values within a factor of two can occupy every task."""
-    return magnitude_band(number, per_doubling=_cut_count(df))
-
-
-def sampled_band(df: DataFrame, key: str) -> Column:
-    """Bands of about equal size for a key of any ordered type, such as text.
-
-    The cuts are the keys of a few pseudo-random rows. They become literals of the plan, so a task
-    that is run again sees the same bands. They affect the balance of the work, never the result.
-    """
-    drawn = df.orderBy(F.xxhash64(*df.columns)).limit(_cut_count(df)).select(key)
-    cuts = sorted({row[key] for row in drawn.collect()} - {None})
-    if not cuts:
-        return F.lit(0)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(F.lit(cuts), passed + stride - 1) <= F.col(key)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -1,21 +1,20 @@
 """Operators along time: sampling, filling forward and as-of lookups."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import Calendar
 from evenkeel.constants import SECONDS_PER_DAY
-from evenkeel.functions.dates import time_slot, unix_bounds, utc_date, utc_midnight
+from evenkeel.functions.dates import unix_bounds, utc_date, utc_midnight
+from evenkeel.operators.bands import with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import max_before, with_running
 from evenkeel.operators.unions import union_all
 
-_MICROS_PER_SECOND = 1_000_000
-_ASOF_BAND_SECONDS = 3600
-
 
 def along_calendar(day: Column | str, by: Sequence[str] = ()) -> WindowSpec:
     """A window over a series with at most one row per ``by`` and date, week or epoch.
@@ -71,29 +70,33 @@ def asof_join(
     keys: Sequence[str],
     time: str,
     arrival: str,
-    max_age_seconds: int,
+    max_age: timedelta,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest quote at or before its ``time``.
 
     Of quotes at one instant, the highest ``arrival`` stands. The columns are null if the standing
-    quote is ``max_age_seconds`` old or older. Quotes are resolved once per distinct instant, an
-    hour at a time, so neither a hot key nor a crowded instant ends up in one task.
+    quote is ``max_age`` old or older. Quotes are resolved once per distinct instant and in bands of
+    time, so neither a hot key nor a burst ends up in one task. If ``rows`` are costly to compute,
+    the bands can be sampled from the ``source`` that they are made from.
     """
     payload = [arrival, *(name for name in quotes.columns if name not in {*keys, time, arrival})]
     instant = [*keys, time]
     events = union_all(
         rows.select(*instant), quotes.select(*instant, F.struct(time, *payload).alias("_quote"))
     )
+    instants = known(events, *instant).groupBy(*instant).agg(F.max("_quote").alias("_quote"))
+    times = union_all((rows if source is None else source).select(time), quotes.select(time))
     timeline = with_running(
-        known(events, *instant).groupBy(*instant).agg(F.max("_quote").alias("_quote")),
+        with_bands(instants, time, times),
         keys,
         [time],
-        F.coalesce(time_slot(time, _ASOF_BAND_SECONDS), F.lit(0)),
+        F.col("band"),
         _earlier=max_before(F.col("_quote")),
     )
     quote = F.greatest("_quote", "_earlier")
     age_micros = F.unix_micros(time) - F.unix_micros(quote[time])
-    standing = timeline.where(age_micros < max_age_seconds * _MICROS_PER_SECOND).select(
+    standing = timeline.where(age_micros < max_age // timedelta(microseconds=1)).select(
         *instant, *(quote[name].alias(name) for name in payload)
     )
     return attach(rows, standing, instant, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import measures
 from evenkeel.functions.numbers import magnitude_band, whole_quotient
-from evenkeel.operators.distribution import histogram, rank_amounts
+from evenkeel.operators.distribution import rank_amounts
 from evenkeel.plans.rewards.history import filter_rewarded
 
 # A bin holds one value, or at most 1/256 of the rows and values within 9% of each other. The first
@@ -61,7 +61,7 @@ def _bins(rewarded: DataFrame) -> DataFrame:
         magnitude_band("value", BINS_PER_DOUBLING).alias("magnitude"),
     )
     return (
-        rank_amounts(histogram(rewarded, "incentive", ["date"]), ["date"])
+        rank_amounts(rewarded, "incentive", ["date"])
         .groupBy("date", bin_key.alias("bin"))
         .agg(
             F.min("value").alias("smallest"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import GINI_EPSILON, VALIDATOR_TRUST
 from evenkeel.functions import measures
 from evenkeel.functions.numbers import is_finite, snap_to_zero, whole_quotient
-from evenkeel.operators.distribution import gini, histogram, rank_amounts
+from evenkeel.operators.distribution import gini, rank_amounts
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach, attach_per_day
 from evenkeel.operators.timeline import along_calendar
@@ -158,5 +158,4 @@ def _ranked_stakes(history: DataFrame) -> DataFrame:
     """The ranked histogram of each date's rewarded stakes, with their summed ``incentive``."""
     stake = F.col("stake_tao_value")
     rows = filter_rewarded(history).where(is_finite(stake) & (stake >= 0))
-    stakes = histogram(rows, stake, ["date"], F.sum("incentive").alias("incentive"))
-    return rank_amounts(stakes, ["date"])
+    return rank_amounts(rows, stake, ["date"], F.sum("incentive").alias("incentive"))

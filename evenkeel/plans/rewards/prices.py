@@ -1,12 +1,14 @@
 """How much the choice of one price per day matters."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.constants import FALLBACK_PRICE, SECONDS_PER_DAY
-from evenkeel.functions.dates import time_slot, utc_midnight
+from evenkeel.constants import FALLBACK_PRICE
+from evenkeel.functions.dates import utc_midnight
+from evenkeel.operators.bands import with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.timeline import asof_join
 from evenkeel.plans.rewards.feeds import dated, usable_ticks
@@ -14,17 +16,22 @@ from evenkeel.plans.rewards.history import with_token_values
 from evenkeel.plans.rewards.records import SUBNET_DAY
 
 _TICK = ("tick_id", "netuid", "observed_at", "price")
-_STRETCH_SECONDS = 300
 
 
 def observation_asof_valuation(
-    observations: DataFrame, ticks: DataFrame, max_age_seconds: int = SECONDS_PER_DAY
+    observations: DataFrame, ticks: DataFrame, max_age: timedelta = timedelta(days=1)
 ) -> DataFrame:
     """Value every reading at the price standing at that moment, or at the fallback price."""
     deliveries = known(observations, "netuid", "observed_at")
-    readings = deliveries.select("obs_id", "netuid", "observed_at", "stake", "emission").distinct()
-    quotes = usable_ticks(ticks).select(*_TICK)
-    priced = asof_join(readings, quotes, ["netuid"], "observed_at", "tick_id", max_age_seconds)
+    priced = asof_join(
+        deliveries.select("obs_id", "netuid", "observed_at", "stake", "emission").distinct(),
+        usable_ticks(ticks).select(*_TICK),
+        keys=["netuid"],
+        time="observed_at",
+        arrival="tick_id",
+        max_age=max_age,
+        source=deliveries,
+    )
     valued = with_token_values(
         priced.withColumn("alpha_price", F.coalesce("price", F.lit(FALLBACK_PRICE)))
     )
@@ -34,10 +41,11 @@ def observation_asof_valuation(
 def price_arrival_audit(ticks: DataFrame) -> DataFrame:
     """Per date and subnet: the last price to arrive, the closing price and the time-weighted one.
 
-    Instants are merged into five-minute stretches and those into days, so that a busy subnet's day
-    is never sorted by one task.
+    Instants are merged into bands of time and those into days, so that a busy subnet's day is
+    never sorted by one task.
     """
-    distinct = dated(usable_ticks(ticks).select(*_TICK).distinct())
+    usable = usable_ticks(ticks).select(*_TICK)
+    distinct = dated(usable.distinct())
     micros = F.unix_micros("observed_at")
     standing = F.max(F.struct("tick_id", "price"))
     instants = distinct.groupBy(*SUBNET_DAY, "observed_at").agg(
@@ -47,9 +55,9 @@ def price_arrival_audit(ticks: DataFrame) -> DataFrame:
         micros.alias("opens"),
         micros.alias("closes"),
         F.lit(0.0).alias("area"),
-        time_slot("observed_at", _STRETCH_SECONDS).alias("stretch"),
     )
-    days = _merge_stretches(_merge_stretches(instants, [*SUBNET_DAY, "stretch"]), SUBNET_DAY)
+    banded = with_bands(instants, "opens", usable.select(micros))
+    days = _merge_stretches(_merge_stretches(banded, [*SUBNET_DAY, "band"]), SUBNET_DAY)
 
     midnight = F.unix_micros(utc_midnight(F.date_add("date", 1)))
     area = F.col("area") + F.col("closing.price") * (midnight - F.col("closes"))

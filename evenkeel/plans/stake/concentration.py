@@ -19,6 +19,7 @@ from evenkeel.operators.distribution import concentration, histogram, rank_count
 from evenkeel.operators.joins import attach
 from evenkeel.operators.timeline import along_calendar, forward_fill_daily
 from evenkeel.plans.stake.history import holding_histogram, is_active, owned
+from evenkeel.sources.workspace import materialize
 
 
 def holdings(history: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def balance_weighted_concentration(validators: DataFrame, on: date) -> DataFrame
     entities = staked.groupBy("entity_id").agg(
         F.count("*").cast("double").alias("count"), tokens.alias("balance")
     )
-    weighted = entities.unpivot([], ["count", "balance"], "weighting", "holding")
+    weighted = materialize(entities.unpivot([], ["count", "balance"], "weighting", "holding"))
     return concentration(weighted, "holding", ["weighting"]).select(
         "weighting",
         F.col("holder_count").alias("entity_count"),

@@ -128,14 +128,9 @@ def test_asof_join_takes_the_standing_quote_until_it_expires(scattered):
     seconds = [-1, 0, 5 * 3600, 86399.999999, 86400, 3 * 86400 + 1]
     rows = [(1, start + timedelta(seconds=after)) for after in seconds]
     rows += [(2, start), (None, start)]
-    joined = timeline.asof_join(
-        frame(scattered, "key int, at timestamp", rows),
-        frame(scattered, "key int, at timestamp, id int, price double", quotes),
-        ["key"],
-        "at",
-        "id",
-        max_age_seconds=86400,
-    )
+    asked = frame(scattered, "key int, at timestamp", rows)
+    quoted = frame(scattered, "key int, at timestamp, id int, price double", quotes)
+    joined = timeline.asof_join(asked, quoted, ["key"], "at", "id", timedelta(days=1))
     prices = [price for *_, price in rows_of(joined, "key", "at", "price")]
     assert prices == [None, None, 2.0, 2.0, 2.0, None, 3.0, None]
 

@@ -1,14 +1,16 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.catalog import QUERIES
 from evenkeel.operators import overlap
-from evenkeel.operators.running import sampled_band
+from evenkeel.operators.bands import with_bands
 from evenkeel.operators.shares import attach_group_total
+from tests.support.frames import rows_of
 
 
 def final_plan(df):
@@ -54,10 +56,21 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark):
     assert "skew=true" in final_plan(attach_group_total(rows, "x", ["key"]))
 
 
-def test_sampled_bands_are_balanced_for_keys_with_a_common_prefix(spark):
-    keys = spark.range(20_000).select(F.format_string("0x01%060x", "id").alias("key"))
-    sizes = keys.groupBy(sampled_band(keys, "key")).count()
-    assert sizes.agg(F.max("count")).first()[0] < 20_000 / 5
+@pytest.mark.parametrize(
+    "key",
+    [
+        "format_string('0x01%060x', id)",
+        "if(id % 3 = 0, 1 + id * 1e-13, exp(id / 100))",
+        "timestamp_seconds(id)",
+        "18446744073709551615 - id",
+    ],
+    ids=["common prefix", "dense cluster", "instants", "beyond bigint"],
+)
+def test_bands_are_balanced_and_in_order(spark, key):
+    banded = with_bands(spark.range(20_000).selectExpr(f"{key} AS key"), "key")
+    bands = rows_of(banded.groupBy("band").agg(F.count("*"), F.min("key"), F.max("key")))
+    assert max(size for _, size, _, _ in bands) < 20_000 / 12
+    assert all(lower[3] < upper[2] for lower, upper in pairwise(bands))
 
 
 def test_a_member_of_every_set_proposes_no_pairs(spark):
