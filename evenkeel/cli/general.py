@@ -31,7 +31,6 @@ FEED_TABLES = {
 STREAM = (
     path("--inbox", "folders in which the feeds' Parquet files land", nargs="+"),
     path("--table", "folder of the table to keep current"),
-    path("--checkpoint", "folder in which the stream keeps its progress"),
     option("--interval", "keep running, with a batch this often, such as '5 minutes'"),
     option("--files-per-batch", "the most files that a batch takes from an inbox", type=int),
     *RESULT,
@@ -95,6 +94,8 @@ def follow_validator_updates(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, table: LiveTable, args: Namespace) -> None:
-    stream = follow(spark, args.inbox, table, args.checkpoint, args.interval, args.files_per_batch)
+    # Inside the table's folder, so that the two cannot be separated.
+    checkpoint = f"{args.table}/_checkpoint"
+    stream = follow(spark, args.inbox, table, checkpoint, args.interval, args.files_per_batch)
     stream.awaitTermination()
     deliver(table.read(), args)

@@ -166,18 +166,20 @@ def mean_ranks(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFra
     return rank_amounts(df, value, by).select(*by, "value", rank.alias("rank"))
 
 
-def rank_holders(df: DataFrame, count: str, holder: str, by: Sequence[str]) -> DataFrame:
-    """Number each group's holders from the largest down, ties in the order of ``holder``.
+def rank_holders(
+    df: DataFrame, count: str, holder: str, by: Sequence[str], largest_first: bool = True
+) -> DataFrame:
+    """Number each group's holders by their ``count`` of things, ties in the order of ``holder``.
 
     Adds ``holder_rank`` (from 1), the ``amount_ahead`` of the row and the group's ``all_amount``.
     Most holders may be tied, so bands cut through ties along the holders' names.
     """
-    descending = -F.col(count)
+    size = -F.col(count) if largest_first else F.col(count)
     ranked = with_running(
         with_bands(df, holder),
         by,
-        [descending, holder],
-        F.struct(descending.alias("count"), "band"),
+        [size, holder],
+        F.struct(size.alias("size"), "band"),
         holder_rank=sum_before(F.lit(1)),
         amount_ahead=sum_before(F.col(count)),
         all_amount=sum_overall(F.col(count)),

@@ -1,28 +1,40 @@
-"""Each row's part of its group's total."""
+"""Relate each row to its group: its share of the total, or its distance from the minimum."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.constants import GINI_EPSILON
 from evenkeel.operators.joins import attach, attach_per_day
 from evenkeel.schemas import DATE
 
 
-def attach_group_total(
-    df: DataFrame, value: str, by: Sequence[str], total: str = "total"
-) -> DataFrame:
-    """Add the group's summed ``value`` to each row; with no ``by``, the whole table's.
+def attach_aggregate(df: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate of its group to each row; with no ``by``, of the whole table.
 
-    Totals are aggregated and joined back, since a window would move each group to one task.
+    The aggregates are joined back, since a window would move each group to one task.
     """
-    summed = F.sum(value).alias(total)
     if not by:
-        return df.withColumn(total, df.agg(summed).scalar())
-    totals = df.groupBy(*by).agg(summed)
+        return df.withColumn(name, df.agg(aggregate).scalar())
+    groups = df.groupBy(*by).agg(aggregate.alias(name))
     if [df.schema[key].dataType for key in by] == [DATE]:
-        return attach_per_day(df, totals, by[0])
-    return attach(df, totals, by)
+        return attach_per_day(df, groups, by[0])
+    return attach(df, groups, by)
+
+
+def attach_group_total(
+    df: DataFrame, value: str, by: Sequence[str], total: str = "total"
+) -> DataFrame:
+    return attach_aggregate(df, by, total, F.sum(value))
+
+
+def shift_nonnegative(
+    df: DataFrame, value: str, by: Sequence[str], epsilon: float = GINI_EPSILON
+) -> DataFrame:
+    """Replace ``value`` by what a Gini is taken over: lifted clear of negatives, plus epsilon."""
+    lowest = attach_aggregate(df, by, "_lowest", F.least(F.min(value), F.lit(0)))
+    return lowest.withColumn(value, F.col(value) - F.col("_lowest") + epsilon).drop("_lowest")
 
 
 def share_of_total(

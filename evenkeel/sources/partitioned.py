@@ -21,6 +21,8 @@ Partition = date | int
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+# Spark's own folder, present from the start of a whole-table overwrite until its commit.
+_UNCOMMITTED = "_temporary"
 
 
 def id_bucket(column: str, ids_per_bucket: int, buckets: int = 256) -> Column:
@@ -45,7 +47,9 @@ class PartitionedTable:
         self._root = Location(spark, path)
 
     def is_new(self) -> bool:
-        """Whether no rows have been stored or staged yet."""
+        """Whether nothing is stored or staged yet, or a stopped :meth:`overwrite` left a part."""
+        if (self._root / _UNCOMMITTED).exists():
+            return True
         return not self._stored_folders(None) and not (self._root / _STAGING).names()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The commands, from files to files."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -18,7 +20,7 @@ SNAPSHOT = "--input {data}/snapshot_shards.parquet"
 UPDATES = "{data}/validator_updates.parquet --start-from {data}/validators.parquet"
 OUTPUT = "--output {out}/result"
 IN_PLACE = "--table {out}/result"
-STREAM = "--table {out}/live --checkpoint {out}/checkpoint " + OUTPUT
+STREAM = "--table {out}/live " + OUTPUT
 
 # Each command line leaves in {out}/result the rows of a named query.
 COMMAND_LINES = {
@@ -26,6 +28,8 @@ COMMAND_LINES = {
     " --inbox {data}/miner_observations.parquet {data}/price_ticks.parquet": "stream_subnet_value",
     f"follow-miner-pages {STREAM} {PRICES} {TRACKED}"
     " --inbox {data}/miner_pages.parquet": "stream_miner_history",
+    f"follow-miner-feed latest-miner-state {STREAM} --files-per-batch 1"
+    " --inbox {data}/miner_observations.parquet": "stream_latest_miner_state",
     f"follow-validator-updates {STREAM} --files-per-batch 1"
     f" --inbox {UPDATES}": "stream_entity_counts",
     f"build-miner-history {MINERS} {PRICES} {TRACKED} {OUTPUT}": "miner_history_build",
@@ -108,6 +112,11 @@ def test_from_a_snapshot_file_to_the_daily_csv(run, tmp_path, capsys):
     assert capsys.readouterr().out.count("0.2500") == 2
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)
+
+
 def test_listing_and_inspecting(run, capsys):
     run("queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

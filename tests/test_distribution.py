@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators import distribution
+from evenkeel.operators.shares import shift_nonnegative
 from tests.support.frames import frame, pairwise_gini, rows_of
 
 # Values, their Gini without epsilon, and their Gini with the default epsilon.
@@ -84,6 +85,22 @@ def test_nakamoto_counts_ties_singly_and_reaching_is_enough(spark):
     assert nakamoto(1.0) == [1, 4, 4, 10, 4, None, None]
 
 
+@both_ways
+def test_gini_without_epsilon_does_not_depend_on_the_unit(spark, measure, awkward_groups):
+    scaled = [awkward_groups[0] * unit for unit in (1.0, 1e-9, 1e18)]
+    ginis = by_group(measure(grouped(spark, scaled), "x", ["grp"], epsilon=0), "gini")
+    assert ginis == pytest.approx([ginis[0]] * 3, abs=1e-13)
+
+
+def test_shifted_values_and_ascending_ranks_give_the_gini(spark):
+    changes = [4, -3, 0, 4, 9, -3, 0]
+    df = frame(spark, "holder int, x bigint", enumerate(changes))
+    ranked = distribution.rank_holders(df, "x", "holder", [], largest_first=False)
+    rank, x = np.transpose(rows_of(shift_nonnegative(ranked, "x", []), "holder_rank", "x"))
+    assert rank.tolist() == [1, 2, 3, 4, 5, 6, 7] and x[0] == 1e-7
+    assert (2 * rank - 8) @ x / (7 * x.sum()) == pytest.approx(pairwise_gini(changes, 1e-7))
+
+
 def test_exact_median(scattered, awkward_groups):
     medians = distribution.exact_median(grouped(scattered, awkward_groups), "x", ["grp"])
     assert by_group(medians, "median") == [np.median(values) for values in awkward_groups]

@@ -1,5 +1,7 @@
 """Changing a partitioned table in place."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def test_a_stopped_rewrite_is_completed_before_newer_rows_are_written(spark, tab
     assert rows_of(table.read()) == [(1, "ONE"), (2, "newer")]
 
 
+def test_a_table_is_new_only_while_a_whole_overwrite_is_unfinished(spark, table, tmp_path):
+    seen_by_task = F.udf(lambda: str((tmp_path / "_temporary").exists()))
+    rows = frame(spark, SCHEMA, [(1, "one")]).withColumn("note", seen_by_task())
+    with patch.object(PartitionedTable, "_clustered", lambda _, unshuffled: unshuffled):
+        table.put(rows)
+        assert rows_of(table.read([1])) == [(1, "False")]
+        table.overwrite(rows)
+        assert rows_of(table.read()) == [(1, "True")]
+    assert not table.is_new()
+    (tmp_path / "_temporary").mkdir()
+    assert table.is_new()
+
+
 def test_a_table_with_another_layout_is_refused(spark, tmp_path):
     rows = frame(spark, SCHEMA, [(1, "one")])
     rows.write.parquet(str(tmp_path), mode="overwrite")
