@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 MIN_BANDS = 32
 MAX_BANDS = 4096
 
+BAND = "_band"
+
 _SAMPLES_PER_BAND = 20
 
 
 def with_bands(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Add ``band``, a number that never falls as ``key`` rises and is never null.
+    """Add the column ``BAND``, a number that never falls as ``key`` rises and is never null.
 
     The cuts between bands are quantiles of a small sample, so they fit any type and distribution
     of keys. They become a literal of the plan, so a task that is run again sees the same bands.
@@ -21,12 +23,12 @@ def with_bands(df: DataFrame, key: str, source: DataFrame | None = None) -> Data
     frame of the keys that it is made from.
     """
     cuts, count = _draw_cuts(df.select(key) if source is None else source)
-    band = F.col("band")
-    banded = df.withColumn("band", F.lit(0))
+    band = F.col(BAND)
+    banded = df.withColumn(BAND, F.lit(0))
     # A binary search, one projection per step, which keeps it within generated code.
     for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
         is_past_cut = F.get(cuts, band + (stride - 1)) <= F.col(key)
-        banded = banded.withColumn("band", F.when(is_past_cut, band + stride).otherwise(band))
+        banded = banded.withColumn(BAND, F.when(is_past_cut, band + stride).otherwise(band))
     return banded
 
 

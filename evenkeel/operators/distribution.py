@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
 from evenkeel.functions import measures
 from evenkeel.functions.numbers import as_column, is_finite, position_in_task
-from evenkeel.operators.bands import with_bands
+from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.running import sum_before, sum_overall, with_running
 
@@ -55,7 +55,7 @@ def rank_amounts(
     """A :func:`histogram` with the columns that :mod:`evenkeel.functions.measures` works on."""
     all_values = _usable(df, value, by).select(value)
     banded = with_bands(histogram(df, value, by, *extra), "value", all_values)
-    return _rank(banded, by, F.col("band")).drop("band")
+    return _rank(banded, by, F.col(BAND))
 
 
 def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -108,21 +108,21 @@ def gini(
     values = _usable(df, value, by).select(*by, as_column(value).cast("double").alias("value"))
     # The source partition lets the sort cut through a long run of equal values.
     in_order = (
-        values.withColumn("source", F.spark_partition_id())
-        .repartitionByRange(*by, "value", "source")
+        values.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*by, "value", "_source")
         .sortWithinPartitions(*by, "value")
-        .withColumns({"piece": F.spark_partition_id(), "position": position_in_task()})
+        .withColumns({"_piece": F.spark_partition_id(), "_position": position_in_task()})
     )
-    pieces = in_order.groupBy(*by, "piece").agg(
+    pieces = in_order.groupBy(*by, "_piece").agg(
         F.count("*").alias("holders"),
         F.sum("value").alias("amount"),
-        (2 * F.count("*") * F.covar_pop("position", "value")).alias("gaps"),
+        (2 * F.count("*") * F.covar_pop("_position", "value")).alias("gaps"),
         F.min("value").alias("smallest"),
     )
     holders, amount = F.col("holders"), F.col("amount")
     lift = amount * epsilon if of_shares else epsilon
     coefficient = measures.gini_from_gaps(F.col("gaps"), holders, amount, F.col("smallest"), lift)
-    return merge_ranges(pieces, by, "piece").select(
+    return merge_ranges(pieces, by, "_piece").select(
         *by, coefficient.alias("gini"), holders.alias("holder_count"), amount.alias("total")
     )
 
@@ -179,9 +179,9 @@ def rank_holders(
         with_bands(df, holder),
         by,
         [size, holder],
-        F.struct(size.alias("size"), "band"),
+        F.struct(size.alias("size"), BAND),
         holder_rank=sum_before(F.lit(1)),
         amount_ahead=sum_before(F.col(count)),
         all_amount=sum_overall(F.col(count)),
     )
-    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1).drop("band")
+    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1)

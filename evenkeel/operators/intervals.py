@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.bands import with_bands
+from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.running import next_value, sum_before, with_running
 
 
@@ -34,11 +34,11 @@ def level_changes(intervals: DataFrame, by: Sequence[str], on_calendar: bool = T
         changes if on_calendar else with_bands(changes, "position", events.select("position")),
         by,
         ["position"],
-        None if on_calendar else F.col("band"),
+        None if on_calendar else F.col(BAND),
         level_before=sum_before(change),
         next_position=next_value(F.col("position")),
     )
-    return levels.withColumn("level", F.col("level_before") + change).drop("change", "band")
+    return levels.withColumn("level", F.col("level_before") + change).drop("change")
 
 
 def constant_spells(intervals: DataFrame, by: Sequence[str], on_calendar: bool = True) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from evenkeel.operators.bands import BAND
+
 
 @dataclass(frozen=True)
 class Running:
@@ -75,16 +77,16 @@ def with_running(
         whole = Window.partitionBy(*by).orderBy(*order)
         return df.withColumns({name: run.over(run.value, whole) for name, run in columns.items()})
 
-    keys = [*by, "_band"]
-    banded = df.withColumn("_band", band)
+    keys = [*by, BAND]
+    banded = df.withColumn(BAND, band)
     summaries = banded.groupBy(*keys).agg(
         *(run.summarize(run.value).alias(name) for name, run in columns.items())
     )
-    bands = Window.partitionBy(*by).orderBy("_band")
+    bands = Window.partitionBy(*by).orderBy(BAND)
     from_other_bands = (run.over(F.col(name), bands).alias(name) for name, run in columns.items())
     across = summaries.select(*keys, F.struct(*from_other_bands).alias("_across"))
     combined = {
         name: run.combine(F.col(name), F.col("_across")[name]) for name, run in columns.items()
     }
     inside = with_running(banded, keys, order, None, **columns)
-    return inside.join(across, keys).withColumns(combined).drop("_band", "_across")
+    return inside.join(across, keys).withColumns(combined).drop(BAND, "_across")

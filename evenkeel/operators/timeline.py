@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenkeel.calendars import Calendar
 from evenkeel.constants import SECONDS_PER_DAY
 from evenkeel.functions.dates import unix_bounds, utc_date, utc_midnight
-from evenkeel.operators.bands import with_bands
+from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import max_before, with_running
@@ -91,7 +91,7 @@ def asof_join(
         with_bands(instants, time, times),
         keys,
         [time],
-        F.col("band"),
+        F.col(BAND),
         _earlier=max_before(F.col("_quote")),
     )
     quote = F.greatest("_quote", "_earlier")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import FALLBACK_PRICE
 from evenkeel.functions.dates import utc_midnight
-from evenkeel.operators.bands import with_bands
+from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.timeline import asof_join
 from evenkeel.plans.rewards.feeds import dated, usable_ticks
@@ -57,7 +57,7 @@ def price_arrival_audit(ticks: DataFrame) -> DataFrame:
         F.lit(0.0).alias("area"),
     )
     banded = with_bands(instants, "opens", usable.select(micros))
-    days = _merge_stretches(_merge_stretches(banded, [*SUBNET_DAY, "band"]), SUBNET_DAY)
+    days = _merge_stretches(_merge_stretches(banded, [*SUBNET_DAY, BAND]), SUBNET_DAY)
 
     midnight = F.unix_micros(utc_midnight(F.date_add("date", 1)))
     area = F.col("area") + F.col("closing.price") * (midnight - F.col("closes"))

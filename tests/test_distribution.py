@@ -73,6 +73,14 @@ def test_unusable_values_and_null_groups_are_left_out(spark, measure):
     assert rows_of(measured, "grp", "holder_count", "total", "gini") == [(1, 2, 4.0, 0.25)]
 
 
+@both_ways
+def test_group_columns_may_have_everyday_names(spark, measure):
+    by = ["source", "band", "piece", "position"]
+    df = grouped(spark, [[1, 3], [2, 2]]).withColumns(dict.fromkeys(by, F.col("grp") + 5))
+    measured = rows_of(measure(df, "x", by, epsilon=0), *by, "gini")
+    assert measured == [(5, 5, 5, 5, 0.25), (6, 6, 6, 6, 0.0)]
+
+
 def test_nakamoto_counts_ties_singly_and_reaching_is_enough(spark):
     groups = [[5], [33, 33, 33, 1], [99, 99, 99, 3], [1] * 10, [1, 2, 3, 4], [0, 0], [-1, 5]]
     df = grouped(spark, groups)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.catalog import QUERIES
 from evenkeel.operators import overlap
-from evenkeel.operators.bands import with_bands
+from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.shares import attach_group_total
 from tests.support.frames import rows_of
 
@@ -68,7 +68,7 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark):
 )
 def test_bands_are_balanced_and_in_order(spark, key):
     banded = with_bands(spark.range(20_000).selectExpr(f"{key} AS key"), "key")
-    bands = rows_of(banded.groupBy("band").agg(F.count("*"), F.min("key"), F.max("key")))
+    bands = rows_of(banded.groupBy(BAND).agg(F.count("*"), F.min("key"), F.max("key")))
     assert max(size for _, size, _, _ in bands) < 20_000 / 12
     assert all(lower[3] < upper[2] for lower, upper in pairwise(bands))
 
