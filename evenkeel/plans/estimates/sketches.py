@@ -1,6 +1,6 @@
 """One-pass estimates from mergeable summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
@@ -15,9 +15,10 @@ GINI_BANDS_PER_DOUBLING = 64
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 # Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 # With this many counters, a frequent item's count is off by under 0.05% of the rows.
-FREQUENT_ITEM_COUNTERS = 10_000
+FREQUENT_ITEM_COUNTERS = 6_000
+MERGE_GROUPS = 256
 
 STAKE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -59,13 +60,12 @@ def approx_distinct_holders(observations: DataFrame) -> DataFrame:
     keys = ("hotkey", "coldkey")
     # Keys are hashed first, since the sketch would skip an empty string.
     hashes = {key: F.when(F.col(key).isNotNull(), F.xxhash64(key)) for key in keys}
-    daily = (
-        dated(observations)
-        .groupBy("date")
-        .agg(
-            F.count("*").alias("deliveries"),
-            *(F.hll_sketch_agg(hashes[key], DISTINCT_SKETCH_BITS).alias(key) for key in keys),
-        )
+    parts = _in_merge_groups(dated(observations), "date").agg(
+        F.count("*").alias("deliveries"),
+        *(F.hll_sketch_agg(hashes[key], DISTINCT_SKETCH_BITS).alias(key) for key in keys),
+    )
+    daily = parts.groupBy("date").agg(
+        F.sum("deliveries").alias("deliveries"), *(F.hll_union_agg(key).alias(key) for key in keys)
     )
 
     is_own_day = F.col("age") == 0
@@ -110,9 +110,20 @@ def approx_heavy_entities(validators: DataFrame, min_share: float = 0.01) -> Dat
     cut = 0.9 * min_share
     most_above_cut = int(1 / cut) + 1
     counters = max(FREQUENT_ITEM_COUNTERS, 50 * most_above_cut)
-    top = F.expr(f"approx_top_k(entity_id, {most_above_cut}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate(entity_id, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_above_cut})")
     return (
-        validators.agg(top.alias("top"), F.count("*").alias("total_validators"))
-        .select(F.inline("top").alias("entity_id", "count_estimate"), "total_validators")
+        _in_merge_groups(validators)
+        .agg(sketch.alias("sketch"), F.count("*").alias("validators"))
+        # Grouped by a constant, because Spark fails when it has no sketch at all to combine.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("validators").alias("total_validators"))
+        .select(F.inline(top).alias("entity_id", "count_estimate"), "total_validators")
         .where(F.col("count_estimate") >= cut * F.col("total_validators"))
     )
+
+
+def _in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group so that the tasks' sketches are first merged in parallel, not all by one task."""
+    return df.withColumn("merger", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "merger")

@@ -63,6 +63,22 @@ def test_stake_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
         assert (values < estimate).sum() - slack <= rank <= (values <= estimate).sum() + slack
 
 
+def test_sketches_keep_their_bounds_on_more_rows_than_they_hold(spark):
+    count = 600_000
+    number = F.col("id") * 7919 % count
+    rows = spark.range(count, numPartitions=24).select(
+        F.lit(DAY).alias("date"),
+        F.timestamp_seconds(F.lit(0)).alias("observed_at"),
+        number.cast("double").alias("stake_tao_value"),
+        F.hex(number).alias("hotkey"),
+        F.lit(None).cast("string").alias("coldkey"),
+    )
+    for _, percentile, _, estimate in rows_of(sketches.approx_stake_quantiles(rows)):
+        assert estimate / count == pytest.approx(percentile / 100, abs=0.001)
+    distinct = rows_of(sketches.approx_distinct_holders(rows), "hotkeys_7d", "coldkeys")
+    assert distinct == [(pytest.approx(count, rel=0.02), 0)]
+
+
 def test_heavy_entities(spark, data_dir):
     validators = read(data_dir, "validators")
     active = validators[(validators.activation_epoch <= 369562) & (validators.exit_epoch > 369562)]
