@@ -8,7 +8,9 @@ from evenkeel import schemas
 from evenkeel.catalog import QUERIES
 from evenkeel.cli.options import RESULT, CommandGroup, day, deliver, option, path
 from evenkeel.cli.rewards import LAYOUT, SAMPLING, calendar_of, subnets_of
+from evenkeel.cli.stake import THRESHOLD
 from evenkeel.constants import UPDATES_END_ON
+from evenkeel.operators import distribution
 from evenkeel.operators.inspection import last_rows
 from evenkeel.plans.rewards.records import daily_prices
 from evenkeel.sources.pages import read_price_pages
@@ -66,6 +68,19 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
     table.printSchema()
 
 
+@commands.command(
+    path("--input", "any Parquet table with one row per holder"),
+    option("--amount", "the column with what each holder has", required=True),
+    option("--by", "columns that form the groups", nargs="*", default=[]),
+    THRESHOLD,
+    *RESULT,
+)
+def concentration(spark: SparkSession, args: Namespace) -> None:
+    """Measure the concentration of any amount in any table."""
+    holders = spark.read.parquet(args.input)
+    deliver(distribution.concentration(holders, args.amount, args.by, args.threshold), args)
+
+
 @commands.command(option("name", "the table to keep", choices=list(FEED_TABLES)), *STREAM)
 def follow_miner_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the miner feed; subnet-value also takes the price feed's inbox."""

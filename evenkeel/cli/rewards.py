@@ -21,10 +21,11 @@ commands = CommandGroup()
 LAYOUT = option("--layout", "how responses are saved", choices=list(PAGE_READERS), default="table")
 MINER_PAGES = path("--miner-pages", "saved miner responses")
 PRICE_PAGES = path("--price-pages", "saved price responses")
+CALENDAR = calendar_options(REWARD_CALENDAR, REWARD_CALENDAR_END, "end of sampling, excluded")
 SAMPLING = (
     option("--subnets", "subnets to keep", type=int, nargs="+", default=list(DEFAULT_SUBNETS)),
     path("--subnet-table", "table of subnets to keep, instead of --subnets", required=False),
-    *calendar_options(REWARD_CALENDAR, REWARD_CALENDAR_END, "end of sampling, excluded"),
+    *CALENDAR,
 )
 COLLECTION = (MINER_PAGES, PRICE_PAGES, LAYOUT, *SAMPLING)
 HISTORY = path("--input", "miner history")
@@ -132,6 +133,22 @@ def incentive_gini(spark: SparkSession, args: Namespace) -> None:
     average_gini(series).show()
 
 
+@commands.command(
+    HISTORY,
+    path("--observations", "readings that take the place of the history's rows"),
+    path("--table", "Gini series split by date, changed in place"),
+    *CALENDAR,
+)
+def refresh_gini_series(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the observed dates of a stored Gini series, storing it first if it is new."""
+    stored = read_miner_history(spark, args.input)
+    series = upkeep.gini_series_table(spark, args.table)
+    if series.is_new():
+        upkeep.store_gini_series(series, stored)
+    observations = scan_parquet(spark, args.observations, schemas.MINER_OBSERVATIONS)
+    upkeep.refresh_gini_series(series, stored, observations, calendar_of(args))
+
+
 @commands.command(*COLLECTION, path("--output-dir", "folder for the tables"), BUDGET, ROWS)
 def reward_report(spark: SparkSession, args: Namespace) -> None:
     """Run the whole reward side, from saved responses to concentration per date."""

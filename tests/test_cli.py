@@ -47,6 +47,8 @@ COMMAND_LINES = {
     f"extend-entity-history {SNAPSHOT} --mode lenient --end 2025-08-24 {IN_PLACE}"
     " --start-from {data}/entity_history.parquet": "entity_history_extend",
     f"upsert-validators {IN_PLACE} --input {UPDATES}": "validators_upsert",
+    f"refresh-gini-series --input {HISTORY} {IN_PLACE}"
+    " --observations {data}/miner_observations.parquet": "incentive_gini_refresh",
 }
 AUDIT_COLUMNS = {"origin", "repriced"}
 
@@ -84,6 +86,13 @@ def test_reward_report_takes_dates_and_subnets(run, tmp_path, capsys):
     assert "normalized_emission" in capsys.readouterr().out
 
 
+def test_concentration_of_any_table(run, tmp_path):
+    columns = "--amount c_acctbal --by c_mktsegment --threshold 0.51"
+    run(f"concentration --input {{data}}/customer.parquet {columns} {OUTPUT}", tmp_path)
+    tie = pd.read_parquet(tmp_path / "result").set_index("c_mktsegment").loc["tie"]
+    assert (tie.holder_count, tie.nakamoto, tie.top_share) == (4, 2, 0.33)
+
+
 def test_strict_mode_is_the_default(run, tmp_path):
     with pytest.raises(Exception, match=r"invalid \w+ in shard"):
         run(f"build-entity-history {SNAPSHOT} {OUTPUT}", tmp_path)

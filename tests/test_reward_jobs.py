@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel import schemas
 from evenkeel.calendars import Calendar
-from evenkeel.plans.rewards import emission, history, inequality, jobs, records, upkeep
+from evenkeel.plans.rewards import emission, history, inequality, jobs, miners, records, upkeep
 from evenkeel.sources.tables import subnet_list
 from tests.support.faults import data_files, stopped_while_publishing
 from tests.support.frames import DAY, frame, instant, page_body, responses, rows_of
@@ -90,6 +90,22 @@ def test_a_missed_budget_is_an_error(built):
         emission.verify_budget(normalized.where(F.col("uid") == 1))
 
 
+def test_dates_between_the_weeks_do_not_break_a_streak(spark):
+    rows = (
+        {"date": DAY + timedelta(days=days), "netuid": 64, "hotkey": "hk1", "incentive": 1.0}
+        for days in (0, 1, 7, 8, 14, 28)
+    )
+    totals = miners.hotkey_reward_totals(frame(spark, schemas.MINER_HISTORY, rows))
+    assert rows_of(totals, "date_count", "longest_streak") == [(6, 3)]
+
+
+def test_of_tied_rows_a_slot_keeps_the_smallest_known_hotkey(spark):
+    slot = {"date": DAY, "netuid": 64, "uid": 1, "block": 5, "incentive": 0.5}
+    rows = (slot | {"hotkey": hotkey} for hotkey in (None, "b", "B"))
+    best = miners.top_miners_by_subnet(frame(spark, schemas.MINER_HISTORY, rows))
+    assert rows_of(best, "hotkey", "share") == [("B", 1.0)]
+
+
 def test_report_run_twice_leaves_the_same_tables(spark, collected, tmp_path):
     for _ in range(2):
         report = jobs.reward_report(*collected, str(tmp_path), budget=100)
@@ -146,6 +162,15 @@ def test_repricing_after_a_stop_applies_each_price_once(spark, tmp_path):
     assert rows_of(table.read(), "alpha_price", "stake_tao_value") == [(0.25, 2.0), (0.5, 8.0)]
 
 
+def test_only_real_prices_replace_the_fallback(spark, tmp_path):
+    unreal = [(DAY, 1, 0.0), (DAY, 2, -0.5), (DAY, 3, 1.0)]
+    rows = [{"netuid": netuid, "alpha_price": 1.0} for _, netuid, _ in unreal]
+    table = stored_history(spark, tmp_path, rows)
+    before = data_files(tmp_path)
+    upkeep.reprice_history(table, frame(spark, "date date, netuid bigint, price double", unreal))
+    assert data_files(tmp_path) == before
+
+
 def test_backfill_resumes_with_the_unfinished_dates(spark, collected, tmp_path):
     calendar = Calendar(DAY, size=4)
     first, without_rows, third, stale = calendar.dates
