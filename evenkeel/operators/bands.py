@@ -1,45 +1,65 @@
-"""Cut an ordered key into bands of about equal size, so that work on a large group can be split."""
+"""Cut ordered groups into bands of limited size, so that the work on a large group can be split."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-# Limits on the number of bands. In between, it follows the number of shuffle partitions.
-MIN_BANDS = 32
-MAX_BANDS = 4096
+from evenkeel.operators.filters import compute_once
 
 BAND = "_band"
+IS_SPLIT = "_is_split"
+
+# Limits on the number of cuts. In between, it follows the number of shuffle partitions.
+MIN_CUTS = 31
+MAX_CUTS = 4095
 
-_SAMPLES_PER_BAND = 20
+_SAMPLES_PER_CUT = 20
 
 
-def with_bands(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Add the column ``BAND``, a number that never falls as ``key`` rises and is never null.
+def with_bands(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's ``BAND``, and ``IS_SPLIT``, which is true if its group has several bands.
 
-    The cuts between bands are quantiles of a small sample, so they fit any type and distribution
-    of keys. They become a literal of the plan, so a task that is run again sees the same bands.
-    They affect only the balance of the work, never a result.
+    The whole table, ordered by ``by`` and ``order``, is cut at quantiles of a small sample. A large
+    group is thus cut often, whatever the type and spread of its keys, and nearly all small groups
+    stay whole. The cuts become a literal of the plan, so a task that is run again sees the same
+    bands. They affect only the balance of the work, never a result.
 
-    Sampling reads the keys twice. If ``df`` is costly to compute, pass as ``source`` a one-column
-    frame of the keys that it is made from.
+    Sampling reads the keys twice. If ``df`` is costly to compute, pass as ``source`` the rows that
+    it is made from.
     """
-    cuts, count = _draw_cuts(df.select(key) if source is None else source)
+    key = [*by, *order]
+    cuts = _draw_cuts((df if source is None else source).select(*key))
+
+    def constant(some_cuts: Sequence[str], fields: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), ArrayType(df.select(*fields).schema))
+
+    # A binary search with one projection per level, which keeps it within generated code.
     band = F.col(BAND)
     banded = df.withColumn(BAND, F.lit(0))
-    # A binary search, one projection per step, which keeps it within generated code.
-    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_past_cut = F.get(cuts, band + (stride - 1)) <= F.col(key)
-        banded = banded.withColumn(BAND, F.when(is_past_cut, band + stride).otherwise(band))
-    return banded
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        level = constant(cuts[stride - 1 :: 2 * stride], key)
+        is_past_cut = F.get(level, band) <= F.struct(*key)
+        banded = banded.withColumn(BAND, 2 * band + F.when(is_past_cut, 1).otherwise(0))
 
+    def cuts_own_group(position: Column) -> Column:
+        return F.get(constant(cuts, by), position).eqNullSafe(F.struct(*by))
 
-def _draw_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """A constant array of ascending keys, and its length."""
+    # Traced back through the search, a band's expression would double in size at every level.
+    is_split = cuts_own_group(band - 1) | cuts_own_group(band)
+    return compute_once(banded, **{BAND: band, IS_SPLIT: is_split})
+
+
+def _draw_cuts(keys: DataFrame) -> list[str]:
+    """At most ``MAX_CUTS`` rows in ascending order, each as JSON."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(max(partitions, MIN_BANDS), MAX_BANDS) * _SAMPLES_PER_BAND
-    sample = keys.toDF("key").sample(sample_size / max(keys.count(), sample_size), seed=0)
-
-    ordered = F.sort_array(F.collect_list("key"))
-    quantiles = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_BAND == 0)
-    cuts = sample.agg(F.array_distinct(quantiles).alias("cuts"))
-    as_json, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType), count
+    sample_size = min(max(partitions, MIN_CUTS), MAX_CUTS) * _SAMPLES_PER_CUT
+    sample = keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
+
+    ordered = F.sort_array(F.collect_list(F.struct(*keys.columns)))
+    quantiles = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_CUT == 0)
+    (cuts,) = sample.agg(F.transform(quantiles, lambda cut: F.to_json(cut))).first()
+    return cuts[:MAX_CUTS]

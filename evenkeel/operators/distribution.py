@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from evenkeel.constants import BLOCKING_SHARE, GINI_EPSILON
 from evenkeel.functions import measures
 from evenkeel.functions.numbers import as_column, is_finite, position_in_task
-from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.filters import known
-from evenkeel.operators.running import sum_before, sum_overall, with_running
+from evenkeel.operators.running import (
+    Running,
+    sum_before,
+    sum_overall,
+    with_running,
+    with_running_in_one_task,
+)
 
 
 def _usable(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
@@ -34,28 +39,23 @@ def histogram(df: DataFrame, value: Column | str, by: Sequence[str], *extra: Col
     return groups.agg(F.count("*").alias("holders"), *extra)
 
 
-def _rank(values: DataFrame, by: Sequence[str], band: Column | None) -> DataFrame:
+def _ranks() -> dict[str, Running]:
     holders = F.col("holders")
     amount = F.col("value") * holders
-    return with_running(
-        values,
-        by,
-        ["value"],
-        band,
-        holders_below=sum_before(holders),
-        amount_below=sum_before(amount),
-        all_holders=sum_overall(holders),
-        all_amount=sum_overall(amount),
-    )
+    return {
+        "holders_below": sum_before(holders),
+        "amount_below": sum_before(amount),
+        "all_holders": sum_overall(holders),
+        "all_amount": sum_overall(amount),
+    }
 
 
 def rank_amounts(
     df: DataFrame, value: Column | str, by: Sequence[str], *extra: Column
 ) -> DataFrame:
     """A :func:`histogram` with the columns that :mod:`evenkeel.functions.measures` works on."""
-    all_values = _usable(df, value, by).select(value)
-    banded = with_bands(histogram(df, value, by, *extra), "value", all_values)
-    return _rank(banded, by, F.col(BAND))
+    rows = _usable(df, value, by).withColumn("value", as_column(value))
+    return with_running(histogram(df, value, by, *extra), by, ["value"], source=rows, **_ranks())
 
 
 def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def rank_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     ``k`` different counts add up to at least ``k * (k - 1) / 2``. Even a trillion counted things
     therefore leave fewer than 1.5 million rows per group, which one task sorts with ease.
     """
-    return _rank(values, by, None)
+    return with_running_in_one_task(values, by, ["value"], **_ranks())
 
 
 def merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -167,21 +167,20 @@ def mean_ranks(df: DataFrame, value: Column | str, by: Sequence[str]) -> DataFra
 
 
 def rank_holders(
-    df: DataFrame, count: str, holder: str, by: Sequence[str], largest_first: bool = True
+    df: DataFrame, amount: str, holder: str, by: Sequence[str], largest_first: bool = True
 ) -> DataFrame:
-    """Number each group's holders by their ``count`` of things, ties in the order of ``holder``.
+    """Number each group's holders by their ``amount``, ties in the order of ``holder``.
 
     Adds ``holder_rank`` (from 1), the ``amount_ahead`` of the row and the group's ``all_amount``.
     Most holders may be tied, so bands cut through ties along the holders' names.
     """
-    size = -F.col(count) if largest_first else F.col(count)
+    held = F.col(amount)
     ranked = with_running(
-        with_bands(df, holder),
+        df.withColumn("_size", -held if largest_first else held),
         by,
-        [size, holder],
-        F.struct(size.alias("size"), BAND),
+        ["_size", holder],
         holder_rank=sum_before(F.lit(1)),
-        amount_ahead=sum_before(F.col(count)),
-        all_amount=sum_overall(F.col(count)),
+        amount_ahead=sum_before(held),
+        all_amount=sum_overall(held),
     )
-    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1)
+    return ranked.withColumn("holder_rank", F.col("holder_rank") + 1).drop("_size")

@@ -1,6 +1,6 @@
-"""Row filters."""
+"""Row filters, and a barrier against them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,14 @@ def known(df: DataFrame, *names: str) -> DataFrame:
     for name in names:
         df = df.where(F.col(name).isNotNull())
     return df
+
+
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters and joins cannot duplicate.
+
+    Spark pushes a condition below the projection that feeds it by copying the projection's
+    expressions, which computes them again. It does not look below a generator.
+    """
+    computed = df.withColumns(columns)
+    carried = [name for name in computed.columns if name not in columns]
+    return computed.select(*carried, F.inline(F.array(F.struct(*columns))))

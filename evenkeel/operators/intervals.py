@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.bands import BAND, with_bands
-from evenkeel.operators.running import next_value, sum_before, with_running
+from evenkeel.operators.running import (
+    next_value,
+    sum_before,
+    with_running,
+    with_running_in_one_task,
+)
 
 
 def boundaries(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -30,14 +34,11 @@ def level_changes(intervals: DataFrame, by: Sequence[str], on_calendar: bool = T
     change = F.col("change")
     events = boundaries(intervals, by)
     changes = events.groupBy(*by, "position").agg(F.sum(change).alias("change")).where(change != 0)
-    levels = with_running(
-        changes if on_calendar else with_bands(changes, "position", events.select("position")),
-        by,
-        ["position"],
-        None if on_calendar else F.col(BAND),
-        level_before=sum_before(change),
-        next_position=next_value(F.col("position")),
-    )
+    running = {"level_before": sum_before(change), "next_position": next_value(F.col("position"))}
+    if on_calendar:
+        levels = with_running_in_one_task(changes, by, ["position"], **running)
+    else:
+        levels = with_running(changes, by, ["position"], source=events, **running)
     return levels.withColumn("level", F.col("level_before") + change).drop("change")
 
 

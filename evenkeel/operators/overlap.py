@@ -14,8 +14,6 @@ from evenkeel.operators.joins import attach
 from evenkeel.operators.running import sum_before, sum_overall, with_running
 from evenkeel.sources.workspace import materialize
 
-# Equally rare members of one set are ranked in this many separate bands.
-_TIE_BANDS = 256
 # Filters let through this much more than they must, so that rounding never costs a pair.
 _FILTER_SLACK = 1e-6
 
@@ -48,12 +46,10 @@ def similar_sets(
 def _rank_by_rarity(members: DataFrame) -> DataFrame:
     """Members found in several sets, with the set's ``size`` and the members ``remaining``."""
     popularity = members.groupBy("member").agg(F.count("*").alias("popularity"))
-    band = F.struct("popularity", F.pmod(F.xxhash64("member"), F.lit(_TIE_BANDS)).alias("tie"))
     ranked = with_running(
-        attach(members, popularity, ["member"]),
+        materialize(attach(members, popularity, ["member"])),
         ["id"],
-        [band, "member"],
-        band,
+        ["popularity", "member"],
         rarer=sum_before(F.lit(1)),
         size=sum_overall(F.lit(1)),
     )

@@ -1,6 +1,6 @@
 """Running sums, maxima and look-ahead over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here a group is cut into *bands*, consecutive
+A plain window sorts a whole group in one task. Here a large group is cut into *bands*, consecutive
 stretches of its order. The window runs once inside each band and once over one summary row per
 band, and the two results are combined. No task sees more than a band, or a group's summaries.
 """
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenkeel.operators.bands import BAND
+from evenkeel.operators.bands import BAND, IS_SPLIT, with_bands
+from evenkeel.operators.joins import attach
 
 
 @dataclass(frozen=True)
@@ -60,33 +61,40 @@ def next_value(value: Column) -> Running:
     return Running(value, F.min, lambda column, window: F.lead(column).over(window), F.coalesce)
 
 
+def with_running_in_one_task(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add running columns with a plain window. Only for groups whose size has a known bound."""
+    window = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumns({name: run.over(run.value, window) for name, run in columns.items()})
+
+
 def with_running(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column | str],
-    band: Column | None,
+    order: Sequence[str],
+    source: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add running columns, computed per group of ``by`` (never null) in ``order``.
+    """Add running columns, computed in ascending ``order`` per group of ``by``, of any size.
 
-    ``band`` must never be null and never fall along ``order`` (see ``bands.with_bands``). Pass
-    ``None`` only if the size of a group has a known bound, such as the length of a calendar; that
-    takes one plain window.
+    ``source`` is as for :func:`evenkeel.operators.bands.with_bands`.
     """
-    if band is None:
-        whole = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumns({name: run.over(run.value, whole) for name, run in columns.items()})
-
     keys = [*by, BAND]
-    banded = df.withColumn(BAND, band)
-    summaries = banded.groupBy(*keys).agg(
-        *(run.summarize(run.value).alias(name) for name, run in columns.items())
-    )
+    banded = with_bands(df, by, order, source)
+    inside = with_running_in_one_task(banded.drop(IS_SPLIT), keys, order, **columns)
+
+    # Only bands next to a cut need a summary. That is at most two per cut, few enough to broadcast.
+    summary = (run.summarize(run.value).alias(name) for name, run in columns.items())
+    summaries = banded.where(IS_SPLIT).groupBy(*keys).agg(*summary)
     bands = Window.partitionBy(*by).orderBy(BAND)
     from_other_bands = (run.over(F.col(name), bands).alias(name) for name, run in columns.items())
-    across = summaries.select(*keys, F.struct(*from_other_bands).alias("_across"))
+    corrections = summaries.select(*keys, F.struct(*from_other_bands).alias("_across"))
+
+    across = F.col("_across")
     combined = {
-        name: run.combine(F.col(name), F.col("_across")[name]) for name, run in columns.items()
+        name: F.when(across.isNull(), F.col(name)).otherwise(run.combine(F.col(name), across[name]))
+        for name, run in columns.items()
     }
-    inside = with_running(banded, keys, order, None, **columns)
-    return inside.join(across, keys).withColumns(combined).drop(BAND, "_across")
+    corrected = attach(inside, F.broadcast(corrections), keys, "left").withColumns(combined)
+    return corrected.drop(BAND, "_across")

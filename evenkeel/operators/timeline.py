@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from evenkeel.calendars import Calendar
 from evenkeel.constants import SECONDS_PER_DAY
 from evenkeel.functions.dates import unix_bounds, utc_date, utc_midnight
-from evenkeel.operators.bands import BAND, with_bands
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import max_before, with_running
@@ -86,14 +85,8 @@ def asof_join(
         rows.select(*instant), quotes.select(*instant, F.struct(time, *payload).alias("_quote"))
     )
     instants = known(events, *instant).groupBy(*instant).agg(F.max("_quote").alias("_quote"))
-    times = union_all((rows if source is None else source).select(time), quotes.select(time))
-    timeline = with_running(
-        with_bands(instants, time, times),
-        keys,
-        [time],
-        F.col(BAND),
-        _earlier=max_before(F.col("_quote")),
-    )
+    times = union_all((rows if source is None else source).select(*instant), quotes)
+    timeline = with_running(instants, keys, [time], times, _earlier=max_before(F.col("_quote")))
     quote = F.greatest("_quote", "_earlier")
     age_micros = F.unix_micros(time) - F.unix_micros(quote[time])
     standing = timeline.where(age_micros < max_age // timedelta(microseconds=1)).select(

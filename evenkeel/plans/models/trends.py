@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.numbers import NEGLIGIBLE, snap_to_zero
-from evenkeel.operators.running import sum_before, sum_overall, with_running
+from evenkeel.operators.running import sum_before, sum_overall, with_running_in_one_task
 from evenkeel.plans.rewards.subnets import subnet_gini
 from evenkeel.sources.workspace import materialize
 
@@ -14,11 +14,10 @@ SMOOTHING_RATES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8)
 def subnet_gini_change_point(history: DataFrame, min_piece: int = 3) -> DataFrame:
     """The date at which each subnet's series splits best into two constant levels."""
     gini = F.col("gini")
-    series = with_running(
+    series = with_running_in_one_task(
         subnet_gini(history),
         ["netuid"],
         ["date"],
-        None,
         dates_before=sum_before(F.lit(1)),
         date_count=sum_overall(F.lit(1)),
         sum_before=sum_before(gini),

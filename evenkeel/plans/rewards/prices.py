@@ -44,8 +44,8 @@ def price_arrival_audit(ticks: DataFrame) -> DataFrame:
     Instants are merged into bands of time and those into days, so that a busy subnet's day is
     never sorted by one task.
     """
-    usable = usable_ticks(ticks).select(*_TICK)
-    distinct = dated(usable.distinct())
+    usable = dated(usable_ticks(ticks).select(*_TICK))
+    distinct = usable.distinct()
     micros = F.unix_micros("observed_at")
     standing = F.max(F.struct("tick_id", "price"))
     instants = distinct.groupBy(*SUBNET_DAY, "observed_at").agg(
@@ -56,7 +56,7 @@ def price_arrival_audit(ticks: DataFrame) -> DataFrame:
         micros.alias("closes"),
         F.lit(0.0).alias("area"),
     )
-    banded = with_bands(instants, "opens", usable.select(micros))
+    banded = with_bands(instants, SUBNET_DAY, ["observed_at"], source=usable)
     days = _merge_stretches(_merge_stretches(banded, [*SUBNET_DAY, BAND]), SUBNET_DAY)
 
     midnight = F.unix_micros(utc_midnight(F.date_add("date", 1)))

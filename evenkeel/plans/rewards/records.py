@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json_values as json
-from evenkeel.operators.filters import known
+from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.latest import latest_by_version
-from evenkeel.sources.documents import parse_once
 from evenkeel.sources.pages import page_records
 
 AMOUNTS = ("emission", "stake", "incentive", "consensus", "trust")
@@ -18,7 +17,7 @@ SLOT_DAY = ("date", "netuid", "uid")
 def parse_prices(price_pages: DataFrame) -> DataFrame:
     """The usable price records. An absent price is 0; a null or non-numeric one is skipped."""
     record = F.col("record")
-    parsed = parse_once(
+    parsed = compute_once(
         page_records(price_pages),
         netuid=json.whole_number(record, "netuid"),
         price=json.number(record, "price", default=0.0),

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import UNKNOWN_ENTITY
 from evenkeel.functions import json_values as json
-from evenkeel.operators.filters import known
+from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.latest import first_per_key
-from evenkeel.sources.documents import parse_once
 
 EPOCHS = ("activation_epoch", "exit_epoch")
 HOLDING = ("entity_id", *EPOCHS)
@@ -20,7 +19,7 @@ def examine_records(records: DataFrame) -> DataFrame:
     The values come from ``fields``: the record's ``validator``, or without that key the record.
     """
     record, fields = F.col("record"), F.col("fields")
-    parsed = parse_once(
+    parsed = compute_once(
         records.withColumn("fields", F.coalesce(json.field(record, "validator"), record)),
         has_fields=json.is_object(fields),
         entity_id=json.text(fields, "withdrawal_credentials", default=UNKNOWN_ENTITY),

@@ -59,14 +59,3 @@ def explode_elements(df: DataFrame, keep_empty: bool = False) -> DataFrame:
     carried = [name for name in df.columns if name not in ("body", "elements")]
     records = df.select(*carried, explode("elements").alias("pos", "record"))
     return records.withColumn("pos", F.col("pos").cast("long"))
-
-
-def parse_once(df: DataFrame, **fields: Column) -> DataFrame:
-    """Add parsed columns that later filters cannot duplicate.
-
-    Spark pushes a filter below the projection that feeds it by copying the projection's
-    expressions, which would parse each field again. It does not push one below a generator.
-    """
-    parsed = df.withColumns(fields)
-    carried = [name for name in parsed.columns if name not in fields]
-    return parsed.select(*carried, F.inline(F.array(F.struct(*fields))))

@@ -14,7 +14,14 @@ from evenkeel.operators.components import connected_components, link_through
 from evenkeel.operators.joins import attach
 from evenkeel.operators.latest import last_seen, latest_by_version
 from evenkeel.operators.overlap import similar_sets
-from evenkeel.operators.running import max_before, next_value, sum_before, sum_overall, with_running
+from evenkeel.operators.running import (
+    max_before,
+    next_value,
+    sum_before,
+    sum_overall,
+    with_running,
+    with_running_in_one_task,
+)
 from evenkeel.operators.shares import allocate_budget
 from evenkeel.operators.unions import stack
 from tests.support.frames import DAY, frame, instant, rows_of
@@ -22,15 +29,18 @@ from tests.support.frames import DAY, frame, instant, rows_of
 
 def test_running_columns_are_the_same_with_and_without_bands(scattered):
     draw = random.Random(2)
-    amounts = {at: draw.choice([None, -3, 1, 8, at]) for at in sorted(draw.sample(range(300), 90))}
-    df = frame(scattered, "grp int, at int, amount bigint", [(1, *row) for row in amounts.items()])
-
-    expected = []
-    for at, following in pairwise([*amounts, None]):
-        earlier = [value for key, value in amounts.items() if key < at and value is not None]
-        overall = sum(filter(None, amounts.values()))
-        expected.append((at, sum(earlier), overall, max(earlier, default=None), following))
-
+    rows, expected = [], []
+    for group, size in [(None, 70), *enumerate([1, 3, 200, 2, 19, 20, 21, 1, 5, 90])]:
+        positions = sorted(draw.sample(range(300), size))
+        amounts = {at: draw.choice([None, -3, 1, 8, at]) for at in positions}
+        known = {at: amount for at, amount in amounts.items() if amount is not None}
+        overall = sum(known.values()) if known else None
+        for at, after in pairwise([*positions, None]):
+            earlier = [amount for other, amount in known.items() if other < at]
+            rows.append((group, at, amounts[at]))
+            expected.append((group, at, sum(earlier), overall, max(earlier, default=None), after))
+
+    df = frame(scattered, "grp int, at int, amount bigint", rows)
     amount = F.col("amount")
     columns = {
         "before": sum_before(amount),
@@ -38,9 +48,8 @@ def test_running_columns_are_the_same_with_and_without_bands(scattered):
         "peak": max_before(amount),
         "following": next_value(F.col("at")),
     }
-    for band in (None, F.floor(F.col("at") / 7)):
-        running = with_running(df, ["grp"], ["at"], band, **columns)
-        assert rows_of(running, "at", *columns) == expected
+    for operator in (with_running, with_running_in_one_task):
+        assert rows_of(operator(df, ["grp"], ["at"], **columns), "grp", "at", *columns) == expected
 
 
 def test_latest_row_is_chosen_whole(spark):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.catalog import QUERIES
 from evenkeel.operators import overlap
-from evenkeel.operators.bands import BAND, with_bands
+from evenkeel.operators.bands import BAND, IS_SPLIT, with_bands
+from evenkeel.operators.running import sum_before, with_running
 from evenkeel.operators.shares import attach_group_total
 from tests.support.frames import rows_of
 
@@ -67,12 +68,30 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark):
     ids=["common prefix", "dense cluster", "instants", "beyond bigint"],
 )
 def test_bands_are_balanced_and_in_order(spark, key):
-    banded = with_bands(spark.range(20_000).selectExpr(f"{key} AS key"), "key")
+    banded = with_bands(spark.range(20_000).selectExpr(f"{key} AS key"), [], ["key"])
     bands = rows_of(banded.groupBy(BAND).agg(F.count("*"), F.min("key"), F.max("key")))
     assert max(size for _, size, _, _ in bands) < 20_000 / 12
     assert all(lower[3] < upper[2] for lower, upper in pairwise(bands))
 
 
+def test_a_hot_group_is_cut_often_and_small_groups_stay_whole(spark):
+    group = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") % 1000)
+    banded = with_bands(spark.range(30_000).withColumn("grp", group), ["grp"], ["id"])
+    groups = rows_of(banded.groupBy("grp").agg(F.count_distinct(BAND), F.bool_and(IS_SPLIT)))
+    assert groups[500][1] >= 6
+    assert all(is_split for _, bands, is_split in groups if bands > 1)
+    assert sum(is_split for *_, is_split in groups) < 40
+
+
+def test_ranks_with_as_many_bands_as_a_large_cluster_gets(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(100_000).withColumn("grp", F.col("id") % 2)
+    ranked = with_running(rows, ["grp"], ["id"], before=sum_before(F.lit(1)))
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    assert ranked.where(F.col("before") == F.floor(F.col("id") / 2)).count() == 100_000
+
+
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     own = [F.col("id") * 10 + offset for offset in range(3)]
     members = spark.range(2000).withColumn("member", F.explode(F.array(F.lit(-1), *own)))
