@@ -16,6 +16,11 @@ MIN_CUTS = 31
 MAX_CUTS = 4095
 
 _SAMPLES_PER_CUT = 20
+# By default JSON keeps only milliseconds, which could put the cuts out of order.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def with_bands(
@@ -61,5 +66,5 @@ def _draw_cuts(keys: DataFrame) -> list[str]:
 
     ordered = F.sort_array(F.collect_list(F.struct(*keys.columns)))
     quantiles = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_CUT == 0)
-    (cuts,) = sample.agg(F.transform(quantiles, lambda cut: F.to_json(cut))).first()
+    (cuts,) = sample.agg(F.transform(quantiles, lambda cut: F.to_json(cut, _EXACT_JSON))).first()
     return cuts[:MAX_CUTS]

@@ -63,9 +63,10 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(spark):
         "format_string('0x01%060x', id)",
         "if(id % 3 = 0, 1 + id * 1e-13, exp(id / 100))",
         "timestamp_seconds(id)",
+        "timestamp_micros(id)",
         "18446744073709551615 - id",
     ],
-    ids=["common prefix", "dense cluster", "instants", "beyond bigint"],
+    ids=["common prefix", "dense cluster", "instants", "burst", "beyond bigint"],
 )
 def test_bands_are_balanced_and_in_order(spark, key):
     banded = with_bands(spark.range(20_000).selectExpr(f"{key} AS key"), [], ["key"])
