@@ -1,26 +1,17 @@
 """Connected components of a graph of any size.
 
-The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins
-the member of its neighbourhood with the lowest hash. That removes a constant part of the nodes in
-each step whatever the graph's shape, so even long chains take a logarithmic number of steps. Every
-step is written to the shared folder, so a lost executor costs one step at most.
+The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, 2020) until no edge is
+left: every node joins the member of its neighbourhood with the lowest hash. That removes a constant
+part of the nodes whatever the graph's shape, so even long chains take a logarithmic number of
+steps. Every step is written to the shared folder, so a lost executor costs one step at most.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.filters import known
 from evenkeel.operators.joins import attach
-from evenkeel.schemas import columns
-from evenkeel.sources.workspace import materialize
-
-# Contraction stops at this many edges: a few hundred megabytes, which one task finishes in seconds.
-TASK_EDGES = 1_000_000
+from evenkeel.sources.workspace import materialize, store
 
 
 def link_through(df: DataFrame, member: str, shared: str) -> DataFrame:
@@ -39,22 +30,29 @@ def link_through(df: DataFrame, member: str, shared: str) -> DataFrame:
     return edges.where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``'s smallest node."""
-    edges = materialize(_simplify(edges))
+    graph = store(_simplify(edges))
+    if not graph.count:
+        return graph.rows.toDF("node", "component")
+
     steps = []
-    while edges.count() > task_edges:
-        steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
-        edges = materialize(_simplify(_contract(edges, steps[-1])))
-
-    labels = materialize(_label_small_graph(edges))
-    if not steps:
-        return labels
-    for leaders in reversed(steps):
-        labels = materialize(_inherit_labels(leaders, labels))
+    while graph.count:
+        steps.append(store(_choose_leaders(graph.rows, step=len(steps))))
+        contracted = store(_simplify(_contract(graph.rows, steps[-1].rows)))
+        graph.discard()
+        graph = contracted
+
+    labels = steps[-1].rows.withColumnRenamed("leader", "component")
+    for leaders in reversed(steps[:-1]):
+        labels = with_component(leaders.rows, "leader", labels, "component").drop("leader")
+    labels = materialize(labels)
+    for table in (graph, *steps):
+        table.discard()
+
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     named = attach(labels, smallest, ["component"])
-    return materialize(named.select("node", F.col("smallest").alias("component")))
+    return named.select("node", F.col("smallest").alias("component"))
 
 
 def with_component(df: DataFrame, member: str, components: DataFrame, name: str) -> DataFrame:
@@ -69,12 +67,18 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    )
-    offers = edges.select(F.least(a, b).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each order of the nodes serves for two steps, which is enough to collapse any star.
+
+    The first is the nodes' own order, because links are usually made to a group's smallest member.
+    """
+
+    def offer(end: str) -> Column:
+        draw = F.xxhash64(F.lit(step // 2), end) if step >= 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("leader"))
+
+    best = F.least(offer("a"), offer("b")).alias("offer")
+    offers = edges.select(best, F.explode(F.array("a", "b")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
@@ -83,27 +87,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         moved = attach(edges, leaders.withColumnRenamed("node", end), [end])
         edges = moved.drop(end).withColumnRenamed("leader", end)
     return edges
-
-
-def _inherit_labels(leaders: DataFrame, leader_labels: DataFrame) -> DataFrame:
-    return with_component(leaders, "leader", leader_labels, "component").drop("leader")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        table = pa.Table.from_batches(received)
-        nodes = pa.chunked_array(table["a"].chunks + table["b"].chunks).unique().sort()
-        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in ("a", "b"))
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInArrow(label, columns(node=node_type, component=node_type))

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.sources.files import Location
 
@@ -36,8 +38,32 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table also
     lets later steps read single columns, and tells the planner its true size.
     """
+    return _write_and_read(df)[0]
+
+
+@dataclass(frozen=True)
+class Stored:
+    """An intermediate table in the shared folder."""
+
+    rows: DataFrame
+    count: int
+    _location: Location
+
+    def discard(self) -> None:
+        """Free the table's space before the application ends. Its rows cannot be read again."""
+        self._location.remove()
+
+
+def store(df: DataFrame) -> Stored:
+    """Like :func:`materialize`, for loops: the write counts the rows, and they can be freed."""
+    written = Observation()
+    rows, location = _write_and_read(df.observe(written, F.count("*").alias("rows")))
+    return Stored(rows, written.get["rows"], location)
+
+
+def _write_and_read(df: DataFrame) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
-    path = fresh_folder(spark, "intermediate")
-    df.write.parquet(path)
-    Location(spark, path).remove_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    location = Location(spark, fresh_folder(spark, "intermediate"))
+    df.write.parquet(location.uri)
+    location.remove_on_exit()
+    return spark.read.schema(df.schema).parquet(location.uri), location

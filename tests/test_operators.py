@@ -144,8 +144,7 @@ def test_asof_join_takes_the_standing_quote_until_it_expires(scattered):
     assert prices == [None, None, 2.0, 2.0, 2.0, None, 3.0, None]
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, task_edges):
+def test_components_of_chains_stars_and_cycles(spark):
     names = [f"n{number}" for number in random.Random(4).sample(range(1000), 130)]
     chain, star, cycle = names[:90], names[90:125], names[125:]
     edges = [
@@ -154,11 +153,20 @@ def test_components_of_chains_stars_and_cycles(spark, task_edges):
         *pairwise(cycle + cycle),
         ("alone", "alone"),
     ]
-    found = connected_components(frame(spark, "a string, b string", edges), task_edges)
+    found = connected_components(frame(spark, "a string, b string", edges))
     expected = [(node, min(part)) for part in (chain, star, cycle) for node in part]
     assert rows_of(found) == sorted(expected)
 
 
+def test_components_leave_one_table_behind(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    chain = session.range(40).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain)) == [(node, 0) for node in range(41)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_shared_value_gives_one_edge_per_member(spark):
     rows = [(member, "shared") for member in range(50)] + [(60, None), (61, None), (None, "shared")]
     edges = link_through(frame(spark, "member int, key string", rows * 2), "member", "key")
