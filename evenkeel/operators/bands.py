@@ -11,9 +11,8 @@ from evenkeel.operators.filters import compute_once
 BAND = "_band"
 IS_SPLIT = "_is_split"
 
-# Limits on the number of cuts. In between, it follows the number of shuffle partitions.
+# A table is cut once per shuffle partition, but at least this often if it has the rows.
 MIN_CUTS = 31
-MAX_CUTS = 4095
 
 _SAMPLES_PER_CUT = 20
 # By default JSON keeps only milliseconds, which could put the cuts out of order.
@@ -59,12 +58,13 @@ def with_bands(
 
 
 def _draw_cuts(keys: DataFrame) -> list[str]:
-    """At most ``MAX_CUTS`` rows in ascending order, each as JSON."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(max(partitions, MIN_CUTS), MAX_CUTS) * _SAMPLES_PER_CUT
+    """Evenly spaced rows of a sample, in ascending order, each as JSON."""
+    wanted = max(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_CUTS)
+    sample_size = wanted * _SAMPLES_PER_CUT
     sample = keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
 
-    ordered = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-    quantiles = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_CUT == 0)
-    (cuts,) = sample.agg(F.transform(quantiles, lambda cut: F.to_json(cut, _EXACT_JSON))).first()
-    return cuts[:MAX_CUTS]
+    drawn = F.size("keys").cast("bigint")
+    bands = F.least(F.lit(wanted), F.floor(drawn / _SAMPLES_PER_CUT)) + 1
+    quantiles = F.filter("keys", lambda _, at: (at > 0) & (at * bands % drawn < bands))
+    return ordered.select(F.transform(quantiles, lambda cut: F.to_json(cut, _EXACT_JSON))).head()[0]

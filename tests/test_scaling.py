@@ -93,6 +93,16 @@ def test_ranks_with_as_many_bands_as_a_large_cluster_gets(spark):
     assert ranked.where(F.col("before") == F.floor(F.col("id") / 2)).count() == 100_000
 
 
+def test_a_large_cluster_gets_an_even_band_for_each_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    banded = with_bands(session.range(2_000_000), [], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    sizes = [size for _, size in rows_of(banded.groupBy(BAND).count())]
+    assert len(sizes) == 20_001
+    assert max(sizes) < 3 * 100
+
+
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     own = [F.col("id") * 10 + offset for offset in range(3)]
     members = spark.range(2000).withColumn("member", F.explode(F.array(F.lit(-1), *own)))
