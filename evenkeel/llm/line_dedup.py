@@ -27,6 +27,9 @@ MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# A long as four 16-bit counters. The lead of one side in a vote of n distinct words is about the
+# square root of n, so it fits for lines of millions of them.
+_LANES = 0x0001_0001_0001_0001
 # Unconnected groups that share a fingerprint are paired up in this many tiles.
 _TILES = 16
 
@@ -68,27 +71,23 @@ def dedup_lines(
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
     """The ``variant`` hash and the ``fingerprint`` of each ``place`` whose ``text`` has a word."""
-    worded = compute_once(lines, words=_words("text"))
-    keyed = worded.select("place", F.xxhash64("words").alias("variant"), "words")
-    words = keyed.select("place", "variant", F.explode(F.array_distinct("words")).alias("word"))
-    hashes = words.select("place.document.*", "place.pos", "variant", F.xxhash64("word").alias("h"))
-
-    # One sum counts the votes for two bits, in the two halves of a long.
-    votes = (
-        F.sum(F.shiftright("h", bit).bitwiseAND(1 << 32 | 1)).alias(f"votes{bit}")
-        for bit in range(32)
-    )
-    counted = hashes.groupBy(hashes.columns[:-1]).agg(F.count("*").alias("words"), *votes)
-
-    def majority(bit: int) -> Column:
-        count = F.shiftright(f"votes{bit % 32}", bit // 32 * 32).bitwiseAND(0xFFFFFFFF)
-        return F.shiftleft((2 * count > F.col("words")).cast("bigint"), bit)
-
-    document = F.struct(*lines.select("place.document.*").columns).alias("document")
-    fingerprint = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(64)))
-    return counted.select(
-        F.struct(document, "pos").alias("place"), "variant", fingerprint.alias("fingerprint")
+    hashed = compute_once(lines, hashes=F.transform(_words("text"), lambda word: F.xxhash64(word)))
+    keyed = hashed.select(
+        "place.document.*", "place.pos", F.xxhash64("hashes").alias("variant"), "hashes"
     )
+    keys = keyed.columns[:-1]
+    words = keyed.select(*keys, F.explode(F.array_distinct("hashes")).alias("hash"))
+
+    def majority(shift: int) -> Column:
+        """Four bits of the fingerprint. Each word votes plus or minus one in each lane of a sum."""
+        lead = F.sum(2 * F.shiftright("hash", shift).bitwiseAND(_LANES) - _LANES)
+        is_ahead = F.shiftright(lead + (2**14 - 1) * _LANES, 14).bitwiseAND(_LANES)
+        return F.shiftleft(is_ahead, shift)
+
+    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(16)))
+    place = F.struct(F.struct(*keys[:-2]).alias("document"), "pos").alias("place")
+    voted = words.groupBy(keys).agg(fingerprint.alias("fingerprint"))
+    return voted.select(place, "variant", "fingerprint")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
