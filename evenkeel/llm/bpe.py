@@ -11,7 +11,7 @@ gives an empty one. Null counts as empty, and added columns replace any of their
 
 import base64
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
 from pathlib import Path
@@ -25,7 +25,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from evenkeel.llm.rows import pack, unicode_of, unpack
-from evenkeel.llm.word_memo import WordMemo, id_bytes, no_word_starts, word_starts
+from evenkeel.llm.word_memo import WordMemo, encode_whole, id_bytes, slabs
 from evenkeel.llm.workers import once_per_worker
 
 # The usual split pattern of byte-level BPE: contractions, words, numbers, symbols and white space.
@@ -47,8 +47,8 @@ def encode_documents(
     codec = _shared_codec(docs, ranks_file, pattern)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return codec().encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(codec().encode, chain.from_iterable(map(slabs, batches)))
 
     return docs.withColumn("token_ids", encode(unicode_of(text_column)))
 
@@ -75,9 +75,9 @@ def round_trip(
     results = ["token_ids", "id_bytes", "decoded"]
 
     @F.arrow_udf("struct<token_ids: array<int>, id_bytes: binary, decoded: binary>")
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = codec().encode(texts)
-        return pa.StructArray.from_arrays([ids, id_bytes(ids), codec().decode(ids)], results)
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(codec().encode, chain.from_iterable(map(slabs, batches))):
+            yield pa.StructArray.from_arrays([ids, id_bytes(ids), codec().decode(ids)], results)
 
     coded = pack(docs, coded=there_and_back(unicode_of(text_column)))
     return unpack(coded.select("row", "coded.*"), *results)
@@ -115,21 +115,21 @@ class ByteBpe:
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
         self._splitter = Split(Regex(pattern), "removed", invert=True)
-        find_starts = word_starts if pattern == SPLIT_PATTERN else no_word_starts
-        self._memo = WordMemo(self._encode_words, find_starts)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._tokens = pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces])
+        token_bytes = pc.binary_length(self._tokens).to_numpy()
+        self._memo = WordMemo(self._encode, token_bytes) if pattern == SPLIT_PATTERN else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._memo.encode(texts)
+        return self._memo.encode(texts) if self._memo else encode_whole(self._encode, texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.values).fill_null(b""))
         return pc.binary_join(tokens, b"")
 
-    def _encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        matches = [self._splitter.pre_tokenize_str(word) for word in words]
+    def _encode(self, texts: Sequence[str]) -> list[list[int]]:
+        matches = [self._splitter.pre_tokenize_str(text) for text in texts]
         pre_tokens = [_as_characters(text.encode()) for own in matches for text, _ in own]
         # A match that is a token stays whole, even if no sequence of merges would reach it.
         ids = map(self._whole.get, pre_tokens, self._processor.encode(pre_tokens, num_threads=1))

@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from evenkeel.llm.rows import unicode_of
-from evenkeel.llm.word_memo import WordMemo, no_word_starts, word_starts
+from evenkeel.llm.word_memo import WordMemo, encode_whole, slabs
 from evenkeel.llm.workers import once_per_worker
 from evenkeel.schemas import BIGINT, INT, columns
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 TOKENS = columns(doc_id=BIGINT, shard=INT, begin=BIGINT, end=BIGINT, token_ids=ArrayType(INT))
 SHARDS = columns(shard=INT, shard_start=BIGINT, shard_tokens=BIGINT)
 
@@ -74,7 +77,8 @@ def write_token_store(
     table gives an empty store.
     """
     spark = docs.sparkSession
-    memo = once_per_worker(spark, partial(load_tokenizer, Path(tokenizer_file).read_text("utf-8")))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encoder = once_per_worker(spark, partial(load_tokenizer, definition))
     rows = docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
         unicode_of(text_column).alias("text"),
@@ -82,7 +86,7 @@ def write_token_store(
     )
     # Texts are smaller than their ids, so they are sorted first. The last key spreads repeats.
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
-    tokens = ordered.mapInArrow(partial(_encode_shard, memo=memo, end_id=end_id), TOKENS)
+    tokens = ordered.mapInArrow(partial(_encode_shard, encoder=encoder, end_id=end_id), TOKENS)
     tokens.write.options(**layout.options()).parquet(f"{path}/tokens")
 
     # One row per shuffle partition at most, which is few enough for one window and a broadcast.
@@ -115,28 +119,35 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return touched.where(length > 0).withColumns(trimmed)
 
 
-def load_tokenizer(definition: str) -> WordMemo:
+def load_tokenizer(definition: str) -> Encoder:
     """The tokenizer with this JSON definition, applied word by word where that is exact."""
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(words: Sequence[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(texts: Sequence[str]) -> list[list[int]]:
+        # A batch of one runs on the task's own core, where a larger one would take all cores.
+        return [tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts]
 
-    by_word = _splits_as_usual(json.loads(definition))
-    return WordMemo(encode, word_starts if by_word else no_word_starts)
+    if not _splits_as_usual(settings):
+        return partial(encode_whole, encode)
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return WordMemo(encode, np.array([sizes.get(n, 0) for n in range(max(sizes) + 1)])).encode
 
 
-def _splits_as_usual(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _splits_as_usual(settings: dict) -> bool:
+    """Whether this is plain byte-level BPE, with the usual split pattern."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and not definition["model"].get("dropout")
-        and all(map(_stays_within_words, definition["added_tokens"]))
+        and not settings["normalizer"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(map(_stays_within_words, settings["added_tokens"]))
     )
 
 
@@ -146,19 +157,24 @@ def _stays_within_words(added_token: dict) -> bool:
 
 
 def _encode_shard(
-    batches: Iterator[pa.RecordBatch], memo: Callable[[], WordMemo], end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
     for batch in batches:
-        encoded = memo().encode(batch["text"])
-        offsets = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-        offsets = offsets + np.arange(len(offsets))
-        shards = np.full(len(batch), shard, np.int32)
-        places = written + offsets[:-1], written + offsets[1:]
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-        yield pa.record_batch([batch["doc_id"], shards, *places, lists], TOKENS.names)
-        written += len(ids)
+        doc_ids = batch["doc_id"]
+        for texts in slabs(batch["text"]):
+            ids = _ended(encoder()(texts), end_id)
+            places = written + ids.offsets.to_numpy().astype(np.int64)
+            own, doc_ids = doc_ids[: len(ids)], doc_ids[len(ids) :]
+            shards = np.full(len(ids), shard, np.int32)
+            yield pa.record_batch([own, shards, places[:-1], places[1:], ids], TOKENS.names)
+            written = places[-1]
+
+
+def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets = ids.offsets.to_numpy()
+    values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
+    return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), values)
 
 
 def _tokens(spark: SparkSession, path: str) -> DataFrame:

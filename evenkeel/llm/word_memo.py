@@ -1,8 +1,8 @@
 """Encode each distinct word once, and assemble texts from the remembered ids.
 
-Byte-level tokenizers never merge across the boundaries that their split pattern draws. A text can
+A byte-level tokenizer never merges across the boundaries that its split pattern draws. A text can
 therefore be cut at any place that is surely such a boundary, and its parts be encoded on their own,
-with exactly the ids of the whole.
+with exactly the ids of the whole. The places known here are those of the usual split pattern.
 """
 
 import os
@@ -12,10 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES = 64 << 20
+TextEncoder = Callable[[Sequence[str]], Sequence[Sequence[int]]]
 
-_WORDS_AT_ONCE = 1 << 12
-_IDS = pa.large_list(pa.int32())
+MEMO_BYTES = 40 << 20
+
+# Texts are encoded about this many bytes at a time, which bounds the memory of a task.
+_SLAB_BYTES = 4 << 20
+# Unseen words are strung together in runs of this many, to save a call for each.
+_RUN_WORDS = 128
+_SLOT_BITS = 22
+_IDS = pa.list_(pa.int32())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,80 +29,119 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark the bytes of UTF-8 text at which the usual byte-level split pattern surely cuts.
+def slabs(texts: pa.Array, size: int = _SLAB_BYTES) -> list[pa.Array]:
+    """Consecutive whole texts of about ``size`` bytes together. There is always one slab."""
+    _, bounds = _contents(texts)
+    firsts = [0, *np.flatnonzero(np.diff(bounds[:-1] // size)) + 1]
+    return [texts[first:end] for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True)]
 
-    Judging by ASCII alone, these are: a space or line feed after a visible character, a comma or
-    full stop after a letter, a space before a letter, and what follows a lone line feed.
-    """
-    visible, letter = data - 33 < 94, (data | 32) - 97 < 26
-    space, line_feed = data == 32, data == 10
-    starts = np.zeros(len(data), bool)
-    starts[1:] = visible[:-1] & (space | line_feed)[1:]
-    starts[1:] |= letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))
-    starts[:-1] |= space[:-1] & letter[1:]
-    starts[2:] |= visible[:-2] & line_feed[1:-1] & visible[2:]
-    return starts
 
+def encode_whole(encode: TextEncoder, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, without a memo."""
+    strings = (slab.to_numpy(zero_copy_only=False).tolist() for slab in slabs(texts, 1 << 16))
+    return pa.concat_arrays([pa.array(encode(some), _IDS) for some in strings])
 
-def no_word_starts(data: np.ndarray) -> np.ndarray:
-    """For a tokenizer whose boundaries are unknown: every text is encoded whole."""
-    return np.zeros(len(data), bool)
+
+def id_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    offsets = 4 * np.concatenate([[0], lengths.cumsum(dtype=np.int64)])
+    data = ids.flatten().to_numpy().astype("<i4", copy=False)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
 
 
 class WordMemo:
-    """Remembers up to ``max_bytes`` of words with the ids that ``encode_words`` gave them."""
+    """Remembers up to ``max_bytes`` of words and ids. ``token_bytes`` is each token's length."""
 
     def __init__(
-        self,
-        encode_words: Callable[[Sequence[str]], Sequence[Sequence[int]]],
-        find_starts: Callable[[np.ndarray], np.ndarray] = word_starts,
-        max_bytes: int = MEMO_BYTES,
+        self, encode: TextEncoder, token_bytes: np.ndarray, max_bytes: int = MEMO_BYTES
     ) -> None:
-        self._encode_words, self._find_starts = encode_words, find_starts
-        self._max_bytes = max_bytes
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._encode, self._token_bytes, self._max_bytes = encode, token_bytes, max_bytes
+        # A word's hash picks a slot, which points at the last word that was stored under it.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._factors = np.random.default_rng(0).integers(1 << 32, size=256, dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. None may be null."""
-        words, first_words = self._cut(texts)
-        positions = self._look_up(words)
-        ids = self._ids.take(positions)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words).cast(pa.int32()), ids.values)
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, without copying them, and where each text's words begin."""
-        _, offsets, data = (texts := texts.cast(pa.large_string())).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_cut = np.append(self._find_starts(np.frombuffer(data, np.uint8)), True)
+        """The ids of each text of a slab. None may be null."""
+        data, bounds = _contents(texts)
+        is_cut = np.append(_word_starts(data), True)
         # A text's last byte was judged by the start of the next text.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        return words, np.searchsorted(cuts, bounds)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+        words = _strings(data, cuts).dictionary_encode()
+        positions = self._look_up(words.dictionary)
+        ids = self._ids.take(positions).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's position in the memo, after encoding those that it lacks."""
-        # Frequent words tend to come first, so forgetting the latest loses the least.
-        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        self._make_room()
+        slots = self._slots_of(words)
+        positions = self._slots[slots]
+        is_unseen = pc.not_equal(self._words.take(positions), words).to_numpy(zero_copy_only=False)
+        unseen = words.filter(is_unseen)
+
+        positions[is_unseen] = len(self._words) + np.arange(len(unseen))
+        self._slots[slots[is_unseen]] = positions[is_unseen]
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(unseen)])
+        # The allocator would otherwise hold on to every smaller copy of the growing memo.
+        pa.default_memory_pool().release_unused()
+        return positions
+
+    def _make_room(self) -> None:
+        """Frequent words tend to come first, so forgetting the latest loses the least."""
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes and len(self._words) > 1:
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._slots[self._slots >= kept] = 0
 
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        starts = range(known, len(coded.dictionary), _WORDS_AT_ONCE)
-        unseen = (coded.dictionary.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
-        learned = (pa.array(self._encode_words(some), _IDS) for some in unseen)
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learned])
-        return coded.indices[known:]
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, bounds = _contents(words)
+        places = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1], np.diff(bounds))
+        hashes = np.add.reduceat(data * self._factors[places & 255], bounds[:-1], dtype=np.uint32)
+        return hashes >> 32 - _SLOT_BITS
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = _contents(words)
+        starts = bounds[:-1]
+        may_follow = _word_starts(data)[starts] & (data[starts] == 32) & (np.diff(bounds) > 1)
+        may_follow[::_RUN_WORDS] = False
+        runs = _strings(data, np.append(starts[~may_follow], len(data)))
 
-def id_bytes(ids: pa.ListArray) -> pa.Array:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    lengths = ids.value_lengths().fill_null(0).to_numpy()
-    offsets = 4 * np.concatenate([[0], lengths.cumsum(dtype=np.int64)])
-    data = ids.flatten().to_numpy().astype("<i4", copy=False)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+        ids = encode_whole(self._encode, runs).flatten()
+        token_ends = self._token_bytes[ids.to_numpy()].cumsum()
+        offsets = np.searchsorted(token_ends, bounds, side="right")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes of UTF-8 text at which the usual split pattern surely cuts.
+
+    Judging by ASCII alone, these are: a space or line feed after a visible character, a comma or
+    full stop after a letter, a space before a letter, and what follows a lone line feed.
+    """
+    visible, letter = data - 33 < 94, (data | 32) - 97 < 26
+    space, line_feed = data == ord(" "), data == ord("\n")
+    starts = np.zeros(len(data), bool)
+    starts[1:] = visible[:-1] & (space | line_feed)[1:]
+    starts[1:] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    starts[:-1] |= space[:-1] & letter[1:]
+    starts[2:] |= visible[:-2] & line_feed[1:-1] & visible[2:]
+    return starts
+
+
+def _contents(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, and the bounds between them, without copying the bytes."""
+    _, offsets, data = (strings := strings.cast(pa.string())).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))

@@ -3,6 +3,7 @@ from functools import cache
 from itertools import accumulate, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +27,7 @@ def codec(name: str, pattern: str = bpe.SPLIT_PATTERN) -> bpe.ByteBpe:
 
 
 @cache
-def memo(name: str) -> WordMemo:
+def encoder(name: str) -> token_store.Encoder:
     return token_store.load_tokenizer(Path(tokenizer_path(name)).read_text("utf-8"))
 
 
@@ -48,22 +49,22 @@ def test_the_built_model_encodes_like_tiktoken(name, pattern, texts):
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(TEXTS)
 def test_remembered_words_give_the_ids_of_the_whole_text(name, texts):
-    ids = memo(name).encode(pa.array(texts, pa.string()))
+    ids = encoder(name)(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [plain.library_ids(name, text) for text in texts]
 
 
 def test_a_full_memo_forgets_words_and_stays_right():
     asked = []
 
-    def encode(words):
-        asked.extend(words)
-        return [list(word.encode()) for word in words]
+    def encode(runs):
+        asked.extend(word for run in runs for word in run.split())
+        return [list(run.encode()) for run in runs]
 
-    small = WordMemo(encode, max_bytes=2000)
+    small = WordMemo(encode, np.ones(256, int), max_bytes=2000)
     for seed in range(6):
         text = " often" * 9 + " " + prose(seed % 3, 200)
         assert small.encode(pa.array([text])).to_pylist() == [list(text.encode())]
-    assert asked.count(" often") == 1
+    assert asked.count("often") == 1
     assert len(asked) > 1.5 * len(set(asked))
 
 
