@@ -1,18 +1,24 @@
 """Find miners that come, go and earn in lockstep although their keys look unrelated.
 
 A miner's *moves* are the weekly changes of its log incentive, less the mean change in its subnet.
-Two miners are linked if they were first and last seen on the same dates, and their moves go the
-same way every week, except perhaps around one reading of each. Such miners have a signature in
-common, so links come from grouping: no pair of miners is ever compared, and no link is missed.
+A *view* is its moves, whole or without those around one reading. Miners that were first and last
+seen on the same dates are candidates if views of theirs fall into the same cells of one of several
+grids, from mere directions down to near equality. Each candidate is compared with two members of
+its cell only, and linked if their moves agree too well for an accident.
+
+No rule depends on how many miners there are. Strangers may crowd a coarse cell, but a group still
+meets in the finer ones.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
 from evenkeel.functions.numbers import NEGLIGIBLE, is_positive
-from evenkeel.operators.components import connected_components, link_through
-from evenkeel.operators.filters import known
+from evenkeel.operators.components import connected_components
+from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.timeline import value_days_later
 from evenkeel.plans.rewards.owners import clustered_keys
@@ -22,6 +28,11 @@ from evenkeel.sources.workspace import materialize
 MINER = ("netuid", "hotkey")
 TENURE = ("first_date", "last_date")
 
+# The grids' cell widths, in log incentive. The first tells only directions apart.
+CELL_WIDTHS = (1e6, 4.0, 2.0, 1.0, 0.5, 0.25, 0.125, 0.03, 0.008, 1e-6)
+# Two views are linked if unrelated ones would agree as well at most this often.
+MAX_COINCIDENCE = 1e-6
+
 
 def hidden_operator_detection(
     history: DataFrame,
@@ -32,17 +43,17 @@ def hidden_operator_detection(
 ) -> DataFrame:
     """One row per member of each group in lockstep that spans several seemingly separate operators.
 
-    A signature counts only if it has ``min_moves``, and so many that if moves were coin tosses, at
-    most ``max_chance`` other miners of the same tenure would be expected to share it. Some groups
-    are accidents all the same, which their ``cohesion`` gives away: it is 1 if the members' moves
-    are equal, and about 0.7 if only their directions agree. Groups that reach ``min_cohesion`` are
-    marked ``likely_one_operator``. ``known_operator`` is a member's cluster of linked owners, null
-    if the feed never names an owner.
+    A view counts if it has ``min_moves``. A group's ``cohesion`` is 1 if its members' moves are
+    equal, and about 0.7 if only their directions agree. A member's ``chance`` estimates how likely
+    some two miners of its tenure are to match as well as its best link by accident. Members that
+    reach ``min_cohesion`` and stay within ``max_chance`` are marked ``likely_one_operator``; the
+    others are returned too. ``known_operator`` is a member's cluster of linked owners, null if the
+    feed never names an owner.
     """
     miners = materialize(_miner_moves(history).where(F.size("moves") >= min_moves))
-    signatures = materialize(_signatures(miners, min_moves, max_chance))
-    links = link_through(signatures, "miner", "signature")
-    groups = connected_components(links).toDF("miner", "group_id")
+    links = materialize(_links(materialize(_views(miners, min_moves))))
+    groups = connected_components(links.select("a", "b")).toDF("miner", "group_id")
+    groups = groups.join(_chances(miners, links), "miner")
     members = materialize(
         attach(miners.join(groups, "miner"), _known_operators(observations), ["hotkey"], "left")
     )
@@ -52,6 +63,7 @@ def hidden_operator_detection(
         F.count("*").alias("group_miners"), F.count_distinct(operator).alias("group_operators")
     )
     suspects = sizes.where(F.col("group_operators") > 1).join(_cohesion(members), "group_id")
+    is_likely = (F.col("cohesion") >= min_cohesion) & (F.col("chance") <= max_chance)
     return attach(members, suspects, ["group_id"]).select(
         "group_id",
         *MINER,
@@ -61,16 +73,15 @@ def hidden_operator_detection(
         "group_miners",
         "group_operators",
         "cohesion",
-        (F.col("cohesion") >= min_cohesion).alias("likely_one_operator"),
+        "chance",
+        is_likely.alias("likely_one_operator"),
     )
 
 
 def _miner_moves(history: DataFrame) -> DataFrame:
     """Each miner's tenure and its ``moves`` in date order; the calendar bounds their number."""
     level = F.ln(F.max(F.when(is_positive("incentive"), F.col("incentive"))))
-    levels = (
-        known(history, "hotkey").groupBy(*MINER, "date").agg(level.alias("level"))
-    )
+    levels = known(history, "hotkey").groupBy(*MINER, "date").agg(level.alias("level"))
     miner = Window.partitionBy(*MINER)
     changes = levels.withColumns(
         {
@@ -79,7 +90,9 @@ def _miner_moves(history: DataFrame) -> DataFrame:
             "change": F.col("level") - value_days_later(F.col("level"), -DAYS_PER_WEEK, MINER),
         }
     )
-    drift = changes.groupBy(*SUBNET_DAY).agg(F.avg("change").alias("drift"))
+    # Counting one still miner more keeps a group that fills its subnet from cancelling itself out.
+    mean_change = F.sum("change") / (F.count("change") + 1)
+    drift = changes.groupBy(*SUBNET_DAY).agg(mean_change.alias("drift"))
     move = F.col("change") - F.col("drift")
     return (
         attach(changes, drift, SUBNET_DAY)
@@ -90,27 +103,66 @@ def _miner_moves(history: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(miners: DataFrame, min_moves: int, max_chance: float) -> DataFrame:
-    """A hash of each miner's tenure and directions: whole, and with each one reading left out."""
+def _views(miners: DataFrame, min_moves: int) -> DataFrame:
+    """Each ``view`` with the ``sizes`` of its moves, and a hash of its tenure and ``dates``."""
 
     def untouched(move: Column) -> Column:
         days_after = F.datediff(move["date"], "left_out")
         return F.col("left_out").isNull() | ~days_after.isin(0, DAYS_PER_WEEK)
 
-    directions = F.transform(
-        F.filter("moves", untouched), lambda move: F.struct(move["date"], move["size"] > 0)
-    )
     move_starts = F.transform("moves.date", lambda day: F.date_sub(day, DAYS_PER_WEEK))
     readings = F.array_append(F.array_union("moves.date", move_starts), F.lit(None).cast("date"))
-    length = F.size("directions")
-    is_telling = (length >= min_moves) & ((F.col("peers") - 1) / F.pow(2, length) <= max_chance)
-    peers = miners.groupBy(*TENURE).agg(F.count("*").alias("peers"))
-    return (
-        attach(miners, peers, TENURE)
-        .withColumn("left_out", F.explode(readings))
-        .withColumn("directions", directions)
-        .where(is_telling)
-        .select("miner", F.xxhash64(*TENURE, "directions").alias("signature"))
+    each = miners.withColumn("left_out", F.explode(readings))
+    views = compute_once(each, moves=F.filter("moves", untouched))
+    return views.where(F.size("moves") >= min_moves).select(
+        F.xxhash64("miner", "left_out").alias("view"),
+        "miner",
+        F.xxhash64(*TENURE, "moves.date").alias("dates"),
+        F.col("moves.size").alias("sizes"),
+    )
+
+
+def _links(views: DataFrame) -> DataFrame:
+    """Miners ``a`` and ``b``, with how often unrelated moves would agree as well as theirs."""
+    gridded = views.withColumn("width", F.explode(F.lit(list(CELL_WIDTHS))))
+    # Each grid but the first is shifted in its own way, so that their edges do not coincide.
+    shift = F.when(F.col("width") == CELL_WIDTHS[0], 0).otherwise(F.hash("width") / 2**32)
+    cells = F.transform("sizes", lambda size: F.floor(size / F.col("width") + shift))
+    signatures = gridded.select("view", F.xxhash64("dates", "width", cells).alias("signature"))
+    pairs = _cell_mates(materialize(signatures))
+    for end in ("a", "b"):
+        own = views.select("view", "miner", "sizes").toDF(end, f"miner_{end}", f"sizes_{end}")
+        pairs = attach(pairs, own, [end])
+
+    def total(term: Callable[[Column, Column], Column]) -> Column:
+        terms = F.zip_with("sizes_a", "sizes_b", term)
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, more: so_far + more)
+
+    misfit = total(lambda a, b: (a - b) ** 2) / total(lambda a, b: a * a + b * b)
+    # The part of all directions that lies within a small angle of one goes with this power of it.
+    coincidence = F.pow(2 * misfit, (F.size("sizes_a") - 1) / 2)
+    measured = compute_once(pairs, coincidence=coincidence)
+    confirmed = measured.where(F.col("coincidence") <= MAX_COINCIDENCE)
+    return confirmed.select("miner_a", "miner_b", "coincidence").toDF("a", "b", "coincidence")
+
+
+def _cell_mates(signatures: DataFrame) -> DataFrame:
+    """Pair each view with the first and last of its cell, so that no one stranger hides a link."""
+    first, last = F.min("view"), F.max("view")
+    cells = signatures.groupBy("signature").agg(F.array(first, last).alias("ends"))
+    shared = attach(signatures, cells.where(F.col("ends")[0] < F.col("ends")[1]), ["signature"])
+    mates = shared.select("view", F.explode("ends").alias("end")).where("view != end")
+    return mates.select(F.least("view", "end"), F.greatest("view", "end")).toDF("a", "b").distinct()
+
+
+def _chances(miners: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("miner"), "coincidence")
+    best = ends.groupBy("miner").agg(F.min("coincidence").alias("coincidence"))
+    views = F.sum(F.size("moves") + 2)
+    trials = miners.groupBy(*TENURE).agg((views * (F.count("*") / 2)).alias("trials"))
+    tried = attach(miners.join(best, "miner"), trials, TENURE)
+    return tried.select(
+        "miner", (1 - F.exp(-F.col("trials") * F.col("coincidence"))).alias("chance")
     )
 
 

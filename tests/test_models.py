@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from evenkeel.plans.models import (
     trends,
 )
 from evenkeel.sources.tables import load_table
+from evenkeel.sources.workspace import materialize
 from tests.support.compare import run_sql
 from tests.support.frames import DAY, frame, instant, rows_of
 
@@ -199,6 +201,28 @@ def test_planted_operator_is_found_and_a_known_one_is_not_reported(spark):
     ]
 
 
+def test_groups_of_any_size_are_found_among_any_number_of_strangers(spark):
+    # Made-up miners over nine weeks. Each case has a subnet and a tenure of its own.
+    random, parts = np.random.default_rng(9), []
+    cases = [(size, strangers) for size in (6, 30, 300) for strangers in (0, 30, 10_000)]
+    for case, (size, strangers) in enumerate(cases):
+        planted = np.tile(random.normal(size=9), (size, 1))
+        levels = np.vstack([planted, random.normal(size=(strangers, 9))])
+        names = [f"{'planted' if at < size else 'solo'}{case}-{at}" for at in range(len(levels))]
+        dates = [DAY + timedelta(weeks=case + week) for week in range(9)] * len(levels)
+        columns = {"date": dates, "netuid": case, "hotkey": np.repeat(names, 9)}
+        parts.append(pd.DataFrame({**columns, "incentive": np.exp(levels).ravel()}))
+    history = materialize(spark.createDataFrame(pa.table(pd.concat(parts, ignore_index=True))))
+    feed = frame(spark, "hotkey string, coldkey string", [])
+
+    found = lockstep.hidden_operator_detection(history, feed).toPandas()
+    planted, strangers = (found[found.hotkey.str.startswith(kind)] for kind in ("planted", "solo"))
+    groups = planted[planted.likely_one_operator].groupby(["netuid", "group_id"]).size()
+    assert groups.tolist() == [size for size, _ in cases]
+    assert len(strangers) < 0.01 * 30_000
+    assert strangers.likely_one_operator.sum() <= 2
+
+
 def test_groups_in_lockstep_are_consistent(spark, data_dir):
     found = queries.hidden_operator_detection(spark, data_dir).toPandas()
     assert not found.duplicated(["netuid", "hotkey"]).any()
