@@ -4,6 +4,9 @@ It uses prefix and position filtering (Xiao, Wang, Lin and Yu, 2008). With each
 one order, rarest first, two sets overlap by at most what follows their first common member. Only a
 set's early, rare members can therefore start a match. A member that is in nearly every set comes
 last and proposes no pair, yet it counts in full when a proposed pair is measured.
+
+Prefixes are up to two members longer than they must be, so that a pair has to share as many more in
+them (Wang, Li and Feng, 2012). Only the members after those are looked up to measure a pair.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,9 @@ from evenkeel.sources.workspace import materialize
 
 # Filters let through this much more than they must, so that rounding never costs a pair.
 _FILTER_SLACK = 1e-6
+_EXTRA_PREFIX = 2
+# The pairs of a member are formed in tiles, one for every so many of its sets.
+TILE_SETS = 1024
 
 
 def similar_sets(
@@ -28,7 +34,7 @@ def similar_sets(
     """
     members = known(df, set_id, member).select(set_id, member).toDF("id", "member")
     ranked = materialize(_rank_by_rarity(members.distinct()))
-    pairs = _count_shared(_candidates(ranked, min_shared, min_jaccard), ranked)
+    pairs = _count_shared(materialize(_candidates(ranked, min_shared, min_jaccard)), ranked)
 
     first, second = F.least("small", "large"), F.greatest("small", "large")
     shared = F.col("shared")
@@ -44,7 +50,7 @@ def similar_sets(
 
 
 def _rank_by_rarity(members: DataFrame) -> DataFrame:
-    """Members found in several sets, with the set's ``size`` and the members ``remaining``."""
+    """Members found in several sets, their ``popularity``, the ``size`` and ``remaining``."""
     popularity = members.groupBy("member").agg(F.count("*").alias("popularity"))
     ranked = with_running(
         materialize(attach(members, popularity, ["member"])),
@@ -54,35 +60,51 @@ def _rank_by_rarity(members: DataFrame) -> DataFrame:
         size=sum_overall(F.lit(1)),
     )
     remaining = (F.col("size") - F.col("rarer")).alias("remaining")
-    return ranked.where(F.col("popularity") > 1).select("id", "member", "size", remaining)
+    shared = ranked.where(F.col("popularity") > 1)
+    return shared.select("id", "member", "popularity", "size", remaining)
 
 
 def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set whose first common member comes early enough."""
+    """Pairs of a ``small`` and a ``large`` set with enough common members in their prefixes.
+
+    Those are counted as ``shared``. The small set's last ``unchecked`` members come after them.
+    """
 
-    def reaches(remaining: Column, needed: Column) -> Column:
-        return remaining + _FILTER_SLACK >= F.greatest(needed, F.lit(min_shared))
+    def at_least(overlap: Column) -> Column:
+        return F.greatest(F.ceil(overlap - _FILTER_SLACK), F.lit(max(min_shared, 1)))
 
-    def prefixes(side: str, needed_part: float) -> DataFrame:
-        early = ranked.where(reaches(F.col("remaining"), F.col("size") * needed_part))
-        return early.select(
-            "member", F.struct("id", "size").alias(side), F.col("remaining").alias(f"{side}_left")
-        )
+    def prefix_end(needed: Column) -> Column:
+        """The least ``remaining`` in a prefix. A set's last member is left out if it can be."""
+        return F.greatest(needed - _EXTRA_PREFIX, F.least(needed, F.lit(2)))
+
+    def prefixes(side: str, needed_part: float, tile: Column) -> DataFrame:
+        is_early = F.col("remaining") >= prefix_end(at_least(F.col("size") * needed_part))
+        own = F.struct("id", "size").alias(side), F.col("remaining").alias(f"{side}_left")
+        return ranked.where(is_early).select("member", tile.alias("tile"), *own)
 
     part_of_both = min_jaccard / (1 + min_jaccard)
+    tiles = F.ceil(F.col("popularity") / TILE_SETS)
+    smaller = prefixes("small", 2 * part_of_both, F.pmod(F.xxhash64("id"), tiles))
+    larger = prefixes("large", min_jaccard, F.explode(F.sequence(F.lit(0), tiles - 1)))
+
     small_size, large_size = F.col("small.size"), F.col("large.size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small.id") < F.col("large.id"))
     )
-    most_shared = F.least("small_left", "large_left")
-    possible = reaches(most_shared, (small_size + large_size) * part_of_both)
-    proposed = prefixes("small", 2 * part_of_both).join(prefixes("large", min_jaccard), "member")
-    return proposed.where(in_order & possible).select("small", "large").distinct()
+    needed = at_least((small_size + large_size) * part_of_both)
+    return (
+        smaller.join(larger, ["member", "tile"])
+        .where(in_order & (F.least("small_left", "large_left") >= prefix_end(needed)))
+        .groupBy("small", "large")
+        .agg(F.count("*").alias("shared"), (F.min("small_left") - 1).alias("unchecked"))
+        .where(F.col("shared") > needed - prefix_end(needed))
+    )
 
 
 def _count_shared(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
-    members = ranked.select("id", "member")
+    members = ranked.select("id", "member", "remaining")
     of_small = attach(candidates.withColumn("id", F.col("small.id")), members, ["id"])
-    sought = of_small.withColumn("id", F.col("large.id"))
-    in_both = attach(sought, members, ["id", "member"], "semi")
-    return in_both.groupBy("small", "large").agg(F.count("*").alias("shared"))
+    tails = of_small.where(F.col("remaining") <= F.col("unchecked")).drop("remaining")
+    in_both = attach(tails.withColumn("id", F.col("large.id")), members, ["id", "member"], "semi")
+    counts = candidates.drop("unchecked").union(in_both.select("small", "large", F.lit(1)))
+    return counts.groupBy("small", "large").agg(F.sum("shared").alias("shared"))

@@ -174,7 +174,8 @@ def test_a_shared_value_gives_one_edge_per_member(spark):
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, 0.25), (1, 0.5), (2, 0.1)])
-def test_similar_sets_finds_every_pair(scattered, min_shared, min_jaccard):
+def test_similar_sets_finds_every_pair(scattered, monkeypatch, min_shared, min_jaccard):
+    monkeypatch.setattr("evenkeel.operators.overlap.TILE_SETS", 8)
     draw = random.Random(5)
     sets = [
         {0, *(int(draw.paretovariate(0.6)) for _ in range(draw.randrange(25)))} for _ in range(70)

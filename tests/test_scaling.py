@@ -103,6 +103,12 @@ def test_a_large_cluster_gets_an_even_band_for_each_partition(spark):
     assert max(sizes) < 3 * 100
 
 
+def test_few_candidates_remain_when_many_members_are_fairly_common(spark):
+    draws = spark.range(30_000).selectExpr("id DIV 10 AS id", "pmod(xxhash64(id), 200) AS member")
+    candidates = overlap._candidates(overlap._rank_by_rarity(draws.distinct()), 3, 0.25)
+    assert candidates.count() < 0.01 * 3000**2 / 2
+
+
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     own = [F.col("id") * 10 + offset for offset in range(3)]
     members = spark.range(2000).withColumn("member", F.explode(F.array(F.lit(-1), *own)))
