@@ -1,10 +1,10 @@
 """One-pass estimates from mergeable summaries."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
-from evenkeel.functions.numbers import clamp, is_finite, magnitude_band
+from evenkeel.functions.numbers import clamp, is_finite, magnitude_band, whole_quotient
 from evenkeel.operators.distribution import merge_ranges
 from evenkeel.operators.unions import stack
 from evenkeel.plans.rewards.feeds import dated
@@ -14,8 +14,9 @@ from evenkeel.plans.rewards.history import filter_rewarded
 GINI_BANDS_PER_DOUBLING = 64
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
-# Quantiles are off by at most one part in this many of the rows.
+# A quantile is off by at most one part in each of these numbers of the rows, added up.
 QUANTILE_ACCURACY = 2_500
+QUANTILE_POINTS = 1_000
 # With this many counters, a frequent item's count is off by under 0.05% of the rows.
 FREQUENT_ITEM_COUNTERS = 6_000
 MERGE_GROUPS = 256
@@ -85,19 +86,29 @@ def approx_distinct_holders(observations: DataFrame) -> DataFrame:
 def approx_stake_quantiles(
     history: DataFrame, percentiles: tuple[int, ...] = STAKE_PERCENTILES
 ) -> DataFrame:
-    """Percentiles of the miners' stake value on each date."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("stake_tao_value", fractions, QUANTILE_ACCURACY)
+    """Percentiles of the miners' stake value on each date, off by under 0.15% of its rows.
+
+    Each merge group boils its sketch down to evenly spaced values that share its rows. A date's
+    percentiles are read from those, whose number does not depend on the data.
+    """
+    fractions = ", ".join(f"{point / QUANTILE_POINTS}D" for point in range(1, QUANTILE_POINTS + 1))
+    points = F.percentile_approx(
+        "stake_tao_value", F.expr(f"array({fractions})"), QUANTILE_ACCURACY
+    )
+    parts = _in_merge_groups(history.where(is_finite("stake_tao_value")), "date").agg(
+        F.count("*").alias("weight"), points.alias("points")
+    )
+    day = Window.partitionBy("date")
+    ranked = parts.select("date", "weight", F.explode("points").alias("stake")).withColumns(
+        {"reached": F.sum("weight").over(day.orderBy("stake")), "all": F.sum("weight").over(day)}
+    )
     return (
-        history.where(is_finite("stake_tao_value"))
-        .groupBy("date")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("date", "value_count", F.posexplode("estimates").alias("at", "stake_estimate"))
-        .select(
-            "date",
-            F.get(F.lit(list(percentiles)), "at").cast("long").alias("stake_percentile"),
-            "value_count",
-            "stake_estimate",
+        ranked.withColumn("stake_percentile", F.explode(F.lit([*percentiles]).cast("array<long>")))
+        .where(F.col("reached") / F.col("all") >= F.col("stake_percentile") / 100)
+        .groupBy("date", "stake_percentile")
+        .agg(
+            whole_quotient(F.max("all"), QUANTILE_POINTS).alias("value_count"),
+            F.min("stake").alias("stake_estimate"),
         )
     )
 
