@@ -45,14 +45,14 @@ def _calendar(args: Namespace) -> Calendar:
 @commands.command(*SNAPSHOT, path("--output", "folder of JSON Lines files to overwrite"))
 def archive_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Convert a snapshot into a splittable archive that keeps every field."""
-    jobs.archive_snapshot(read_snapshot(spark, args.input, args.layout), args.output)
+    jobs.archive_snapshot(read_snapshot(spark, args.input, args.layout, as_text=True), args.output)
 
 
 @commands.command(*RECONSTRUCTION, path("--output", "table to overwrite"))
 def build_entity_history(spark: SparkSession, args: Namespace) -> None:
     """Reconstruct each entity's weekly number of validators from a snapshot."""
-    records = read_snapshot(spark, args.input, args.layout)
-    jobs.build_entity_history(records, args.output, _calendar(args), args.mode == "strict")
+    snapshot = read_snapshot(spark, args.input, args.layout)
+    jobs.build_entity_history(snapshot, args.output, _calendar(args), args.mode == "strict")
 
 
 @commands.command(*RECONSTRUCTION, *STORED)
@@ -61,8 +61,8 @@ def extend_entity_history(spark: SparkSession, args: Namespace) -> None:
     table = EntityHistoryTable(spark, args.table)
     if args.start_from and table.weeks.is_new():
         table.start_from(read_entity_history(spark, args.start_from))
-    records = read_snapshot(spark, args.input, args.layout)
-    table.load_period(parse_validators(records, args.mode == "strict"), _calendar(args))
+    snapshot = read_snapshot(spark, args.input, args.layout)
+    table.load_period(parse_validators(snapshot.records, args.mode == "strict"), _calendar(args))
 
 
 @commands.command(path("--input", "changed validator records"), *STORED)
@@ -86,7 +86,7 @@ def stake_concentration(spark: SparkSession, args: Namespace) -> None:
 @commands.command(*RECONSTRUCTION, path("--output-dir", "folder for the tables"), THRESHOLD)
 def stake_report(spark: SparkSession, args: Namespace) -> None:
     """Run the whole stake side, from a snapshot to the daily CSV."""
-    records = read_snapshot(spark, args.input, args.layout)
+    snapshot = read_snapshot(spark, args.input, args.layout)
     strict = args.mode == "strict"
-    daily = jobs.stake_report(records, args.output_dir, _calendar(args), strict, args.threshold)
+    daily = jobs.stake_report(snapshot, args.output_dir, _calendar(args), strict, args.threshold)
     average_gini(daily).show()

@@ -12,8 +12,8 @@ from evenkeel.schemas import EPOCH
 
 # The accepted spellings of numbers. Casts alone would also take "NaN" or "1d", and cut "1.5" to 1.
 _DECIMAL = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-_WHOLE = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
-_UNSIGNED = r"^\s*\+?(\d+)\s*$"
+_DIGITS = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
+_SCIENTIFIC = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)[eE][+-]?\d{1,2})\s*$"
 
 # The JSON values that stand for "nothing".
 _BLANKS = ("null", "false", '""', "[]", "{}")
@@ -57,22 +57,38 @@ def text(record: Column, path: str, default: str | None = None) -> Column:
     return _or_default(_get(record, path, "string"), record, path, default)
 
 
+def string(record: Column, path: str) -> Column:
+    """A JSON string; otherwise null, where :func:`text` would spell any value out."""
+    value = field(record, path)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def number(record: Column, path: str, default: float | None = None) -> Column:
     """A JSON number or a string holding a decimal number, as a double; otherwise null."""
     value = F.regexp_extract(text(record, path), _DECIMAL, 1).try_cast("double")
     return _or_default(value, record, path, default)
 
 
+def _whole(record: Column, path: str) -> Column:
+    """A number of up to 20 digits whose value is whole, however it is spelled and quoted."""
+    spelled = text(record, path)
+    scientific = F.regexp_extract(spelled, _SCIENTIFIC, 1)
+    rounded = scientific.try_cast(EPOCH)
+    is_whole = rounded.cast("double") == scientific.try_cast("double")
+    plain = F.regexp_extract(spelled, _DIGITS, 1).try_cast(EPOCH)
+    return F.coalesce(plain, F.when(is_whole, rounded))
+
+
 def whole_number(record: Column, path: str) -> Column:
     """A whole number, quoted or not, as a bigint; otherwise null."""
-    return F.regexp_extract(text(record, path), _WHOLE, 1).try_cast("long")
+    return _whole(record, path).try_cast("long")
 
 
 def epoch(record: Column, path: str) -> Column:
     """An unsigned 64-bit integer, quoted or not; "never" if absent; otherwise null."""
     never = F.lit(str(NEVER_EPOCH)).cast(EPOCH)
-    value = F.regexp_extract(text(record, path), _UNSIGNED, 1).try_cast(EPOCH)
-    return _or_default(F.when(value <= never, value), record, path, never)
+    value = _whole(record, path)
+    return _or_default(F.when(value.between(0, never), value), record, path, never)
 
 
 def boolean(record: Column, path: str) -> Column:

@@ -45,7 +45,7 @@ def flat_miner_records(miner_pages: DataFrame) -> DataFrame:
         "netuid",
         "page",
         *(json.whole_number(record, name).alias(name) for name in ("uid", "block_number")),
-        *(json.text(record, f"{name}.ss58").alias(name) for name in ("hotkey", "coldkey")),
+        *(json.string(record, f"{name}.ss58").alias(name) for name in ("hotkey", "coldkey")),
         *(json.number(record, name).alias(name) for name in AMOUNTS),
         json.boolean(record, "active").alias("active"),
     )
@@ -62,7 +62,7 @@ def parse_miners(miner_pages: DataFrame) -> DataFrame:
         F.col("request_date").alias("date"),
         "netuid",
         *(json.whole_number(record, name).alias(name) for name in ("uid", "block_number")),
-        json.text(record, "hotkey.ss58").alias("hotkey"),
+        json.string(record, "hotkey.ss58").alias("hotkey"),
         *(_amount(record, name).alias(name) for name in AMOUNTS),
         json.boolean(record, "active").alias("active"),
         record,

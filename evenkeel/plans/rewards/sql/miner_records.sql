@@ -28,8 +28,8 @@ SELECT
     response_id, pos, date, netuid, page,
     ids[1] AS uid,
     ids[2] AS block_number,
-    json_extract_string(record, '$.hotkey.ss58') AS hotkey,
-    json_extract_string(record, '$.coldkey.ss58') AS coldkey,
+    if(json_type(record, '$.hotkey.ss58') = 'VARCHAR', record ->> '$.hotkey.ss58', NULL) AS hotkey,
+    if(json_type(record, '$.coldkey.ss58') = 'VARCHAR', record ->> '$.coldkey.ss58', NULL) AS coldkey,
     amounts[1] AS emission,
     amounts[2] AS stake,
     amounts[3] AS incentive,

@@ -11,33 +11,31 @@ from evenkeel.plans.stake.concentration import stake_concentration
 from evenkeel.plans.stake.history import entity_history, entity_holding_spells
 from evenkeel.plans.stake.records import HOLDING, describe_archive, parse_validators
 from evenkeel.sources.sinks import write_csv, write_parquet
-from evenkeel.sources.snapshots import read_archive, write_archive
+from evenkeel.sources.snapshots import Snapshot, read_archive, write_archive
 from evenkeel.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def archive_snapshot(records: DataFrame, output: str) -> DataFrame:
-    """Store a snapshot's records, with every field, as splittable JSON Lines."""
-    write_archive(records, output)
-    archived = read_archive(records.sparkSession, output)
-    if log.isEnabledFor(logging.INFO):
-        log.info("archived %d validator records in %s", archived.count(), output)
-    return describe_archive(archived)
+def archive_snapshot(snapshot: Snapshot, output: str) -> DataFrame:
+    """Store a snapshot that was read ``as_text``, with every field, as splittable JSON Lines."""
+    count = write_archive(snapshot.records, output)
+    snapshot.report_broken()
+    log.info("archived %d validator records in %s", count, output)
+    archived = read_archive(snapshot.records.sparkSession, output, as_text=True)
+    return describe_archive(archived.records)
 
 
 def build_entity_history(
-    records: DataFrame, output: str, calendar: Calendar = STAKE_CALENDAR, strict: bool = True
+    snapshot: Snapshot, output: str, calendar: Calendar = STAKE_CALENDAR, strict: bool = True
 ) -> DataFrame:
     """Store each entity's number of active validators at the calendar's instants."""
-    validators = parse_validators(records, strict).select(*HOLDING)
-    if strict:
-        # Every record is checked before the previous output is touched.
-        validators = materialize(validators)
+    # Every document and record is checked before the previous output is touched.
+    validators = materialize(parse_validators(snapshot.records, strict).select(*HOLDING))
+    snapshot.report_broken()
     stored = write_parquet(entity_history(validators, calendar), output)
-    if log.isEnabledFor(logging.INFO):
-        rows, entities = stored.agg(F.count("*"), F.count_distinct("entity_id")).first()
-        log.info("stored %d rows of %d distinct entities in %s", rows, entities, output)
+    rows, entities = stored.agg(F.count("*"), F.count_distinct("entity_id")).first()
+    log.info("stored %d rows of %d distinct entities in %s", rows, entities, output)
     return stored
 
 
@@ -49,7 +47,7 @@ def export_stake_concentration(
 
 
 def stake_report(
-    records: DataFrame,
+    snapshot: Snapshot,
     output: str,
     calendar: Calendar = STAKE_CALENDAR,
     strict: bool = True,
@@ -59,7 +57,7 @@ def stake_report(
 
     Stores ``entity_history`` and ``daily_concentration`` under ``output`` on the way.
     """
-    history = build_entity_history(records, f"{output}/entity_history", calendar, strict)
+    history = build_entity_history(snapshot, f"{output}/entity_history", calendar, strict)
     daily = export_stake_concentration(history, f"{output}/daily_concentration", threshold)
     return daily.withColumn("average_gini", daily.agg(F.avg("gini")).scalar())
 

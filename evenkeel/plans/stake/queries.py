@@ -11,7 +11,7 @@ from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.constants import VALIDATORS_STORED_ON
 from evenkeel.plans.stake import concentration, entities, flows, jobs, records, revisions
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
-from evenkeel.sources.snapshots import snapshot_records
+from evenkeel.sources.snapshots import Snapshot, snapshot_of, snapshot_records
 from evenkeel.sources.tables import load_table, read_entity_history, table_path
 from evenkeel.sources.workspace import fresh_folder, materialize
 
@@ -19,25 +19,29 @@ from evenkeel.sources.workspace import fresh_folder, materialize
 FOLLOWING_CALENDAR = Calendar.through(date(2025, 2, 22), date(2025, 8, 24))
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, data_dir: str, as_text: bool = False) -> Snapshot:
+    return snapshot_of(load_table(spark, data_dir, "snapshot_shards"), as_text)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_records(load_table(spark, data_dir, "snapshot_shards"))
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the snapshot's documents into a JSON Lines archive."""
     output = fresh_folder(spark, "snapshot_archive")
-    return jobs.archive_snapshot(_snapshot(spark, data_dir), output)
+    return jobs.archive_snapshot(_snapshot(spark, data_dir, as_text=True), output)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the newer snapshot contradicts the stored validators."""
-    newer = records.distinct_validators(_snapshot(spark, data_dir))
+    newer = records.distinct_validators(_records(spark, data_dir))
     return revisions.snapshot_diff(load_table(spark, data_dir, "validators"), newer)
 
 
 def stake_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the weekly figures depend on which snapshot they are rebuilt from."""
-    newer = records.distinct_validators(_snapshot(spark, data_dir))
+    newer = records.distinct_validators(_records(spark, data_dir))
     return revisions.stake_restatement(load_table(spark, data_dir, "validators"), newer)
 
 
@@ -51,7 +55,7 @@ def entity_history_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two further half years into a copy of the stored entity history."""
     table = EntityHistoryTable(spark, fresh_folder(spark, "entity_history"))
     table.start_from(load_table(spark, data_dir, "entity_history"))
-    parsed = records.parse_validators(_snapshot(spark, data_dir), strict=False)
+    parsed = records.parse_validators(_records(spark, data_dir), strict=False)
     validators = materialize(parsed.select(*records.HOLDING))
     for calendar in (STAKE_CALENDAR, FOLLOWING_CALENDAR):
         table.load_period(validators, calendar)

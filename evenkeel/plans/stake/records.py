@@ -51,14 +51,14 @@ def parse_validators(records: DataFrame, strict: bool = True) -> DataFrame:
     return examine_records(records).select(*ORIGIN, index, *checked)
 
 
-def describe_archive(records: DataFrame) -> DataFrame:
+def describe_archive(texts: DataFrame) -> DataFrame:
     """Each archived record as one line of JSON, with its validator and its number of fields."""
-    record = F.col("record")
-    return records.select(
+    parsed = F.col("parsed")
+    return texts.withColumn("parsed", F.parse_json("record")).select(
         *ORIGIN,
-        json.whole_number(record, "index").alias("validator_index"),
-        json.key_count(record).alias("field_count"),
-        F.to_json(record).alias("record_json"),
+        json.whole_number(parsed, "index").alias("validator_index"),
+        json.key_count(parsed).alias("field_count"),
+        F.col("record").alias("record_json"),
     )
 
 

@@ -14,9 +14,17 @@ _STRICT = {
 }
 
 
+def sealed(body: Column) -> Column:
+    """The body, or null if it would spill over into an object that it is pasted into.
+
+    Whatever can follow a value inside an object is an error inside an array.
+    """
+    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, body)
+
+
 def _parse(body: Column, *fields: str) -> Column:
     # The parser reaches "complete" only if the body is exactly one JSON value.
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"document":'), sealed(body), F.lit(',"complete":true}'))
     schema = ", ".join([*fields, "complete boolean", "rejected string"])
     return F.from_json(wrapped, schema, _STRICT)
 

@@ -26,12 +26,6 @@ class Location:
             return set()
         return {entry.getPath().getName() for entry in self._system.listStatus(self._path)}
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or below this location, which may be a glob, and their bytes."""
-        matches = self._system.globStatus(self._path) or ()
-        parts = [self._system.getContentSummary(entry.getPath()) for entry in matches]
-        return sum(part.getFileCount() for part in parts), sum(part.getLength() for part in parts)
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from evenkeel import schemas
 from evenkeel.functions.json_values import is_object
 from evenkeel.sources.documents import explode_elements, with_elements
-from evenkeel.sources.tables import read_documents
+from evenkeel.sources.tables import scan_parquet
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -61,7 +61,7 @@ def read_page_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     ).select(*schema.names)
 
 
-PAGE_READERS = {"table": read_documents, "log": read_response_log, "files": read_page_files}
+PAGE_READERS = {"table": scan_parquet, "log": read_response_log, "files": read_page_files}
 
 
 def read_miner_pages(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:

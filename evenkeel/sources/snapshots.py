@@ -1,24 +1,57 @@
 """Saved validator snapshots, and the splittable archive made from them.
 
 A document is ``{"data": [...]}`` or a bare array. Every reader returns one row per element of that
-array: the ``record``, and the ``shard_id`` and ``pos`` that say where it was found.
+array: the ``record``, and the ``shard_id`` and ``pos`` that say where it was found. The record is a
+variant, or with ``as_text`` one line of JSON in which every number and character is kept exactly.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import logging
+import re
+import uuid
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import schemas
 from evenkeel.functions.json_values import is_object
 from evenkeel.functions.numbers import position_in_task
-from evenkeel.sources.documents import allow_repeated_keys, explode_elements, with_elements
-from evenkeel.sources.tables import read_documents
+from evenkeel.sources.documents import (
+    allow_repeated_keys,
+    explode_elements,
+    is_valid_json,
+    sealed,
+    with_elements,
+)
+from evenkeel.sources.tables import scan_parquet
+
+log = logging.getLogger(__name__)
 
 ARCHIVE_LINE = "shard_id bigint, pos bigint, record variant"
 
+_LINE_FORMAT = '{"shard_id":%s,"pos":%s,"record":%s}'
+_LINE_PATTERN = r'^\{"shard_id":(.*?),"pos":(.*?),"record":(.*)\}$'
 # Put after a piece of a large document to close its array.
 _END_OF_PIECE = "end of piece"
 
 
+@dataclass
+class Snapshot:
+    """A snapshot's records. Its broken documents are counted while a job first reads them."""
+
+    records: DataFrame
+    _documents: Observation | None = field(default=None, repr=False)
+
+    def report_broken(self) -> int:
+        """Warn of the documents that were not valid JSON. Call it once the records are stored."""
+        broken = self._documents.get["broken"] if self._documents else 0
+        if broken:
+            log.warning("%d snapshot documents are not valid JSON and gave no records", broken)
+        return broken
+
+
 def _begins_with(text: Column, character: str) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
 
@@ -30,7 +63,7 @@ def is_bare_array(body: Column) -> Column:
 def with_snapshot_elements(shards: DataFrame) -> DataFrame:
     """Add ``elements``: the records of a document of either shape, or null if it has neither."""
     body = F.col("body")
-    enveloped = F.concat(F.lit('{"data":'), body, F.lit("}"))
+    enveloped = F.concat(F.lit('{"data":'), sealed(body), F.lit("}"))
     return with_elements(shards, F.when(is_bare_array(body), enveloped).otherwise(body))
 
 
@@ -39,54 +72,81 @@ def snapshot_records(shards: DataFrame) -> DataFrame:
     return explode_elements(with_snapshot_elements(shards.select("shard_id", "body")))
 
 
-def read_shard_table(spark: SparkSession, path: str) -> DataFrame:
+def snapshot_of(shards: DataFrame, as_text: bool = False) -> Snapshot:
+    """Like :func:`snapshot_records`, for a job that reports the broken documents."""
+    shards, body, seen = shards.select("shard_id", "body"), F.col("body"), Observation()
+    if as_text:
+        documents = shards.withColumn("elements", _element_texts(F.when(is_valid_json(body), body)))
+    else:
+        documents = with_snapshot_elements(shards)
+    is_broken = F.col("elements").isNull() & ~is_valid_json(body)
+    observed = documents.observe(seen, F.count_if(is_broken).alias("broken"))
+    return Snapshot(explode_elements(observed), seen)
+
+
+def read_shard_table(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
     """Read a Parquet table with one document per row."""
-    return snapshot_records(read_documents(spark, path, schemas.SNAPSHOT_SHARDS))
+    return snapshot_of(scan_parquet(spark, path, schemas.SNAPSHOT_SHARDS), as_text)
 
 
-def read_shard_files(spark: SparkSession, path: str) -> DataFrame:
+def read_shard_files(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
     """Read one document per file. A shard's id is a hash of its file's path."""
     files = spark.read.text(path, wholetext=True)
     shard_id = F.xxhash64("_metadata.file_path").alias("shard_id")
-    return snapshot_records(files.select(shard_id, F.col("value").alias("body")))
+    return snapshot_of(files.select(shard_id, F.col("value").alias("body")), as_text)
 
 
-def read_large_document(spark: SparkSession, path: str, first_key: str = "index") -> DataFrame:
+def read_large_document(
+    spark: SparkSession, path: str, as_text: bool = False, first_key: str = "index"
+) -> Snapshot:
     """Read a single document of any size, with many tasks and little memory.
 
     The file is cut wherever an object begins with ``first_key``, which cannot happen inside a JSON
     string, and each piece is completed to a small document of its own. Records that begin otherwise
-    stay in the piece before them. If a piece cannot be completed, because the file breaks off
-    inside a record or a nested object begins with that key, the job fails. The shards are the byte
-    ranges that tasks read.
+    stay in the piece before them. If the file breaks off, or a nested object begins with that key,
+    the job fails. The shards are the byte ranges that tasks read.
     """
     opening = f'{{"{first_key}"'
-    piece = F.col("value")
+    pieces, piece = spark.read.text(path, lineSep=opening), F.col("value")
+    _require_one_ending(pieces)
     reopened = F.when(_begins_with(piece, ":"), F.concat(F.lit(f"[{opening}"), piece))
-    # This parser stops after one value, so the piece that ends the array ignores the added ending.
-    document = F.parse_json(F.concat(reopened.otherwise(piece), F.lit(f'"{_END_OF_PIECE}"]}}')))
-    arrays = (F.try_variant_get("document", at, "array<variant>") for at in ("$", "$.data"))
+    # The parsers stop after one value, so the piece that ends the array ignores the added ending.
+    completed = F.concat(reopened.otherwise(piece), F.lit(f'"{_END_OF_PIECE}"]}}'))
 
-    allow_repeated_keys(spark)
-    pieces = spark.read.text(path, lineSep=opening).select(
-        F.col("_metadata.file_block_start").alias("shard_id"), document.alias("document")
-    )
     record = F.col("record")
-    return (
-        pieces.select("shard_id", F.explode(F.coalesce(*arrays)).alias("record"))
-        .where(is_object(record) | ~record.try_cast("string").eqNullSafe(_END_OF_PIECE))
+    if as_text:
+        parsed, elements = _element_texts(completed), F.col("parsed")
+        is_own = record != f'"{_END_OF_PIECE}"'
+    else:
+        allow_repeated_keys(spark)
+        arrays = (F.try_variant_get("parsed", at, "array<variant>") for at in ("$", "$.data"))
+        parsed, elements = F.parse_json(completed), F.coalesce(*arrays)
+        is_own = is_object(record) | ~record.try_cast("string").eqNullSafe(_END_OF_PIECE)
+
+    shard_id = F.col("_metadata.file_block_start").alias("shard_id")
+    return Snapshot(
+        pieces.select(shard_id, parsed.alias("parsed"))
+        .select("shard_id", F.explode(elements).alias("record"))
+        .where(is_own)
         .select("shard_id", position_in_task().alias("pos"), record)
     )
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Overwrite a folder of JSON Lines files: a whole record per line, with where it came from."""
-    lines = records.where(is_object(F.col("record"))).select("shard_id", "pos", "record")
-    lines.write.json(path, mode="overwrite")
+def write_archive(texts: DataFrame, path: str) -> int:
+    """Overwrite a folder of JSON Lines files with the records that are objects, and count them."""
+    written = Observation()
+    objects = texts.where(F.col("record").startswith("{"))
+    lines = objects.select(F.format_string(_LINE_FORMAT, "shard_id", "pos", "record"))
+    lines.observe(written, F.count("*").alias("lines")).write.mode("overwrite").text(path)
+    return written.get["lines"]
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_LINE).json(path, mode="FAILFAST")
+def read_archive(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
+    if not as_text:
+        return Snapshot(spark.read.schema(ARCHIVE_LINE).json(path, mode="FAILFAST"))
+    shard_id, pos, record = (F.regexp_extract("value", _LINE_PATTERN, part) for part in (1, 2, 3))
+    lines = spark.read.text(path).select(shard_id.try_cast("long"), pos.cast("long"), record)
+    return Snapshot(lines.toDF("shard_id", "pos", "record"))
 
 
 SNAPSHOT_READERS = {
@@ -97,5 +157,39 @@ SNAPSHOT_READERS = {
 }
 
 
-def read_snapshot(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
-    return SNAPSHOT_READERS[layout](spark, path)
+def read_snapshot(
+    spark: SparkSession, path: str, layout: str = "table", as_text: bool = False
+) -> Snapshot:
+    return SNAPSHOT_READERS[layout](spark, path, as_text)
+
+
+def _require_one_ending(pieces: DataFrame) -> None:
+    """Every piece of a whole file ends where a record would follow, except the last."""
+    last_character = F.right(F.btrim("value", F.lit(" \t\r\n")), F.lit(1))
+    endings = F.count_if(last_character.isin("]", "}")).alias("endings")
+    unfinished = pieces.groupBy("_metadata.file_path").agg(endings).where("endings != 1").first()
+    if unfinished:
+        raise ValueError(f"{unfinished.file_path} breaks off, or is not a single document")
+
+
+def _element_texts(document: Column) -> Column:
+    """The elements of a valid document as JSON. Spark's own parsers would round long numbers."""
+    marker = uuid.uuid4().hex
+
+    # Nested, so that it is sent by value and executors need not have this package installed.
+    @F.arrow_udf("array<string>")
+    def texts(documents: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_float=lambda spelling: marker + spelling)
+        encoder = json.JSONEncoder(separators=(",", ":"))
+        set_aside = re.compile(f'"{marker}([^"]*)"')
+
+        def elements(text: str | None) -> list[str] | None:
+            value = decoder.raw_decode(text.lstrip())[0] if text else None
+            array = value.get("data") if isinstance(value, dict) else value
+            if not isinstance(array, list):
+                return None
+            return [set_aside.sub(r"\1", encoder.encode(element)) for element in array]
+
+        return pa.array([elements(text.as_py()) for text in documents], pa.list_(pa.string()))
+
+    return texts(document)

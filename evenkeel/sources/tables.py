@@ -9,10 +9,6 @@ from pyspark.sql.types import StructType
 from evenkeel import schemas
 from evenkeel.functions.dates import parse_date_label
 from evenkeel.functions.numbers import whole_quotient
-from evenkeel.sources.files import Location
-
-# A Parquet row group, the smallest piece that a task can read, is usually up to this large.
-_ROW_GROUP_BYTES = 128 << 20
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -21,7 +17,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def subnet_list(spark: SparkSession, netuids: Iterable[int]) -> DataFrame:
@@ -51,25 +47,9 @@ def read_entity_history(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, as_nanos).withColumn("week", week)
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table of saved JSON documents, whose first column is their id.
-
-    JSON compresses well and is slow to parse, so a table with too few row groups to occupy every
-    core is spread over them first. A large table is parsed where it is read.
-    """
-    documents = scan_parquet(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Location(spark, path).usage()
-    if max(files, size // _ROW_GROUP_BYTES) < cores:
-        return documents.repartition(cores, schema.names[0])
-    return documents
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables of a data folder (see ``schemas.TABLES``)."""
-    schema = schemas.TABLES[name]
-    read = read_documents if "body" in schema.names else scan_parquet
-    return read(spark, table_path(data_dir, name), schema)
+    return scan_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -44,6 +44,19 @@ def test_epochs_are_unsigned_64_bit_and_default_to_never(spark):
     assert read_field(spark, json_values.epoch, expected) == expected
 
 
+@pytest.mark.parametrize("reader", [json_values.whole_number, json_values.epoch])
+def test_ids_and_epochs_are_whole_by_value_however_they_are_spelled(spark, reader):
+    expected = {"1e3": 1000, "1e7": 10**7, "5.0": 5, "5e0": 5, "1.25E2": 125, "50e-1": 5}
+    expected |= dict.fromkeys(["1e-30", "15e-1", "1e40", "1e999"])
+    expected |= {f'"{spelling}"': value for spelling, value in expected.items()}
+    assert read_field(spark, reader, expected) == expected
+
+
+def test_only_json_strings_are_strings(spark):
+    expected = {'"k"': "k", '""': ""} | dict.fromkeys(['{"a": 1}', "false", "7", "null", "absent"])
+    assert read_field(spark, json_values.string, expected) == expected
+
+
 def test_only_json_booleans_are_booleans(spark):
     expected = {"true": True, "false": False, '"true"': None, "1": None, "absent": None}
     assert read_field(spark, json_values.boolean, expected) == expected

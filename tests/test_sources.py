@@ -26,6 +26,10 @@ INVALID_JSON = [
     '{"data": [{"uid": 1},]}',
     "{'data': [{'uid': 1}]}",
     '{"data": [{"uid": NaN}]}',
+    '{"data":[{"uid":2}]},"pagination":{"next_page":null}',
+    '{"data":[{"uid":2}]},"complete":true}',
+    '[{"index":1}],"x":1',
+    '[{"index":1}]},"x":{',
     '{"other": tru, "data": [{"uid": 1}]}',
 ]
 VALID_WITHOUT_RECORDS = ["null", "7", "{}", '{"data": {"uid": 1}}', '[{"data": [{"uid": 1}]}]']
@@ -38,6 +42,7 @@ def record_texts(records):
 def test_only_whole_valid_documents_give_records(spark):
     saved = responses(spark, *INVALID_JSON, *VALID_WITHOUT_RECORDS)
     assert pages.page_records(saved).isEmpty()
+    assert snapshots.snapshot_records(shards(spark, *INVALID_JSON[1:])).isEmpty()
     valid = rows_of(saved.where(is_valid_json(F.col("body"))), "body")
     assert valid == sorted((body,) for body in VALID_WITHOUT_RECORDS)
 
@@ -78,7 +83,7 @@ def test_snapshots_are_envelopes_or_bare_arrays(spark, tmp_path):
 
     expected = [(0, "null"), (0, '{"index":1}'), (1, '{"index":2}')]
     assert record_texts(snapshots.snapshot_records(shards(spark, *documents))) == expected
-    assert record_texts(snapshots.read_snapshot(spark, str(tmp_path), "files")) == expected
+    assert record_texts(snapshots.read_snapshot(spark, str(tmp_path), "files").records) == expected
     with pytest.raises(KeyError, match="other"):
         snapshots.read_snapshot(spark, str(tmp_path), "other")
 
@@ -101,16 +106,31 @@ def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_pa
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "701")
     (tmp_path / "snapshot.json").write_text(text, encoding="utf-8")
-    records = snapshots.read_snapshot(session, str(tmp_path / "snapshot.json"), "document")
+    records, texts = (
+        snapshots.read_snapshot(session, str(tmp_path), "document", as_text).records
+        for as_text in (False, True)
+    )
+    assert [json.loads(record) for *_, record in rows_of(texts)] == mixed_records()
     rows = rows_of(records.select("shard_id", "pos", F.to_json("record")))
     assert [json.loads(record) for *_, record in rows] == mixed_records()
     assert (len({shard_id for shard_id, *_ in rows}) > 10) == is_split
 
 
-def test_a_large_document_that_breaks_off_is_an_error(spark, tmp_path):
-    (tmp_path / "snapshot.json").write_text(json.dumps({"data": mixed_records()})[:-20])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        snapshots.read_snapshot(spark, str(tmp_path / "snapshot.json"), "document").count()
+@pytest.mark.parametrize(
+    "text",
+    [
+        json.dumps({"data": mixed_records()})[:-20],
+        '{"data":[{"index":1},{"index":2},',
+        '{"data":[{"index":1},{"index":2}',
+        '{"data":[{"index":1},{"index"',
+        '{"data":[',
+    ],
+    ids=["inside a record", "after a comma", "after a record", "after a key", "before any"],
+)
+def test_a_large_document_that_breaks_off_is_an_error(spark, tmp_path, text):
+    (tmp_path / "snapshot.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|breaks off"):
+        snapshots.read_snapshot(spark, str(tmp_path / "snapshot.json"), "document").records.count()
 
 
 @pytest.mark.parametrize("stored", [DAY, "2025-02-13"])
