@@ -147,12 +147,16 @@ def refresh_gini_series(
 ) -> None:
     """Recompute the sampled dates that have observations, and only those.
 
-    On such a date, an observed subnet's readings take the place of its rows in the history.
+    On such a date, an observed subnet's readings take the place of its rows in the history. They
+    are kept with the series, so a later refresh of the date builds on all earlier ones.
     """
     sampled = sample_windows(observations, calendar, "observed_at")
-    dates = series.partitions_of(sampled)
-    readings = daily_readings(sampled, "incentive").select(*SUBNET_DAY, "incentive")
+    dates, arrived = series.partitions_of(sampled), daily_readings(sampled, "incentive")
+    observed = series.companion("readings", arrived.schema)
+    observed.rewrite(dates, lambda kept: daily_readings(kept.unionByName(arrived), "incentive"))
+
+    readings = observed.read(dates).select(*SUBNET_DAY, "incentive")
     stored = history.where(F.col("date").isin(dates)).select(*SUBNET_DAY, "incentive")
-    unobserved = attach(stored, sampled.select(*SUBNET_DAY).distinct(), SUBNET_DAY, "anti")
+    unobserved = attach(stored, readings.select(*SUBNET_DAY).distinct(), SUBNET_DAY, "anti")
     recomputed = incentive_gini(unobserved.unionByName(readings))
     series.replace(dates, recomputed.withColumn("refreshed", F.lit(True)))

@@ -1,5 +1,8 @@
 """Keep the stored stake tables current. Every job can be run again after a stop."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +11,21 @@ from evenkeel.calendars import Calendar
 from evenkeel.functions.dates import utc_date
 from evenkeel.operators.latest import highest_first, latest_by_version
 from evenkeel.plans.stake.history import entity_history
+from evenkeel.sources.files import Location
 from evenkeel.sources.partitioned import PartitionedTable, id_bucket
+from evenkeel.sources.tables import empty_table
 
 RECORD = tuple(name for name in schemas.VALIDATORS.names if name != "validator_index")
 VERSION = ("seen_epoch", "update_id")
 
 # Validators with neighbouring indexes, such as a day's new ones, share a bucket.
-_INDEXES_PER_BUCKET = 1 << 16
+INDEXES_PER_BUCKET = 1 << 16
+# A new table gets buckets for this many times its first rows. Unused buckets take no space.
+_ROOM_TO_GROW = 16
+# A folder inside the table, with an empty file named after its number of buckets and their width.
+_LAYOUT = "_layout"
+# The layout of tables that were written before layouts were stored.
+_UNSTATED_LAYOUT = "256-of-65536"
 
 
 class EntityHistoryTable:
@@ -37,9 +48,14 @@ class EntityHistoryTable:
 
 
 class ValidatorTable:
-    """The current record of every validator, with the version of the update that it came from."""
+    """The current record of every validator, with the version of the update that it came from.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The number of buckets and their width are set by the first rows, and stored with the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, indexes_per_bucket: int = INDEXES_PER_BUCKET
+    ) -> None:
         schema = schemas.columns(
             schemas.VALIDATORS,
             seen_epoch=schemas.BIGINT,
@@ -48,14 +64,17 @@ class ValidatorTable:
             bucket=schemas.INT,
         )
         self.buckets = PartitionedTable(spark, path, schema, "bucket")
+        self._layout = Location(spark, path) / _LAYOUT
+        self._new_width = indexes_per_bucket
 
     def start_from(self, validators: DataFrame) -> None:
         unversioned = {name: F.lit(None).cast("long") for name in VERSION}
         rows = validators.withColumns({**unversioned, "outcome": F.lit("unchanged")})
-        self.buckets.overwrite(self.bucketed(rows))
+        self.buckets.overwrite(empty_table(validators.sparkSession, self.buckets.schema))
+        self.buckets.append(self._bucketing(validators)(rows))
 
-    def upsert(self, updates: DataFrame) -> list[int]:
-        """Apply each validator's winning update, and return the buckets that had any.
+    def upsert(self, updates: DataFrame) -> None:
+        """Apply each validator's winning update.
 
         An update replaces a record only if it is newer than the one the record came from, so
         deliveries may repeat and come in any order.
@@ -66,17 +85,22 @@ class ValidatorTable:
             "seen_epoch",
             ["update_id"],
         )
-        touched = self.buckets.partitions_of(self.bucketed(updates))
-        self.buckets.rewrite(touched, lambda stored: self.bucketed(_merge(stored, winners)))
-        return touched
+        bucketed = self._bucketing(updates)
+        touched = self.buckets.partitions_of(bucketed(updates))
+        self.buckets.rewrite(touched, lambda stored: bucketed(_merge(stored, winners)))
 
     def read(self) -> DataFrame:
         """The records, with the ``outcome`` of the last update that was applied to each."""
         return self.buckets.read().drop("update_id", "bucket")
 
-    @staticmethod
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", id_bucket("validator_index", _INDEXES_PER_BUCKET))
+    def _bucketing(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """How this table assigns buckets. A new table first stores a layout that suits ``rows``."""
+        if self.buckets.is_new() and not self._layout.names():
+            needed = max(1, math.ceil(rows.count() / self._new_width))
+            (self._layout / f"{_ROOM_TO_GROW * needed}-of-{self._new_width}").touch()
+        (layout,) = self._layout.names() or [_UNSTATED_LAYOUT]
+        buckets, width = map(int, layout.split("-of-"))
+        return lambda some: some.withColumn("bucket", id_bucket("validator_index", width, buckets))
 
 
 def _merge(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ _PUBLISHED = "_PUBLISHED"
 _UNCOMMITTED = "_temporary"
 
 
-def id_bucket(column: str, ids_per_bucket: int, buckets: int = 256) -> Column:
-    """A partition key for a numeric id: neighbouring ids share one of at most ``buckets``."""
+def id_bucket(column: str, ids_per_bucket: int, buckets: int) -> Column:
+    """A partition key for a numeric id: neighbouring ids share one of so many ``buckets``."""
     return F.pmod(F.floor(F.col(column) / ids_per_bucket), F.lit(buckets)).cast("int")
 
 
@@ -52,6 +52,10 @@ class PartitionedTable:
             return True
         return not self._stored_folders(None) and not (self._root / _STAGING).names()
 
+    def companion(self, name: str, schema: StructType) -> "PartitionedTable":
+        """A table with the same key that is kept inside this one, hidden from its readers."""
+        return PartitionedTable(self.spark, (self._root / f"_{name}").uri, schema, self.key)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the files of the others."""
         return self._scan(self._stored_folders(partitions))
@@ -64,6 +68,10 @@ class PartitionedTable:
         """Make ``rows`` the whole table."""
         self._write(self._clustered(rows), "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. After a stop the table counts as new, so this is for a first filling."""
+        self._clustered(rows).write.parquet(self._root.uri, "append", list(self._levels))
+
     def put(self, rows: DataFrame) -> list[Partition]:
         """Overwrite the partitions that ``rows`` fall in, and return which they were."""
         # Left for later, a stopped rewrite would be published over these newer rows.

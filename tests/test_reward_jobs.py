@@ -200,3 +200,17 @@ def test_refresh_removes_a_date_without_rewards_and_leaves_the_others(spark, tmp
     upkeep.refresh_gini_series(series, stored, frame(spark, schemas.MINER_OBSERVATIONS, [reading]))
     assert rows_of(series.read()) == [(WEEK_LATER, 0.0, 1, False)]
     assert data_files(tmp_path / f"date={WEEK_LATER}") == untouched
+
+
+def test_successive_refreshes_equal_a_full_recomputation(spark, tmp_path):
+    rows = [{"date": DAY, "netuid": netuid, "incentive": 9.0} for netuid in (1, 2)]
+    stored = frame(spark, schemas.MINER_HISTORY, rows)
+    series = upkeep.gini_series_table(spark, str(tmp_path))
+    upkeep.store_gini_series(series, stored)
+    for netuid, incentive in ((1, 1.0), (2, 3.0)):
+        shared = {"netuid": netuid, "observed_at": instant("2025-02-13"), "incentive": incentive}
+        readings = [{"obs_id": 10 * netuid + uid, "uid": uid, **shared} for uid in range(3)]
+        upkeep.refresh_gini_series(
+            series, stored, frame(spark, schemas.MINER_OBSERVATIONS, readings)
+        )
+    assert rows_of(series.read()) == [(DAY, pytest.approx(0.25, abs=1e-6), 6, True)]

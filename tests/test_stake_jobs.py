@@ -16,7 +16,7 @@ from evenkeel.plans.stake.concentration import stake_concentration
 from evenkeel.plans.stake.history import entity_history
 from evenkeel.plans.stake.records import parse_validators
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
-from evenkeel.sources.snapshots import read_snapshot, snapshot_records
+from evenkeel.sources.snapshots import Snapshot, read_snapshot, snapshot_of, snapshot_records
 from tests.support.faults import data_files, stopped_while_publishing
 from tests.support.frames import frame, instant, rows_of, shards
 
@@ -52,10 +52,12 @@ def records(spark):
     return snapshot_records(shards(spark, {"data": RECORDS}))
 
 
-def test_history_counts_half_open_intervals_and_reports_its_size(records, tmp_path, caplog):
+def test_history_counts_half_open_intervals_and_reports_its_size(spark, tmp_path, caplog):
+    snapshot = snapshot_of(shards(spark, {"data": RECORDS}, '{"data": [', {"code": 500}))
     with caplog.at_level(logging.INFO, "evenkeel"):
-        assert rows_of(jobs.build_entity_history(records, str(tmp_path), THREE_WEEKS)) == HOLDINGS
+        assert rows_of(jobs.build_entity_history(snapshot, str(tmp_path), THREE_WEEKS)) == HOLDINGS
     assert "8 rows of 4 distinct entities" in caplog.text
+    assert "1 snapshot documents are not valid JSON" in caplog.text
 
 
 def test_history_with_epochs_that_do_not_divide_the_step(spark):
@@ -81,10 +83,10 @@ def test_history_with_epochs_that_do_not_divide_the_step(spark):
 )
 def test_strict_mode_names_the_field_and_keeps_the_old_output(spark, tmp_path, field, record):
     invalid = snapshot_records(shards(spark, RECORDS, [{}, record]))
-    lenient = jobs.build_entity_history(invalid, str(tmp_path), THREE_WEEKS, strict=False)
+    lenient = jobs.build_entity_history(Snapshot(invalid), str(tmp_path), THREE_WEEKS, strict=False)
     message = f"invalid {field} in shard 1 at position 1"
     with pytest.raises(Exception, match=message):
-        jobs.build_entity_history(invalid, str(tmp_path), THREE_WEEKS)
+        jobs.build_entity_history(Snapshot(invalid), str(tmp_path), THREE_WEEKS)
     with pytest.raises(Exception, match=message):
         entity_history(parse_validators(invalid)).collect()
     assert rows_of(lenient) == HOLDINGS
@@ -92,7 +94,7 @@ def test_strict_mode_names_the_field_and_keeps_the_old_output(spark, tmp_path, f
 
 def test_report_averages_after_filling_and_can_run_twice(records, tmp_path):
     for _ in range(2):
-        report = rows_of(jobs.stake_report(records, str(tmp_path), THREE_WEEKS))
+        report = rows_of(jobs.stake_report(Snapshot(records), str(tmp_path), THREE_WEEKS))
     ginis = [0.166666654167] * 7 + [0.266666650667] * 7 + [0.249999987500]
     assert [row[1] for row in report] == pytest.approx(ginis, abs=1e-11)
     assert [row[-1] for row in report] == pytest.approx([0.218888874756] * 15, abs=1e-11)
@@ -134,9 +136,16 @@ def test_archive_keeps_every_record_by_value(request, spark, folder, caplog):
         assert (index, field_count, json.loads(line)) == expected[shard_id, pos]
 
 
-def test_history_can_be_built_from_the_archive(spark, records, tmp_path):
-    jobs.archive_snapshot(records, str(tmp_path))
-    validators = parse_validators(read_snapshot(spark, str(tmp_path), "archive"))
+def test_archive_keeps_values_that_spark_cannot_hold(spark, tmp_path, caplog):
+    record = f'{{"big":{"1234567" * 6},"huge":1e400,"fine":0.{"3" * 50},"half":"\\ud800x"}}'
+    snapshot = snapshot_of(shards(spark, f"[\n{record}]", "[{"), as_text=True)
+    assert rows_of(jobs.archive_snapshot(snapshot, str(tmp_path))) == [(0, 0, None, 4, record)]
+    assert "1 snapshot documents are not valid JSON" in caplog.text
+
+
+def test_history_can_be_built_from_the_archive(spark, tmp_path):
+    jobs.archive_snapshot(snapshot_of(shards(spark, RECORDS), as_text=True), str(tmp_path))
+    validators = parse_validators(read_snapshot(spark, str(tmp_path), "archive").records)
     assert rows_of(entity_history(validators, THREE_WEEKS)) == HOLDINGS
 
 
@@ -176,3 +185,14 @@ def test_validator_upsert_survives_a_stop_and_never_goes_back(spark, tmp_path):
             (2, "A", None, "unchanged"),
             (10**9, "N", 9, "inserted"),
         ]
+
+
+def test_buckets_grow_with_the_table_and_are_stored_with_it(spark, tmp_path):
+    stored = frame(spark, schemas.VALIDATORS, [{"validator_index": at} for at in range(300)])
+    ValidatorTable(spark, str(tmp_path), indexes_per_bucket=1).start_from(stored)
+    before = data_files(tmp_path)
+    assert len(before) == 300
+
+    update = {"validator_index": 299, "entity_id": "A", "seen_epoch": 1, "update_id": 1}
+    ValidatorTable(spark, str(tmp_path)).upsert(frame(spark, schemas.VALIDATOR_UPDATES, [update]))
+    assert [file.parent.name for file in before ^ data_files(tmp_path)] == ["bucket=299"] * 2
