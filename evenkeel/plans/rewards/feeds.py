@@ -18,6 +18,12 @@ def dated(feed: DataFrame) -> DataFrame:
     return feed.withColumn("date", utc_date("observed_at"))
 
 
+def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of a batch's dates, by a filter that lets the scan skip all others."""
+    dates = [row.date for row in batch.select("date").distinct().collect()]
+    return stored.where(stored["date"].isin(dates))
+
+
 def daily_readings(dated_observations: DataFrame, *fields: str) -> DataFrame:
     """Each slot's newest reading of each date, with ``fields``."""
     return _newest(dated_observations, SLOT_DAY, fields)

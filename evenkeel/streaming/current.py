@@ -4,81 +4,99 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenkeel import schemas
 from evenkeel.calendars import CLOCK
+from evenkeel.operators.joins import attach
+from evenkeel.operators.latest import first_per_key, highest_first
 from evenkeel.operators.shares import share_of_total
-from evenkeel.plans.rewards.feeds import READING_IDENTITY, current_readings
+from evenkeel.plans.rewards.feeds import READING_IDENTITY, SLOT, current_readings
 from evenkeel.plans.stake.history import is_active, owned
-from evenkeel.plans.stake.upkeep import ValidatorTable
-from evenkeel.sources.partitioned import PartitionedTable, id_bucket
+from evenkeel.plans.stake.records import HOLDING
+from evenkeel.plans.stake.upkeep import VERSION
+from evenkeel.sources.batch_log import BatchLog
+from evenkeel.sources.files import Location
+from evenkeel.sources.sinks import write_parquet
+from evenkeel.sources.tables import empty_table, scan_parquet
 
 SLOT_FIELDS = ("hotkey", "coldkey", "stake", "incentive", "active")
 
-_SUBNETS_PER_BUCKET = 64
+_INDEX = "validator_index"
+_COUNT = "validator_count"
+_COUNTS = schemas.columns(entity_id=schemas.STRING, validator_count=schemas.BIGINT)
+_STARTED = "_STARTED"
 
 
 class LatestMinerState:
-    """Every slot's newest reading, in buckets of subnets."""
+    """Every slot's newest reading. A batch stores only the slots that it has readings of."""
 
     feed_schema = schemas.pick(schemas.MINER_OBSERVATIONS, *READING_IDENTITY, *SLOT_FIELDS)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = schemas.columns(self.feed_schema, bucket=schemas.INT)
-        self._slots = PartitionedTable(spark, path, schema, "bucket")
+        self._slots = BatchLog(spark, path, self.feed_schema, SLOT, self._newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self._bucketed(batch).select(*self._slots.schema.names)
-        self._slots.rewrite(
-            self._slots.partitions_of(readings),
-            lambda stored: self._newest(stored.unionByName(readings)),
-        )
+        self._slots.append(self._newest(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self._slots.read().drop("bucket")
-
-    def _newest(self, readings: DataFrame) -> DataFrame:
-        return self._bucketed(current_readings(readings, "observed_at", *SLOT_FIELDS))
+        return self._slots.read()
 
     @staticmethod
-    def _bucketed(readings: DataFrame) -> DataFrame:
-        return readings.withColumn("bucket", id_bucket("netuid", _SUBNETS_PER_BUCKET))
+    def _newest(readings: DataFrame) -> DataFrame:
+        return current_readings(readings, "observed_at", *SLOT_FIELDS)
 
 
 class EntityCounts:
     """Each entity's number of validators active on a given day, fed by changed validator records.
 
-    Counts are stored per bucket of validators, so a batch recounts only the buckets it changes.
+    The starting state is never rewritten. A batch stores its records, and by how much they change
+    the counts of the entities concerned.
     """
 
-    feed_schema = schemas.VALIDATOR_UPDATES
+    feed_schema = schemas.pick(schemas.VALIDATOR_UPDATES, _INDEX, *HOLDING, *VERSION)
 
     def __init__(self, spark: SparkSession, path: str, active_on: date) -> None:
-        schema = schemas.columns(
-            bucket=schemas.INT, entity_id=schemas.STRING, validator_count=schemas.BIGINT
-        )
-        self._epoch = CLOCK.epoch_on(active_on)
-        self._validators = ValidatorTable(spark, f"{path}/validators")
-        self._counts = PartitionedTable(spark, f"{path}/counts", schema, "bucket")
+        self._spark, self._epoch = spark, CLOCK.epoch_on(active_on)
+        self._start = Location(spark, f"{path}/start")
+        self._records = BatchLog(spark, f"{path}/records", self.feed_schema, [_INDEX], _current)
+        self._changes = BatchLog(spark, f"{path}/counts", _COUNTS, ["entity_id"], _net_counts)
 
     def is_new(self) -> bool:
-        return self._validators.buckets.is_new()
+        return not (self._start / _STARTED).exists() and not self._records.batch_count()
 
     def start_from(self, validators: DataFrame) -> None:
         """Set the state that the first batch builds on."""
-        # Counts first: the table stays new, and can be started again, until both are stored.
-        self._counts.overwrite(self._count(ValidatorTable.bucketed(validators)))
-        self._validators.start_from(validators)
+        stored = write_parquet(validators.select(_INDEX, *HOLDING), (self._start / "records").uri)
+        write_parquet(_net_counts(self._votes(stored, 1)), (self._start / "counts").uri)
+        (self._start / _STARTED).touch()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._validators.upsert(batch)
-        self._counts.replace(changed, self._count(self._validators.buckets.read(changed)))
+        arrived = self._records.append(_current(batch), batch_id)
+        known = self._starting("records", self.feed_schema).union(self._records.before(batch_id))
+        old = _current(attach(known, arrived.select(_INDEX), [_INDEX], "semi"))
+        new = _current(old.unionByName(arrived))
+        self._changes.append(_net_counts(self._votes(new, 1).union(self._votes(old, -1))), batch_id)
 
     def read(self) -> DataFrame:
-        count = "validator_count"
-        entities = self._counts.read().groupBy("entity_id").agg(F.sum(count).alias(count))
-        return share_of_total(entities, count, []).drop("total")
+        counts = _net_counts(self._starting("counts", _COUNTS).union(self._changes.read()))
+        return share_of_total(counts, _COUNT, []).drop("total")
+
+    def _starting(self, name: str, schema: StructType) -> DataFrame:
+        if not (self._start / _STARTED).exists():
+            return empty_table(self._spark, schema)
+        return scan_parquet(self._spark, (self._start / name).uri, schema)
 
-    def _count(self, validators: DataFrame) -> DataFrame:
+    def _votes(self, validators: DataFrame, sign: int) -> DataFrame:
         active = owned(validators).where(is_active(self._epoch))
-        return active.groupBy("bucket", "entity_id").agg(F.count("*").alias("validator_count"))
+        return active.select("entity_id", F.lit(sign).alias(_COUNT))
+
+
+def _current(records: DataFrame) -> DataFrame:
+    """Each validator's winning update, or without any its starting record."""
+    order = [F.isnull("update_id"), highest_first("seen_epoch"), "update_id"]
+    return first_per_key(records, [_INDEX], order)
+
+
+def _net_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entity_id").agg(F.sum(_COUNT).alias(_COUNT)).where(F.col(_COUNT) != 0)

@@ -15,11 +15,17 @@ from evenkeel.operators.joins import attach
 from evenkeel.operators.timeline import along_calendar
 from evenkeel.operators.unions import union_all
 from evenkeel.plans.rewards import history, records
-from evenkeel.plans.rewards.feeds import READING_IDENTITY, daily_readings, daily_tick_prices, dated
+from evenkeel.plans.rewards.feeds import (
+    READING_IDENTITY,
+    daily_readings,
+    daily_tick_prices,
+    dated,
+    on_dates_of,
+)
 from evenkeel.plans.rewards.owners import dominance_alerts
 from evenkeel.plans.rewards.records import SUBNET_DAY
 from evenkeel.plans.rewards.subnets import subnet_gini
-from evenkeel.sources.partitioned import PartitionedTable
+from evenkeel.sources.batch_log import BatchLog
 from evenkeel.sources.tables import empty_table
 
 
@@ -27,22 +33,29 @@ def _readings_with(*fields: str) -> StructType:
     return schemas.pick(schemas.MINER_OBSERVATIONS, *READING_IDENTITY, *fields)
 
 
+def _latest_statements(statements: DataFrame) -> DataFrame:
+    latest = statements.groupBy(*SUBNET_DAY).agg(F.max("batch").alias("batch"))
+    return attach(statements, latest, [*SUBNET_DAY, "batch"], "semi")
+
+
 class SubnetDayTable(ABC):
     """Restates the dates and subnets that each batch brings rows for.
 
     A batch is reduced and appended to the table ``landed``. The affected results are then computed
-    from what has landed for them, and take the place of their rows in the table ``results``. That
-    adds, changes and withdraws rows alike, whatever the order of delivery.
+    from what has landed for them, and appended to the table ``results``, where only the latest
+    statement of each date and subnet counts. That adds, changes and withdraws rows alike, whatever
+    the order of delivery.
     """
 
     feed_schema: StructType
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         reduced = self.reduce(self.prepare(empty_table(spark, self.feed_schema)))
-        landed_schema = schemas.columns(reduced.schema, batch=schemas.BIGINT)
-        result_schema = self.summarize(reduced).schema
-        self._landed = PartitionedTable(spark, f"{path}/landed", landed_schema, "date", "batch")
-        self._results = PartitionedTable(spark, f"{path}/results", result_schema, "date")
+        stated = schemas.columns(
+            self.summarize(reduced).schema, batch=schemas.BIGINT, is_result=schemas.BOOLEAN
+        )
+        self._landed = BatchLog(spark, f"{path}/landed", reduced.schema, SUBNET_DAY, self.reduce)
+        self._results = BatchLog(spark, f"{path}/results", stated, SUBNET_DAY, _latest_statements)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         """Turn the feed's rows into rows with a ``date`` and a ``netuid``."""
@@ -57,18 +70,16 @@ class SubnetDayTable(ABC):
         """The results of the dates and subnets whose reduced rows these are."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("long")
-        dates = self._landed.put(self.reduce(self.prepare(batch)).withColumn("batch", this_batch))
-        landed = self._landed.read(dates)
-        affected = landed.where(F.col("batch") == this_batch).select(*SUBNET_DAY).distinct()
-        relevant = attach(landed.drop("batch"), affected, SUBNET_DAY, "semi")
-        restated = self.summarize(self.reduce(relevant))
-        self._results.rewrite(
-            dates, lambda stored: attach(stored, affected, SUBNET_DAY, "anti").unionByName(restated)
-        )
+        arrived = self._landed.append(self.reduce(self.prepare(batch)), batch_id)
+        affected = arrived.select(*SUBNET_DAY).distinct()
+        landed = on_dates_of(self._landed.before(batch_id + 1), arrived)
+        restated = self.summarize(self.reduce(attach(landed, affected, SUBNET_DAY, "semi")))
+        # A bare key is stated too, so that a date and subnet can lose all its rows.
+        statements = union_all(restated.withColumn("is_result", F.lit(True)), affected)
+        self._results.append(statements.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     def read(self) -> DataFrame:
-        return self._results.read()
+        return self._results.read().where("is_result").drop("batch", "is_result")
 
 
 class MinerHistory(SubnetDayTable):

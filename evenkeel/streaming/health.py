@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from evenkeel import schemas
 from evenkeel.functions.dates import time_slot
 from evenkeel.operators.unions import union_all
-from evenkeel.plans.rewards.feeds import dated
-from evenkeel.sources.partitioned import PartitionedTable
+from evenkeel.plans.rewards.feeds import dated, on_dates_of
+from evenkeel.sources.batch_log import BatchLog
 from evenkeel.sources.tables import empty_table
 
 REQUIRED_FIELDS = ("emission", "stake", "incentive", "consensus")
@@ -16,47 +16,39 @@ _SECONDS_PER_HOUR = 3600
 
 
 class FeedHealth:
-    """Appends new readings to the table ``readings``, and each batch's figures to ``hours``.
-
-    Both are split by batch, so a batch that is applied again overwrites its own first attempt.
-    """
+    """Appends new readings to the table ``readings``, and each batch's figures to ``hours``."""
 
     feed_schema = schemas.MINER_OBSERVATIONS
 
     def __init__(self, spark: SparkSession, path: str, late_after_seconds: int = 3600) -> None:
         self._late_after_seconds = late_after_seconds
         nothing = dated(empty_table(spark, self.feed_schema))
-        readings = schemas.columns(nothing.schema, batch=schemas.BIGINT)
-        hours = schemas.columns(self._figures(nothing, nothing).schema, batch=schemas.BIGINT)
-        self._readings = PartitionedTable(spark, f"{path}/readings", readings, "date", "batch")
-        self._hours = PartitionedTable(spark, f"{path}/hours", hours, "batch")
+        hours = self._figures(nothing, nothing).schema
+        self._readings = BatchLog(spark, f"{path}/readings", nothing.schema, ["date", "obs_id"])
+        self._hours = BatchLog(spark, f"{path}/hours", hours, ["hour_start"], self._add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("long")
         deliveries = dated(batch)
         # Copies of a reading share its date, so only these dates can hold earlier copies.
-        dates = self._readings.partitions_of(deliveries)
-        earlier = self._readings.read(dates).where(F.col("batch") < this_batch)
+        earlier = on_dates_of(self._readings.before(batch_id), deliveries)
         unseen = deliveries.distinct().join(earlier, "obs_id", "anti")
-        self._readings.put(unseen.withColumn("batch", this_batch))
-
-        landed = self._readings.read(dates).where(F.col("batch") == this_batch)
-        self._hours.put(self._figures(deliveries, landed).withColumn("batch", this_batch))
+        landed = self._readings.append(unseen, batch_id)
+        self._hours.append(self._figures(deliveries, landed), batch_id)
 
     def read(self) -> DataFrame:
-        return (
-            self._hours.read()
-            .groupBy("hour_start")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("deliveries", "readings", "late_readings")),
-                F.max("max_delay_seconds").alias("max_delay_seconds"),
-                F.sum("incomplete_readings").alias("incomplete_readings"),
-            )
-        )
+        return self._hours.read()
 
     def readings(self) -> DataFrame:
         """The feed without its repeated deliveries."""
-        return self._readings.read().drop("date", "batch")
+        return self._readings.read().drop("date")
+
+    @staticmethod
+    def _add_up(figures: DataFrame) -> DataFrame:
+        return figures.groupBy("hour_start").agg(
+            *(F.sum(name).alias(name) for name in ("deliveries", "readings", "late_readings")),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+            F.sum("incomplete_readings").alias("incomplete_readings"),
+        )
 
     def _figures(self, deliveries: DataFrame, new_readings: DataFrame) -> DataFrame:
         micros = F.unix_micros("received_at") - F.unix_micros("observed_at")

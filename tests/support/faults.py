@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from evenkeel.sources.files import Location
 from evenkeel.sources.partitioned import PartitionedTable
 
 
@@ -24,6 +25,21 @@ def stopped_while_publishing(lost: Path) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def stopped_before_counting(table: Path) -> Iterator[None]:
+    """Stop a batch after its rows are written to ``table`` and before it is recorded as done."""
+    touch = Location.touch
+
+    def stop(location: Location) -> None:
+        if location.uri.startswith(str(table)):
+            raise InterruptedError("stopped by the test")
+        touch(location)
+
+    with patch.object(Location, "touch", stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def data_files(folder: Path) -> set[Path]:
     """Spark gives every file a new name, so an equal set means that nothing was rewritten."""
     files = set(folder.rglob("*.parquet"))

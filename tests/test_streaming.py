@@ -2,16 +2,19 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from evenkeel import schemas
 from evenkeel.catalog import sql_for
 from evenkeel.constants import UPDATES_END_ON
+from evenkeel.sources.batch_log import BatchLog
 from evenkeel.sources.tables import load_table, subnet_list
 from evenkeel.streaming import current, daily, health
 from evenkeel.streaming.runner import follow
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.faults import data_files, stopped_while_publishing
+from tests.support.faults import data_files, stopped_before_counting
 from tests.support.frames import DAY, frame, instant, page_body, responses, rows_of
 
 NOON = instant("2025-02-13T12:00")
@@ -82,14 +85,46 @@ def test_a_stream_stopped_inside_a_batch_resumes_without_loss(spark, tmp_path):
         follow(spark, [inbox], table, str(tmp_path / "checkpoint")).awaitTermination()
 
     land_and_run(reading(1), reading(2, netuid=1), reading(3, hours=24))
-    untouched = data_files(results / "date=2025-02-14")
-    with stopped_while_publishing(results / f"date={DAY}"):
+    untouched = data_files(results)
+    with stopped_before_counting(results):
         land_and_run(reading(4, uid=2))
+    assert rows_of(table.read(), "miner_count") == [(1,)] * 3
     land_and_run()
 
     counts = rows_of(table.read(), "date", "netuid", "miner_count")
     assert counts == [(DAY, 1, 1), (DAY, 64, 2), (DAY + timedelta(days=1), 64, 1)]
-    assert data_files(results / "date=2025-02-14") == untouched
+    assert data_files(results) > untouched
+
+
+@pytest.mark.parametrize("kind", [current.LatestMinerState, daily.SubnetGini, current.EntityCounts])
+def test_a_small_batch_writes_little_and_rewrites_nothing(spark, sample_dir, tmp_path, kind):
+    if kind is current.EntityCounts:
+        table, name = kind(spark, str(tmp_path), UPDATES_END_ON), "validator_updates"
+        table.start_from(load_table(spark, sample_dir, "validators"))
+    else:
+        table, name = kind(spark, str(tmp_path)), "miner_observations"
+    feed = load_table(spark, sample_dir, name).select(*table.feed_schema.names)
+    table.apply(feed, 0)
+    stored = data_files(tmp_path)
+    table.apply(feed.limit(20), 1)
+    assert stored < data_files(tmp_path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - stored) <= 3 * 20
+
+
+def test_many_batches_stay_few_files_and_a_stopped_merge_loses_nothing(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema, ["id"], lambda df: df.distinct())
+    for batch_id in range(18):
+        rows = spark.range(batch_id, batch_id + 2, numPartitions=1)
+        if batch_id == 15:
+            with stopped_before_counting(tmp_path):
+                log.append(rows, batch_id)
+            assert log.read().count() == 16
+            log.append(rows, batch_id)
+        log.append(rows, batch_id)
+        assert len(log.read().inputFiles()) <= 6
+    assert rows_of(log.read()) == [(number,) for number in range(19)]
+    with pytest.raises(ValueError, match="holds 18 batches"):
+        log.append(rows, 0)
 
 
 def test_feed_health_lands_each_reading_once(spark, odd_dir, tmp_path):
