@@ -109,12 +109,22 @@ def quarantine_miner_records(spark: SparkSession, args: Namespace) -> None:
     downloads.quarantine_miner_records(pages, args.output)
 
 
-@commands.command(HISTORY, OUTPUT, BUDGET, MAX_TRUST)
+@commands.command(
+    HISTORY,
+    OUTPUT,
+    BUDGET,
+    MAX_TRUST,
+    option("--subnets", "subnets to keep; all if not given", type=int, nargs="+"),
+    option("--per-subnet", "give every subnet a budget of its own", action="store_true"),
+)
 def normalize_emission(spark: SparkSession, args: Namespace) -> None:
     """Re-estimate emission from incentive shares, and compare it with what was reported."""
+    by = records.SUBNET_DAY if args.per_subnet else ["date"]
     stored = read_miner_history(spark, args.input)
-    jobs.normalize_emission(stored, args.output, args.budget, args.max_trust)
-    emission.emission_reconciliation(stored, args.budget).show()
+    if args.subnets:
+        stored = stored.where(stored["netuid"].isin(args.subnets))
+    jobs.normalize_emission(stored, args.output, args.budget, args.max_trust, by)
+    emission.emission_reconciliation(stored, args.budget, by).show()
 
 
 @commands.command(

@@ -48,15 +48,17 @@ def verify_budget(
         raise BudgetError(f"normalized emission misses the budget of {budget}: {wrong.asDict()}")
 
 
-def daily_emission_totals(history: DataFrame, budget: float = DAILY_BUDGET) -> DataFrame:
+def daily_emission_totals(
+    history: DataFrame, budget: float = DAILY_BUDGET, by: Sequence[str] = ("date",)
+) -> DataFrame:
     """Per date, the reported emission of all rows and the normalized emission of rewarded ones.
 
     The normalized figures are null on a date when nobody was rewarded.
     """
     claims = history.withColumn("claim", F.when(is_positive("incentive"), F.col("incentive")))
     return (
-        allocate_budget(claims, "claim", ["date"], budget)
-        .groupBy("date")
+        allocate_budget(claims, "claim", by, budget)
+        .groupBy(*by)
         .agg(
             F.count("*").alias("row_count"),
             sum_or_zero("emission_daily_tao").alias("raw_emission"),
@@ -81,7 +83,9 @@ def emission_series(
     )
 
 
-def emission_reconciliation(history: DataFrame, budget: float = DAILY_BUDGET) -> DataFrame:
+def emission_reconciliation(
+    history: DataFrame, budget: float = DAILY_BUDGET, by: Sequence[str] = ("date",)
+) -> DataFrame:
     """One row with the mean daily emission as reported and after normalization."""
     figures = []
     for side in ("raw", "normalized"):
@@ -91,7 +95,7 @@ def emission_reconciliation(history: DataFrame, budget: float = DAILY_BUDGET) ->
             F.avg(daily).alias(f"{side}_mean"),
             format_metric(F.avg(daily), 2).alias(f"{side}_text"),
         ]
-    return daily_emission_totals(history, budget).agg(*figures)
+    return daily_emission_totals(history, budget, by).agg(*figures)
 
 
 def emission_unit_outliers(history: DataFrame, factor: float = 100.0) -> DataFrame:

@@ -1,18 +1,16 @@
 """Batch jobs of the reward side. Each overwrites its outputs and returns them as read back."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import REWARD_CALENDAR, Calendar
 from evenkeel.constants import DAILY_BUDGET
+from evenkeel.functions.numbers import sum_or_zero
 from evenkeel.operators.joins import attach
-from evenkeel.plans.rewards.emission import (
-    daily_emission_totals,
-    normalized_emission,
-    verify_budget,
-)
+from evenkeel.plans.rewards.emission import normalized_emission, verify_budget
 from evenkeel.plans.rewards.history import miner_history
 from evenkeel.plans.rewards.inequality import incentive_gini
 from evenkeel.plans.rewards.records import daily_prices, flat_miner_records
@@ -50,11 +48,15 @@ def build_miner_history(
 
 
 def normalize_emission(
-    history: DataFrame, output: str, budget: float = DAILY_BUDGET, max_trust: float | None = None
+    history: DataFrame,
+    output: str,
+    budget: float = DAILY_BUDGET,
+    max_trust: float | None = None,
+    by: Sequence[str] = ("date",),
 ) -> DataFrame:
     """Store the normalized emission. The budget is verified first, so a failure writes nothing."""
-    normalized = normalized_emission(history, budget=budget, max_trust=max_trust)
-    verify_budget(normalized, budget=budget)
+    normalized = normalized_emission(history, by, budget, max_trust)
+    verify_budget(normalized, by, budget)
     return write_parquet(normalized, output)
 
 
@@ -74,7 +76,11 @@ def reward_report(
         miner_pages, price_pages, subnets, f"{output}/miner_history", calendar
     )
     normalized = normalize_emission(history, f"{output}/normalized_emission", budget)
-    totals = daily_emission_totals(history, budget)
+    raw = history.groupBy("date").agg(
+        F.count("*").alias("row_count"), sum_or_zero("emission_daily_tao").alias("raw_emission")
+    )
+    paid = normalized.groupBy("date").agg(F.sum("normalized_emission").alias("normalized_emission"))
+    totals = attach(raw, paid, ["date"], "left")
     return attach(totals, incentive_gini(normalized), ["date"], "left").select(
         "date",
         "row_count",

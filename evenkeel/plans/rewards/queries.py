@@ -129,6 +129,11 @@ def incentive_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.incentive_gini(stored)
 
 
+def incentive_gini_without_epsilon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the inequality of rewards by the textbook Gini, which suits any number of miners."""
+    return inequality.incentive_gini(load_table(spark, data_dir, "miner_history"), epsilon=0.0)
+
+
 def incentive_gini_low_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the inequality of rewards without the slots that look like validators."""
     return inequality.incentive_gini_low_trust(load_table(spark, data_dir, "miner_history"))
