@@ -8,6 +8,12 @@ from evenkeel.session import build_session
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -43,12 +49,12 @@ def scattered(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

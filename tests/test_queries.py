@@ -1,55 +1,68 @@
 """Every named query on sample, odd and empty tables, compared with its SQL where it has any."""
 
-import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from types import SimpleNamespace
 
 import pytest
 
 from evenkeel.catalog import QUERIES, has_sql, sql_for
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import recorded_steps
 
 FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 
-UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Coalesce"}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected queries' rows and plans. Small jobs mostly wait, so several run at a time."""
-
-    def run(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return result.toArrow(), plan
-
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    cases = dict.fromkeys((case["name"], case.get("folder", "sample_dir")) for case in selected)
-    pool = ThreadPoolExecutor(max_workers=7)
-    yield {
-        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
-        for name, folder in cases
-    }
+def runs(request, spark, tmp_path_factory):
+    """The selected queries' rows, and the steps of all that they ran on the sample tables.
+
+    Small jobs mostly wait, so several run at a time.
+    """
+    own = (item for item in request.session.items if item.path == request.path)
+    selected = [item.callspec.params for item in own if hasattr(item, "callspec")]
+    pool, rows = ThreadPoolExecutor(max_workers=7), {}
+
+    def start(folder):
+        data_dir = request.getfixturevalue(folder)
+        for name in (case["name"] for case in selected if case["folder"] == folder):
+            rows[name, folder] = pool.submit(lambda q=QUERIES[name]: q(spark, data_dir).toArrow())
+
+    with recorded_steps(spark, tmp_path_factory.mktemp("events")) as steps:
+        start(FOLDERS[0])
+        wait(rows.values())
+    for folder in FOLDERS[1:]:
+        start(folder)
+    yield SimpleNamespace(rows=rows, steps=steps)
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_query_matches_its_sql(request, outcomes, name, folder):
-    rows, _ = outcomes[name, folder].result()
+def test_query_matches_its_sql(request, runs, name, folder):
+    rows = runs.rows[name, folder].result()
     assert_same_rows(rows, run_sql(sql_for(name), request.getfixturevalue(folder)))
     assert rows.num_rows > 0 or folder == "empty_dir"
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 @pytest.mark.parametrize("folder", ["empty_dir"])
-def test_empty_tables_give_no_rows(outcomes, name, folder):
-    rows, _ = outcomes[name, folder].result()
+def test_empty_tables_give_no_rows(runs, name, folder):
+    rows = runs.rows[name, folder].result()
     assert rows.num_rows == 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name):
-    _, plan = outcomes[name, "sample_dir"].result()
-    assert not UNSCALABLE_STEPS.search(plan)
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+@pytest.mark.parametrize("folder", ["sample_dir"])
+def test_query_without_sql_runs(runs, name, folder):
+    assert runs.rows[name, folder].result().num_columns > 0
+
+
+def test_no_plan_has_a_cross_join_a_forced_single_task_or_row_by_row_python(runs):
+    if not any(folder == FOLDERS[0] for _, folder in runs.rows):
+        pytest.skip("no query was selected to run on the sample tables")
+    assert "Scan" in runs.steps
+    assert not runs.steps & UNSCALABLE_STEPS
