@@ -51,15 +51,14 @@ def dedup_lines(
     An empty table gives an empty result.
     """
     document = identity_of(id_column, text_column)
-    lines = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")))
-    lines = lines.select(F.struct("document", "pos").alias("place"), F.col("col").alias("text"))
+    corpus = docs.select(document.alias("document"), F.col(text_column).alias("text"))
 
-    occurrences = materialize(line_fingerprints(lines))
+    occurrences = materialize(line_fingerprints(_lines(corpus)))
     summary = F.min("place").alias("first"), F.count("*").alias("count")
     variants = materialize(occurrences.groupBy("variant", "fingerprint").agg(*summary))
     repeats = attach(occurrences, variants.where(F.col("count") > 1), ["variant", "fingerprint"])
     exact = repeats.where(F.col("place") != F.col("first")).select("place")
-    fuzzy = _later_variants(lines, variants, max_distance, min_similarity, bucket_size)
+    fuzzy = _later_variants(corpus, variants, max_distance, min_similarity, bucket_size)
 
     removals = (
         exact.union(fuzzy)
@@ -103,12 +102,17 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size:
     )
 
 
+def _lines(corpus: DataFrame) -> DataFrame:
+    lines = corpus.select("document", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    return lines.select(F.struct("document", "pos").alias("place"), "text")
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _later_variants(
-    lines: DataFrame,
+    corpus: DataFrame,
     variants: DataFrame,
     max_distance: int,
     min_similarity: float,
@@ -123,7 +127,7 @@ def _later_variants(
     close = materialize(close_fingerprints(prints, max_distance, bucket_size))
     shared = prints.where(F.col("count") > 1).select("fingerprint")
     involved = close.select(F.explode(F.array("low", "high")).alias("fingerprint")).union(shared)
-    texts = _fetch_texts(lines, variants.join(involved.distinct(), "fingerprint", "left_semi"))
+    texts = _fetch_texts(corpus, variants.join(involved.distinct(), "fingerprint", "left_semi"))
 
     first = connected_components(similar_pairs(_likely_pairs(texts, close), min_similarity))
     grouped = materialize(with_component(texts, "place", first, "group"))
@@ -134,10 +138,11 @@ def _later_variants(
     return joined_first.union(second.where(F.col("node") != F.col("component")).select("node"))
 
 
-def _fetch_texts(lines: DataFrame, variants: DataFrame) -> DataFrame:
+def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> DataFrame:
     """The ``place``, ``fingerprint`` and normalised ``text`` of these variants."""
     wanted = store(variants.select(F.col("first").alias("place"), "fingerprint"))
-    suspects, _ = BloomFilter.of(wanted, "place").split(lines, "place")
+    documents, _ = BloomFilter.of(wanted, "place.document").split(corpus, "document")
+    suspects, _ = BloomFilter.of(wanted, "place").split(_lines(documents), "place")
     found = suspects.dropDuplicates(["place"]).join(wanted.rows, "place")
     return materialize(found.withColumn("text", F.array_join(_words("text"), " ")))
 
