@@ -5,6 +5,8 @@ return the columns that they were given. Nulls, repeated rows and empty tables a
 stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.llm import queries
@@ -12,6 +14,7 @@ from evenkeel.llm.exact_dedup import drop_exact_duplicates
 from evenkeel.llm.mixing import cyclic_weights, mix_sources
 from evenkeel.llm.quality import drop_low_quality
 from evenkeel.llm.simhash import drop_near_duplicates
+from evenkeel.session import build_session
 from evenkeel.sources.workspace import store
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet table of token ids")
+    args = parser.parse_args(arguments)
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
