@@ -8,6 +8,7 @@ from evenkeel import schemas
 from evenkeel.calendars import REWARD_CALENDAR, REWARD_CALENDAR_END, Calendar
 from evenkeel.cli.options import RESULT, ROWS, CommandGroup, calendar_options, deliver, option, path
 from evenkeel.constants import DAILY_BUDGET, DEFAULT_SUBNETS, GINI_EPSILON
+from evenkeel.operators.unions import union_all
 from evenkeel.plans.overview.reports import average_gini
 from evenkeel.plans.quality import downloads
 from evenkeel.plans.rewards import emission, history, inequality, jobs, records, upkeep
@@ -119,12 +120,25 @@ def quarantine_miner_records(spark: SparkSession, args: Namespace) -> None:
 )
 def normalize_emission(spark: SparkSession, args: Namespace) -> None:
     """Re-estimate emission from incentive shares, and compare it with what was reported."""
-    by = records.SUBNET_DAY if args.per_subnet else ["date"]
     stored = read_miner_history(spark, args.input)
     if args.subnets:
         stored = stored.where(stored["netuid"].isin(args.subnets))
-    jobs.normalize_emission(stored, args.output, args.budget, args.max_trust, by)
-    emission.emission_reconciliation(stored, args.budget, by).show()
+    if args.per_subnet:
+        jobs.normalize_subnets(stored, args.output, args.budget, args.max_trust)
+        emission.subnet_emission_means(stored, args.budget).orderBy("netuid").show()
+    else:
+        jobs.normalize_emission(stored, args.output, args.budget, args.max_trust)
+        emission.emission_reconciliation(stored, args.budget).show()
+
+
+@commands.command(
+    path("--input", "miner histories", nargs="+"),
+    path("--output", "folder for the tables miner_history and set_aside"),
+)
+def consolidate_miner_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge overlapping histories into one row per miner and date."""
+    histories = (read_miner_history(spark, stored) for stored in args.input)
+    jobs.consolidate_history(union_all(*histories), args.output)
 
 
 @commands.command(

@@ -9,7 +9,7 @@ from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.cli.options import CommandGroup, calendar_options, option, path
 from evenkeel.constants import BLOCKING_SHARE
 from evenkeel.plans.overview.reports import average_gini
-from evenkeel.plans.stake import jobs
+from evenkeel.plans.stake import jobs, publishing
 from evenkeel.plans.stake.records import parse_validators
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
 from evenkeel.sources.snapshots import SNAPSHOT_READERS, read_snapshot
@@ -65,6 +65,23 @@ def extend_entity_history(spark: SparkSession, args: Namespace) -> None:
     table.load_period(parse_validators(snapshot.records, args.mode == "strict"), _calendar(args))
 
 
+@commands.command(
+    path("--input", "table of snapshot documents"),
+    *STORED,
+    option("--policy", "what a broken document does", choices=publishing.POLICIES, default="stop"),
+)
+def publish_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Replace a stored entity history by a snapshot's, or fail if the snapshot is damaged."""
+    table = publishing.PublishedHistory(spark, args.table)
+    if args.start_from and table.is_new():
+        table.publish(read_entity_history(spark, args.start_from))
+    shards = scan_parquet(spark, args.input, schemas.SNAPSHOT_SHARDS)
+    outcome = publishing.publish_snapshot(shards, table, args.policy).first()
+    print(outcome.asDict())
+    if not outcome.published:
+        raise SystemExit(f"nothing was published; broken documents are in {table.report_path}")
+
+
 @commands.command(path("--input", "changed validator records"), *STORED)
 def upsert_validators(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored validator table up to date."""

@@ -83,9 +83,7 @@ def emission_series(
     )
 
 
-def emission_reconciliation(
-    history: DataFrame, budget: float = DAILY_BUDGET, by: Sequence[str] = ("date",)
-) -> DataFrame:
+def emission_reconciliation(history: DataFrame, budget: float = DAILY_BUDGET) -> DataFrame:
     """One row with the mean daily emission as reported and after normalization."""
     figures = []
     for side in ("raw", "normalized"):
@@ -95,7 +93,7 @@ def emission_reconciliation(
             F.avg(daily).alias(f"{side}_mean"),
             format_metric(F.avg(daily), 2).alias(f"{side}_text"),
         ]
-    return daily_emission_totals(history, budget, by).agg(*figures)
+    return daily_emission_totals(history, budget).agg(*figures)
 
 
 def emission_unit_outliers(history: DataFrame, factor: float = 100.0) -> DataFrame:
@@ -111,3 +109,9 @@ def emission_unit_outliers(history: DataFrame, factor: float = 100.0) -> DataFra
     direction = F.when(rate > median * factor, "high").when(rate < median / factor, "low")
     classified = attach(rates, medians, SUBNET_DAY).withColumn("direction", direction)
     return known(classified, "direction")
+
+
+def subnet_emission_means(history: DataFrame, budget: float = DAILY_BUDGET) -> DataFrame:
+    """Each subnet's mean daily emission, as reported and against a budget of its own."""
+    means = (F.avg(f"{side}_emission").alias(f"{side}_mean") for side in ("raw", "normalized"))
+    return daily_emission_totals(history, budget, SUBNET_DAY).groupBy("netuid").agg(*means)

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel import schemas
 from evenkeel.calendars import REWARD_CALENDAR, Calendar
 from evenkeel.constants import DAILY_BUDGET
 from evenkeel.functions.numbers import sum_or_zero
 from evenkeel.operators.joins import attach
-from evenkeel.plans.rewards.emission import normalized_emission, verify_budget
+from evenkeel.plans.rewards.emission import (
+    normalized_emission,
+    subnet_emission_means,
+    verify_budget,
+)
 from evenkeel.plans.rewards.history import miner_history
 from evenkeel.plans.rewards.inequality import incentive_gini
-from evenkeel.plans.rewards.records import daily_prices, flat_miner_records
+from evenkeel.plans.rewards.records import SLOT_DAY, SUBNET_DAY, daily_prices, flat_miner_records
 from evenkeel.sources.partitioned import PartitionedTable
 from evenkeel.sources.sinks import write_parquet
 
@@ -60,6 +65,37 @@ def normalize_emission(
     return write_parquet(normalized, output)
 
 
+def normalize_subnets(
+    history: DataFrame, output: str, budget: float = DAILY_BUDGET, max_trust: float | None = None
+) -> DataFrame:
+    """Store the emission normalized per subnet, with each subnet's means in ``_subnet_means``."""
+    stored = normalize_emission(history, output, budget, max_trust, SUBNET_DAY)
+    subnet_emission_means(history, budget).write.parquet(f"{output}/_subnet_means")
+    log.info("each subnet's mean daily emission is in %s/_subnet_means", output)
+    return stored
+
+
+def consolidate_history(history: DataFrame, output: str) -> DataFrame:
+    """Keep each slot's row with the highest block of its date; of tied rows, the greatest.
+
+    Stores ``miner_history`` under ``output``, and all the other rows in ``set_aside``.
+    """
+    names = schemas.MINER_HISTORY.names
+    greatest = F.max(F.struct(*(name for name in names if name not in SLOT_DAY)))
+    slots = history.groupBy(*SLOT_DAY).agg(greatest.alias("row"), F.count("*").alias("source_rows"))
+    schema = schemas.columns(schemas.MINER_HISTORY, source_rows=schemas.BIGINT)
+    table = PartitionedTable(history.sparkSession, f"{output}/miner_history", schema, "date")
+    table.overwrite(slots.select(*SLOT_DAY, "row.*", "source_rows"))
+
+    kept = table.read()
+    others = write_parquet(
+        history.select(names).exceptAll(kept.select(names)), f"{output}/set_aside"
+    )
+    if kept.count() + others.count() != history.count():
+        raise ValueError(f"the rows kept and set aside in {output} do not add up to the input")
+    return kept
+
+
 def reward_report(
     miner_pages: DataFrame,
     price_pages: DataFrame,

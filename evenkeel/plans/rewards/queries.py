@@ -83,6 +83,12 @@ def miner_history_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def miner_history_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per miner and date of the overlapping collection runs."""
+    stored = load_table(spark, data_dir, "miner_history")
+    return jobs.consolidate_history(stored, fresh_folder(spark, "consolidated"))
+
+
 def miner_history_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the history in two runs, the first stopping halfway, and summarize the result."""
     inputs = _collection_inputs(spark, data_dir)
@@ -108,6 +114,14 @@ def normalized_emission(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.normalize_emission(stored, fresh_folder(spark, "normalized_emission"))
 
 
+def subnet_normalized_emission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each rewarded miner's part of its own subnet's budget, for the tracked subnets."""
+    stored = load_table(spark, data_dir, "miner_history")
+    chosen = history.filter_subnets(stored, load_table(spark, data_dir, "tracked_subnets"))
+    output = fresh_folder(spark, "normalized_emission")
+    return jobs.normalize_subnets(chosen.select(stored.columns), output)
+
+
 def emission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the mean reported daily emission next to the normalized one."""
     return emission.emission_reconciliation(load_table(spark, data_dir, "miner_history"))

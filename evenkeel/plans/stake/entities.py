@@ -148,3 +148,35 @@ def _with_identity(validators: DataFrame) -> DataFrame:
     has_address = F.left(credential, F.lit(len(ADDRESS_PREFIXES[0]))).isin(*ADDRESS_PREFIXES)
     identity = F.when(has_address, F.right(credential, F.lit(ADDRESS_DIGITS))).otherwise(credential)
     return validators.where(F.col("entity_id") != UNKNOWN_ENTITY).withColumn("identity", identity)
+
+
+def stake_gini_change_drivers(history: DataFrame) -> DataFrame:
+    """Split each week's change in the Gini into the effects of exits, growth and entries.
+
+    The steps between the two weeks are the Ginis of the entities that are in both, before and now.
+    """
+    pair, before, now = ["week", "previous_week"], F.col("before"), F.col("now")
+    stays = (before > 0) & (now > 0)
+    steps = F.posexplode(F.array(before, F.when(stays, before), F.when(stays, now), now))
+    counts = weekly_moves(holdings(history)).select(*pair, steps.alias("step", "held"))
+    by = [*pair, "step"]
+    measured = (
+        rank_counts(histogram(counts.where(F.col("held") > 0), "held", by), by)
+        .groupBy(*by)
+        .agg(measures.gini().alias("gini"), measures.holder_count().alias("entities"))
+    )
+    ginis, entities = (
+        [F.max(F.when(F.col("step") == step, F.col(name))) for step in range(4)]
+        for name in ("gini", "entities")
+    )
+    continuing = F.coalesce(entities[1], F.lit(0))
+    return measured.groupBy(*pair).agg(
+        continuing.alias("continuing"),
+        (entities[3] - continuing).alias("entered"),
+        (entities[0] - continuing).alias("exited"),
+        ginis[0].alias("previous_gini"),
+        ginis[3].alias("gini"),
+        (ginis[1] - ginis[0]).alias("exit_effect"),
+        (ginis[2] - ginis[1]).alias("growth_effect"),
+        (ginis[3] - ginis[2]).alias("entry_effect"),
+    )

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.constants import VALIDATORS_STORED_ON
+from evenkeel.operators.unions import union_all
 from evenkeel.plans.stake import concentration, entities, flows, jobs, records, revisions
+from evenkeel.plans.stake.publishing import POLICIES, PublishedHistory, publish_snapshot
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
+from evenkeel.sources.sinks import write_parquet
 from evenkeel.sources.snapshots import Snapshot, snapshot_of, snapshot_records
 from evenkeel.sources.tables import load_table, read_entity_history, table_path
 from evenkeel.sources.workspace import fresh_folder, materialize
@@ -62,6 +65,16 @@ def entity_history_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def snapshot_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the snapshot to a copy of the stored history under each policy."""
+    shards, outcomes = load_table(spark, data_dir, "snapshot_shards"), []
+    for policy in POLICIES:
+        table = PublishedHistory(spark, fresh_folder(spark, "published_history"))
+        table.publish(load_table(spark, data_dir, "entity_history"))
+        outcomes.append(publish_snapshot(shards, table, policy))
+    return union_all(*outcomes)
+
+
 def validators_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed of changed records to a copy of the stored validators."""
     table = ValidatorTable(spark, fresh_folder(spark, "validators"))
@@ -70,6 +83,13 @@ def validators_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def validator_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each validator's record, with the epochs in which it held."""
+    inputs = (load_table(spark, data_dir, name) for name in ("validators", "validator_updates"))
+    versions = revisions.validator_versions(*inputs)
+    return write_parquet(versions, fresh_folder(spark, "validator_versions"))
+
+
 def stake_concentration_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored history's weekly concentration as a daily CSV series."""
     history = read_entity_history(spark, table_path(data_dir, "entity_history"))
@@ -139,6 +159,11 @@ def entity_size_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_size_transitions(load_table(spark, data_dir, "entity_history"))
 
 
+def stake_gini_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each week's change in the Gini by exits, growth and entries."""
+    return entities.stake_gini_change_drivers(load_table(spark, data_dir, "entity_history"))
+
+
 def coalition_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the same entities hold a blocking share week after week."""
     return entities.coalition_turnover(load_table(spark, data_dir, "entity_history"))

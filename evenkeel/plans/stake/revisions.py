@@ -1,4 +1,4 @@
-"""Compare two snapshots, each with one row per validator.
+"""Compare two snapshots, each with one row per validator, and follow records between them.
 
 A snapshot names only a validator's present owner. History that is rebuilt from it credits that
 owner with the validator's whole past, so a later snapshot can tell a different story.
@@ -6,14 +6,17 @@ owner with the validator's whole past, so a later snapshot can tell a different
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.functions.dates import utc_midnight
+from evenkeel.operators.latest import first_per_key
+from evenkeel.operators.unions import union_all
 from evenkeel.plans.stake.concentration import measure_counts
 from evenkeel.plans.stake.history import holding_histogram
 from evenkeel.plans.stake.records import HOLDING
+from evenkeel.plans.stake.upkeep import RECORD, VERSION
 
 WEEKLY_MEASURES = ("gini", "entity_count", "total_validators", "nakamoto_33")
 
@@ -50,3 +53,25 @@ def _side_by_side(old: DataFrame, new: DataFrame, key: str, fields: Sequence[str
 
 def _old_and_new(fields: Sequence[str]) -> list[Column]:
     return [F.col(side)[name].alias(f"{side}_{name}") for name in fields for side in ("old", "new")]
+
+
+def validator_versions(validators: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each validator's record, with the epochs from and up to which it held.
+
+    Updates are first reduced to one per epoch, so the calendar bounds a validator's window.
+    """
+    index, record, entity = "validator_index", F.struct(*RECORD), F.col("entity_id")
+    seen = updates.select(index, *RECORD, *VERSION)
+    sequence = union_all(validators, first_per_key(seen, [index, "seen_epoch"], ["update_id"]))
+    # The stored record has no version, and nulls come first.
+    own = Window.partitionBy(index).orderBy(*VERSION)
+    changes = sequence.withColumn("repeats", record.eqNullSafe(F.lag(record).over(own)))
+    version = F.row_number().over(own).cast("long")
+    return changes.where(~F.col("repeats")).select(
+        index,
+        version.alias("version"),
+        F.col("seen_epoch").alias("from_epoch"),
+        F.lead("seen_epoch").over(own).alias("to_epoch"),
+        *RECORD,
+        ((version > 1) & ~entity.eqNullSafe(F.lag(entity).over(own))).alias("entity_changed"),
+    )

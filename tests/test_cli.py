@@ -10,7 +10,10 @@ import pytest
 
 from evenkeel.catalog import QUERIES, sql_for
 from evenkeel.cli import main
+from evenkeel.plans.stake.publishing import PublishedHistory
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.faults import stopped_before_counting
+from tests.support.frames import rows_of
 
 MINERS = "--miner-pages {data}/miner_pages.parquet"
 PRICES = "--price-pages {data}/price_pages.parquet"
@@ -38,6 +41,8 @@ COMMAND_LINES = {
     f"ingest-miner-pages {MINERS} {OUTPUT}": "miner_page_files_ingest",
     f"quarantine-miner-records {MINERS} {OUTPUT}": "miner_record_quarantine",
     f"normalize-emission --input {HISTORY} {OUTPUT}": "normalized_emission",
+    f"normalize-emission --input {HISTORY} {OUTPUT}"
+    " --per-subnet --subnets 64 64 0 1 2 9000": "subnet_normalized_emission",
     f"incentive-gini --input {HISTORY} {OUTPUT}": "incentive_gini",
     f"build-entity-history {SNAPSHOT} --mode lenient {OUTPUT}": "entity_history_build",
     f"query nakamoto_thresholds --data-dir {{data}} {OUTPUT}": "nakamoto_thresholds",
@@ -121,6 +126,27 @@ def test_from_a_snapshot_file_to_the_daily_csv(run, tmp_path, capsys):
     assert capsys.readouterr().out.count("0.2500") == 2
 
 
+def test_a_damaged_snapshot_is_not_published_and_a_stop_keeps_the_old_rows(spark, run, tmp_path):
+    line = f"publish-snapshot {SNAPSHOT} {IN_PLACE} --start-from {{data}}/entity_history.parquet"
+    with pytest.raises(SystemExit, match="nothing was published"):
+        run(line, tmp_path)
+    table = PublishedHistory(spark, str(tmp_path / "result"))
+    old = rows_of(table.read())
+    assert old and not spark.read.parquet(table.report_path).isEmpty()
+    with stopped_before_counting(tmp_path):
+        run(f"{line} --policy skip", tmp_path)
+    assert rows_of(table.read()) == old
+    run(f"{line} --policy skip", tmp_path)
+    assert rows_of(table.read()) != old
+
+
+def test_consolidating_sets_every_other_row_aside(spark, run, odd_dir, tmp_path):
+    run(f"consolidate-miner-history --input {HISTORY} {HISTORY} {OUTPUT}", tmp_path)
+    tables = (spark.read.parquet(str(folder)) for folder in (tmp_path / "result").iterdir())
+    given = spark.read.parquet(f"{odd_dir}/miner_history.parquet").count()
+    assert sum(table.count() for table in tables) == 2 * given
+
+
 def test_the_documentation_lists_every_query():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)
