@@ -1,11 +1,11 @@
 """A toxicity classifier: logistic regression fitted by FTRL-proximal (McMahan et al., 2013).
 
-The features say which words, word stems, word pairs and skip-grams a text holds, in lower case and
-hashed to 32 bits. Each has its own learning rate, and the L1 penalty leaves nearly all of them at
-exactly zero. The model is the short list of the others.
+The features count a text's words, word stems, word pairs and skip-grams, in lower case and hashed
+to 32 bits. Each has its own learning rate, and the L1 penalty leaves nearly all of them at exactly
+zero. The model is the short list of the others.
 
-Only presence counts and no weight is negative, so no amount of harmless text can dilute or outweigh
-a toxic passage. A text without a word gets the lowest score, that of the bias alone.
+Counts are not divided by the length and no weight is negative, so no amount of harmless text can
+dilute or outweigh a toxic passage. A text without a word gets the lowest score, that of the bias.
 """
 
 import math
@@ -29,13 +29,15 @@ class FtrlSettings:
     max_skip: int = 2
     # Stems let the forms of an inflected word share what is learned about any of them.
     stem_lengths: range = range(4, 8)
-    alpha: float = 3.0
+    # Repeats tell a tirade from a stray word. Beyond a few, they mostly measure a text's length.
+    saturation: int = 3
+    alpha: float = 1.5
     beta: float = 1.0
     # The L1 penalty is per epoch, so that going through the sample again does not weaken it.
     l1: float = 4.0
     l2: float = 0.0
     # Toxic texts are rare, so each counts as this many others.
-    toxic_weight: float = 4.0
+    toxic_weight: float = 6.0
     epochs: int = 3
     # A small sample is gone through more often, until it has given this many steps.
     min_steps: int = 12_000
@@ -75,13 +77,13 @@ class FtrlModel:
         for _ in range(epochs):
             learner.l1 += settings.l1
             for row in random.permutation(len(texts)):
-                learner.learn(examples[row], labels[row])
+                learner.learn(*examples[row], labels[row])
         weights = learner.weights(np.arange(len(features)))
         return cls(settings, features[weights > 0], weights[weights > 0], learner.bias)
 
     def probabilities(self, texts: Iterable[str], count: int) -> np.ndarray:
-        present = _known_features(self.features, self.settings, texts, count)
-        return _sigmoid(np.array([self.weights[own].sum() for own in present]) + self.bias)
+        found = _known_features(self.features, self.settings, texts, count)
+        return _sigmoid(np.array([self.weights[own] @ values for own, values in found]) + self.bias)
 
 
 def train_toxicity_model(
@@ -110,16 +112,17 @@ class _Ftrl:
         stiffness = self._inverse_rate(self._n[active]) + self._settings.l2
         return (-self._z[active] - self.l1).clip(min=0) / stiffness
 
-    def learn(self, active: np.ndarray, label: int) -> None:
+    def learn(self, active: np.ndarray, values: np.ndarray, label: int) -> None:
         weights, n = self.weights(active), self._n[active]
         importance = self._settings.toxic_weight if label else 1.0
-        gradient = importance * (_sigmoid(weights.sum() + self.bias) - label)
+        error = importance * (_sigmoid((weights * values).sum() + self.bias) - label)
+        gradient = error * values
         slowdown = self._inverse_rate(n + gradient**2) - self._inverse_rate(n)
         self._z[active] += gradient - slowdown * weights
         self._n[active] = n + gradient**2
         # Without a penalty the same update is a plain gradient step.
-        self._bias_n += gradient**2
-        self.bias -= gradient / self._inverse_rate(self._bias_n)
+        self._bias_n += error**2
+        self.bias -= error / self._inverse_rate(self._bias_n)
 
     def _inverse_rate(self, n: np.ndarray | float) -> np.ndarray:
         return (self._settings.beta + np.sqrt(n)) / self._settings.alpha
@@ -127,8 +130,8 @@ class _Ftrl:
 
 def _known_features(
     known: np.ndarray, settings: FtrlSettings, texts: Iterable[str], count: int
-) -> Iterator[np.ndarray]:
-    """For each text, the positions in ``known`` of the features that it has."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the positions in ``known`` of the features that it has, and their values."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[known >> 32 - _SIEVE_BITS] = True
 
@@ -138,7 +141,9 @@ def _known_features(
         is_known = known.take(positions, mode="clip") == likely.values
         return ngrams.Items(likely.rows, positions).where(is_known)
 
-    return map(np.unique, ngrams.per_text(map(look_up, settings.features(texts)), count))
+    for occurrences in ngrams.per_text(map(look_up, settings.features(texts)), count):
+        positions, repeats = np.unique(occurrences, return_counts=True)
+        yield positions, repeats.clip(max=settings.saturation)
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

@@ -45,6 +45,18 @@ def test_a_skip_gram_is_learned_with_few_weights_and_found_anywhere(toxicity):
     assert (toxicity.probabilities(texts, 6) >= 0.7).tolist() == [True] * 2 + [False] * 4
 
 
+def test_a_repeated_word_is_told_from_a_stray_one():
+    # Made up: every text has the marker word, and the toxic ones have it three times.
+    def text(seed, repeats):
+        return " grok ".join(prose(seed * 10 + part, 8) for part in range(repeats + 1))
+
+    labels = np.arange(200) % 4 == 0
+    texts = [text(seed, 3 if label else 1) for seed, label in enumerate(labels)]
+    model = FtrlModel.fit(texts, labels, FtrlSettings(min_steps=3000))
+    once, thrice, often = model.probabilities(["grok " * times for times in (1, 3, 500)], 3)
+    assert once < 0.3 and 0.7 < thrice == often
+
+
 def test_n_grams_are_those_of_the_definition():
     (slab,) = ngrams.characters(["ab c", "", "c\tabcde ab"])
     in_word = ngrams.is_visible(slab)
