@@ -4,10 +4,14 @@ The first pass counts every text's hash into a Bloom filter whose counters stop
 pass looks each text up: if any of its counters is below two, the text is surely unique and its row
 passes straight through. Only the other rows are shuffled and compared by SHA-256.
 
+The counters grow with the corpus and stay spread over the tasks. Only the full ones are folded into
+the bounded filter that is broadcast, so unique texts take up almost none of its room.
+
 Texts are compared unchanged, with null read as empty. Of equal texts, the row with the largest id
 stays. A null id loses to any other, and of several rows with the winning id exactly one stays.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -24,6 +28,8 @@ from evenkeel.sources.workspace import materialize
 
 # Tasks' filters are merged in stretches of this many counters, so that no task merges all of them.
 _STRETCH = 1 << 18
+# With this many, about one counter for every eight keys fills up by chance.
+_COUNTERS_PER_KEY = 64
 
 
 def exact_duplicates(
@@ -75,16 +81,20 @@ def drop_exact_duplicates(
 
 def repeat_filter(df: DataFrame, key: str, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
     """A filter that holds every key that occurs more than once, and a few others."""
-    block_count = blocks_for(df.count(), max_bytes)
-    block, bits = address(key, block_count)
+    keys = df.count()
+    block_count = blocks_for(keys, max_bytes)
+    folds = max(1, math.ceil(keys * _COUNTERS_PER_KEY / (block_count * BLOCK_BITS)))
+    block, bits = address(key, folds * block_count)
     counters = F.array(*(block * BLOCK_BITS + 64 * word + bit for word, bit in enumerate(bits)))
-    blocks = (
+    full = (
         df.select(counters.alias("counters"))
         .mapInArrow(_count_to_two, "stretch bigint, touched binary")
         .repartition("stretch")
         .sortWithinPartitions("stretch")
         .mapInArrow(_merge_counters, ", ".join(f"{name} bigint" for name in ("_block", *WORDS)))
     )
+    folded = full.groupBy((F.col("_block") % block_count).alias("_block"))
+    blocks = folded.agg(*(F.bit_or(word).alias(word) for word in WORDS))
     return BloomFilter(materialize(blocks), block_count)
 
 

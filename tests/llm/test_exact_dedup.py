@@ -42,6 +42,15 @@ def test_the_filter_suspects_every_repeat_and_few_others(scattered):
     assert 6000 <= suspects.count() == 63_000 - unique.count() < 6000 + 600
 
 
+def test_unique_keys_pass_a_filter_with_fewer_bits_than_keys(scattered):
+    keys = scattered.range(60_300, numPartitions=7).select((F.col("id") % 60_000).alias("key"))
+    bloom = repeat_filter(keys, "key", max_bytes=4096)
+    suspects, unique = bloom.split(keys, "key")
+    assert bloom.blocks.count() <= 4096 // 32
+    assert unique.where("key < 300").isEmpty()
+    assert 600 <= suspects.count() < 600 + 600
+
+
 def test_a_full_filter_stays_within_its_bound_and_loses_nothing(spark):
     keys = store(spark.range(0, 20_000, 2))
     bloom = BloomFilter.of(keys, "id", max_bytes=4096)
