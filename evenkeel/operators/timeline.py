@@ -10,7 +10,6 @@ from evenkeel.calendars import Calendar
 from evenkeel.constants import SECONDS_PER_DAY
 from evenkeel.functions.dates import unix_bounds, utc_date, utc_midnight
 from evenkeel.operators.filters import known
-from evenkeel.operators.joins import attach
 from evenkeel.operators.running import max_before, with_running
 from evenkeel.operators.unions import union_all
 
@@ -75,21 +74,25 @@ def asof_join(
     """Add to each row the columns of its key's latest quote at or before its ``time``.
 
     Of quotes at one instant, the highest ``arrival`` stands. The columns are null if the standing
-    quote is ``max_age`` old or older. Quotes are resolved once per distinct instant and in bands of
-    time, so neither a hot key nor a burst ends up in one task. If ``rows`` are costly to compute,
-    the bands can be sampled from the ``source`` that they are made from.
+    quote is ``max_age`` old or older. Rows and quotes pass through one window together, in bands
+    that can cut between the different rows of an instant, so neither a hot key nor a burst ends up
+    in one task. If ``rows`` are costly to compute, the bands can be sampled from the ``source``
+    that they are made from, which must have their columns.
     """
     payload = [arrival, *(name for name in quotes.columns if name not in {*keys, time, arrival})]
     instant = [*keys, time]
-    events = union_all(
-        rows.select(*instant), quotes.select(*instant, F.struct(time, *payload).alias("_quote"))
+    quoted = known(quotes, *instant).select(*instant, F.struct(time, *payload).alias("_quote"))
+    # Quotes have no turn, and so come before the rows of their instant.
+    turn = F.xxhash64(*rows.columns).alias("_turn")
+
+    standing = quoted.groupBy(*instant).agg(F.max("_quote").alias("_quote"))
+    events = union_all(rows.select("*", turn), standing)
+    sampled = union_all((rows if source is None else source).select(*instant, turn), quoted)
+    latest = max_before(F.col("_quote"))
+    timeline = with_running(events, keys, [time, "_turn"], sampled, _latest=latest)
+
+    age_micros = F.unix_micros(time) - F.unix_micros(F.col("_latest")[time])
+    quote = F.when(age_micros < max_age // timedelta(microseconds=1), F.col("_latest"))
+    return known(timeline, "_turn").select(
+        *rows.columns, *(quote[name].alias(name) for name in payload)
     )
-    instants = known(events, *instant).groupBy(*instant).agg(F.max("_quote").alias("_quote"))
-    times = union_all((rows if source is None else source).select(*instant), quotes)
-    timeline = with_running(instants, keys, [time], times, _earlier=max_before(F.col("_quote")))
-    quote = F.greatest("_quote", "_earlier")
-    age_micros = F.unix_micros(time) - F.unix_micros(quote[time])
-    standing = timeline.where(age_micros < max_age // timedelta(microseconds=1)).select(
-        *instant, *(quote[name].alias(name) for name in payload)
-    )
-    return attach(rows, standing, instant, "left")

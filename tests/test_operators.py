@@ -144,6 +144,17 @@ def test_asof_join_takes_the_standing_quote_until_it_expires(scattered):
     assert prices == [None, None, 2.0, 2.0, 2.0, None, 3.0, None]
 
 
+def test_asof_join_prices_a_burst_that_spans_many_bands(scattered):
+    at = F.timestamp_seconds(F.when(F.col("id") % 3 > 0, 500).otherwise(F.col("id") % 1000))
+    asked = scattered.range(6000).select("id", F.lit(1).alias("key"), at.alias("at"))
+    quoted = scattered.range(0, 1000, 100).selectExpr(
+        "1 AS key", "timestamp_seconds(id) AS at", "id AS tick"
+    )
+    joined = timeline.asof_join(asked, quoted, ["key"], "at", "tick", timedelta(days=1))
+    expected = [(row, 500 if row % 3 else row % 1000 // 100 * 100) for row in range(6000)]
+    assert rows_of(joined, "id", "tick") == expected
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     names = [f"n{number}" for number in random.Random(4).sample(range(1000), 130)]
     chain, star, cycle = names[:90], names[90:125], names[125:]
