@@ -10,6 +10,7 @@ import logging
 import re
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,7 @@ from evenkeel.sources.documents import (
     sealed,
     with_elements,
 )
+from evenkeel.sources.files import Location
 from evenkeel.sources.tables import scan_parquet
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,8 @@ _LINE_FORMAT = '{"shard_id":%s,"pos":%s,"record":%s}'
 _LINE_PATTERN = r'^\{"shard_id":(.*?),"pos":(.*?),"record":(.*)\}$'
 # Put after a piece of a large document to close its array.
 _END_OF_PIECE = "end of piece"
+# So much of a large document is looked at to see how its records begin.
+_PREVIEW_BYTES = 1 << 16
 
 
 @dataclass
@@ -102,11 +106,12 @@ def read_large_document(
     """Read a single document of any size, with many tasks and little memory.
 
     The file is cut wherever an object begins with ``first_key``, which cannot happen inside a JSON
-    string, and each piece is completed to a small document of its own. Records that begin otherwise
-    stay in the piece before them. If the file breaks off, or a nested object begins with that key,
-    the job fails. The shards are the byte ranges that tasks read.
+    string, and each piece is completed to a small document of its own. Indentation is taken from
+    the first records, and so is the key if none of them begins with that one. Records that begin
+    otherwise stay in the piece before them. If the file breaks off, or a nested object begins
+    alike, the job fails. The shards are the byte ranges that tasks read.
     """
-    opening = f'{{"{first_key}"'
+    opening = _record_opening(spark, path, first_key)
     pieces, piece = spark.read.text(path, lineSep=opening), F.col("value")
     _require_one_ending(pieces)
     reopened = F.when(_begins_with(piece, ":"), F.concat(F.lit(f"[{opening}"), piece))
@@ -163,11 +168,25 @@ def read_snapshot(
     return SNAPSHOT_READERS[layout](spark, path, as_text)
 
 
+def _record_opening(spark: SparkSession, path: str, first_key: str) -> str:
+    """The text from a record's brace through its first key, as this document spells it."""
+    first_file = min(spark.read.text(path).inputFiles(), default=None)
+    preview = Location(spark, unquote(first_file)).head(_PREVIEW_BYTES) if first_file else b""
+    named = rf'(\{{\s*"{re.escape(first_key)}")'
+    any_key = r'(?:^|"data"\s*:)\s*\[\s*(\{\s*"[A-Za-z_]\w*")'
+    for pattern in (named, any_key):
+        if found := re.search(pattern.encode(), preview):
+            return found[1].decode()
+    return f'{{"{first_key}"'
+
+
 def _require_one_ending(pieces: DataFrame) -> None:
-    """Every piece of a whole file ends where a record would follow, except the last."""
+    """Every piece ends where a record would follow, but the last closes what the first opened."""
     last_character = F.right(F.btrim("value", F.lit(" \t\r\n")), F.lit(1))
-    endings = F.count_if(last_character.isin("]", "}")).alias("endings")
-    unfinished = pieces.groupBy("_metadata.file_path").agg(endings).where("endings != 1").first()
+    ends_once = F.count_if(last_character.isin("]", "}")) == 1
+    is_closed = F.bool_or(_begins_with(F.col("value"), "{")) == F.bool_or(last_character == "}")
+    files = pieces.groupBy("_metadata.file_path").agg((ends_once & is_closed).alias("whole"))
+    unfinished = files.where(~F.col("whole")).first()
     if unfinished:
         raise ValueError(f"{unfinished.file_path} breaks off, or is not a single document")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,10 +38,17 @@ def read_miner_history(spark: SparkSession, path: str) -> DataFrame:
 def read_entity_history(spark: SparkSession, path: str) -> DataFrame:
     """Read an entity history, also one whose weeks pandas has stored in nanoseconds.
 
-    Spark reads such timestamps only as numbers, under a session setting that this turns on.
+    Spark reads such timestamps only as numbers, under a session setting. It is turned on only for
+    a table that cannot be read without it.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    if _stored_type(spark, path, "week") != schemas.BIGINT:
+    try:
+        week_type = _stored_type(spark, path, "week")
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        week_type = _stored_type(spark, path, "week")
+    if week_type != schemas.BIGINT:
         return scan_parquet(spark, path, schemas.ENTITY_HISTORY)
     as_nanos = schemas.columns(schemas.ENTITY_HISTORY, week=schemas.BIGINT)
     week = F.timestamp_micros(whole_quotient(F.col("week"), 1000))

@@ -94,15 +94,16 @@ def mixed_records():
 
 
 @pytest.mark.parametrize(
-    ("text", "is_split"),
+    "text",
     [
-        (json.dumps({"finalized": False, "data": mixed_records(), "after": [1]}), True),
-        (json.dumps(mixed_records(), separators=(",", ":"), ensure_ascii=False), True),
-        (json.dumps({"data": mixed_records()}, indent=2), False),
+        json.dumps({"finalized": False, "data": mixed_records(), "after": [1]}),
+        json.dumps(mixed_records(), separators=(",", ":"), ensure_ascii=False),
+        json.dumps({"data": mixed_records()}, indent=2),
+        json.dumps(mixed_records(), indent="\t").replace("\n", "\r\n"),
     ],
-    ids=["envelope", "compact array", "pretty-printed"],
+    ids=["envelope", "compact array", "pretty-printed", "tabs and carriage returns"],
 )
-def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_path, text, is_split):
+def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_path, text):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "701")
     (tmp_path / "snapshot.json").write_text(text, encoding="utf-8")
@@ -113,7 +114,18 @@ def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_pa
     assert [json.loads(record) for *_, record in rows_of(texts)] == mixed_records()
     rows = rows_of(records.select("shard_id", "pos", F.to_json("record")))
     assert [json.loads(record) for *_, record in rows] == mixed_records()
-    assert (len({shard_id for shard_id, *_ in rows}) > 10) == is_split
+    assert len({shard_id for shard_id, *_ in rows}) > 10
+
+
+def test_a_large_document_is_split_whatever_key_its_records_begin_with(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    records = [{"balance": "1", "index": at, "validator": {"slashed": False}} for at in range(200)]
+    path = tmp_path / "sorted keys 100%.json"
+    path.write_text(json.dumps({"data": records}))
+    rows = rows_of(snapshots.read_snapshot(session, str(path), "document", as_text=True).records)
+    assert [json.loads(record) for *_, record in rows] == records
+    assert len({shard_id for shard_id, *_ in rows}) > 10
 
 
 @pytest.mark.parametrize(
@@ -124,8 +136,9 @@ def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_pa
         '{"data":[{"index":1},{"index":2}',
         '{"data":[{"index":1},{"index"',
         '{"data":[',
+        '{"data":[{"index":1},{"index":2}]',
     ],
-    ids=["inside a record", "after a comma", "after a record", "after a key", "before any"],
+    ids=["in a record", "after a comma", "after a record", "after a key", "before any", "at last"],
 )
 def test_a_large_document_that_breaks_off_is_an_error(spark, tmp_path, text):
     (tmp_path / "snapshot.json").write_text(text)
