@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import Split
 
 from evenkeel.llm.rows import pack, unicode_of, unpack
 from evenkeel.llm.word_memo import WordMemo, encode_whole, id_bytes, slabs
-from evenkeel.llm.workers import once_per_worker
+from evenkeel.llm.workers import once_per_worker, use_small_batches
 
 # The usual split pattern of byte-level BPE: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +38,9 @@ _TO_BYTE = {character: byte for byte, character in _TO_CHARACTER.items()}
 _UNKNOWN_PIECE = "\N{DOUBLE QUESTION MARK}"
 # Values of the enumerations in SentencePiece's model format.
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
+# These bound the memory of a worker: the words that it remembers, and the text handled at a time.
+_MEMO_BYTES = 8 << 20
+_SLAB_BYTES = 1 << 20
 
 
 def encode_documents(
@@ -48,7 +51,7 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec().encode, chain.from_iterable(map(slabs, batches)))
+        return codec().encode_batches(batches)
 
     return docs.withColumn("token_ids", encode(unicode_of(text_column)))
 
@@ -76,7 +79,7 @@ def round_trip(
 
     @F.arrow_udf("struct<token_ids: array<int>, id_bytes: binary, decoded: binary>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(codec().encode, chain.from_iterable(map(slabs, batches))):
+        for ids in codec().encode_batches(batches):
             yield pa.StructArray.from_arrays([ids, id_bytes(ids), codec().decode(ids)], results)
 
     coded = pack(docs, coded=there_and_back(unicode_of(text_column)))
@@ -119,11 +122,15 @@ class ByteBpe:
         self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._tokens = pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces])
         token_bytes = pc.binary_length(self._tokens).to_numpy()
-        self._memo = WordMemo(self._encode, token_bytes) if pattern == SPLIT_PATTERN else None
+        is_usual = pattern == SPLIT_PATTERN
+        self._memo = WordMemo(self._encode, token_bytes, _MEMO_BYTES) if is_usual else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._memo.encode(texts) if self._memo else encode_whole(self._encode, texts)
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        return (self.encode(texts) for batch in batches for texts in slabs(batch, _SLAB_BYTES))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.values).fill_null(b""))
         return pc.binary_join(tokens, b"")
@@ -137,6 +144,7 @@ class ByteBpe:
 
 
 def _shared_codec(df: DataFrame, ranks_file: str, pattern: str) -> Callable[[], ByteBpe]:
+    use_small_batches(df.sparkSession)
     model = sentencepiece_model(read_ranks(ranks_file))
     return once_per_worker(df.sparkSession, partial(ByteBpe, model, pattern))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.rows import unicode_of
-from evenkeel.llm.workers import once_per_worker
+from evenkeel.llm.workers import once_per_worker, use_small_batches
 from evenkeel.operators.unions import union_all
 from evenkeel.sources.workspace import store
 
@@ -70,6 +70,7 @@ def with_score(docs: DataFrame, model: Classifier, text_column: str = "text") ->
     rows get equal scores and an empty table gives an empty result. A model's size is bound by its
     settings and its training sample, not by the corpus.
     """
+    use_small_batches(docs.sparkSession)
     shared = once_per_worker(docs.sparkSession, lambda: model)
 
     @F.arrow_udf("double")

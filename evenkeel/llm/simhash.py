@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.bloom import BloomFilter
 from evenkeel.llm.hamming import BUCKET_SIZE, buckets, covering_masks
 from evenkeel.llm.rows import identity_of, one_row_per, pack, text_of, unpack
+from evenkeel.llm.workers import use_small_batches
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.joins import attach
 from evenkeel.sources.workspace import materialize, store
@@ -106,6 +107,7 @@ def _grouped(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
 ) -> DataFrame:
     """Each ``document`` with its ``fingerprint`` and its group's ``head``, null if it is alone."""
+    use_small_batches(docs.sparkSession)
     hashed = fingerprint(text_of(text_column), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(identity_of(id_column, text_column).alias("document"), hashed))
     # However many documents share a fingerprint, they enter the search as one.

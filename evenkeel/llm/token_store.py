@@ -28,7 +28,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from evenkeel.llm.rows import unicode_of
 from evenkeel.llm.word_memo import WordMemo, encode_whole, slabs
-from evenkeel.llm.workers import once_per_worker
+from evenkeel.llm.workers import once_per_worker, use_small_batches
 from evenkeel.schemas import BIGINT, INT, columns
 
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -77,6 +77,7 @@ def write_token_store(
     table gives an empty store.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder = once_per_worker(spark, partial(load_tokenizer, definition))
     rows = docs.select(

@@ -1,4 +1,4 @@
-"""Give the executors' Python workers an object that outlives a single task."""
+"""What the executors' Python workers hold: small batches, and objects that outlive a task."""
 
 import pickle
 from collections.abc import Callable
@@ -6,6 +6,20 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size itself.
+
+    Each task holds several copies of its batch outside the Java heap, which at Spark's default of
+    64 MB adds up to hundreds. Spark reads the setting when a plan runs, so it stays set. It changes
+    no result, and a longer text still travels whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks to call, which runs ``build`` only the first time in each worker.
