@@ -65,11 +65,12 @@ class SubwordModel:
             output=random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)),
             bias=np.zeros(2),
         )
-        bags = [_bag(row) for row in ngrams.per_text(settings.features(texts), len(texts))]
-        epochs = max(settings.epochs, math.ceil(settings.min_steps / len(bags))) if bags else 0
-        visits = [row for _ in range(epochs) for row in random.permutation(len(bags))]
-        for step, row in enumerate(visits):
-            model._learn(*bags[row], labels[row], pace=1 - step / len(visits))
+        epochs = max(settings.epochs, math.ceil(settings.min_steps / len(texts))) if texts else 0
+        visits = [row for _ in range(epochs) for row in random.permutation(len(texts))]
+        # Features take many times the room of their text, so they are hashed anew for each visit.
+        features = ngrams.per_text(settings.features(texts[row] for row in visits), len(visits))
+        for step, (row, buckets) in enumerate(zip(visits, features, strict=True)):
+            model._learn(*_bag(buckets), labels[row], pace=1 - step / len(visits))
         return model
 
     def probabilities(self, texts: Iterable[str], count: int) -> np.ndarray:
