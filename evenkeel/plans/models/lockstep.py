@@ -2,16 +2,15 @@
 
 A miner's *moves* are the weekly changes of its log incentive, less the mean change in its subnet.
 A *view* is its moves, whole or without those around one reading. Miners that were first and last
-seen on the same dates are candidates if views of theirs fall into the same cells of one of several
-grids, from mere directions down to near equality. Each candidate is compared with two members of
-its cell only, and linked if their moves agree too well for an accident.
+seen on the same dates are linked if views of theirs cover the same dates and agree too well for an
+accident.
 
-No rule depends on how many miners there are. Strangers may crowd a coarse cell, but a group still
-meets in the finer ones.
+Every two such views are compared, so no number of strangers can hide a link. That work grows with
+the square of the miners of one tenure, and is spread over tiles of bounded size.
 """
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +27,13 @@ from evenkeel.sources.workspace import materialize
 MINER = ("netuid", "hotkey")
 TENURE = ("first_date", "last_date")
 
-# The grids' cell widths, in log incentive. The first tells only directions apart.
-CELL_WIDTHS = (1e6, 4.0, 2.0, 1.0, 0.5, 0.25, 0.125, 0.03, 0.008, 1e-6)
 # Two views are linked if unrelated ones would agree as well at most this often.
 MAX_COINCIDENCE = 1e-6
 
+# These bound the memory of a task: the views on a side of a tile, and those compared at a time.
+_BLOCK_VIEWS = 4096
+_VIEWS_AT_ONCE = 128
+
 
 def hidden_operator_detection(
     history: DataFrame,
@@ -104,7 +105,7 @@ def _miner_moves(history: DataFrame) -> DataFrame:
 
 
 def _views(miners: DataFrame, min_moves: int) -> DataFrame:
-    """Each ``view`` with the ``sizes`` of its moves, and a hash of its tenure and ``dates``."""
+    """Each distinct view's ``miner``, move ``sizes``, and a hash of its tenure and ``dates``."""
 
     def untouched(move: Column) -> Column:
         days_after = F.datediff(move["date"], "left_out")
@@ -114,45 +115,80 @@ def _views(miners: DataFrame, min_moves: int) -> DataFrame:
     readings = F.array_append(F.array_union("moves.date", move_starts), F.lit(None).cast("date"))
     each = miners.withColumn("left_out", F.explode(readings))
     views = compute_once(each, moves=F.filter("moves", untouched))
-    return views.where(F.size("moves") >= min_moves).select(
-        F.xxhash64("miner", "left_out").alias("view"),
-        "miner",
-        F.xxhash64(*TENURE, "moves.date").alias("dates"),
-        F.col("moves.size").alias("sizes"),
+    dates = F.xxhash64(*TENURE, "moves.date").alias("dates")
+    return (
+        views.where(F.size("moves") >= min_moves)
+        .select("miner", dates, F.col("moves.size").alias("sizes"))
+        .distinct()
     )
 
 
 def _links(views: DataFrame) -> DataFrame:
-    """Miners ``a`` and ``b``, with how often unrelated moves would agree as well as theirs."""
-    gridded = views.withColumn("width", F.explode(F.lit(list(CELL_WIDTHS))))
-    # Each grid but the first is shifted in its own way, so that their edges do not coincide.
-    shift = F.when(F.col("width") == CELL_WIDTHS[0], 0).otherwise(F.hash("width") / 2**32)
-    cells = F.transform("sizes", lambda size: F.floor(size / F.col("width") + shift))
-    signatures = gridded.select("view", F.xxhash64("dates", "width", cells).alias("signature"))
-    pairs = _cell_mates(materialize(signatures))
-    for end in ("a", "b"):
-        own = views.select("view", "miner", "sizes").toDF(end, f"miner_{end}", f"sizes_{end}")
-        pairs = attach(pairs, own, [end])
-
-    def total(term: Callable[[Column, Column], Column]) -> Column:
-        terms = F.zip_with("sizes_a", "sizes_b", term)
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, more: so_far + more)
-
-    misfit = total(lambda a, b: (a - b) ** 2) / total(lambda a, b: a * a + b * b)
-    # The part of all directions that lies within a small angle of one goes with this power of it.
-    coincidence = F.pow(2 * misfit, (F.size("sizes_a") - 1) / 2)
-    measured = compute_once(pairs, coincidence=coincidence)
-    confirmed = measured.where(F.col("coincidence") <= MAX_COINCIDENCE)
-    return confirmed.select("miner_a", "miner_b", "coincidence").toDF("a", "b", "coincidence")
-
-
-def _cell_mates(signatures: DataFrame) -> DataFrame:
-    """Pair each view with the first and last of its cell, so that no one stranger hides a link."""
-    first, last = F.min("view"), F.max("view")
-    cells = signatures.groupBy("signature").agg(F.array(first, last).alias("ends"))
-    shared = attach(signatures, cells.where(F.col("ends")[0] < F.col("ends")[1]), ["signature"])
-    mates = shared.select("view", F.explode("ends").alias("end")).where("view != end")
-    return mates.select(F.least("view", "end"), F.greatest("view", "end")).toDF("a", "b").distinct()
+    """Miners ``a`` and ``b``, with how often unrelated moves would agree as well as theirs.
+
+    A tile returns only a minimum spanning forest of its links. That connects the same miners and
+    holds the best link of each, in fewer rows than the tile has views.
+    """
+
+    # The functions are nested so that executors get them without having this package.
+    def forest(count: int, a: np.ndarray, b: np.ndarray, cost: np.ndarray) -> np.ndarray:
+        """The positions of the forest's links: each group takes its best until none is left."""
+        group, kept = np.arange(count), np.zeros(len(cost), bool)
+        links = np.argsort(cost)
+        while len(links := links[group[a[links]] != group[b[links]]]):
+            best = np.full(count, len(links))
+            for end in (a, b):
+                np.minimum.at(best, group[end[links]], np.arange(len(links)))
+            for link in links[best[best < len(links)]]:
+                group[group == group[a[link]]] = group[b[link]]
+                kept[link] = True
+        return np.flatnonzero(kept)
+
+    def agreeing(sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        """All links between the views at two lists of positions."""
+        # The part of all directions within a small angle of one goes with this power of it.
+        power = (sizes.shape[1] - 1) / 2
+        squares = np.einsum("ij,ij->i", sizes, sizes)
+        # Products rule out nearly all pairs, with a margin for their rounding.
+        needed = squares * (1 - MAX_COINCIDENCE ** (1 / power) / 2 - 1e-9) / 2
+        is_near = sizes[left] @ sizes[right].T >= needed[left, None] + needed[right]
+        rows, columns = np.divmod(np.flatnonzero(is_near), len(right))
+        a, b = left[rows], right[columns]
+        misfit = sum((move[a] - move[b]) ** 2 for move in sizes.T) / (squares[a] + squares[b])
+        coincidence = (2 * misfit) ** power
+        is_link = (a != b) & (coincidence <= MAX_COINCIDENCE)
+        return [a[is_link], b[is_link], coincidence[is_link]]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sizes = tile["sizes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        block = tile["block"].to_numpy()
+        left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
+        links = [np.empty(0, int), np.empty(0, int), np.empty(0)]
+        for start in range(0, len(left), _VIEWS_AT_ONCE):
+            more = agreeing(sizes, left[start : start + _VIEWS_AT_ONCE], right)
+            links = [np.concatenate(parts) for parts in zip(links, more, strict=True)]
+            kept = forest(len(tile), *links)
+            links = [column[kept] for column in links]
+        a, b, coincidence = links
+        miners = tile["miner"]
+        return pa.table({"a": miners.take(a), "b": miners.take(b), "coincidence": coincidence})
+
+    # A single move agrees with any other by accident.
+    tiles = _tiles(views.where(F.size("sizes") > 1)).groupBy("dates", "low", "high")
+    return tiles.applyInArrow(compare, "a string, b string, coincidence double")
+
+
+def _tiles(views: DataFrame) -> DataFrame:
+    """Deal the views of the same dates into blocks. Each two, ``low`` and ``high``, are a tile."""
+    counts = views.groupBy("dates").count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / _BLOCK_VIEWS)
+    dealt = attach(views, counts, ["dates"]).select(
+        *views.columns,
+        F.pmod(F.xxhash64("miner"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    )
+    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return dealt.withColumns(sides).drop("other")
 
 
 def _chances(miners: DataFrame, links: DataFrame) -> DataFrame:

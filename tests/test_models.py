@@ -21,6 +21,7 @@ from evenkeel.plans.models import (
 )
 from evenkeel.sources.tables import load_table
 from evenkeel.sources.workspace import materialize
+from tests.llm.corpus import components
 from tests.support.compare import run_sql
 from tests.support.frames import DAY, frame, instant, rows_of
 
@@ -223,6 +224,41 @@ def test_groups_of_any_size_are_found_among_any_number_of_strangers(spark):
     assert strangers.likely_one_operator.sum() <= 2
 
 
+def test_noisy_groups_among_many_strangers_equal_brute_force(spark, monkeypatch):
+    # Made-up miners over twelve weeks. All zigzag, and 100 trios follow a signal with noise.
+    monkeypatch.setattr(lockstep, "_BLOCK_VIEWS", 700, raising=False)
+    random, count, weeks = np.random.default_rng(10), 2000, 12
+    levels = random.normal(size=(count, weeks))
+    levels += np.outer((-1) ** np.arange(count), (-1) ** np.arange(weeks))
+    levels[:300] = np.tile(levels[:100], (3, 1)) + random.normal(0, 0.3, (300, weeks))
+    names = [f"m{at:04}" for at in range(count)]
+
+    changes = np.diff(levels)
+    moves = changes - changes.sum(axis=0) / (count + 1)
+    best = np.ones((count, count))
+    for left_out in range(-1, weeks):
+        view = moves[:, [at for at in range(weeks - 1) if left_out not in (at, at + 1)]]
+        squares = (view**2).sum(axis=1)
+        misfit = np.abs(1 - 2 * view @ view.T / np.add.outer(squares, squares))
+        best = np.minimum(best, (2 * misfit) ** ((view.shape[1] - 1) / 2))
+    np.fill_diagonal(best, 1)
+    links = np.argwhere(best <= 1e-6)
+    groups = components(np.unique(links), links)
+    assert len(groups) > 150
+
+    dates = [DAY + timedelta(weeks=week) for week in range(weeks)] * count
+    columns = {"date": dates, "netuid": 1, "hotkey": np.repeat(names, weeks)}
+    table = pa.table(pd.DataFrame({**columns, "incentive": np.exp(levels).ravel()}))
+    history = materialize(spark.createDataFrame(table))
+    feed = frame(spark, "hotkey string, coldkey string", [])
+    found = lockstep.hidden_operator_detection(history, feed).toPandas().sort_values("hotkey")
+    assert found.hotkey.tolist() == [names[at] for at in groups]
+    assert found.group_id.tolist() == [f"1/{names[at]}" for at in groups.values()]
+    trials = count * (weeks + 1) * count / 2
+    chances = 1 - np.exp(-trials * best.min(axis=1)[list(groups)])
+    np.testing.assert_allclose(found.chance, chances, atol=1e-9)
+
+
 def test_groups_in_lockstep_are_consistent(spark, data_dir):
     found = queries.hidden_operator_detection(spark, data_dir).toPandas()
     assert not found.duplicated(["netuid", "hotkey"]).any()
