@@ -1,12 +1,12 @@
 """Hashed word and character n-grams of many texts at once, as NumPy arrays."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 
 # Texts are hashed about this many characters at a time, which bounds the memory of a task. A longer
-# text is cut at a space; all of it is read, but no n-gram spans a cut.
+# text goes on in the next slab, and ``OpenWord`` and ``Tail`` carry its n-grams across the cut.
 SLAB_CHARS = 1 << 17
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -27,13 +27,36 @@ class Items:
         return Items(self.rows, (_scramble(self.values) >> np.uint64(64 - bits)).astype(np.uint32))
 
 
+@dataclass
+class OpenWord:
+    """The word that the last slab ended in: its length so far, and its hash and its stems'."""
+
+    length: int = 0
+    hashes: list[np.uint64] = field(default_factory=list)
+
+
+class Tail:
+    """Keeps the last ``size`` items, which begin the n-grams that end in the next slab."""
+
+    def __init__(self, size: int) -> None:
+        self._size = size
+        self._kept: list[Items] = []
+
+    def before(self, items: Items) -> Items:
+        """The kept items and then these."""
+        both = merged([*self._kept, items])
+        count = len(both.rows)
+        self._kept = [both.where(np.arange(max(count - self._size, 0), count))]
+        return both
+
+
 def characters(texts: Iterable[str]) -> Iterator[Items]:
     """The code points of the texts in slabs, with a space on both sides of each text."""
     rows, pieces, size = [], [], 0
     for row, text in enumerate(texts):
         for piece in _pieces(text):
             rows.append(row)
-            pieces.append(f" {piece} ")
+            pieces.append(piece)
             size += len(piece)
             if size >= SLAB_CHARS // 2:
                 yield _slab(rows, pieces)
@@ -50,23 +73,40 @@ def is_alphanumeric(slab: Items) -> np.ndarray:
     return np.strings.isalnum(slab.values.view("<U1"))
 
 
-def words(slab: Items, in_word: np.ndarray, stem_lengths: Iterable[int] = ()) -> list[Items]:
+def words(
+    slab: Items,
+    in_word: np.ndarray,
+    stem_lengths: Sequence[int] = (),
+    open_word: OpenWord | None = None,
+) -> list[Items]:
     """A hash of each run of the characters that ``in_word`` marks, and then of their stems.
 
-    A stem is the first so many characters of a word that has more.
+    A stem is the first so many characters of a word that has more. A word counts in the slab where
+    it ends, so successive slabs must be given the same ``open_word``.
     """
-    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-    lengths = ends - starts
+    open_word = open_word or OpenWord()
+    edges = np.flatnonzero(np.diff(in_word, prepend=open_word.length > 0, append=False))
+    starts, ends = (np.append(0, edges) if open_word.length else edges).reshape(-1, 2).T
+    lengths, earlier = ends - starts, np.zeros_like(starts)
+    earlier[:1] = open_word.length
     packed_starts = lengths.cumsum() - lengths
-    places = np.arange(lengths.sum()) - np.repeat(packed_starts, lengths)
+    places = np.arange(lengths.sum()) - np.repeat(packed_starts - earlier, lengths)
     letters = _scramble((places << 21 | slab.values[in_word]).view(np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), letters.cumsum()])
 
-    def beginnings(length: np.ndarray) -> Items:
-        return Items(slab.rows[starts], sums[packed_starts + length] - sums[packed_starts])
+    taken = [lengths, *((size - earlier).clip(0, lengths) for size in stem_lengths)]
+    hashes = [sums[packed_starts + length] - sums[packed_starts] for length in taken]
+    for values, so_far in zip(hashes, open_word.hashes, strict=False):
+        values[:1] += so_far
 
-    stems = (beginnings(lengths.clip(max=size)).where(lengths > size) for size in stem_lengths)
-    return [beginnings(lengths), *(Items(stem.rows, ~stem.values) for stem in stems)]
+    rows, totals, ended = slab.rows[starts], earlier + lengths, ends < len(in_word)
+    open_word.length = totals[-1] if in_word[-1] else 0
+    open_word.hashes = [values[-1] for values in hashes] if in_word[-1] else []
+    stems = (
+        Items(rows, ~values).where(ended & (totals > size))
+        for size, values in zip(stem_lengths, hashes[1:], strict=True)
+    )
+    return [Items(rows, hashes[0]).where(ended), *stems]
 
 
 def word_pairs(words: Items, skipped: int = 0) -> Items:
@@ -76,15 +116,19 @@ def word_pairs(words: Items, skipped: int = 0) -> Items:
     return Items(words.rows[gap:], hashes).where(words.rows[gap:] == words.rows[:-gap])
 
 
-def subwords(slab: Items, in_word: np.ndarray, lengths: range) -> Iterator[Items]:
-    """Hashed character n-grams of three or more. Only their two ends may lie outside a word."""
+def subwords(slab: Items, in_word: np.ndarray, lengths: range, seen: int = 0) -> Iterator[Items]:
+    """Hashed character n-grams of three or more. Only their two ends may lie outside a word.
+
+    Those within the first ``seen`` characters belong to the slab before.
+    """
     codes = np.where(in_word, slab.values, ord(" ")).astype(np.uint64)
     hashes, inside = codes[:-1] * _GOLDEN + codes[1:], np.ones(len(codes) - 1, bool)
     for length in range(3, lengths.stop):
         hashes = hashes[:-1] * _GOLDEN + codes[length - 1 :]
         inside = inside[:-1] & in_word[length - 2 : -1]
         if length in lengths:
-            yield Items(slab.rows[length - 1 :], hashes).where(inside)
+            new = max(seen - length + 1, 0)
+            yield Items(slab.rows[new + length - 1 :], hashes[new:]).where(inside[new:])
 
 
 def per_text(items: Iterable[Items], count: int) -> Iterator[np.ndarray]:
@@ -113,13 +157,9 @@ def joined(parts: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _pieces(text: str) -> Iterator[str]:
-    start = 0
-    while len(text) - start > SLAB_CHARS:
-        space = text.rfind(" ", start + 1, start + SLAB_CHARS)
-        end = space if space > 0 else start + SLAB_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+    for start in range(0, max(len(text), 1), SLAB_CHARS):
+        end = start + SLAB_CHARS
+        yield " " * (start == 0) + text[start:end] + " " * (end >= len(text))
 
 
 def _slab(rows: list[int], pieces: list[str]) -> Items:

@@ -35,14 +35,18 @@ class SubwordSettings:
     seed: int = 0
 
     def features(self, texts: Iterable[str]) -> Iterator[ngrams.Items]:
+        open_word, last_word = ngrams.OpenWord(), ngrams.Tail(1)
+        last_characters = ngrams.Tail(max(self.subword_lengths, default=1) - 1)
         for slab in ngrams.characters(texts):
-            in_word = ngrams.is_visible(slab)
-            (words,) = ngrams.words(slab, in_word)
+            characters = last_characters.before(slab)
+            in_word, seen = ngrams.is_visible(characters), len(characters.rows) - len(slab.rows)
+            (words,) = ngrams.words(slab, in_word[seen:], open_word=open_word)
+            run = last_word.before(words)
             # All pairs of twice the same word share a vector, so stutter is learned once for all.
-            stutter = (words.values[1:] == words.values[:-1]) & (words.rows[1:] == words.rows[:-1])
-            doubled = ngrams.Items(words.rows[1:], np.zeros_like(words.values[1:])).where(stutter)
-            subwords = ngrams.subwords(slab, in_word, self.subword_lengths)
-            grams = ngrams.merged([words, ngrams.word_pairs(words), doubled, *subwords])
+            stutter = (run.values[1:] == run.values[:-1]) & (run.rows[1:] == run.rows[:-1])
+            doubled = ngrams.Items(run.rows[1:], np.zeros_like(run.values[1:])).where(stutter)
+            subwords = ngrams.subwords(characters, in_word, self.subword_lengths, seen)
+            grams = ngrams.merged([words, ngrams.word_pairs(run), doubled, *subwords])
             yield grams.buckets(self.bucket_bits)
 
 

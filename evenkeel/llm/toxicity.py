@@ -46,9 +46,12 @@ class FtrlSettings:
     seed: int = 0
 
     def features(self, texts: Iterable[str]) -> Iterator[ngrams.Items]:
+        open_word = ngrams.OpenWord()
+        tails = [ngrams.Tail(skip + 1) for skip in range(self.max_skip + 1)]
         for slab in ngrams.characters(text.lower() for text in texts):
-            words, *stems = ngrams.words(slab, ngrams.is_alphanumeric(slab), self.stem_lengths)
-            pairs = (ngrams.word_pairs(words, skipped) for skipped in range(self.max_skip + 1))
+            in_word = ngrams.is_alphanumeric(slab)
+            words, *stems = ngrams.words(slab, in_word, self.stem_lengths, open_word)
+            pairs = (ngrams.word_pairs(tail.before(words), skip) for skip, tail in enumerate(tails))
             yield ngrams.merged([words, *stems, *pairs]).buckets(32)
 
 

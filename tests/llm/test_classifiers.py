@@ -71,6 +71,19 @@ def test_n_grams_are_those_of_the_definition():
     assert np.bincount(fours.rows).tolist() == [1, 0, 5]
 
 
+@pytest.mark.parametrize("settings", [SubwordSettings(), FtrlSettings()])
+@pytest.mark.parametrize("slab_chars", [1, 2, 7, 64])
+def test_features_do_not_depend_on_where_a_text_is_cut(monkeypatch, settings, slab_chars):
+    texts = [prose(1, 80), stutter(2), f"far{' ' * 200}apart", *(text[:300] for text in ODD_TEXTS)]
+
+    def features():
+        return [sorted(row) for row in ngrams.per_text(settings.features(texts), len(texts))]
+
+    whole = features()
+    monkeypatch.setattr(ngrams, "SLAB_CHARS", slab_chars)
+    assert features() == whole
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_a_score_depends_on_its_own_text_alone(request, spark, name):
     model = request.getfixturevalue(name)
