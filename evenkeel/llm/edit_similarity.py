@@ -25,7 +25,9 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int").alias("allowed")
     words = F.split("text_a", " ").alias("left"), F.split("text_b", " ").alias("right")
-    middles = _reverse_after_common_start(pairs.select("a", "b", allowed, *words))
+    # The distance is at least the difference of the lengths.
+    possible = pairs.where(F.abs(F.length("text_a") - F.length("text_b")) <= allowed)
+    middles = _reverse_after_common_start(possible.select("a", "b", allowed, *words))
     middles = _reverse_after_common_start(middles)
 
     by_pieces = (_piecewise_distance(size) <= F.col("allowed") for size in _PIECE_WORDS)

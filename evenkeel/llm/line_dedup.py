@@ -1,9 +1,12 @@
 """Remove repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
-A line is normalised to its words: the runs of letters, marks and digits, in lower case. Its
-fingerprint is the SimHash of its distinct words. Two lines are linked if their fingerprints differ
-in few bits, which a join on pigeonhole blocks finds, and their normalised texts are similar by edit
-distance. Of each connected group only the first occurrence stays, by id and then by line number.
+A line is normalised to its words: the runs of letters, marks and digits, in lower case. Two lines
+are linked if they are candidates and their normalised texts are similar by edit distance. Of each
+connected group only the first occurrence stays, by id and then by line number.
+
+Two searches give the candidates. A line's fingerprint is the SimHash of its distinct words, and a
+join on pigeonhole blocks finds all that differ in few bits. One changed word often moves more bits
+than that, so lines that share a MinHash band of their character n-grams are candidates too.
 
 Equal lines are merged first and enter the search as one *variant*. Texts are fetched only for the
 variants that have a candidate.
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 from evenkeel.llm.bloom import BloomFilter
 from evenkeel.llm.edit_similarity import similar_pairs
 from evenkeel.llm.hamming import BUCKET_SIZE, buckets, pigeonhole_masks
+from evenkeel.llm.minhash import band_keys
 from evenkeel.llm.rows import identity_of, pack, unpack
-from evenkeel.operators.components import connected_components, with_component
+from evenkeel.operators.components import connected_components, link_through, with_component
 from evenkeel.operators.filters import compute_once
 from evenkeel.operators.joins import attach
-from evenkeel.sources.workspace import materialize, store
+from evenkeel.sources.workspace import Stored, materialize, store
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
@@ -30,8 +34,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A long as four 16-bit counters. The lead of one side in a vote of n distinct words is about the
 # square root of n, so it fits for lines of millions of them.
 _LANES = 0x0001_0001_0001_0001
-# Unconnected groups that share a fingerprint are paired up in this many tiles.
+# Unconnected groups that share a fingerprint or a band are paired up in this many tiles.
 _TILES = 16
+_VARIANT_PAIR = ["variant_a", "variant_b"]
 
 
 def dedup_lines(
@@ -57,11 +62,12 @@ def dedup_lines(
     summary = F.min("place").alias("first"), F.count("*").alias("count")
     variants = materialize(occurrences.groupBy("variant", "fingerprint").agg(*summary))
     repeats = attach(occurrences, variants.where(F.col("count") > 1), ["variant", "fingerprint"])
-    exact = repeats.where(F.col("place") != F.col("first")).select("place")
-    fuzzy = _later_variants(corpus, variants, max_distance, min_similarity, bucket_size)
+    exact = store(repeats.where(F.col("place") != F.col("first")).select("place"))
+    bands = _shared_bands(corpus, exact, min_similarity)
+    fuzzy = _later_variants(corpus, variants, bands, max_distance, min_similarity, bucket_size)
 
     removals = (
-        exact.union(fuzzy)
+        exact.rows.union(fuzzy)
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.sort_array(F.collect_set("place.pos")).alias("removed_lines"))
     )
@@ -70,7 +76,7 @@ def dedup_lines(
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
     """The ``variant`` hash and the ``fingerprint`` of each ``place`` whose ``text`` has a word."""
-    hashed = compute_once(lines, hashes=F.transform(_words("text"), lambda word: F.xxhash64(word)))
+    hashed = compute_once(lines, hashes=_hashes(_words("text")))
     keyed = hashed.select(
         "place.document.*", "place.pos", F.xxhash64("hashes").alias("variant"), "hashes"
     )
@@ -111,9 +117,14 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _later_variants(
     corpus: DataFrame,
     variants: DataFrame,
+    bands: DataFrame,
     max_distance: int,
     min_similarity: float,
     bucket_size: int,
@@ -127,20 +138,51 @@ def _later_variants(
     close = materialize(close_fingerprints(prints, max_distance, bucket_size))
     shared = prints.where(F.col("count") > 1).select("fingerprint")
     involved = close.select(F.explode(F.array("low", "high")).alias("fingerprint")).union(shared)
-    texts = _fetch_texts(corpus, variants.join(involved.distinct(), "fingerprint", "left_semi"))
-
-    first = connected_components(similar_pairs(_likely_pairs(texts, close), min_similarity))
+    by_fingerprint = variants.join(involved.distinct(), "fingerprint", "left_semi")
+    by_band = variants.join(bands.select("variant").distinct(), "variant", "left_semi")
+    texts = _fetch_texts(corpus, by_fingerprint.unionByName(by_band).distinct())
+
+    def connect(text_pairs: DataFrame, variant_pairs: DataFrame, members: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            own = members.toDF(f"variant_{end}", end, f"text_{end}")
+            variant_pairs = attach(variant_pairs, own, [f"variant_{end}"])
+        columns = "a", "b", "text_a", "text_b"
+        pairs = text_pairs.select(*columns).union(variant_pairs.select(*columns))
+        return connected_components(similar_pairs(pairs, min_similarity))
+
+    tried = materialize(link_through(bands, "variant", "band").distinct().toDF(*_VARIANT_PAIR))
+    first = connect(_likely_pairs(texts, close), tried, texts.select("variant", "place", "text"))
     grouped = materialize(with_component(texts, "place", first, "group"))
     candidates = close.union(shared.select("fingerprint", "fingerprint"))
-    second = connected_components(similar_pairs(_open_pairs(grouped, candidates), min_similarity))
+    untried = _open_band_pairs(grouped, bands).join(tried, _VARIANT_PAIR, "left_anti")
+    members = grouped.select("variant", "group", "text")
+    second = connect(_open_pairs(grouped, candidates), untried, members)
 
     joined_first = grouped.where(F.col("place") != F.col("group")).select("place")
     return joined_first.union(second.where(F.col("node") != F.col("component")).select("node"))
 
 
+def _shared_bands(corpus: DataFrame, repeats: Stored, min_similarity: float) -> DataFrame:
+    """Each ``variant`` with every ``band`` that it may have in common with another."""
+    suspects, clear = BloomFilter.of(repeats, "place").split(_lines(corpus), "place")
+    firsts = clear.unionByName(suspects.join(repeats.rows, "place", "left_anti"))
+    lines = compute_once(firsts.select("text"), words=_words("text")).where(F.size("words") > 0)
+    variant, text = F.xxhash64(_hashes(F.col("words"))), F.array_join("words", " ")
+    texts = compute_once(lines, variant=variant, text=text)
+    keys = store(band_keys(texts, "variant", min_similarity))
+
+    # Nearly all bands have one member, so combining before the shuffle would gain nothing.
+    sizes = keys.rows.select("band").repartition("band").groupBy("band").count()
+    shared = store(sizes.where(F.col("count") > 1).select("band"))
+    likely, _ = BloomFilter.of(shared, "band").split(keys.rows, "band")
+    bands = materialize(attach(likely, shared.rows, ["band"]).distinct())
+    keys.discard()
+    return bands
+
+
 def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> DataFrame:
-    """The ``place``, ``fingerprint`` and normalised ``text`` of these variants."""
-    wanted = store(variants.select(F.col("first").alias("place"), "fingerprint"))
+    """The ``place``, ``variant``, ``fingerprint`` and normalised ``text`` of these variants."""
+    wanted = store(variants.select(F.col("first").alias("place"), "variant", "fingerprint"))
     documents, _ = BloomFilter.of(wanted, "place.document").split(corpus, "document")
     suspects, _ = BloomFilter.of(wanted, "place").split(_lines(documents), "place")
     found = suspects.dropDuplicates(["place"]).join(wanted.rows, "place")
@@ -182,6 +224,21 @@ def _open_pairs(grouped: DataFrame, candidates: DataFrame) -> DataFrame:
     return attach(pairs, members.toDF("high", "b", "text_b"), ["high", "b"])
 
 
+def _open_band_pairs(grouped: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each pair ``variant_a < variant_b`` that shares a band but not a group, once."""
+    members = materialize(attach(bands, grouped.select("variant", "group"), ["variant"]))
+    parts = members.select("band", "group").distinct()
+    left = parts.toDF("band", "a").withColumn("tile", F.pmod(F.hash("a"), F.lit(_TILES)))
+    right = attach(parts.toDF("band", "b"), left.select("band", "tile").distinct(), ["band"])
+
+    pairs = attach(left, right, ["band", "tile"]).where(F.col("a") < F.col("b"))
+    for end in ("a", "b"):
+        own = members.select("band", "group", "variant").toDF("band", end, f"variant_{end}")
+        pairs = attach(pairs, own, ["band", end])
+    ordered = pairs.select(F.least(*_VARIANT_PAIR), F.greatest(*_VARIANT_PAIR))
+    return ordered.toDF(*_VARIANT_PAIR).distinct()
+
+
 def _without_lines(rows: DataFrame, removals: DataFrame, text_column: str) -> DataFrame:
     text = F.col("row")[text_column]
     # Line numbers are tiny beside the texts, so hashing them saves sorting the corpus.

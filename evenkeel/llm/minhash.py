@@ -1,0 +1,90 @@
+"""Keys that texts with many character n-grams in common are likely to share.
+
+The hashes of a text's distinct n-grams lie on a ring. A *band* is the few hashes that follow one of
+several fixed anchors, which is MinHash with one sort instead of one pass per hash function. Texts
+whose n-grams have the Jaccard similarity ``j`` share a band of ``w`` hashes about ``j ** w`` of the
+time, and each band is another try.
+
+A short text has too few n-grams for that, so it also gets a band for each way to blank out a
+character or the gap beside one. Two short texts that are one edit apart always share one of those.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evenkeel.operators.filters import compute_once
+
+_BANDS = 32
+# Up to a length in characters: the bytes in an n-gram, the hashes in a band, and the rings. Long
+# texts share most short n-grams by accident. Short ones need several rings, each with a seed of its
+# own, or their bands would overlap.
+_SCALES = {16: (2, 3, 16), 48: (4, 4, 8), 160: (5, 4, 2), 640: (7, 4, 1), 5120: (9, 4, 1)}
+_LARGEST_SCALE = (12, 3, 1)
+_SHORT = min(_SCALES)
+
+
+def band_keys(texts: DataFrame, key: str, min_length_ratio: float) -> DataFrame:
+    """Rows of the ``key`` and a ``band`` of each ``text``. Rows may repeat.
+
+    Two texts meet at the scale of the longer, so a text takes part at every scale that a partner
+    within ``min_length_ratio`` of it can have.
+    """
+    length = F.col("length")
+    sized = texts.select(key, F.length("text").alias("length"), "text")
+    reach = F.sequence(_scale(length, 1.0), _scale(length, min_length_ratio))
+    table = F.array(*(F.lit(list(scale)) for scale in (*_SCALES.values(), _LARGEST_SCALE)))
+    gram, width, rings = (table[F.col("scale")][field] for field in range(3))
+    seeded = sized.withColumn("scale", F.explode(reach)).select(
+        key,
+        F.when(length <= _SHORT, F.col("text")).alias("short"),
+        F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary").alias("bytes"),
+        gram.alias("gram"),
+        width.alias("width"),
+        (_BANDS / rings).cast("int").alias("anchors"),
+        F.explode(F.sequence(F.lit(1), rings)).alias("seed"),
+    )
+
+    def hashed(text: Column) -> Column:
+        """All hashes are odd, so that none is taken for an anchor."""
+        size = F.col("gram")
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(
+            starts, lambda start: F.xxhash64("seed", F.substring(text, start, size)).bitwiseOR(1)
+        )
+
+    steps = F.sequence(F.lit(0), F.lit(_BANDS - 1), (_BANDS / F.col("anchors")).cast("int"))
+    is_blanked = F.col("short").isNotNull() & (F.col("seed") == 1)
+    hashes = compute_once(
+        seeded,
+        # Spark copies a binary column each time it is read, but not a lambda's argument.
+        hashes=F.transform(F.array("bytes"), hashed)[0],
+        anchors=F.transform(steps, lambda step: (step - _BANDS // 2) * (2**64 // _BANDS)),
+        blanked=F.when(is_blanked, _blanked(F.col("short"))).otherwise(F.array()),
+    )
+    ordered = compute_once(hashes, hashes=F.sort_array(F.array_distinct("hashes")))
+    closed = compute_once(
+        ordered,
+        marked=F.sort_array(F.concat("hashes", "anchors")),
+        ring=F.concat("hashes", F.slice("hashes", 1, F.col("width"))),
+    )
+    tries = F.concat("anchors", "blanked")
+    each = closed.select("*", F.posexplode(tries).alias("earlier", "anchor"))
+    start = (F.array_position("marked", F.col("anchor")) - F.col("earlier")).cast("int")
+    following = F.xxhash64(F.slice("ring", start, F.col("width")))
+    band = F.when(F.col("earlier") < F.size("anchors"), following).otherwise(F.col("anchor"))
+    return each.select(key, band.alias("band"))
+
+
+def _blanked(text: Column) -> Column:
+    """For each gap and each character in turn, a hash of what comes before and after it."""
+
+    def around(place: Column) -> Column:
+        before, through = F.shiftright(place, 1), F.shiftright(place + 1, 1)
+        return F.xxhash64(F.left(text, before), F.substr(text, through + 1))
+
+    return F.transform(F.sequence(F.lit(0), 2 * F.length(text)), around)
+
+
+def _scale(length: Column, ratio: float) -> Column:
+    """The number of the scale of a text that is ``length / ratio`` long."""
+    return sum((length > limit * ratio).cast("int") for limit in _SCALES)

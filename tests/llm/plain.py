@@ -4,9 +4,11 @@ import base64
 import hashlib
 import re
 import struct
+from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
@@ -54,8 +56,38 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def without_repeated_lines(docs: list[tuple], distance: int = 3) -> list[tuple]:
-    """Only for texts without combining marks, which ``re`` does not count as part of a word."""
+def distance_by_rows(a: str, b: str) -> int:
+    """:func:`edit_distance` with a whole row at a time, for thousands of long lines."""
+    letters, steps = np.array(list(b)), np.arange(len(b) + 1)
+    row = steps
+    for i, left in enumerate(a, 1):
+        from_above = np.append(i, np.minimum(row[1:] + 1, row[:-1] + (letters != left)))
+        row = np.minimum.accumulate(from_above - steps) + steps
+    return row[-1]
+
+
+@cache
+def trigrams(text: str) -> frozenset:
+    counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
+    return frozenset((gram, number) for gram, count in counts.items() for number in range(count))
+
+
+def is_similar(a: str, b: str) -> bool:
+    """An edit changes the length by at most one, and spoils at most three trigrams."""
+    longer = max(len(a), len(b))
+    allowed = longer // 5
+    return (
+        abs(len(a) - len(b)) <= allowed
+        and len(trigrams(a) & trigrams(b)) >= longer - 2 - 3 * allowed
+        and distance_by_rows(a, b) <= allowed
+    )
+
+
+def without_repeated_lines(docs: list[tuple], distance: int = 64) -> list[tuple]:
+    """Only for texts without combining marks, which ``re`` does not count as part of a word.
+
+    By default the fingerprints rule out no pair, so edit similarity alone decides.
+    """
     normalised = {
         (doc_id, number): " ".join(re.findall(r"[^\W_]+", line.lower()))
         for doc_id, text in sorted(docs)
@@ -66,8 +98,7 @@ def without_repeated_lines(docs: list[tuple], distance: int = 3) -> list[tuple]:
     links = (
         (first[a], first[b])
         for a, b in combinations(first, 2)
-        if bits_apart(prints[a], prints[b]) <= distance
-        and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        if bits_apart(prints[a], prints[b]) <= distance and is_similar(a, b)
     )
     staying = set(components(first.values(), links).values())
     staying |= {place for place, line in normalised.items() if not line}

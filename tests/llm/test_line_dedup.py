@@ -34,6 +34,19 @@ def test_sample_documents_equal_brute_force(spark, sample_dir):
     assert rows_of(found, "doc_id", "text") == plain.without_repeated_lines(docs)
 
 
+def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
+    sizes = [(8, 1), (20, 1), (31, 2), (100, 8)] * 15
+    docs = []
+    for seed, (words, edits) in enumerate(sizes):
+        line = prose(seed, words)
+        docs.append((seed, f"{line}\n{edited(line, seed, edits)}"))
+
+    expected = plain.without_repeated_lines(docs)
+    assert sum("\n" in text for _, text in expected) < 5
+    assert sum("\n" in text for _, text in plain.without_repeated_lines(docs, distance=3)) > 45
+    assert rows_of(dedup_lines(frame(spark, DOCS, docs)), "doc_id", "text") == expected
+
+
 def test_shortcuts_never_change_whether_two_lines_are_similar(spark):
     draw = random.Random(5)
 
@@ -82,7 +95,10 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_very_long_lines_and_documents_are_read_whole(spark):
     line = prose(1, 80_000)
-    many = "\n".join(f"line{number % 20_000}" for number in range(40_000))
+    # Each numbered line is one edit from another, so they are all one group.
+    numbered = "\n".join(f"line{number % 20_000}" for number in range(40_000))
+    many = "\n".join(plain.sha256(b"%d" % (number % 20_000))[:20] for number in range(40_000))
     near_copy = f"one {edited(line, 1, edits=20)} more"
-    found = dedup_lines(frame(spark, DOCS, [(1, line), (2, near_copy), (3, many)]))
-    assert rows_of(found, "doc_id", "text") == [(1, line), (2, ""), (3, many[: len(many) // 2])]
+    found = dedup_lines(frame(spark, DOCS, [(1, line), (2, near_copy), (3, many), (4, numbered)]))
+    half = many[: len(many) // 2]
+    assert rows_of(found, "doc_id", "text") == [(1, line), (2, ""), (3, half), (4, "line0")]
