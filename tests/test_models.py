@@ -21,9 +21,9 @@ from evenkeel.plans.models import (
 )
 from evenkeel.sources.tables import load_table
 from evenkeel.sources.workspace import materialize
-from tests.llm.corpus import components
 from tests.support.compare import run_sql
 from tests.support.frames import DAY, frame, instant, rows_of
+from tests.support.graphs import components
 
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir"])
