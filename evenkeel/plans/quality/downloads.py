@@ -13,10 +13,16 @@ from evenkeel.operators.unions import stack
 from evenkeel.plans.rewards.history import filter_subnets, sampled_pages
 from evenkeel.plans.rewards.records import ARRIVAL, SLOT_DAY, SUBNET_DAY, parse_miners
 from evenkeel.plans.stake.records import EPOCHS, examine_records
-from evenkeel.sources.documents import explode_elements, is_valid_json, with_document, with_elements
+from evenkeel.sources.documents import (
+    explode_elements,
+    is_bare_array,
+    is_valid_json,
+    with_document,
+    with_elements,
+)
 from evenkeel.sources.pages import HTTP_THROTTLED, answered_body
 from evenkeel.sources.sinks import write_parquet
-from evenkeel.sources.snapshots import is_bare_array, with_snapshot_elements
+from evenkeel.sources.snapshots import with_snapshot_elements
 from evenkeel.sources.workspace import materialize
 
 
@@ -91,7 +97,7 @@ def snapshot_validation(shards: DataFrame) -> DataFrame:
 def fetch_completeness(miner_pages: DataFrame, price_pages: DataFrame) -> DataFrame:
     """For each paged fetch, whether every page up to the one that names no successor was read."""
     responses = stack("endpoint", miners=miner_pages, prices=price_pages)
-    parsed = with_document(responses, answered_body(), "struct<pagination: variant>")
+    parsed = with_document(responses, answered_body(), "pagination variant")
     classified = parsed.withColumns(
         {
             "readable": F.col("document").isNotNull() | is_valid_json(answered_body()),

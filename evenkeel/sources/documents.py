@@ -1,12 +1,20 @@
-"""Strict parsing of saved JSON documents.
+"""Strict parsing of saved JSON documents, in a single pass over each.
 
 Left to itself, Spark's parser accepts single quotes, ignores whatever follows the first value and
-keeps what it read before an error. Here a document counts only if all of it is valid JSON.
+keeps what it read before an error. Here a document counts only if all of it is valid JSON. It is
+pasted into a list, followed by a *seal*, and the parser finds the seal in second place only if the
+document is exactly one value. List and seal carry a random word, so no document can imitate them.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.functions.binding import bind
+from evenkeel.operators.filters import compute_once
+
+_WORD = f"seal_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,48 +22,40 @@ _STRICT = {
 }
 
 
-def sealed(body: Column) -> Column:
-    """The body, or null if it would spill over into an object that it is pasted into.
-
-    Whatever can follow a value inside an object is an error inside an array.
-    """
-    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, body)
-
-
-def _parse(body: Column, *fields: str) -> Column:
-    # The parser reaches "complete" only if the body is exactly one JSON value.
-    wrapped = F.concat(F.lit('{"document":'), sealed(body), F.lit(',"complete":true}'))
-    schema = ", ".join([*fields, "complete boolean", "rejected string"])
-    return F.from_json(wrapped, schema, _STRICT)
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key. Have variants keep its last value instead of failing."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _is_clean(parsed: Column) -> Column:
-    return parsed["complete"].isNotNull() & parsed["rejected"].isNull()
+def is_bare_array(body: Column) -> Column:
+    return _begins_with(body, "[")
 
 
 def is_valid_json(body: Column) -> Column:
     """Whether a text is one valid JSON value. Null is not."""
-    return _parse(body)["complete"].isNotNull()
-
+    # Any value fits a string, but an object's fields can be checked without being copied.
+    as_object, as_text = _parse_object(body), _parse(body, "string", f'"{_WORD}"')
+    return F.when(_begins_with(body, "{"), as_object.isNotNull()).otherwise(as_text.isNotNull())
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """JSON lets an object repeat a key. Have variants keep its last value instead of failing."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-
-def with_document(df: DataFrame, body: Column, schema: str) -> DataFrame:
-    """Add ``document``: the body parsed under a schema; null if it is invalid or does not fit."""
+def with_document(df: DataFrame, body: Column, *fields: str) -> DataFrame:
+    """Add ``document``: the body's declared ``fields``; null if it is invalid or does not fit."""
     allow_repeated_keys(df.sparkSession)
-    parsed = F.col("document")
-    return df.withColumn("document", _parse(body, f"document {schema}")).withColumn(
-        "document", F.when(_is_clean(parsed), parsed["document"])
-    )
+    return compute_once(df, document=_parse_object(body, *fields)["value"])
+
 
+def with_elements(df: DataFrame, body: Column, bare_arrays: bool = False) -> DataFrame:
+    """Add ``elements``: the body's ``data`` array as variants, or null if it has none.
 
-def with_elements(df: DataFrame, body: Column) -> DataFrame:
-    """Add ``elements``: the body's ``data`` array as variants, or null if it has none."""
-    parsed = with_document(df, body, "struct<data: array<variant>>")
-    return parsed.withColumn("elements", F.col("document.data")).drop("document")
+    With ``bare_arrays``, a body may also be that array itself. Of a repeated ``data`` key the last
+    counts, but a body has no elements if any of them holds something other than an array or null.
+    """
+    allow_repeated_keys(df.sparkSession)
+    elements = _parse_object(body, "data array<variant>")["value"]["data"]
+    if bare_arrays:
+        own = _parse(body, "array<variant>", f'["{_WORD}"]')["value"]
+        elements = F.when(is_bare_array(body), own).otherwise(elements)
+    return compute_once(df, elements=elements)
 
 
 def explode_elements(df: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -67,3 +67,25 @@ def explode_elements(df: DataFrame, keep_empty: bool = False) -> DataFrame:
     carried = [name for name in df.columns if name not in ("body", "elements")]
     records = df.select(*carried, explode("elements").alias("pos", "record"))
     return records.withColumn("pos", F.col("pos").cast("long"))
+
+
+def _begins_with(text: Column, character: str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(character)
+
+
+def _parse_object(body: Column, *fields: str) -> Column:
+    declared = ", ".join([*fields, f"{_WORD} string"])
+    return _parse(body, f"struct<{declared}>", f'{{"{_WORD}":"{_WORD}"}}')
+
+
+def _parse(body: Column, sql_type: str, seal: str) -> Column:
+    """A struct of the body's ``value``, or null. ``seal`` is JSON of the same type."""
+
+    def if_sealed(parsed: Column) -> Column:
+        value, second = (F.get(parsed[_WORD], place) for place in (0, 1))
+        is_sealed = parsed["rejected"].isNull() & second.cast("string").contains(_WORD)
+        return F.when(is_sealed, F.struct(value.alias("value")))
+
+    wrapped = F.concat(F.lit(f'{{"{_WORD}":['), body, F.lit(f",{seal}]}}"))
+    schema = f"{_WORD} array<{sql_type}>, rejected string"
+    return bind(F.from_json(wrapped, schema, _STRICT), if_sealed)

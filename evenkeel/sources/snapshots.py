@@ -23,7 +23,6 @@ from evenkeel.sources.documents import (
     allow_repeated_keys,
     explode_elements,
     is_valid_json,
-    sealed,
     with_elements,
 )
 from evenkeel.sources.files import Location
@@ -60,15 +59,9 @@ def _begins_with(text: Column, character: str) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
 
 
-def is_bare_array(body: Column) -> Column:
-    return _begins_with(body, "[")
-
-
 def with_snapshot_elements(shards: DataFrame) -> DataFrame:
     """Add ``elements``: the records of a document of either shape, or null if it has neither."""
-    body = F.col("body")
-    enveloped = F.concat(F.lit('{"data":'), sealed(body), F.lit("}"))
-    return with_elements(shards, F.when(is_bare_array(body), enveloped).otherwise(body))
+    return with_elements(shards, F.col("body"), bare_arrays=True)
 
 
 def snapshot_records(shards: DataFrame) -> DataFrame:
