@@ -9,10 +9,10 @@ from evenkeel.calendars import STAKE_CALENDAR, Calendar
 from evenkeel.cli.options import CommandGroup, calendar_options, option, path
 from evenkeel.constants import BLOCKING_SHARE
 from evenkeel.plans.overview.reports import average_gini
-from evenkeel.plans.stake import jobs, publishing
+from evenkeel.plans.stake import jobs, loading, publishing
 from evenkeel.plans.stake.records import parse_validators
 from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
-from evenkeel.sources.snapshots import SNAPSHOT_READERS, read_snapshot
+from evenkeel.sources.snapshots import SNAPSHOT_READERS, DamagedSnapshot, read_snapshot
 from evenkeel.sources.tables import read_entity_history, scan_parquet
 
 commands = CommandGroup()
@@ -48,6 +48,18 @@ def archive_snapshot(spark: SparkSession, args: Namespace) -> None:
     jobs.archive_snapshot(read_snapshot(spark, args.input, args.layout, as_text=True), args.output)
 
 
+@commands.command(
+    path("--input", "snapshot file of any size and layout, or a folder of them"),
+    path("--output", "table to overwrite"),
+)
+def load_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store every record of a snapshot file, or fail and store nothing if the file is damaged."""
+    try:
+        loading.load_snapshot_files(spark, args.input, args.output)
+    except DamagedSnapshot as refusal:
+        raise SystemExit(f"nothing was stored: {refusal}") from refusal
+
+
 @commands.command(*RECONSTRUCTION, path("--output", "table to overwrite"))
 def build_entity_history(spark: SparkSession, args: Namespace) -> None:
     """Reconstruct each entity's weekly number of validators from a snapshot."""

@@ -26,14 +26,6 @@ class Location:
             return set()
         return {entry.getPath().getName() for entry in self._system.listStatus(self._path)}
 
-    def head(self, size: int) -> bytes:
-        """The first ``size`` bytes of a file."""
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -2,63 +2,54 @@
 
 A document is ``{"data": [...]}`` or a bare array. Every reader returns one row per element of that
 array: the ``record``, and the ``shard_id`` and ``pos`` that say where it was found. The record is a
-variant, or with ``as_text`` one line of JSON in which every number and character is kept exactly.
+variant, or with ``as_text`` its source text on one line, in which every value keeps its spelling.
 """
 
-import json
 import logging
-import re
-import uuid
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import schemas
-from evenkeel.functions.json_values import is_object
-from evenkeel.functions.numbers import position_in_task
+from evenkeel.operators.filters import compute_once, known
 from evenkeel.sources.documents import (
     allow_repeated_keys,
     explode_elements,
     is_valid_json,
     with_elements,
 )
-from evenkeel.sources.files import Location
+from evenkeel.sources.json_files import JsonFiles, read_json_files, record_texts
 from evenkeel.sources.tables import scan_parquet
 
 log = logging.getLogger(__name__)
 
+RECORDS_KEY = "data"
 ARCHIVE_LINE = "shard_id bigint, pos bigint, record variant"
 
 _LINE_FORMAT = '{"shard_id":%s,"pos":%s,"record":%s}'
-_LINE_PATTERN = r'^\{"shard_id":(.*?),"pos":(.*?),"record":(.*)\}$'
-# Put after a piece of a large document to close its array.
-_END_OF_PIECE = "end of piece"
-# So much of a large document is looked at to see how its records begin.
-_PREVIEW_BYTES = 1 << 16
 
 
-@dataclass
+class DamagedSnapshot(ValueError):
+    """A snapshot file is not exactly one valid JSON value."""
+
+
+@dataclass(frozen=True)
 class Snapshot:
-    """A snapshot's records. Its broken documents are counted while a job first reads them."""
+    """A snapshot's records. Its broken documents may be counted while a job first reads them."""
 
     records: DataFrame
-    _documents: Observation | None = field(default=None, repr=False)
+    count_broken: Callable[[], int] = lambda: 0
 
     def report_broken(self) -> int:
         """Warn of the documents that were not valid JSON. Call it once the records are stored."""
-        broken = self._documents.get["broken"] if self._documents else 0
+        broken = self.count_broken()
         if broken:
             log.warning("%d snapshot documents are not valid JSON and gave no records", broken)
         return broken
 
 
-def _begins_with(text: Column, character: str) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
-
-
 def with_snapshot_elements(shards: DataFrame) -> DataFrame:
     """Add ``elements``: the records of a document of either shape, or null if it has neither."""
     return with_elements(shards, F.col("body"), bare_arrays=True)
@@ -73,12 +64,31 @@ def snapshot_of(shards: DataFrame, as_text: bool = False) -> Snapshot:
     """Like :func:`snapshot_records`, for a job that reports the broken documents."""
     shards, body, seen = shards.select("shard_id", "body"), F.col("body"), Observation()
     if as_text:
-        documents = shards.withColumn("elements", _element_texts(F.when(is_valid_json(body), body)))
+        checked = compute_once(shards, is_valid=is_valid_json(body))
+        texts = record_texts(F.when(F.col("is_valid"), body), RECORDS_KEY)
+        documents, is_broken = compute_once(checked, elements=texts), ~F.col("is_valid")
     else:
         documents = with_snapshot_elements(shards)
-    is_broken = F.col("elements").isNull() & ~is_valid_json(body)
+        is_broken = F.col("elements").isNull() & ~is_valid_json(body)
     observed = documents.observe(seen, F.count_if(is_broken).alias("broken"))
-    return Snapshot(explode_elements(observed), seen)
+    records = explode_elements(observed.select("shard_id", "elements"))
+    return Snapshot(records, lambda: seen.get["broken"])
+
+
+def snapshot_in(files: JsonFiles, as_text: bool = False) -> Snapshot:
+    """The records of the accepted files. A shard is a file, and its id a hash of the path."""
+    records = files.records.withColumnRenamed("file_id", "shard_id")
+    if not as_text:
+        allow_repeated_keys(records.sparkSession)
+        records = compute_once(records, record=F.parse_json("record"))
+    return Snapshot(records, known(files.verdicts, "fault").count)
+
+
+def require_accepted(files: JsonFiles) -> None:
+    """Raise :class:`DamagedSnapshot` for the first file that was refused."""
+    refused = known(files.verdicts, "fault").orderBy("path").first()
+    if refused:
+        raise DamagedSnapshot(f"{refused.path} {refused.fault}")
 
 
 def read_shard_table(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
@@ -87,47 +97,15 @@ def read_shard_table(spark: SparkSession, path: str, as_text: bool = False) -> S
 
 
 def read_shard_files(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
-    """Read one document per file. A shard's id is a hash of its file's path."""
-    files = spark.read.text(path, wholetext=True)
-    shard_id = F.xxhash64("_metadata.file_path").alias("shard_id")
-    return snapshot_of(files.select(shard_id, F.col("value").alias("body")), as_text)
+    """Read one document per file, each of any size and layout. A damaged file gives no records."""
+    return snapshot_in(read_json_files(spark, path, RECORDS_KEY), as_text)
 
 
-def read_large_document(
-    spark: SparkSession, path: str, as_text: bool = False, first_key: str = "index"
-) -> Snapshot:
-    """Read a single document of any size, with many tasks and little memory.
-
-    The file is cut wherever an object begins with ``first_key``, which cannot happen inside a JSON
-    string, and each piece is completed to a small document of its own. Indentation is taken from
-    the first records, and so is the key if none of them begins with that one. Records that begin
-    otherwise stay in the piece before them. If the file breaks off, or a nested object begins
-    alike, the job fails. The shards are the byte ranges that tasks read.
-    """
-    opening = _record_opening(spark, path, first_key)
-    pieces, piece = spark.read.text(path, lineSep=opening), F.col("value")
-    _require_one_ending(pieces)
-    reopened = F.when(_begins_with(piece, ":"), F.concat(F.lit(f"[{opening}"), piece))
-    # The parsers stop after one value, so the piece that ends the array ignores the added ending.
-    completed = F.concat(reopened.otherwise(piece), F.lit(f'"{_END_OF_PIECE}"]}}'))
-
-    record = F.col("record")
-    if as_text:
-        parsed, elements = _element_texts(completed), F.col("parsed")
-        is_own = record != f'"{_END_OF_PIECE}"'
-    else:
-        allow_repeated_keys(spark)
-        arrays = (F.try_variant_get("parsed", at, "array<variant>") for at in ("$", "$.data"))
-        parsed, elements = F.parse_json(completed), F.coalesce(*arrays)
-        is_own = is_object(record) | ~record.try_cast("string").eqNullSafe(_END_OF_PIECE)
-
-    shard_id = F.col("_metadata.file_block_start").alias("shard_id")
-    return Snapshot(
-        pieces.select(shard_id, parsed.alias("parsed"))
-        .select("shard_id", F.explode(elements).alias("record"))
-        .where(is_own)
-        .select("shard_id", position_in_task().alias("pos"), record)
-    )
+def read_large_document(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
+    """Like :func:`read_shard_files`, but a damaged file is an error."""
+    files = read_json_files(spark, path, RECORDS_KEY)
+    require_accepted(files)
+    return snapshot_in(files, as_text)
 
 
 def write_archive(texts: DataFrame, path: str) -> int:
@@ -140,11 +118,14 @@ def write_archive(texts: DataFrame, path: str) -> int:
 
 
 def read_archive(spark: SparkSession, path: str, as_text: bool = False) -> Snapshot:
+    """Read what :func:`write_archive` wrote."""
+    allow_repeated_keys(spark)
     if not as_text:
         return Snapshot(spark.read.schema(ARCHIVE_LINE).json(path, mode="FAILFAST"))
-    shard_id, pos, record = (F.regexp_extract("value", _LINE_PATTERN, part) for part in (1, 2, 3))
-    lines = spark.read.text(path).select(shard_id.try_cast("long"), pos.cast("long"), record)
-    return Snapshot(lines.toDF("shard_id", "pos", "record"))
+    lines = compute_once(spark.read.text(path), parts=F.split("value", "[:,]", 6))
+    shard_id, pos, rest = (F.col("parts")[place] for place in (1, 3, 5))
+    fields = shard_id.try_cast("long"), pos.cast("long"), F.left(rest, F.length(rest) - 1)
+    return Snapshot(lines.select(*fields).toDF("shard_id", "pos", "record"))
 
 
 SNAPSHOT_READERS = {
@@ -159,49 +140,3 @@ def read_snapshot(
     spark: SparkSession, path: str, layout: str = "table", as_text: bool = False
 ) -> Snapshot:
     return SNAPSHOT_READERS[layout](spark, path, as_text)
-
-
-def _record_opening(spark: SparkSession, path: str, first_key: str) -> str:
-    """The text from a record's brace through its first key, as this document spells it."""
-    first_file = min(spark.read.text(path).inputFiles(), default=None)
-    preview = Location(spark, unquote(first_file)).head(_PREVIEW_BYTES) if first_file else b""
-    named = rf'(\{{\s*"{re.escape(first_key)}")'
-    any_key = r'(?:^|"data"\s*:)\s*\[\s*(\{\s*"[A-Za-z_]\w*")'
-    for pattern in (named, any_key):
-        if found := re.search(pattern.encode(), preview):
-            return found[1].decode()
-    return f'{{"{first_key}"'
-
-
-def _require_one_ending(pieces: DataFrame) -> None:
-    """Every piece ends where a record would follow, but the last closes what the first opened."""
-    last_character = F.right(F.btrim("value", F.lit(" \t\r\n")), F.lit(1))
-    ends_once = F.count_if(last_character.isin("]", "}")) == 1
-    is_closed = F.bool_or(_begins_with(F.col("value"), "{")) == F.bool_or(last_character == "}")
-    files = pieces.groupBy("_metadata.file_path").agg((ends_once & is_closed).alias("whole"))
-    unfinished = files.where(~F.col("whole")).first()
-    if unfinished:
-        raise ValueError(f"{unfinished.file_path} breaks off, or is not a single document")
-
-
-def _element_texts(document: Column) -> Column:
-    """The elements of a valid document as JSON. Spark's own parsers would round long numbers."""
-    marker = uuid.uuid4().hex
-
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    @F.arrow_udf("array<string>")
-    def texts(documents: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_float=lambda spelling: marker + spelling)
-        encoder = json.JSONEncoder(separators=(",", ":"))
-        set_aside = re.compile(f'"{marker}([^"]*)"')
-
-        def elements(text: str | None) -> list[str] | None:
-            value = decoder.raw_decode(text.lstrip())[0] if text else None
-            array = value.get("data") if isinstance(value, dict) else value
-            if not isinstance(array, list):
-                return None
-            return [set_aside.sub(r"\1", encoder.encode(element)) for element in array]
-
-        return pa.array([elements(text.as_py()) for text in documents], pa.list_(pa.string()))
-
-    return texts(document)

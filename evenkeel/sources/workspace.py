@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,15 @@ from evenkeel.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for rows of up to megabytes. Spark reads thousands of rows at a time, but never
+# more than a row group, so small row groups bound a reader's memory.
+LARGE_ROWS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -54,16 +64,18 @@ class Stored:
         self._location.remove()
 
 
-def store(df: DataFrame) -> Stored:
+def store(df: DataFrame, options: Mapping[str, object] | None = None) -> Stored:
     """Like :func:`materialize`, for loops: the write counts the rows, and they can be freed."""
     written = Observation()
-    rows, location = _write_and_read(df.observe(written, F.count("*").alias("rows")))
+    rows, location = _write_and_read(df.observe(written, F.count("*").alias("rows")), options)
     return Stored(rows, written.get["rows"], location)
 
 
-def _write_and_read(df: DataFrame) -> tuple[DataFrame, Location]:
+def _write_and_read(
+    df: DataFrame, options: Mapping[str, object] | None = None
+) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     location = Location(spark, fresh_folder(spark, "intermediate"))
-    df.write.parquet(location.uri)
+    df.write.options(**options or {}).parquet(location.uri)
     location.remove_on_exit()
     return spark.read.schema(df.schema).parquet(location.uri), location

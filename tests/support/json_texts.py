@@ -4,7 +4,7 @@ import json
 import random
 
 # Strings that look like structure, end in backslashes or break lines for some readers.
-_STRINGS = ["", "data", "a,b", '"data":[', "]},{", "\\", '\\"', "é\n日本 👩", " \x85", "x:y"]
+_STRINGS = ["", "data", "a,b", '"data":[', "]},{", "\\", '\\"', "é\n日本 👩", "\u2028\x85", "x:y"]
 _SCALARS = [None, True, 0, -1.5, 2**64 - 1, *_STRINGS]
 _DAMAGE = [*'[]{},:"\\ x', "", "", ",,", "]}", ',"data":7', ',"x":[', "\n"]
 

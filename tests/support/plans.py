@@ -7,10 +7,31 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_ROW_METRICS = {"read": "Records Read", "shuffled": "Shuffle Records Written"}
+
 
 @contextmanager
 def recorded_steps(spark: SparkSession, folder: Path) -> Iterator[set[str]]:
     """Keep an event log in ``folder``. Afterwards, the set holds the names of all plan steps."""
+    steps: set[str] = set()
+    with _event_log(spark, folder):
+        yield steps
+    steps.update(_logged(folder, r'"nodeName":"(\w+)'))
+
+
+@contextmanager
+def counted_rows(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
+    """Keep an event log in ``folder``. Afterwards, the dict has the rows ``read`` and ``shuffled``."""
+    rows: dict[str, int] = {}
+    with _event_log(spark, folder):
+        yield rows
+    for name, metric in _ROW_METRICS.items():
+        rows[name] = sum(map(int, _logged(folder, rf'"{metric}":(\d+)')))
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    folder.mkdir(exist_ok=True)
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     place = "plans", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -18,13 +39,16 @@ def recorded_steps(spark: SparkSession, folder: Path) -> Iterator[set[str]]:
         *place, settings, context.hadoopConfiguration()
     )
     log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
     context.addSparkListener(log)
-    steps: set[str] = set()
     try:
-        yield steps
+        yield
     finally:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(log)
         log.stop()
+
+
+def _logged(folder: Path, pattern: str) -> Iterator[str]:
     for file in folder.rglob("events_*"):
-        steps.update(re.findall(r'"nodeName":"(\w+)', file.read_text(errors="replace")))
+        yield from re.findall(pattern, file.read_text(errors="replace"))

@@ -1,6 +1,7 @@
 """Strict parsing against Python's parser. The broken documents are made up for these tests."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ def numbered_elements(texts):
         members = document if isinstance(document, tuple) else ()
         return all(isinstance(value, list | None) for key, value in members if key == "data")
 
+    def as_variant(element):
+        """Variants hold UTF-8, in which half a surrogate pair becomes a question mark."""
+        return json.loads(json.dumps(element, ensure_ascii=False).encode(errors="replace"))
+
     return [
-        (number, pos, element)
+        (number, pos, as_variant(element))
         for number, text in enumerate(texts)
         for pos, element in enumerate(plain_elements(text))
         if fits(text)
@@ -66,4 +71,4 @@ def test_a_body_is_parsed_once(spark, sample_dir, capsys, table, job):
     job(load_table(spark, sample_dir, table)).explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json(") == 1
-    assert "json" not in plan.replace("from_json(", "").lower()
+    assert not re.search("json_array_length|lengthOfJsonArray|parseJson|get_json_object", plan)

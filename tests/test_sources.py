@@ -88,6 +88,20 @@ def test_snapshots_are_envelopes_or_bare_arrays(spark, tmp_path):
         snapshots.read_snapshot(spark, str(tmp_path), "other")
 
 
+@pytest.fixture
+def session(spark):
+    """A session that reads small files as it would read large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def task_count(records):
+    return records.select(F.spark_partition_id()).distinct().count()
+
+
 def mixed_records():
     records = [{"index": str(at), "note": 'é {"index": ]}', "validator": {}} for at in range(200)]
     return [None, {"flat": 1}, *records[:90], "text", [], {"a": 1, "index": 2}, *records[90:], 7]
@@ -103,9 +117,7 @@ def mixed_records():
     ],
     ids=["envelope", "compact array", "pretty-printed", "tabs and carriage returns"],
 )
-def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_path, text):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "701")
+def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(session, tmp_path, text):
     (tmp_path / "snapshot.json").write_text(text, encoding="utf-8")
     records, texts = (
         snapshots.read_snapshot(session, str(tmp_path), "document", as_text).records
@@ -114,18 +126,16 @@ def test_a_large_document_is_read_whole_and_in_order_by_many_tasks(spark, tmp_pa
     assert [json.loads(record) for *_, record in rows_of(texts)] == mixed_records()
     rows = rows_of(records.select("shard_id", "pos", F.to_json("record")))
     assert [json.loads(record) for *_, record in rows] == mixed_records()
-    assert len({shard_id for shard_id, *_ in rows}) > 10
+    assert task_count(records) > 10
 
 
-def test_a_large_document_is_split_whatever_key_its_records_begin_with(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "701")
+def test_a_large_document_is_split_whatever_key_its_records_begin_with(session, tmp_path):
     records = [{"balance": "1", "index": at, "validator": {"slashed": False}} for at in range(200)]
     path = tmp_path / "sorted keys 100%.json"
     path.write_text(json.dumps({"data": records}))
-    rows = rows_of(snapshots.read_snapshot(session, str(path), "document", as_text=True).records)
-    assert [json.loads(record) for *_, record in rows] == records
-    assert len({shard_id for shard_id, *_ in rows}) > 10
+    texts = snapshots.read_snapshot(session, str(path), "document", as_text=True).records
+    assert [json.loads(record) for *_, record in rows_of(texts)] == records
+    assert task_count(texts) > 10
 
 
 @pytest.mark.parametrize(
@@ -142,7 +152,7 @@ def test_a_large_document_is_split_whatever_key_its_records_begin_with(spark, tm
 )
 def test_a_large_document_that_breaks_off_is_an_error(spark, tmp_path, text):
     (tmp_path / "snapshot.json").write_text(text)
-    with pytest.raises(Exception, match="MALFORMED_RECORD|breaks off"):
+    with pytest.raises(snapshots.DamagedSnapshot, match="snapshot.json breaks off"):
         snapshots.read_snapshot(spark, str(tmp_path / "snapshot.json"), "document").records.count()
 
 

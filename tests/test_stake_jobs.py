@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -19,6 +20,7 @@ from evenkeel.plans.stake.upkeep import EntityHistoryTable, ValidatorTable
 from evenkeel.sources.snapshots import Snapshot, read_snapshot, snapshot_of, snapshot_records
 from tests.support.faults import data_files, stopped_while_publishing
 from tests.support.frames import frame, instant, rows_of, shards
+from tests.support.plans import recorded_steps
 
 # Its instants lie in epochs 306337, 307912 and 309487.
 THREE_WEEKS = Calendar.through(date(2024, 8, 24), date(2024, 9, 7))
@@ -143,6 +145,13 @@ def test_archive_keeps_values_that_spark_cannot_hold(spark, tmp_path, caplog):
     assert "1 snapshot documents are not valid JSON" in caplog.text
 
 
+def test_archiving_runs_no_python_and_no_shuffle(spark, sample_dir, tmp_path):
+    with recorded_steps(spark, tmp_path) as steps:
+        queries.snapshot_archive(spark, sample_dir).toArrow()
+    assert "Generate" in steps
+    assert not [step for step in steps if re.search("Python|Arrow|Pandas|Exchange", step)]
+
+
 def test_history_can_be_built_from_the_archive(spark, tmp_path):
     jobs.archive_snapshot(snapshot_of(shards(spark, RECORDS), as_text=True), str(tmp_path))
     validators = parse_validators(read_snapshot(spark, str(tmp_path), "archive").records)
