@@ -55,6 +55,10 @@ class BatchLog:
         """The rows of the batches before the latest or the next one, not yet reduced."""
         return self._scan(_folders(batch_id))
 
+    def folders_before(self, batch_id: int) -> list[str]:
+        """The paths of the folders that :meth:`before` reads."""
+        return [f"{self._root.uri}/{name}" for name in _folders(batch_id)]
+
     def read(self) -> DataFrame:
         """The reduced rows of all batches."""
         return self._reduce(self.before(self.batch_count()))
@@ -65,8 +69,10 @@ class BatchLog:
         return max((int(mark.removeprefix(_COUNT_PREFIX)) for mark in marks), default=0)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        ordered = rows.select(*self._schema.names).sortWithinPartitions(*self._order)
-        ordered.write.parquet((self._root / folder).uri, mode="overwrite")
+        self._save(rows.select(*self._schema.names), (self._root / folder).uri)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.sortWithinPartitions(*self._order).write.parquet(path, mode="overwrite")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

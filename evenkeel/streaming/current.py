@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from evenkeel import schemas
 from evenkeel.calendars import CLOCK
-from evenkeel.operators.joins import attach
 from evenkeel.operators.latest import first_per_key, highest_first
 from evenkeel.operators.shares import share_of_total
+from evenkeel.operators.unions import union_all
 from evenkeel.plans.rewards.feeds import READING_IDENTITY, SLOT, current_readings
 from evenkeel.plans.stake.history import is_active, owned
 from evenkeel.plans.stake.records import HOLDING
 from evenkeel.plans.stake.upkeep import VERSION
 from evenkeel.sources.batch_log import BatchLog
 from evenkeel.sources.files import Location
+from evenkeel.sources.keyed_files import KeyedLog, KeyLayout, look_up, write_keyed
 from evenkeel.sources.sinks import write_parquet
-from evenkeel.sources.tables import empty_table, scan_parquet
+from evenkeel.sources.tables import scan_parquet
 
 SLOT_FIELDS = ("hotkey", "coldkey", "stake", "incentive", "active")
 
 _INDEX = "validator_index"
 _COUNT = "validator_count"
+_SIGN = "sign"
 _COUNTS = schemas.columns(entity_id=schemas.STRING, validator_count=schemas.BIGINT)
 _STARTED = "_STARTED"
 
@@ -50,52 +51,61 @@ class LatestMinerState:
 class EntityCounts:
     """Each entity's number of validators active on a given day, fed by changed validator records.
 
-    The starting state is never rewritten. A batch stores its records, and by how much they change
-    the counts of the entities concerned.
+    The starting state is never rewritten. A batch stores its records, looks up what was known of
+    just those validators, and stores by how much it changes the counts of the entities concerned.
+    What it reads and writes therefore follows its own size, not the number of validators.
     """
 
     feed_schema = schemas.pick(schemas.VALIDATOR_UPDATES, _INDEX, *HOLDING, *VERSION)
 
-    def __init__(self, spark: SparkSession, path: str, active_on: date) -> None:
-        self._spark, self._epoch = spark, CLOCK.epoch_on(active_on)
+    def __init__(
+        self, spark: SparkSession, path: str, active_on: date, layout: KeyLayout = KeyLayout()
+    ) -> None:
+        self._spark, self._epoch, self._layout = spark, CLOCK.epoch_on(active_on), layout
         self._start = Location(spark, f"{path}/start")
-        self._records = BatchLog(spark, f"{path}/records", self.feed_schema, [_INDEX], _current)
+        self._records = KeyedLog(
+            spark, f"{path}/records", self.feed_schema, _INDEX, _current, layout
+        )
         self._changes = BatchLog(spark, f"{path}/counts", _COUNTS, ["entity_id"], _net_counts)
 
     def is_new(self) -> bool:
-        return not (self._start / _STARTED).exists() and not self._records.batch_count()
+        return not self._starting("records") and not self._records.batch_count()
 
     def start_from(self, validators: DataFrame) -> None:
         """Set the state that the first batch builds on."""
-        stored = write_parquet(validators.select(_INDEX, *HOLDING), (self._start / "records").uri)
+        records = validators.select(_INDEX, *HOLDING)
+        stored = write_keyed(records, (self._start / "records").uri, _INDEX, self._layout)
         write_parquet(_net_counts(self._votes(stored, 1)), (self._start / "counts").uri)
         (self._start / _STARTED).touch()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._records.append(_current(batch), batch_id)
-        known = self._starting("records", self.feed_schema).union(self._records.before(batch_id))
-        old = _current(attach(known, arrived.select(_INDEX), [_INDEX], "semi"))
-        new = _current(old.unionByName(arrived))
-        self._changes.append(_net_counts(self._votes(new, 1).union(self._votes(old, -1))), batch_id)
+        known = [*self._starting("records"), *self._records.folders_before(batch_id)]
+        old = look_up(arrived.select(_INDEX), known, self.feed_schema)
+        # A stored record competes for both moments, and an arrived one only for the later.
+        before_and_after = old.withColumn(_SIGN, F.explode(F.lit([-1, 1])))
+        rivals = before_and_after.unionByName(arrived.withColumn(_SIGN, F.lit(1)))
+        changes = _net_counts(self._votes(_current(rivals, _SIGN), F.col(_SIGN)))
+        self._changes.append(changes, batch_id)
 
     def read(self) -> DataFrame:
-        counts = _net_counts(self._starting("counts", _COUNTS).union(self._changes.read()))
+        starting = (scan_parquet(self._spark, path, _COUNTS) for path in self._starting("counts"))
+        counts = _net_counts(union_all(*starting, self._changes.read()))
         return share_of_total(counts, _COUNT, []).drop("total")
 
-    def _starting(self, name: str, schema: StructType) -> DataFrame:
-        if not (self._start / _STARTED).exists():
-            return empty_table(self._spark, schema)
-        return scan_parquet(self._spark, (self._start / name).uri, schema)
+    def _starting(self, name: str) -> list[str]:
+        """The folder with this part of the starting state, if a complete one was set."""
+        return [(self._start / name).uri] if (self._start / _STARTED).exists() else []
 
-    def _votes(self, validators: DataFrame, sign: int) -> DataFrame:
+    def _votes(self, validators: DataFrame, sign: Column | int) -> DataFrame:
         active = owned(validators).where(is_active(self._epoch))
         return active.select("entity_id", F.lit(sign).alias(_COUNT))
 
 
-def _current(records: DataFrame) -> DataFrame:
+def _current(records: DataFrame, *by: str) -> DataFrame:
     """Each validator's winning update, or without any its starting record."""
     order = [F.isnull("update_id"), highest_first("seen_epoch"), "update_id"]
-    return first_per_key(records, [_INDEX], order)
+    return first_per_key(records, [_INDEX, *by], order)
 
 
 def _net_counts(counts: DataFrame) -> DataFrame:
