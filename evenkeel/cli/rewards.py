@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel import schemas
 from evenkeel.calendars import REWARD_CALENDAR, REWARD_CALENDAR_END, Calendar
-from evenkeel.cli.options import RESULT, ROWS, CommandGroup, calendar_options, deliver, option, path
-from evenkeel.constants import DAILY_BUDGET, DEFAULT_SUBNETS, GINI_EPSILON
+from evenkeel.cli.options import (
+    RESULT,
+    ROWS,
+    CommandGroup,
+    calendar_options,
+    day,
+    deliver,
+    option,
+    path,
+)
+from evenkeel.constants import DAILY_BUDGET, DEFAULT_SUBNETS, GINI_EPSILON, PRICES_BEGIN
 from evenkeel.operators.unions import union_all
+from evenkeel.plans.overview import effects
 from evenkeel.plans.overview.reports import average_gini
 from evenkeel.plans.quality import downloads
-from evenkeel.plans.rewards import emission, history, inequality, jobs, records, upkeep
+from evenkeel.plans.rewards import emission, history, inequality, jobs, ownership, records, upkeep
 from evenkeel.sources.pages import PAGE_READERS, read_miner_pages, read_price_pages
 from evenkeel.sources.partitioned import PartitionedTable
 from evenkeel.sources.tables import read_miner_history, scan_parquet, subnet_list
@@ -91,6 +101,15 @@ def reprice_miner_history(spark: SparkSession, args: Namespace) -> None:
     upkeep.reprice_history(_stored_history(spark, args), prices)
 
 
+@commands.command(MINER_PAGES, LAYOUT, path("--observations", "stored miner feed"), *STORED)
+def backfill_owners(spark: SparkSession, args: Namespace) -> None:
+    """Add to every row of a stored miner history the owner that its hotkey was seen with."""
+    pages = read_miner_pages(spark, args.miner_pages, args.layout)
+    observations = scan_parquet(spark, args.observations, schemas.MINER_OBSERVATIONS)
+    owners = ownership.daily_owners(pages, observations)
+    ownership.backfill_owners(_stored_history(spark, args), owners)
+
+
 @commands.command(PRICE_PAGES, LAYOUT, OUTPUT)
 def build_prices(spark: SparkSession, args: Namespace) -> None:
     """Build the table of one price per date and subnet."""
@@ -179,3 +198,16 @@ def reward_report(spark: SparkSession, args: Namespace) -> None:
     inputs = _collected(spark, args)
     report = jobs.reward_report(*inputs, args.output_dir, calendar_of(args), args.budget)
     report.orderBy("date").show(args.rows)
+
+
+@commands.command(
+    HISTORY,
+    path("--validators", "validator table, whose stake concentration is the control"),
+    day("--event", "first date on which the event has effect", PRICES_BEGIN),
+    *RESULT,
+)
+def event_study(spark: SparkSession, args: Namespace) -> None:
+    """Estimate date by date how far an event moved the subnets' reward concentration."""
+    validators = scan_parquet(spark, args.validators, schemas.VALIDATORS)
+    study = effects.event_study(read_miner_history(spark, args.input), validators, args.event)
+    deliver(study.orderBy("date"), args)

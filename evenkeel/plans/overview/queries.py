@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.plans.overview import reports
+from evenkeel.plans.overview import effects, reports
 from evenkeel.sources.tables import load_table
 
 
@@ -20,6 +20,13 @@ def reward_stake_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pricing_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how the start of subnet prices moved reward concentration, against stake's."""
+    return effects.event_study(
+        load_table(spark, data_dir, "miner_history"), load_table(spark, data_dir, "validators")
+    )
+
+
 def signed_balance_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the concentration of customer balances in each market segment."""
     customers = load_table(spark, data_dir, "customer").withColumnRenamed("c_mktsegment", "segment")

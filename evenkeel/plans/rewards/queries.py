@@ -15,6 +15,7 @@ from evenkeel.plans.rewards import (
     jobs,
     miners,
     owners,
+    ownership,
     prices,
     records,
     subnets,
@@ -83,6 +84,14 @@ def miner_history_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def miner_history_owner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each row's owner to a copy of the stored history."""
+    table = upkeep.history_table(spark, fresh_folder(spark, "miner_history"))
+    table.overwrite(load_table(spark, data_dir, "miner_history"))
+    sources = (load_table(spark, data_dir, name) for name in ("miner_pages", "miner_observations"))
+    return ownership.backfill_owners(table, ownership.daily_owners(*sources))
+
+
 def miner_history_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per miner and date of the overlapping collection runs."""
     stored = load_table(spark, data_dir, "miner_history")

@@ -10,8 +10,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from evenkeel import schemas
 from evenkeel.sources.files import Location
 from evenkeel.sources.tables import empty_table, scan_parquet
 
@@ -56,6 +57,11 @@ class PartitionedTable:
         """A table with the same key that is kept inside this one, hidden from its readers."""
         return PartitionedTable(self.spark, (self._root / f"_{name}").uri, schema, self.key)
 
+    def widened(self, **columns: DataType) -> "PartitionedTable":
+        """The same table with further columns, which are null in the rows stored without them."""
+        schema = schemas.columns(self.schema, **columns)
+        return PartitionedTable(self.spark, self._root.uri, schema, *self._levels)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the files of the others."""
         return self._scan(self._stored_folders(partitions))

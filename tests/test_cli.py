@@ -54,6 +54,10 @@ COMMAND_LINES = {
     f"upsert-validators {IN_PLACE} --input {UPDATES}": "validators_upsert",
     f"refresh-gini-series --input {HISTORY} {IN_PLACE}"
     " --observations {data}/miner_observations.parquet": "incentive_gini_refresh",
+    f"backfill-owners {MINERS} {IN_PLACE} --start-from {HISTORY}"
+    " --observations {data}/miner_observations.parquet": "miner_history_owner_backfill",
+    f"event-study --input {HISTORY} {OUTPUT}"
+    " --validators {data}/validators.parquet": "pricing_effect_study",
 }
 AUDIT_COLUMNS = {"origin", "repriced"}
 
@@ -126,6 +130,28 @@ def test_from_a_snapshot_file_to_the_daily_csv(run, tmp_path, capsys):
     assert capsys.readouterr().out.count("0.2500") == 2
 
 
+def test_a_damaged_snapshot_file_leaves_the_loaded_table_alone(spark, run, tmp_path):
+    # Made-up records: a valid one with a nested index, one without an owner, and two invalid ones.
+    whole = (
+        '{"data":[{"index":"7","validator":{"index":0,"exit_epoch":9}},'
+        '{"withdrawal_credentials":null},{"index":8,"exit_epoch":null},3],"meta":{"a":1}}'
+    )
+    line, file = f"load-snapshot --input {{out}}/snapshot.json {OUTPUT}", tmp_path / "snapshot.json"
+    file.write_text(whole)
+    run(line, tmp_path)
+    file.write_text(whole[:-1])
+    with pytest.raises(SystemExit, match="nothing was stored: .*snapshot.json breaks off"):
+        run(line, tmp_path)
+
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert rows_of(stored, "pos", "valid", "validator_index", "entity_id", "exit_epoch") == [
+        (0, True, 7, "unknown", 9),
+        (1, True, None, None, 2**64 - 1),
+        (2, False, None, None, None),
+        (3, False, None, None, None),
+    ]
+
+
 def test_a_damaged_snapshot_is_not_published_and_a_stop_keeps_the_old_rows(spark, run, tmp_path):
     line = f"publish-snapshot {SNAPSHOT} {IN_PLACE} --start-from {{data}}/entity_history.parquet"
     with pytest.raises(SystemExit, match="nothing was published"):

@@ -8,9 +8,10 @@ from pytest import approx
 from evenkeel import schemas
 from evenkeel.calendars import Calendar
 from evenkeel.constants import NEVER_EPOCH as NEVER
+from evenkeel.plans.overview.effects import event_study
 from evenkeel.plans.quality import downloads, histories
 from evenkeel.plans.rewards import emission, inequality, jobs, owners, prices
-from evenkeel.plans.stake import entities, flows, revisions
+from evenkeel.plans.stake import entities, flows, publishing, revisions
 from tests.support.frames import DAY, frame, instant, page_body, responses, rows_of, shards
 
 # Their instants lie in epochs 306337 and 307912.
@@ -177,3 +178,75 @@ def test_miner_record_quarantine(spark):
         (2, 2, "hotkey", True, False),
         (3, 2, "emission", False, False),
     ]
+
+
+def test_event_study(spark):
+    earlier, last, after = (FIRST.date() + timedelta(weeks=weeks) for weeks in (-1, 0, 1))
+    # Two miners with the incentives 1 and x have a Gini of (x - 1) / (2 x + 2).
+    larger = {
+        (1, earlier): 1.0,
+        (1, last): 3.0,
+        (1, after): 7.0,
+        (2, last): 1.0,
+        (2, after): 1.0,
+        (3, last): 9.0,
+        (4, after): 9.0,
+    }
+    rows = [(*point, incentive) for point, x in larger.items() for incentive in (1.0, x)]
+    # The stake Gini is 0 on the first date, and 0.25 from the second on.
+    stake = validators(spark, ("a", 0, NEVER), ("b", 0, NEVER), *[("a", 306337, NEVER)] * 2)
+    found = event_study(history(spark, "netuid date incentive", *rows), stake, event=after)
+    assert rows_of(found) == [
+        (earlier, "pre", 1, near(-1 / 8), near(-1 / 8), near(0), None),
+        (last, "pre", 2, near(1 / 16), near(1 / 16), near(0), near(0)),
+        (after, "post", 2, near(1 / 8), near(1 / 16), near(1 / 16), near(1 / 16)),
+    ]
+
+
+def test_validator_versions(spark):
+    seen = [(0, "a", 5, 1), (0, "x", 7, 3), (0, "b", 7, 2), (0, "a", 9, 0), (1, None, 6, 4)]
+    epochs = {"activation_epoch": Decimal(0), "exit_epoch": Decimal(NEVER)}
+    names = "validator_index entity_id seen_epoch update_id"
+    updates = table(spark, schemas.VALIDATOR_UPDATES, names, [*seen, (1, None, 8, 5)], **epochs)
+    found = revisions.validator_versions(validators(spark, ("a", 0, NEVER)), updates)
+    columns = "validator_index version from_epoch to_epoch entity_id entity_changed"
+    assert rows_of(found, *columns.split()) == [
+        (0, 1, None, 7, "a", False),
+        (0, 2, 7, 9, "b", True),
+        (0, 3, 9, None, "a", True),
+        (1, 1, 6, None, None, False),
+    ]
+
+
+def test_gini_change_drivers(spark):
+    later = SECOND + timedelta(weeks=1)
+    counts = {FIRST: {"a": 1, "b": 1, "gone": 4}, later: {"a": 1, "b": 3, "new": 2}}
+    rows = [(who, count, week) for week, held in counts.items() for who, count in held.items()]
+    found = entities.stake_gini_change_drivers(frame(spark, schemas.ENTITY_HISTORY, rows))
+    ginis_and_effects = map(near, (1 / 3, 2 / 9, -1 / 3, 1 / 4, 2 / 9 - 1 / 4))
+    assert rows_of(found) == [(later, FIRST, 2, 1, 1, *ginis_and_effects)]
+
+
+def test_consolidation_breaks_ties_column_by_column(spark, tmp_path):
+    rivals = {
+        None: [(0, "a", 0.0, True), (None, "z", 9.0, False)],
+        1: [(5, "a", 0.0, True), (5, "Z", 9.0, False), (5, None, 9.0, False)],
+        2: [(5, "a", float("nan"), True), (5, "a", float("inf"), False)],
+        3: [(5, "a", -1.0, True), (5, "a", -1.0, False), (5, "a", None, False)],
+    }
+    rows = [(uid, *row) for uid, own in rivals.items() for row in reversed(own)]
+    stored = history(spark, "uid block hotkey stake_tao_value active", *rows)
+    kept = jobs.consolidate_history(stored, str(tmp_path))
+    assert rows_of(kept, "uid", "active", "source_rows") == [
+        (uid, True, len(own)) for uid, own in rivals.items()
+    ]
+
+
+def test_publish_gate_counts(spark, tmp_path):
+    held = [{"withdrawal_credentials": who, "activation_epoch": 0} for who in ("a", "a", "b", None)]
+    documents = shards(spark, {"data": held}, [7, {"exit_epoch": "soon"}], {"code": 500}, "[{}] x")
+    published = publishing.PublishedHistory(spark, str(tmp_path))
+    published.publish(holdings(spark))
+    for policy, outcome in (("stop", (False, 8, 4, 20)), ("skip", (True, 4, 2, 6))):
+        found = publishing.publish_snapshot(documents, published, policy, TWO_WEEKS)
+        assert rows_of(found) == [(policy, 4, 1, 4, 2, *outcome)]
