@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import bpe, mixing, token_store, vector_search
+from evenkeel.llm import bpe, filter_audit, lexical_search, mixing, token_store, vector_search
 from evenkeel.llm.classifiers import Classifier, with_score
 from evenkeel.llm.exact_dedup import exact_duplicates
+from evenkeel.llm.html_extraction import extract_main_text, train_block_labeller
 from evenkeel.llm.line_dedup import dedup_lines
 from evenkeel.llm.quality import SubwordModel, train_quality_model
+from evenkeel.llm.rows import text_of
 from evenkeel.llm.simhash import near_duplicates
 from evenkeel.llm.toxicity import train_toxicity_model
 from evenkeel.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -35,6 +37,7 @@ END_ID = 2
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+SEARCH_RESULTS = 10
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,31 @@ def token_store_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages, train_block_labeller(pages)).drop("html")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, and so may have leaked it."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark")
+    matches = lexical_search.search(index, items, SEARCH_RESULTS, id_column="item_id")
+    return matches.withColumnRenamed("query_id", "item_id")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes in every order, and what good it costs."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    failures = filter_audit.filter_failures(docs, part=text_of("source"))
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    losses = {f"{name}_lost": F.col(name) for name in marks}
+    marked = filter_audit.with_marks(failures, labels, **marks)
+    return filter_audit.audit_orders(marked, losses=losses)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that it was stored with, since a corpus may carry any metadata."""
     return spark.read.parquet(table_path(data_dir, name))
