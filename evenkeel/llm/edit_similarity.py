@@ -17,13 +17,16 @@ from evenkeel.operators.filters import compute_once
 _PIECE_WORDS = (8, 256)
 
 
+def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
+    return F.floor(F.greatest(length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The ``a`` and ``b`` of the rows whose ``text_a`` and ``text_b`` are similar enough.
 
     Similarity is one minus the Levenshtein distance over the longer length, in characters.
     """
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int").alias("allowed")
+    allowed = allowed_edits(F.length("text_a"), F.length("text_b"), min_similarity).alias("allowed")
     words = F.split("text_a", " ").alias("left"), F.split("text_b", " ").alias("right")
     # The distance is at least the difference of the lengths.
     possible = pairs.where(F.abs(F.length("text_a") - F.length("text_b")) <= allowed)

@@ -24,11 +24,6 @@ _COUNTED_PER_BUCKET = 32
 _MAX_TABLES = 1 << 14
 
 
-def pigeonhole_masks(bits: Sequence[int], radius: int) -> list[int]:
-    """``radius + 1`` disjoint blocks: one of them must be free of differences."""
-    return [sum(1 << bit for bit in bits[block :: radius + 1]) for block in range(radius + 1)]
-
-
 def covering_masks(bits: Sequence[int], radius: int) -> list[int]:
     """The covering family of Pagh (2016), whose masks each hold over half of the bits.
 

@@ -1,51 +1,63 @@
 """Remove repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
-A line is normalised to its words: the runs of letters, marks and digits, in lower case. Two lines
-are linked if they are candidates and their normalised texts are similar by edit distance. Of each
-connected group only the first occurrence stays, by id and then by line number.
-
-Two searches give the candidates. A line's fingerprint is the SimHash of its distinct words, and a
-join on pigeonhole blocks finds all that differ in few bits. One changed word often moves more bits
-than that, so lines that share a MinHash band of their character n-grams are candidates too.
+Two lines are *candidates* if their SimHash fingerprints agree on a pigeonhole block and their
+summaries differ in few bits (see ``line_fingerprints``). Candidates are linked if their normalised
+texts are similar by edit distance. Of each connected group only the first occurrence stays, by id
+and then by line number. Whether two lines are linked depends on those two alone.
 
 Equal lines are merged first and enter the search as one *variant*. Texts are fetched only for the
-variants that have a candidate.
+variants that share a block, and are joined to a pair only once its bits have passed.
 """
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.bloom import BloomFilter
-from evenkeel.llm.edit_similarity import similar_pairs
-from evenkeel.llm.hamming import BUCKET_SIZE, buckets, pigeonhole_masks
-from evenkeel.llm.minhash import band_keys
+from evenkeel.llm.edit_similarity import allowed_edits, similar_pairs
+from evenkeel.llm.line_fingerprints import bits_apart, line_blocks, line_summaries, words_of
 from evenkeel.llm.rows import identity_of, pack, unpack
-from evenkeel.operators.components import connected_components, link_through, with_component
-from evenkeel.operators.filters import compute_once
+from evenkeel.operators.components import connected_components, with_component
+from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
-from evenkeel.sources.workspace import Stored, materialize, store
+from evenkeel.sources.workspace import Stored, store
+
+# A dictionary cannot shorten hashes.
+_HASHES = {"parquet.enable.dictionary": False}
+
+
+@dataclass(frozen=True)
+class LineSettings:
+    """Shorter blocks and a larger distance find more pairs, and have more of them verified.
 
-MAX_DISTANCE = 3
-MIN_SIMILARITY = 0.8
+    Lines that differ in a fifth of their words lie about 52 of 256 bits apart, and lines that share
+    half about 85. ``tile_lines`` only splits the work on a crowded block, and changes no result.
+    """
+
+    min_similarity: float = 0.8
+    block_words: int = 4
+    summary_bits: int = 256
+    max_distance: int = 60
+    tile_lines: int = 1024
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-# A long as four 16-bit counters. The lead of one side in a vote of n distinct words is about the
-# square root of n, so it fits for lines of millions of them.
-_LANES = 0x0001_0001_0001_0001
-# Unconnected groups that share a fingerprint or a band are paired up in this many tiles.
-_TILES = 16
-_VARIANT_PAIR = ["variant_a", "variant_b"]
+    def __post_init__(self) -> None:
+        if not 1 <= self.block_words <= 8 or self.summary_bits < 64 or self.summary_bits % 64:
+            raise ValueError("a block takes 1 to 8 words, and a summary a multiple of 64 bits")
+
+    def are_close(self, line: Column, other: Column) -> Column:
+        """Whether the lengths and summaries of two lines let them be similar."""
+        lengths = line["length"], other["length"]
+        fits = F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths, self.min_similarity)
+        distance = bits_apart(line["summary"], other["summary"], self.summary_bits // 64)
+        return fits & (distance <= self.max_distance)
 
 
 def dedup_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_distance: int = MAX_DISTANCE,
-    min_similarity: float = MIN_SIMILARITY,
-    bucket_size: int = BUCKET_SIZE,
+    settings: LineSettings = LineSettings(),
 ) -> DataFrame:
     """Every row, with the repeated lines taken out of its text.
 
@@ -54,189 +66,145 @@ def dedup_lines(
     stays null and has no lines, and a text that loses every line becomes empty. Null ids come
     last. Rows with the same id and text are one document listed twice, and get the same result.
     An empty table gives an empty result.
+
+    A line of one block or less goes only if its words repeat exactly. Very long lines and texts are
+    read whole. Long candidates that are not similar, such as the same words in another order, take
+    time in proportion to the product of their lengths.
     """
     document = identity_of(id_column, text_column)
     corpus = docs.select(document.alias("document"), F.col(text_column).alias("text"))
 
-    occurrences = materialize(line_fingerprints(_lines(corpus)))
+    blocks = store(line_blocks(_lines(corpus), settings.block_words), _HASHES)
+    occurrences = known(blocks.rows, "place").select("place", "variant")
     summary = F.min("place").alias("first"), F.count("*").alias("count")
-    variants = materialize(occurrences.groupBy("variant", "fingerprint").agg(*summary))
-    repeats = attach(occurrences, variants.where(F.col("count") > 1), ["variant", "fingerprint"])
+    variants = store(occurrences.groupBy("variant").agg(*summary), _HASHES)
+    repeats = attach(occurrences, variants.rows.where(F.col("count") > 1), ["variant"])
     exact = store(repeats.where(F.col("place") != F.col("first")).select("place"))
-    bands = _shared_bands(corpus, exact, min_similarity)
-    fuzzy = _later_variants(corpus, variants, bands, max_distance, min_similarity, bucket_size)
-
-    removals = (
-        exact.rows.union(fuzzy)
+    sharers = _sharers(blocks.rows)
+    blocks.discard()
+
+    texts = _fetch_texts(corpus, variants.rows.join(sharers.rows, "variant", "left_semi"))
+    variants.discard()
+    fuzzy = _later_variants(sharers.rows, texts.rows, settings)
+    removals = store(
+        exact.rows.union(fuzzy.rows)
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.sort_array(F.collect_set("place.pos")).alias("removed_lines"))
     )
-    return _without_lines(pack(docs, document=document), removals, text_column)
-
-
-def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """The ``variant`` hash and the ``fingerprint`` of each ``place`` whose ``text`` has a word."""
-    hashed = compute_once(lines, hashes=_hashes(_words("text")))
-    keyed = hashed.select(
-        "place.document.*", "place.pos", F.xxhash64("hashes").alias("variant"), "hashes"
-    )
-    keys = keyed.columns[:-1]
-    words = keyed.select(*keys, F.explode(F.array_distinct("hashes")).alias("hash"))
-
-    def majority(shift: int) -> Column:
-        """Four bits of the fingerprint. Each word votes plus or minus one in each lane of a sum."""
-        lead = F.sum(2 * F.shiftright("hash", shift).bitwiseAND(_LANES) - _LANES)
-        is_ahead = F.shiftright(lead + (2**14 - 1) * _LANES, 14).bitwiseAND(_LANES)
-        return F.shiftleft(is_ahead, shift)
-
-    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(16)))
-    place = F.struct(F.struct(*keys[:-2]).alias("document"), "pos").alias("place")
-    voted = words.groupBy(keys).agg(fingerprint.alias("fingerprint"))
-    return voted.select(place, "variant", "fingerprint")
-
-
-def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Each pair ``low < high`` of distinct fingerprints that differ in few enough bits."""
-    blocks = buckets(fingerprints, pigeonhole_masks, max_distance, bucket_size)
-    low, high = F.col("low"), F.col("high")
-    return (
-        blocks.toDF("bucket", "low")
-        .join(blocks.toDF("bucket", "high"), "bucket")
-        .where((low < high) & (F.bit_count(low.bitwiseXOR(high)) <= max_distance))
-        .select(low, high)
-        .distinct()
-    )
+    _discard(exact, sharers, texts, fuzzy)
+    return _without_lines(pack(docs, document=document), removals.rows, text_column)
 
 
 def _lines(corpus: DataFrame) -> DataFrame:
-    lines = corpus.select("document", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    named = compute_once(corpus, document=F.col("document"))
+    lines = named.select("document", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
     return lines.select(F.struct("document", "pos").alias("place"), "text")
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+def _discard(*tables: Stored) -> None:
+    for table in tables:
+        table.discard()
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _sharers(blocks: DataFrame) -> Stored:
+    """Each ``variant`` with every ``block`` that it has in common with another."""
+    varies = (F.min("variant") < F.max("variant")).alias("varies")
+    shared = store(blocks.groupBy("block").agg(varies).where("varies").select("block"))
+    likely, _ = BloomFilter.of(shared, "block").split(blocks.select("block", "variant"), "block")
+    sharers = store(attach(likely, shared.rows, ["block"]).distinct(), _HASHES)
+    shared.discard()
+    return sharers
 
 
-def _later_variants(
-    corpus: DataFrame,
-    variants: DataFrame,
-    bands: DataFrame,
-    max_distance: int,
-    min_similarity: float,
-    bucket_size: int,
-) -> DataFrame:
+def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> Stored:
+    """The first ``place`` and the normalised ``text`` of each ``variant``."""
+    wanted = store(variants.select(F.col("first").alias("place"), "variant"))
+    documents, _ = BloomFilter.of(wanted, "place.document").split(corpus, "document")
+    suspects, _ = BloomFilter.of(wanted, "place").split(_lines(documents), "place")
+    found = suspects.dropDuplicates(["place"]).join(wanted.rows, "place")
+    texts = store(found.withColumn("text", F.array_join(words_of("text"), " ")))
+    wanted.discard()
+    return texts
+
+
+def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings) -> Stored:
     """The first ``place`` of every variant that is connected to an earlier variant.
 
-    A first round tries a few partners for each variant, which already connects most of a large
-    group. A second tries every candidate pair that is still unconnected, so no link is lost.
+    A first pass tries one partner per block, which already connects most of a large group. A second
+    tries every candidate pair that is still unconnected, so no link is lost.
     """
-    prints = materialize(variants.groupBy("fingerprint").count())
-    close = materialize(close_fingerprints(prints, max_distance, bucket_size))
-    shared = prints.where(F.col("count") > 1).select("fingerprint")
-    involved = close.select(F.explode(F.array("low", "high")).alias("fingerprint")).union(shared)
-    by_fingerprint = variants.join(involved.distinct(), "fingerprint", "left_semi")
-    by_band = variants.join(bands.select("variant").distinct(), "variant", "left_semi")
-    texts = _fetch_texts(corpus, by_fingerprint.unionByName(by_band).distinct())
-
-    def connect(text_pairs: DataFrame, variant_pairs: DataFrame, members: DataFrame) -> DataFrame:
+
+    def links(pairs: DataFrame) -> DataFrame:
+        # A pair is small but costly to verify, so pairs are spread by their number, not their size.
+        pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "a", "b")
         for end in ("a", "b"):
-            own = members.toDF(f"variant_{end}", end, f"text_{end}")
-            variant_pairs = attach(variant_pairs, own, [f"variant_{end}"])
-        columns = "a", "b", "text_a", "text_b"
-        pairs = text_pairs.select(*columns).union(variant_pairs.select(*columns))
-        return connected_components(similar_pairs(pairs, min_similarity))
-
-    tried = materialize(link_through(bands, "variant", "band").distinct().toDF(*_VARIANT_PAIR))
-    first = connect(_likely_pairs(texts, close), tried, texts.select("variant", "place", "text"))
-    grouped = materialize(with_component(texts, "place", first, "group"))
-    candidates = close.union(shared.select("fingerprint", "fingerprint"))
-    untried = _open_band_pairs(grouped, bands).join(tried, _VARIANT_PAIR, "left_anti")
-    members = grouped.select("variant", "group", "text")
-    second = connect(_open_pairs(grouped, candidates), untried, members)
-
-    joined_first = grouped.where(F.col("place") != F.col("group")).select("place")
-    return joined_first.union(second.where(F.col("node") != F.col("component")).select("node"))
-
-
-def _shared_bands(corpus: DataFrame, repeats: Stored, min_similarity: float) -> DataFrame:
-    """Each ``variant`` with every ``band`` that it may have in common with another."""
-    suspects, clear = BloomFilter.of(repeats, "place").split(_lines(corpus), "place")
-    firsts = clear.unionByName(suspects.join(repeats.rows, "place", "left_anti"))
-    lines = compute_once(firsts.select("text"), words=_words("text")).where(F.size("words") > 0)
-    variant, text = F.xxhash64(_hashes(F.col("words"))), F.array_join("words", " ")
-    texts = compute_once(lines, variant=variant, text=text)
-    keys = store(band_keys(texts, "variant", min_similarity))
-
-    # Nearly all bands have one member, so combining before the shuffle would gain nothing.
-    sizes = keys.rows.select("band").repartition("band").groupBy("band").count()
-    shared = store(sizes.where(F.col("count") > 1).select("band"))
-    likely, _ = BloomFilter.of(shared, "band").split(keys.rows, "band")
-    bands = materialize(attach(likely, shared.rows, ["band"]).distinct())
-    keys.discard()
-    return bands
-
-
-def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> DataFrame:
-    """The ``place``, ``variant``, ``fingerprint`` and normalised ``text`` of these variants."""
-    wanted = store(variants.select(F.col("first").alias("place"), "variant", "fingerprint"))
-    documents, _ = BloomFilter.of(wanted, "place.document").split(corpus, "document")
-    suspects, _ = BloomFilter.of(wanted, "place").split(_lines(documents), "place")
-    found = suspects.dropDuplicates(["place"]).join(wanted.rows, "place")
-    return materialize(found.withColumn("text", F.array_join(_words("text"), " ")))
+            pairs = attach(pairs, texts.select("variant", "text").toDF(end, f"text_{end}"), [end])
+        return similar_pairs(pairs, settings.min_similarity)
+
+    summaries = line_summaries(texts, settings.summary_bits // 64)
+    line = F.struct("length", "variant", "summary").alias("line")
+    members = store(attach(sharers, summaries, ["variant"]).select("block", "variant", line))
+    tried = store(_pairs_with_shortest(members.rows, settings))
+    groups = connected_components(links(tried.rows))
+    grouped = store(with_component(texts.select("variant", "place"), "variant", groups, "group"))
+
+    group_of = grouped.rows.select("variant", "group")
+    still_open = _open_pairs(attach(members.rows, group_of, ["variant"]), settings)
+    bridges = links(still_open.rows.join(tried.rows, ["a", "b"], "left_anti"))
+    for end in ("a", "b"):
+        bridges = attach(bridges, group_of.toDF(end, f"group_{end}"), [end]).drop(end)
+    merged = connected_components(bridges.toDF("a", "b"))
 
+    whole = with_component(grouped.rows, "group", merged, "whole")
+    firsts = attach(whole, whole.groupBy("whole").agg(F.min("place").alias("first")), ["whole"])
+    later = store(firsts.where(F.col("place") != F.col("first")).select("place"))
+    _discard(members, tried, grouped, still_open)
+    return later
 
-def _likely_pairs(texts: DataFrame, close: DataFrame) -> DataFrame:
-    """Pair each variant with its fingerprint's first, and that one with two neighbours' firsts."""
-    first = F.min(F.struct("place", "text")).alias("first")
-    firsts = texts.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
 
-    both_ways = close.union(close.select("high", "low")).toDF("own", "other")
-    extremes = both_ways.groupBy("own").agg(F.array(F.min("other"), F.max("other")).alias("others"))
-    chosen = extremes.select("own", F.explode("others").alias("other")).select(
-        F.least("own", "other").alias("fingerprint"), F.greatest("own", "other").alias("target")
-    )
+def _close_pairs(meetings: DataFrame, settings: LineSettings) -> DataFrame:
+    """The distinct variants ``a < b`` of the rows whose ``line`` and ``other`` are close."""
+    ends = F.col("line.variant"), F.col("other.variant")
+    close = meetings.where((ends[0] != ends[1]) & settings.are_close(F.col("line"), F.col("other")))
+    return close.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
 
-    across = attach(chosen.distinct(), firsts, ["fingerprint"]).select("target", "place", "text")
-    probes = texts.select("fingerprint", "place", "text").union(across)
-    left, right = probes.toDF("target", "a", "text_a"), firsts.toDF("target", "b", "text_b")
-    return attach(left, right, ["target"]).where(F.col("a") != F.col("b"))
+def _pairs_with_shortest(members: DataFrame, settings: LineSettings) -> DataFrame:
+    """Pair each line with its block's shortest, which adds the least to what they all share."""
+    shortest = members.groupBy("block").agg(F.min("line").alias("other"))
+    return _close_pairs(attach(members, shortest, ["block"]), settings)
 
 
-def _open_pairs(grouped: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The texts of all candidate pairs whose groups, ``a`` and ``b``, differ.
+def _open_pairs(members: DataFrame, settings: LineSettings) -> Stored:
+    """All candidate pairs whose lines are in different groups.
 
-    Groups are paired before their variants, so pairs within one group are never formed.
+    A block's largest group stands on one side only, so its many inner pairs are never formed. Each
+    side is cut into as many parts as its size calls for, and every two parts meet in a tile.
     """
-    parts = grouped.select("fingerprint", "group").distinct()
-    left = attach(parts.toDF("low", "a"), candidates, ["low"])
-    left = left.withColumn("tile", F.pmod(F.hash("a"), F.lit(_TILES)))
-    right = parts.toDF("high", "b").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-
-    a, b = F.col("a"), F.col("b")
-    is_open = F.when(F.col("low") == F.col("high"), a < b).otherwise(a != b)
-    pairs = attach(left, right, ["high", "tile"]).where(is_open)
-    members = grouped.select("fingerprint", "group", "text")
-    pairs = attach(pairs, members.toDF("low", "a", "text_a"), ["low", "a"])
-    return attach(pairs, members.toDF("high", "b", "text_b"), ["high", "b"])
-
-
-def _open_band_pairs(grouped: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each pair ``variant_a < variant_b`` that shares a band but not a group, once."""
-    members = materialize(attach(bands, grouped.select("variant", "group"), ["variant"]))
-    parts = members.select("band", "group").distinct()
-    left = parts.toDF("band", "a").withColumn("tile", F.pmod(F.hash("a"), F.lit(_TILES)))
-    right = attach(parts.toDF("band", "b"), left.select("band", "tile").distinct(), ["band"])
-
-    pairs = attach(left, right, ["band", "tile"]).where(F.col("a") < F.col("b"))
-    for end in ("a", "b"):
-        own = members.select("band", "group", "variant").toDF("band", end, f"variant_{end}")
-        pairs = attach(pairs, own, ["band", end])
-    ordered = pairs.select(F.least(*_VARIANT_PAIR), F.greatest(*_VARIANT_PAIR))
-    return ordered.toDF(*_VARIANT_PAIR).distinct()
+    labelled = store(members.drop("variant"))
+    sizes = labelled.rows.groupBy("block", "group").count()
+    mixed = store(
+        sizes.groupBy("block")
+        .agg(
+            F.max_by("group", "count").alias("largest"),
+            F.ceil((F.sum("count") - F.max("count")) / settings.tile_lines).alias("rows"),
+            F.ceil(F.sum("count") / settings.tile_lines).alias("columns"),
+        )
+        .where(F.col("rows") > 0)
+    )
+
+    def dealt(side: DataFrame, own: str, every: str) -> DataFrame:
+        part = F.pmod("line.variant", own).alias(own)
+        copies = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
+        return side.select("block", part, copies, "group", "line")
+
+    present = attach(labelled.rows, mixed.rows, ["block"])
+    outsiders = dealt(present.where(F.col("group") != F.col("largest")), "rows", "columns")
+    everyone = dealt(present, "columns", "rows").withColumnsRenamed({"group": "theirs", "line": "other"})
+    meetings = outsiders.join(everyone.hint("shuffle_merge"), ["block", "rows", "columns"])
+    pairs = store(_close_pairs(meetings.where(F.col("group") != F.col("theirs")), settings))
+    _discard(labelled, mixed)
+    return pairs
 
 
 def _without_lines(rows: DataFrame, removals: DataFrame, text_column: str) -> DataFrame:

@@ -10,7 +10,8 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = (
     "row id hash rank document place pos col lines fingerprint digest head score position "
-    "number draw size url _block _word0 _band coded a.b"
+    "number draw size url _block _word0 _band coded a.b "
+    "block variant term shard part words rows first decoded id_bytes"
 ).split()
 
 ODD_TEXTS = [
@@ -29,6 +30,22 @@ ODD_TEXTS = [
     "a" * 5000,
 ]
 
+# Each page, and its main text.
+ODD_PAGES = {
+    None: "",
+    "": "",
+    "<html><head><title>Only a title</title></head><body> <!-- none --> </body></html>": "",
+    "<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<p>Cut <a hre": (
+        "A & B\nOne two.\nCut"
+    ),
+    "<article><p>Unknown <![if x]>sections and &#" + "9" * 5000 + "; references.</p></article>": (
+        "Unknown sections and \N{REPLACEMENT CHARACTER} references."
+    ),
+    "</p></div><article><p>Stray end tags, and \U0001f469.</b></article></article>": (
+        "Stray end tags, and \U0001f469."
+    ),
+}
+
 
 def prose(seed: int, words: int) -> str:
     draw = random.Random(seed)
@@ -56,16 +73,6 @@ def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values(), strict=True))
 
 
-def components(nodes, links) -> dict:
-    """Each node's smallest connected node, by the plainest method."""
-    group = {node: {node} for node in nodes}
-    for a, b in links:
-        if group[a] is not group[b]:
-            joined = group[a] | group[b]
-            group.update(dict.fromkeys(joined, joined))
-    return {node: min(members) for node, members in group.items()}
-
-
 def write_corpus(folder: Path, empty: bool = False) -> str:
     """A data folder full of nulls, repeats and unusual values, or one without any row."""
     texts = [None, None, *ODD_TEXTS, prose(1, 60_000), *(prose(seed % 9, 40) for seed in range(30))]
@@ -84,7 +91,8 @@ def write_corpus(folder: Path, empty: bool = False) -> str:
             "quality": [1, 0, 1, None, *(int(len(text or "") > 9) for text in texts)],
             "toxic": [1, 0, None, 1, *(number % 2 for number in ids)],
         },
-        "pages": {"page_id": [*range(len(urls) - 1), 4], "url": urls},
+        "pages": {"page_id": [*range(len(urls) - 1), 4], "url": urls, "html": [*ODD_PAGES] * 2},
+        "benchmark": {"item_id": range(5), "text": [None, "", prose(3, 9), "TWO Spaces X", "é"]},
         "embeddings": {
             "vec_id": range(0, 10 * len(vectors), 10),
             "embedding": pa.array(vectors, pa.list_(pa.float32())),

@@ -5,6 +5,7 @@ import hashlib
 import re
 import struct
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from evenkeel.llm.bpe import SPLIT_PATTERN
 from evenkeel.llm.word_memo import tokenizer_path
-from tests.llm.corpus import components
+from tests.support.graphs import components
 
 
 def words(text: str | None) -> list[str]:
@@ -83,6 +84,21 @@ def is_similar(a: str, b: str) -> bool:
     )
 
 
+def pairs_with_enough_trigrams(lines: list[str]) -> Iterator[tuple[str, str]]:
+    """All pairs but those that surely fail the bounds in :func:`is_similar`, by a matrix product.
+
+    Trigrams are counted in hashed columns, which can only overstate how many two lines share.
+    """
+    counts = np.zeros((len(lines), 4096), np.float32)
+    for row, line in zip(counts, lines, strict=True):
+        np.add.at(row, [hash(gram) % len(row) for gram in trigrams(line)], 1)
+    lengths = np.array(list(map(len, lines)))
+    for number, shared in enumerate(counts @ counts.T):
+        longer = np.maximum(lengths, lengths[number])
+        fits = (abs(lengths - lengths[number]) <= longer // 5) & (shared >= longer - 2 - longer // 5 * 3)
+        yield from ((lines[other], lines[number]) for other in np.flatnonzero(fits[:number]))
+
+
 def without_repeated_lines(docs: list[tuple], distance: int = 64) -> list[tuple]:
     """Only for texts without combining marks, which ``re`` does not count as part of a word.
 
@@ -97,7 +113,7 @@ def without_repeated_lines(docs: list[tuple], distance: int = 64) -> list[tuple]
     prints = {line: majority(list(set(line.split()))) for line in first}
     links = (
         (first[a], first[b])
-        for a, b in combinations(first, 2)
+        for a, b in pairs_with_enough_trigrams(list(first))
         if bits_apart(prints[a], prints[b]) <= distance and is_similar(a, b)
     )
     staying = set(components(first.values(), links).values())

@@ -1,7 +1,12 @@
 import random
+from collections import Counter, defaultdict
 
+import pytest
+
+from evenkeel.llm import line_dedup
 from evenkeel.llm.edit_similarity import similar_pairs
-from evenkeel.llm.line_dedup import dedup_lines
+from evenkeel.llm.line_dedup import LineSettings, dedup_lines
+from evenkeel.llm.line_fingerprints import line_blocks
 from tests.llm import plain
 from tests.llm.corpus import DOCS, edited, prose, table_rows, with_clashing_columns
 from tests.support.frames import frame, rows_of
@@ -22,7 +27,7 @@ def test_one_occurrence_per_connected_group_equals_brute_force(scattered):
 
     expected = plain.without_repeated_lines(docs)
     assert expected != plain.without_repeated_lines(docs, distance=0)
-    found = dedup_lines(frame(scattered, DOCS, docs), bucket_size=16)
+    found = dedup_lines(frame(scattered, DOCS, docs), settings=LineSettings(tile_lines=4))
     assert rows_of(found, "doc_id", "text") == expected
 
 
@@ -34,6 +39,17 @@ def test_sample_documents_equal_brute_force(spark, sample_dir):
     assert rows_of(found, "doc_id", "text") == plain.without_repeated_lines(docs)
 
 
+def test_whole_sample_documents_lose_nearly_all_similar_lines_and_no_others(spark, sample_dir):
+    def lines(docs):
+        return Counter((doc, line) for doc, text in docs for line in text.split("\n") if line)
+
+    docs = table_rows(sample_dir, "documents", "doc_id", "text")
+    found = lines(rows_of(dedup_lines(frame(spark, DOCS, docs)), "doc_id", "text"))
+    expected, without_exact = (lines(plain.without_repeated_lines(docs, bits)) for bits in (64, -1))
+    assert expected <= found
+    assert (found - expected).total() <= 0.05 * (without_exact - expected).total()
+
+
 def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
     sizes = [(8, 1), (20, 1), (31, 2), (100, 8)] * 15
     docs = []
@@ -95,10 +111,60 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_very_long_lines_and_documents_are_read_whole(spark):
     line = prose(1, 80_000)
-    # Each numbered line is one edit from another, so they are all one group.
+    # These lines are one edit apart, but a line of one word goes only if it repeats exactly.
     numbered = "\n".join(f"line{number % 20_000}" for number in range(40_000))
     many = "\n".join(plain.sha256(b"%d" % (number % 20_000))[:20] for number in range(40_000))
     near_copy = f"one {edited(line, 1, edits=20)} more"
     found = dedup_lines(frame(spark, DOCS, [(1, line), (2, near_copy), (3, many), (4, numbered)]))
-    half = many[: len(many) // 2]
-    assert rows_of(found, "doc_id", "text") == [(1, line), (2, ""), (3, half), (4, "line0")]
+    halves = [(doc, text[: len(text) // 2]) for doc, text in ((3, many), (4, numbered))]
+    assert rows_of(found, "doc_id", "text") == [(1, line), (2, ""), *halves]
+
+
+@pytest.mark.parametrize("size", [1, 4, 5])
+def test_fewer_replaced_words_than_blocks_leave_a_block_equal(spark, size):
+    texts = []
+    for words in range(size, 70):
+        line = prose(words, words)
+        texts += [line, edited(line, words, edits=words // size - 1), prose(-words - 99, words)]
+    found = rows_of(line_blocks(frame(spark, "place int, text string", enumerate(texts)), size))
+    blocks = defaultdict(set)
+    for _, variant, block in found:
+        blocks[variant].add(block)
+    own = [blocks[variant] for place, variant, _ in found if place is not None]
+    assert all(line & copy for line, copy in zip(own[::3], own[1::3], strict=True))
+    assert size == 1 or not any(line & other for line, other in zip(own[::3], own[2::3], strict=True))
+
+
+def test_lines_with_a_few_typos_go(spark):
+    draw = random.Random(4)
+
+    def mistyped(line):
+        letters = list(line)
+        for at in draw.sample(range(len(line)), 3):
+            letters[at] = draw.choice(["", "x", f"{line[at]}x"])
+        return "".join(letters)
+
+    docs = [(seed, f"{prose(seed, 31)}\n{mistyped(prose(seed, 31))}") for seed in range(200)]
+    removed = rows_of(dedup_lines(frame(spark, DOCS, docs)), "removed_lines")
+    assert removed.count(([1],)) >= 196
+
+
+def test_a_common_passage_and_a_large_group_cost_few_verified_pairs(scattered, monkeypatch):
+    verified = []
+
+    def counted(pairs, min_similarity):
+        verified.append(pairs.count())
+        return similar_pairs(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "similar_pairs", counted)
+    quoting = [f"{prose(0, 15)} {prose(seed, 16)}" for seed in range(1, 1001)]
+    copies = [edited(prose(-5000, 40), seed) for seed in range(1000)]
+    docs = frame(scattered, DOCS, enumerate(quoting + copies))
+    found = dedup_lines(docs, settings=LineSettings(tile_lines=100))
+    assert [text for _, text in rows_of(found, "doc_id", "text") if text] == [*quoting, copies[0]]
+    assert sum(verified) < 5 * len(copies)
+
+
+def test_impossible_settings_are_refused():
+    with pytest.raises(ValueError, match="multiple of 64"):
+        LineSettings(summary_bits=100)

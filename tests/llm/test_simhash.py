@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.llm import simhash
-from evenkeel.llm.hamming import buckets, covering_masks, pigeonhole_masks
-from evenkeel.llm.line_dedup import close_fingerprints
+from evenkeel.llm.hamming import buckets, covering_masks
 from tests.llm import plain
-from tests.llm.corpus import DOCS, ODD_TEXTS, components, edited, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose, with_clashing_columns
 from tests.support.frames import frame, rows_of
+from tests.support.graphs import components
 
 
 def crowd(size: int, most_flips: int) -> list[int]:
@@ -21,10 +21,9 @@ def crowd(size: int, most_flips: int) -> list[int]:
     return sorted(value - 2**63 for value in values | {draw.getrandbits(64) for _ in range(50)})
 
 
-@pytest.mark.parametrize("family", [covering_masks, pigeonhole_masks])
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
-def test_some_mask_avoids_any_bits_that_may_differ(family, radius):
-    masks = family(range(64), radius)
+def test_some_mask_avoids_any_bits_that_may_differ(radius):
+    masks = covering_masks(range(64), radius)
     for bits in combinations(range(64), radius):
         differing = sum(1 << bit for bit in bits)
         assert any(not mask & differing for mask in masks)
@@ -41,12 +40,6 @@ def test_crowded_buckets_are_split_without_losing_a_link(scattered):
     assert sizes.agg(F.max("count")).first()[0] <= 32
 
 
-def test_pigeonhole_blocks_find_exactly_the_close_pairs(spark):
-    values = crowd(400, most_flips=6)
-    found = close_fingerprints(frame(spark, "fingerprint bigint", zip(values)), 3, bucket_size=48)
-    assert rows_of(found) == [p for p in combinations(values, 2) if plain.bits_apart(*p) <= 3]
-
-
 @pytest.mark.parametrize("size", [1, 2, 3, 5])
 def test_a_text_is_hashed_alike_in_stretches_of_any_length(monkeypatch, size):
     monkeypatch.setattr(simhash, "_WORDS_AT_ONCE", 4)
