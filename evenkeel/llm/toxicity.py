@@ -1,16 +1,19 @@
 """A toxicity classifier: logistic regression fitted by FTRL-proximal (McMahan et al., 2013).
 
-The features count a text's words, word stems, word pairs and skip-grams, in lower case and hashed
+The features count a passage's words, word stems, word pairs and skip-grams, in lower case and hashed
 to 32 bits. Each has its own learning rate, and the L1 penalty leaves nearly all of them at exactly
 zero. The model is the short list of the others.
 
-Counts are not divided by the length and no weight is negative, so no amount of harmless text can
-dilute or outweigh a toxic passage. A text without a word gets the lowest score, that of the bias.
+A window slides over the whole text a word at a time, and the text is as toxic as its worst passage,
+which is also the one that is learned from. Stray words in a very long text therefore do not add up,
+and as no weight is negative, no amount of harmless text can outweigh a toxic passage. A text without
+a word gets the lowest score, that of the bias.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,12 +29,13 @@ _SIEVE_BITS = 18
 
 @dataclass(frozen=True)
 class FtrlSettings:
+    window_words: int = 128
     max_skip: int = 2
     # Stems let the forms of an inflected word share what is learned about any of them.
     stem_lengths: range = range(4, 8)
-    # Repeats tell a tirade from a stray word. Beyond a few, they mostly measure a text's length.
+    # Repeats tell a tirade from a stray word. Beyond a few in a passage, they say nothing new.
     saturation: int = 3
-    alpha: float = 1.5
+    alpha: float = 0.6
     beta: float = 1.0
     # The L1 penalty is per epoch, so that going through the sample again does not weaken it.
     l1: float = 4.0
@@ -46,13 +50,56 @@ class FtrlSettings:
     seed: int = 0
 
     def features(self, texts: Iterable[str]) -> Iterator[ngrams.Items]:
-        open_word = ngrams.OpenWord()
+        """Each value has a feature in its upper half, and its last word's number in the lower."""
+        open_word, earlier_words = ngrams.OpenWord(), 0
         tails = [ngrams.Tail(skip + 1) for skip in range(self.max_skip + 1)]
         for slab in ngrams.characters(text.lower() for text in texts):
+            by_offset = ngrams.Items(np.arange(len(slab.rows)), slab.values)
             in_word = ngrams.is_alphanumeric(slab)
-            words, *stems = ngrams.words(slab, in_word, self.stem_lengths, open_word)
-            pairs = (ngrams.word_pairs(tail.before(words), skip) for skip, tail in enumerate(tails))
-            yield ngrams.merged([words, *stems, *pairs]).buckets(32)
+            forms = ngrams.words(by_offset, in_word, self.stem_lengths, open_word)
+            numbers = [forms[0].rows.searchsorted(form.rows) for form in forms]
+            grams = [ngrams.Items(slab.rows[form.rows], form.values) for form in forms]
+            for skip, tail in enumerate(tails):
+                run = tail.before(grams[0])
+                is_pair = run.rows[skip + 1 :] == run.rows[: -skip - 1]
+                grams.append(ngrams.word_pairs(run, skip))
+                numbers.append(np.flatnonzero(is_pair) + len(numbers[0]) - len(is_pair))
+            hashed = ngrams.merged(grams).buckets(32)
+            places = (np.concatenate(numbers) + earlier_words).astype(np.uint64)
+            yield ngrams.Items(hashed.rows, hashed.values.astype(np.uint64) << 32 | places)
+            earlier_words += len(numbers[0])
+
+
+class _Passages(NamedTuple):
+    """A text's known ``features``, once per occurrence, and the windows in which each counts.
+
+    Those are numbered from 1, and run from ``enters`` up to, not including, ``leaves``.
+    """
+
+    features: np.ndarray
+    enters: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of(cls, occurrences: np.ndarray, settings: FtrlSettings) -> "_Passages":
+        features, places = np.divmod(np.sort(occurrences).astype(np.int64), 1 << 32)
+        enters = places - places.min(initial=1 << 32) + 1
+        leaves, repeats = enters + settings.window_words, settings.saturation
+        # An occurrence also stops counting once enough later ones of its feature have entered.
+        crowded = np.flatnonzero(features[:-repeats] == features[repeats:])
+        leaves[crowded] = np.minimum(leaves[crowded], enters[crowded + repeats])
+        return cls(*(part.astype(np.int32) for part in (features, enters, leaves)))
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each window's sum of the occurrences' ``weights``. Window 0 is empty."""
+        changes = -np.bincount(self.leaves, weights, 1)
+        return (changes + np.bincount(self.enters, weights, len(changes))).cumsum()
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features and counts of the window with the highest margin, the fullest on a tie."""
+        window = self.margins(weights[self.features] + 1e-9).argmax()
+        inside = (self.enters <= window) & (window < self.leaves)
+        return np.unique(self.features[inside], return_counts=True)
 
 
 @dataclass(frozen=True)
@@ -70,23 +117,25 @@ class FtrlModel:
     ) -> "FtrlModel":
         """Learn from labelled texts. Without any, every text scores one half."""
         toxic = [text for text, label in zip(texts, labels, strict=True) if label]
-        seen = (np.unique(row) for row in ngrams.per_text(settings.features(toxic), len(toxic)))
+        found = ngrams.per_text(settings.features(toxic), len(toxic))
+        seen = (np.unique(row.astype(np.uint64) >> 32).astype(np.uint32) for row in found)
         features, counts = np.unique(ngrams.joined(seen), return_counts=True)
         features = features[counts >= settings.min_toxic_texts]
-        examples = list(_known_features(features, settings, texts, len(texts)))
+        examples = list(_passages(features, settings, texts, len(texts)))
 
         learner, random = _Ftrl(len(features), settings), np.random.default_rng(settings.seed)
         epochs = max(settings.epochs, math.ceil(settings.min_steps / len(texts))) if texts else 0
         for _ in range(epochs):
-            learner.l1 += settings.l1
+            learner.raise_penalty()
             for row in random.permutation(len(texts)):
-                learner.learn(*examples[row], labels[row])
-        weights = learner.weights(np.arange(len(features)))
-        return cls(settings, features[weights > 0], weights[weights > 0], learner.bias)
+                learner.learn(*examples[row].worst(learner.weights), labels[row])
+        used = learner.weights > 0
+        return cls(settings, features[used], learner.weights[used], learner.bias)
 
     def probabilities(self, texts: Iterable[str], count: int) -> np.ndarray:
-        found = _known_features(self.features, self.settings, texts, count)
-        return _sigmoid(np.array([self.weights[own] @ values for own, values in found]) + self.bias)
+        found = _passages(self.features, self.settings, texts, count)
+        margins = [text.margins(self.weights[text.features]).max() for text in found]
+        return _sigmoid(np.array(margins) + self.bias)
 
 
 def train_toxicity_model(
@@ -108,45 +157,50 @@ class _Ftrl:
 
     def __init__(self, size: int, settings: FtrlSettings) -> None:
         self._settings = settings
-        self._z, self._n = np.zeros(size), np.zeros(size)
-        self.l1 = self.bias = self._bias_n = 0.0
+        self._z, self._n, self.weights = np.zeros((3, size))
+        self._l1 = self.bias = self._bias_n = 0.0
 
-    def weights(self, active: np.ndarray) -> np.ndarray:
-        stiffness = self._inverse_rate(self._n[active]) + self._settings.l2
-        return (-self._z[active] - self.l1).clip(min=0) / stiffness
+    def raise_penalty(self) -> None:
+        self._l1 += self._settings.l1
+        self._solve(slice(None))
 
     def learn(self, active: np.ndarray, values: np.ndarray, label: int) -> None:
-        weights, n = self.weights(active), self._n[active]
+        weights, n = self.weights[active], self._n[active]
         importance = self._settings.toxic_weight if label else 1.0
         error = importance * (_sigmoid((weights * values).sum() + self.bias) - label)
         gradient = error * values
         slowdown = self._inverse_rate(n + gradient**2) - self._inverse_rate(n)
         self._z[active] += gradient - slowdown * weights
         self._n[active] = n + gradient**2
+        self._solve(active)
         # Without a penalty the same update is a plain gradient step.
         self._bias_n += error**2
         self.bias -= error / self._inverse_rate(self._bias_n)
 
+    def _solve(self, active: np.ndarray | slice) -> None:
+        z, stiffness = self._z[active], self._inverse_rate(self._n[active]) + self._settings.l2
+        self.weights[active] = (-z - self._l1).clip(min=0) / stiffness
+
     def _inverse_rate(self, n: np.ndarray | float) -> np.ndarray:
         return (self._settings.beta + np.sqrt(n)) / self._settings.alpha
 
 
-def _known_features(
+def _passages(
     known: np.ndarray, settings: FtrlSettings, texts: Iterable[str], count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the positions in ``known`` of the features that it has, and their values."""
+) -> Iterator[_Passages]:
+    """Each text's passages, with its features given as their positions in ``known``."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[known >> 32 - _SIEVE_BITS] = True
 
     def look_up(grams: ngrams.Items) -> ngrams.Items:
-        likely = grams.where(sieve.take(grams.values >> 32 - _SIEVE_BITS))
-        positions = np.searchsorted(known, likely.values).astype(np.uint32)
-        is_known = known.take(positions, mode="clip") == likely.values
-        return ngrams.Items(likely.rows, positions).where(is_known)
+        likely = grams.where(sieve[grams.values >> 64 - _SIEVE_BITS])
+        features = (likely.values >> 32).astype(np.uint32)
+        positions = np.searchsorted(known, features)
+        renamed = ngrams.Items(likely.rows, positions << 32 | likely.values.astype(np.uint32))
+        return renamed.where(known.take(positions, mode="clip") == features)
 
     for occurrences in ngrams.per_text(map(look_up, settings.features(texts)), count):
-        positions, repeats = np.unique(occurrences, return_counts=True)
-        yield positions, repeats.clip(max=settings.saturation)
+        yield _Passages.of(occurrences, settings)
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

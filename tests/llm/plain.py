@@ -2,9 +2,10 @@
 
 import base64
 import hashlib
+import math
 import re
 import struct
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -23,6 +24,115 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def exact_groups(docs: list[tuple]) -> list[tuple]:
+    """Each id with the largest id of its text, the number of copies, and whether it is that id."""
+    copies = defaultdict(list)
+    for doc_id, text in docs:
+        copies[text or ""].append(doc_id)
+    return sorted((doc, max(ids), len(ids), doc == max(ids)) for ids in copies.values() for doc in ids)
+
+
+def fair_queue(docs: list[tuple], targets: dict, budget: float, epochs: int = 3) -> list[tuple]:
+    """The position and id of each entry of a mix of (id, source, text) rows without nulls."""
+
+    def draw(doc_id: int, source: str, text: str) -> int:
+        seed = 42
+        for field in (struct.pack("<i", 0), struct.pack("<q", doc_id), source.encode(), text.encode()):
+            seed = xxhash.xxh64_intdigest(field, seed)
+        return seed - (seed >> 63 << 64)
+
+    entries, served = [], Counter()
+    for doc in sorted(docs, key=lambda doc: draw(*doc)) * epochs:
+        doc_id, source, text = doc
+        served[source] += len(words(text))
+        entries.append((served[source] / targets[source], draw(*doc), doc_id, len(words(text))))
+    taken, position = [], 0
+    for *_, doc_id, size in sorted(entries):
+        if position + size > budget:
+            break
+        taken.append((position, doc_id))
+        position += size
+    return taken
+
+
+def subword_scores(texts: list[str], labels: list[int], settings, asked: list[str]) -> list[float]:
+    """Fit averaged vectors by gradient descent, with features as text instead of hashes."""
+
+    def features(text: str) -> list:
+        own = text.split()
+        pairs = list(zip(own, own[1:], strict=False))
+        grams = [
+            ("within", f" {word} "[at : at + size], size)
+            for word in own
+            for size in settings.subword_lengths
+            for at in range(len(word) + 3 - size)
+        ]
+        return [*own, *pairs, *(("doubled",) for a, b in pairs if a == b), *grams]
+
+    def forward(text: str) -> tuple[np.ndarray, np.ndarray]:
+        average = np.mean([vectors[feature] for feature in features(text)] or [vectors[None]], 0)
+        odds = np.exp(average @ output + bias)
+        return average, odds / odds.sum()
+
+    draw, size = np.random.default_rng(settings.seed), settings.dimensions
+    vectors, bias = defaultdict(lambda: np.zeros(size)), np.zeros(2)
+    output = draw.normal(0, size**-0.5, (size, 2))
+    visits = [row for _ in range(settings.epochs) for row in draw.permutation(len(texts))]
+    for step, row in enumerate(visits):
+        average, chances = forward(texts[row])
+        wanted = (np.eye(2)[labels[row]] - chances) * (1 - step / len(visits))
+        for feature in (own := features(texts[row])):
+            vectors[feature] += settings.vector_rate * (output @ wanted) / len(own)
+        output += settings.output_rate * np.outer(average, wanted)
+        bias += settings.output_rate * wanted
+    return [forward(text)[1][1] for text in asked]
+
+
+def ftrl_scores(texts: list[str], labels: list[int], settings, asked: list[str]) -> list[float]:
+    """Fit FTRL-proximal one coordinate at a time, trying every window, with features as text."""
+
+    def features(text: str) -> list[tuple]:
+        own = re.findall(r"[^\W_]+", text.lower())
+        found = list(enumerate(own))
+        for at, word in enumerate(own):
+            found += [(at, f"{word[:size]}-") for size in settings.stem_lengths if size < len(word)]
+            gaps = range(1, min(at, settings.max_skip + 1) + 1)
+            found += [(at, (own[at - gap], gap, word)) for gap in gaps]
+        return found
+
+    def weight(feature) -> float:
+        stiffness = (settings.beta + math.sqrt(n[feature])) / settings.alpha + settings.l2
+        return max(0.0, -z[feature] - l1) / stiffness
+
+    def worst(text: str) -> tuple[float, dict]:
+        found, windows = [pair for pair in features(text) if pair[1] in known], []
+        for start in range(-settings.window_words, len(text.split())):
+            counts = Counter(f for at, f in found if 0 <= at - start < settings.window_words)
+            values = {f: min(count, settings.saturation) for f, count in counts.items()}
+            windows.append((sum(weight(f) * value for f, value in values.items()), values))
+        margin, values = max(windows, key=lambda w: (round(w[0], 10), sum(w[1].values())))
+        return 1 / (1 + math.exp(-margin - bias)), values
+
+    toxic = (text for text, label in zip(texts, labels, strict=True) if label)
+    holders = Counter(f for text in toxic for f in {f for _, f in features(text)})
+    known = {feature for feature, count in holders.items() if count >= settings.min_toxic_texts}
+    z, n, draw = defaultdict(float), defaultdict(float), np.random.default_rng(settings.seed)
+    l1 = bias = squared_errors = 0.0
+    for _ in range(settings.epochs):
+        l1 += settings.l1
+        for row in draw.permutation(len(texts)):
+            chance, values = worst(texts[row])
+            error = (chance - labels[row]) * (settings.toxic_weight if labels[row] else 1)
+            for feature, value in values.items():
+                gradient, before = error * value, n[feature]
+                sigma = (math.sqrt(before + gradient**2) - math.sqrt(before)) / settings.alpha
+                z[feature] += gradient - sigma * weight(feature)
+                n[feature] += gradient**2
+            squared_errors += error**2
+            bias -= settings.alpha * error / (settings.beta + math.sqrt(squared_errors))
+    return [worst(text)[0] for text in asked]
+
+
 def majority(features: list[str]) -> int:
     hashes = [xxhash.xxh64_intdigest(feature.encode(), seed=42) for feature in features]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -5,6 +7,7 @@ from evenkeel.llm import ngrams
 from evenkeel.llm.classifiers import SampleBound, training_sample, with_score
 from evenkeel.llm.quality import SubwordModel, SubwordSettings, drop_low_quality
 from evenkeel.llm.toxicity import FtrlModel, FtrlSettings
+from tests.llm import plain
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tests.support.frames import frame, rows_of
 
@@ -57,6 +60,27 @@ def test_a_repeated_word_is_told_from_a_stray_one():
     assert once < 0.3 and 0.7 < thrice == often
 
 
+def test_quality_scores_equal_plain_gradient_descent():
+    settings = SubwordSettings(bucket_bits=22, dimensions=2, min_steps=0)
+    texts, labels = [prose(1, 9), stutter(2), prose(3, 7), "", "Ab ab ab é"], [1, 0, 1, 0, 0]
+    asked = [*texts, f"{prose(1, 4)}\n{stutter(4)}"]
+    scores = SubwordModel.fit(texts, np.array(labels), settings).probabilities(asked, len(asked))
+    assert scores == pytest.approx(plain.subword_scores(texts, labels, settings, asked), abs=1e-5)
+
+
+def test_toxicity_scores_equal_plain_ftrl_over_every_window():
+    # Made up: texts from a few words, of which toxic texts prefer the first.
+    draw, words = random.Random(3), "Grokking grokked blag mellow meadow a be".split()
+    labels = [number % 3 == 0 for number in range(45)]
+    texts = [" ".join(draw.choices(words[:4] if toxic else words[2:], k=9)) for toxic in labels]
+    asked = [*texts[:9], "", *(", ".join(draw.choices(words, k=60)) for _ in range(9))]
+    settings = FtrlSettings(window_words=12, alpha=0.1, l1=0.5, l2=0.3, saturation=2, min_steps=0)
+    model = FtrlModel.fit(texts, np.array(labels), settings)
+    assert 10 < len(model.weights) < 60
+    expected = plain.ftrl_scores(texts, labels, settings, asked)
+    assert model.probabilities(asked, len(asked)) == pytest.approx(expected)
+
+
 def test_n_grams_are_those_of_the_definition():
     (slab,) = ngrams.characters(["ab c", "", "c\tabcde ab"])
     in_word = ngrams.is_visible(slab)

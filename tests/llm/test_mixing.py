@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from evenkeel.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
+from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
 from tests.support.frames import frame, rows_of
 
@@ -66,6 +67,21 @@ def test_every_prefix_of_the_mix_is_fair_and_reruns_agree(spark, scattered):
     assert 600 < sum(row[0] for row in plan[:1500] if row[-1]) / (served["hot"] / 10) < 900
 
 
+@pytest.mark.parametrize("long_words", [1, 900])
+def test_the_mix_equals_a_plain_queue_also_with_a_long_document(scattered, long_words):
+    rows = [*corpus(a=200, b=90, small=25), (999, "small", "w " * long_words)]
+    weights = {"a": 3, "b": 2, "small": 1}
+    plan = plan_mix(frame(scattered, DOCS, rows), frame(scattered, WEIGHTS, weights.items()))
+    found = rows_of(plan, "doc_id", "source", "taken", "positions")
+    budget = sum(len(plain.words(text)) for *_, text in rows)
+    targets = {source: weight * (budget / 6) for source, weight in weights.items()}
+    stream = sorted((position, doc_id) for doc_id, *_, places in found for position in places)
+    assert stream == plain.fair_queue(rows, targets, budget)
+    for source, target in targets.items():
+        taken = sum(row[2] for row in found if row[1] == source)
+        assert abs(taken - target) <= max(long_words, 19)
+
+
 def test_the_mix_repeats_whole_rows_in_the_planned_order(spark):
     rows = [*corpus(a=40, b=6), *[(7, "b", "the same row")] * 3, (None, None, "x"), (99, "a", None)]
     docs = with_clashing_columns(frame(spark, DOCS, rows))
