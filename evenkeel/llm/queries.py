@@ -19,7 +19,7 @@ from evenkeel.llm.toxicity import train_toxicity_model
 from evenkeel.llm.url_filter import ALLOW, BLOCK, judge_urls
 from evenkeel.llm.word_memo import id_bytes, tokenizer_path
 from evenkeel.sources.tables import table_path
-from evenkeel.sources.workspace import fresh_folder, materialize
+from evenkeel.sources.workspace import LARGE_ROWS, fresh_folder, store
 
 SCORE_THRESHOLD = 0.7
 # Host, path and verdict of each URL rule.
@@ -104,7 +104,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     embeddings = read_table(spark, data_dir, "embeddings").where(is_finite)
     vectors = embeddings.select("vec_id", scaled.alias("embedding"))
-    va_file = materialize(vector_search.build_va_file(vectors))
+    va_file = store(vector_search.build_va_file(vectors), LARGE_ROWS).rows
     asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return vector_search.top_k(va_file, asked, NEIGHBOURS)
 

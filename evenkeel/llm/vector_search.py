@@ -1,41 +1,57 @@
 """Exact top-k search by inner product, with vector-approximation files (Weber et al., 1998).
 
-Every component of a vector is replaced by the number of the cell that holds it. Scanning the cells
-gives each vector's best and worst possible score. Exact vectors are then read in order of their
-best possible score, which is the lower bound of their distance, until none can beat the kth result.
+Every component of a vector is replaced by the number of the cell that holds it. Vectors are stored
+in blocks of bounded size, each with its own cells. A search has three steps, in which a task holds
+one stripe of blocks and one batch of queries, so neither side is ever broadcast or held whole.
 
-Vectors are stored in blocks of bounded size, each with its own cells. A task searches one stripe of
-blocks for one batch of queries, so neither side is ever broadcast or held whole.
+1. The cells alone are scanned for every query, which bounds each vector's score on both sides.
+2. A query is assured of the kth highest of all its worst scores. A block survives only if the best
+   score of some vector in it reaches that, which usually leaves a few times k blocks.
+3. Queries travel to their surviving blocks. There, exact vectors are read in order of their best
+   score, which is the lower bound of their distance, until none can beat the kth result.
 
 A row takes no part if its id or vector is null, or a component is null, not a number, or beyond
 1e150. A shorter vector counts as padded with zeros. Integer vectors give exact integer scores,
 which stop at the limits of a bigint; other vectors give doubles.
 """
 
-import io
 import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
-from evenkeel.sources.workspace import materialize
+from evenkeel.llm.blobs import from_blob, to_blob
+from evenkeel.llm.tiles import Grid, best_per_query
+from evenkeel.operators.joins import attach
+from evenkeel.sources.workspace import materialize, store
 
 CELL_BITS = 6
 
 # These bound the memory of a task: the components in a block and in a batch of queries, the blocks
-# in a stripe, and the bounds held at a time.
+# in a stripe without and with their exact vectors, and the bounds held at a time.
 BLOCK_VALUES = 1 << 18
 BATCH_VALUES = 1 << 21
-_STRIPE_BLOCKS = 32
+_SCANNED_BLOCKS = 128
+_FETCHED_BLOCKS = 32
 _BOUNDS_AT_ONCE = 1 << 20
 
 _PARTS = ("ids", "marks", "cells", "exact")
+_SCANNED = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "worst": pa.list_(pa.float64()),
+        "blocks": pa.list_(pa.struct({"block": pa.int64(), "best": pa.float64()})),
+    }
+)
 _RESULT = ["query_id", "vec_id", "score"]
+_TILE = ("stripe", "batch")
 _LONG_MAX = np.iinfo(np.int64).max
 
 
@@ -77,24 +93,32 @@ def top_k(
         raise ValueError(f"k must be at least 1, not {k}")
     asked = _usable(queries, id_column, vector_column)
     asked = materialize(asked.groupBy("id").agg(F.max("vector").alias("vector")))
-    (values,) = asked.agg(F.sum(F.size("vector") + k)).first()
+    held = F.sum(F.size("vector") + k) / batch_values
+    (batches,) = asked.agg(held).first()
     blocks, integral = va_file.agg(F.count("*"), F.bool_and("integral")).first()
     integral = integral is not False and _is_integral(asked, "vector")
+    spark, kind = queries.sparkSession, np.dtype(np.int64 if integral else np.float64)
 
-    batches = max(1, math.ceil((values or 0) / batch_values))
-    to_fill_cores = min(blocks, queries.sparkSession.sparkContext.defaultParallelism // batches)
-    stripes = max(1, math.ceil(blocks / _STRIPE_BLOCKS), to_fill_cores)
-    stored = _to_tiles(va_file, "block", own=("stripe", stripes), every=("batch", batches))
-    asked = _to_tiles(asked, "id", own=("batch", batches), every=("stripe", stripes))
+    def scan(stripe: pa.Table, batch: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_scan_tile(stripe, batch, k, kind), _SCANNED)
 
-    def search(stripe: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_tile(stripe, batch, k, np.dtype(np.int64 if integral else np.float64))
+    def refine(stripe: pa.Table, batch: pa.Table) -> pa.Table:
+        return _refine_tile(stripe, batch, k, kind)
 
+    grid = Grid.of(spark, blocks / _SCANNED_BLOCKS, batches or 0, blocks)
+    tiles = grid.tiles(va_file.drop("exact"), "block", asked, "id")
+    scanned = store(tiles.applyInArrow(scan, from_arrow_schema(_SCANNED)))
+    stripes = Grid.of(spark, blocks / _FETCHED_BLOCKS, 1, blocks).stripes
+    visits = materialize(_visits(scanned.rows, k, stripes).join(asked, "id"))
+    scanned.discard()
+
+    # A stripe that many queries visit takes them in several batches.
+    loads = visits.groupBy("stripe").agg(F.ceil(held).alias("batches"))
+    visits = attach(visits, loads, ["stripe"]).withColumn("batch", F.pmod(F.hash("id"), "batches"))
+    tiles = _fetch(va_file, visits).groupBy(*_TILE).cogroup(visits.groupBy(*_TILE))
     schema = f"query_id bigint, vec_id bigint, score {'bigint' if integral else 'double'}"
-    tiles = stored.groupBy("stripe", "batch").cogroup(asked.groupBy("stripe", "batch"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = tiles.applyInArrow(search, schema).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = best_per_query(tiles.applyInArrow(refine, schema), k, F.desc("score"), "vec_id")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _is_integral(df: DataFrame, vector_column: str) -> bool:
@@ -111,30 +135,43 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_finite)
 
 
-def _to_tiles(df: DataFrame, key: str, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:
-    """Place each row by its key on its own side of the grid, and copy it along the other side."""
-    placed = df.withColumn(own[0], F.pmod(F.hash(key), F.lit(own[1])))
-    return placed.withColumn(every[0], F.explode(F.sequence(F.lit(0), F.lit(every[1] - 1))))
+def _visits(scanned: DataFrame, k: int, stripes: int) -> DataFrame:
+    """Per query ``id`` and ``stripe``, the surviving ``blocks`` and the score that is ``assured``."""
+    worst = scanned.select("query_id", F.explode("worst").alias("assured"))
+    assured = best_per_query(worst, k, F.desc("assured")).where(F.col("rank") == k)
+    blocks = scanned.join(assured, "query_id").select("query_id", "assured", F.inline("blocks"))
+    stripe = F.pmod(F.hash("block"), F.lit(stripes)).alias("stripe")
+    return (
+        blocks.where(F.col("best") >= F.col("assured"))
+        .groupBy(F.col("query_id").alias("id"), "assured", stripe)
+        .agg(F.collect_list("block").alias("blocks"))
+    )
+
 
+def _fetch(va_file: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each surviving block with its exact vectors, once per batch of its own visitors."""
+    wanted = visits.select(F.struct(*_TILE).alias("tile"), F.explode("blocks").alias("block"))
+    return va_file.join(wanted.distinct(), "block").select("tile.*", "block", *_PARTS)
 
-def _matrices(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and the matrix of the vectors of each length."""
-    lengths = rows["vector"].value_lengths().to_numpy()
+
+def _matrices(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows and the matrix of the vectors of each length."""
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
     for length in np.unique(lengths):
-        alike = rows.filter(pa.array(lengths == length))
-        components = alike["vector"].flatten().to_numpy()
-        yield alike["id"].to_numpy(), components.reshape(len(alike), length)
+        alike = pa.table(rows).filter(lengths == length)
+        yield alike, pc.list_flatten(alike["vector"]).to_numpy().reshape(len(alike), length)
 
 
 def _approximate(
     batches: Iterator[pa.RecordBatch], cell_bits: int, block_values: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, matrix in _matrices(batch):
+        for alike, matrix in _matrices(batch):
+            ids = alike["id"].to_numpy()
             pieces = min(len(ids), math.ceil((matrix.size + 1) / block_values))
             for rows in np.array_split(np.arange(len(ids)), pieces):
                 parts = ids[rows], *_quantise(matrix[rows], cell_bits), matrix[rows]
-                saved = {name: [_save(part)] for name, part in zip(_PARTS, parts, strict=True)}
+                saved = {name: [to_blob(part)] for name, part in zip(_PARTS, parts, strict=True)}
                 yield pa.record_batch({"integral": [matrix.dtype.kind == "i"], **saved})
 
 
@@ -149,16 +186,12 @@ def _quantise(matrix: np.ndarray, cell_bits: int) -> tuple[np.ndarray, np.ndarra
     return np.take_along_axis(matrix, order[first_ranks], axis=0).astype(np.float64), cells
 
 
-def _save(array: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array)
-    return buffer.getvalue()
-
-
 class Block:
-    """One block of a vector-approximation file, loaded into a task."""
+    """One block of a vector-approximation file, loaded with or without its exact vectors."""
 
-    def __init__(self, ids: np.ndarray, marks: np.ndarray, cells: np.ndarray, exact: np.ndarray):
+    def __init__(
+        self, ids: np.ndarray, marks: np.ndarray, cells: np.ndarray, exact: np.ndarray | None = None
+    ) -> None:
         self.ids, self._exact = ids, exact
         low = np.take_along_axis(marks[:-1], cells, axis=0)
         high = np.take_along_axis(marks[1:], cells, axis=0)
@@ -168,12 +201,22 @@ class Block:
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The worst and best score that each vector's cells allow, one row per query."""
-        width = min(queries.shape[1], self._exact.shape[1])
+        width = min(queries.shape[1], self._centres.shape[1])
         queries = queries[:, :width].astype(np.float64)
         centre = queries @ self._centres[:, :width].T
         slack = np.abs(queries) @ self._radii[:, :width].T
         return centre - slack, centre + slack
 
+    def match_bounds(
+        self, ids: np.ndarray, queries: np.ndarray, kind: np.dtype
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`bounds`, within the range of the scores. A query's own id ranks below all."""
+        bounds, limit, is_own = self.bounds(queries), -float(_lowest(kind)), ids[:, None] == self.ids
+        for bound in bounds:
+            bound.clip(-limit, limit, out=bound)
+            bound[is_own] = -np.inf
+        return bounds
+
     def scores(self, queries: np.ndarray, rows: np.ndarray, kind: np.dtype) -> np.ndarray:
         """Read the exact vectors in each query's line of ``rows``, and score them."""
         width = min(queries.shape[1], self._exact.shape[1])
@@ -186,41 +229,50 @@ class Block:
 
 
 class BestMatches:
-    """The best ``k`` matches so far for each of some queries, worst first."""
-
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, kind: np.dtype) -> None:
+    """Some queries' best ``k`` matches so far, worst first. Those below ``assured`` are not sought."""
+
+    def __init__(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        kind: np.dtype,
+        assured: np.ndarray | float = -np.inf,
+    ) -> None:
         self._query_ids, self._queries, self._k = ids, queries, k
-        self._unfilled = -_LONG_MAX - 1 if kind == np.int64 else -np.inf
+        self._unfilled, self._assured = _lowest(kind), np.broadcast_to(assured, len(ids))
         self._scores = np.full((len(ids), k), self._unfilled, kind)
         self._ids = np.zeros((len(ids), k), np.int64)
 
-    def search(self, block: Block) -> None:
-        per_query = max(len(block.ids), self._k * self._queries.shape[1])
-        step = max(1, _BOUNDS_AT_ONCE // per_query)
-        for start in range(0, len(self._queries), step):
-            self._search_some(block, np.arange(start, min(start + step, len(self._queries))))
+    def search(self, block: Block, asking: np.ndarray | None = None) -> None:
+        """Search a block for the queries at the positions ``asking``, by default for all."""
+        asking = np.arange(len(self._queries)) if asking is None else asking
+        for some in _in_steps(asking, max(len(block.ids), self._k * self._queries.shape[1])):
+            self._search_some(block, some)
 
     def table(self) -> pa.Table:
-        filled = self._scores != self._unfilled
+        filled = (self._scores != self._unfilled) & (self._scores >= self._assured[:, None])
         query_ids = np.repeat(self._query_ids, filled.sum(axis=1))
         return pa.table([query_ids, self._ids[filled], self._scores[filled]], _RESULT)
 
+    def _to_reach(self, asking: np.ndarray) -> np.ndarray:
+        return np.maximum(self._scores[asking, 0], self._assured[asking])
+
     def _search_some(self, block: Block, asking: np.ndarray) -> None:
         order, best_possible = self._reading_order(block, asking)
         unsure = np.arange(len(asking))
         for start in range(0, order.shape[1], self._k):
-            unsure = unsure[best_possible[unsure, start] >= self._scores[asking[unsure], 0]]
+            unsure = unsure[best_possible[unsure, start] >= self._to_reach(asking[unsure])]
             if not len(unsure):
                 return
             self._read(block, asking[unsure], order[unsure, start : start + self._k])
 
     def _reading_order(self, block: Block, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that the cells cannot rule out, most promising first, and their bounds."""
-        lowest = float(self._unfilled)
-        worst, best = (bound.clip(lowest, -lowest) for bound in block.bounds(self._queries[asking]))
-        worst[self._query_ids[asking, None] == block.ids] = -np.inf
+        queries = self._query_ids[asking], self._queries[asking]
+        worst, best = block.match_bounds(*queries, self._scores.dtype)
         kth = max(0, len(block.ids) - self._k)
-        assured = np.maximum(np.partition(worst, kth, axis=1)[:, kth], self._scores[asking, 0])
+        assured = np.maximum(np.partition(worst, kth, axis=1)[:, kth], self._to_reach(asking))
         survivors = max(1, (best >= assured[:, None]).sum(axis=1).max())
 
         rows = np.argpartition(best, -survivors, axis=1)[:, -survivors:]
@@ -238,15 +290,50 @@ class BestMatches:
         self._ids[asking] = np.take_along_axis(ids, kept, axis=1)
 
 
-def _search_tile(stripe: pa.Table, batch: pa.Table, k: int, kind: np.dtype) -> pa.Table:
-    searches = [
-        BestMatches(ids, queries, k, kind)
-        for rows in batch.to_batches()
-        for ids, queries in _matrices(rows)
-    ]
-    for row in range(len(stripe)):
-        block = Block(*(np.load(io.BytesIO(stripe[part][row].as_py())) for part in _PARTS))
-        for matches in searches:
-            matches.search(block)
-    nothing = pa.table([np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind)], _RESULT)
-    return pa.concat_tables([nothing, *(matches.table() for matches in searches)])
+def _lowest(kind: np.dtype) -> int | float:
+    return -_LONG_MAX - 1 if kind == np.int64 else -np.inf
+
+
+def _in_steps(positions: np.ndarray, values_each: int) -> Iterator[np.ndarray]:
+    step = max(1, _BOUNDS_AT_ONCE // values_each)
+    return (positions[start : start + step] for start in range(0, len(positions), step))
+
+
+def _blocks(stripe: pa.Table) -> Iterator[Block]:
+    parts = (stripe[part] for part in _PARTS if part in stripe.column_names)
+    return (Block(*map(from_blob, blobs)) for blobs in zip(*parts, strict=True))
+
+
+def _scan_tile(
+    stripe: pa.Table, batch: pa.Table, k: int, kind: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Per query, the ``k`` highest ``worst`` scores and the ``blocks`` that could reach them."""
+    for rows, queries in _matrices(batch):
+        ids = rows["id"].to_numpy()
+        highest, best = np.full((len(ids), k), -np.inf), np.empty((len(ids), len(stripe)))
+        for column, block in enumerate(_blocks(stripe)):
+            for some in _in_steps(np.arange(len(ids)), len(block.ids) + k):
+                bounds = block.match_bounds(ids[some], queries[some], kind)
+                highest[some] = np.partition(np.hstack([highest[some], bounds[0]]), -k)[:, -k:]
+                best[some, column] = bounds[1].max(axis=1)
+
+        reaches = best >= highest.min(axis=1, keepdims=True)
+        fields = stripe["block"].to_numpy()[reaches.nonzero()[1]], best[reaches]
+        blocks = pa.StructArray.from_arrays(fields, ["block", "best"])
+        lists = (
+            pa.ListArray.from_arrays(k * np.arange(len(ids) + 1), highest.ravel()),
+            pa.ListArray.from_arrays(np.append(0, reaches.sum(axis=1).cumsum()), blocks),
+        )
+        yield pa.record_batch([ids, *lists], schema=_SCANNED)
+
+
+def _refine_tile(stripe: pa.Table, batch: pa.Table, k: int, kind: np.dtype) -> pa.Table:
+    found = [pa.table([np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind)], _RESULT)]
+    for rows, queries in _matrices(batch):
+        matches = BestMatches(rows["id"].to_numpy(), queries, k, kind, rows["assured"].to_numpy())
+        lists = rows["blocks"].combine_chunks()
+        visitors, visited = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+        for number, block in zip(stripe["block"].to_numpy(), _blocks(stripe), strict=True):
+            matches.search(block, visitors[visited == number])
+        found.append(matches.table())
+    return pa.concat_tables(found)

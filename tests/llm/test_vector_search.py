@@ -72,3 +72,20 @@ def test_the_bounds_spare_most_exact_vectors_from_being_read():
 
     BestMatches(np.arange(50), matrix[:50], 10, matrix.dtype).search(block)
     assert block.read < 0.02 * 50 * 4000
+
+
+def test_exact_vectors_go_only_to_the_queries_that_they_may_answer(scattered, monkeypatch):
+    fetch, fetched = vector_search._fetch, []
+
+    def counted(va_file, visits):
+        fetched.append(fetch(va_file, visits).count())
+        return fetch(va_file, visits)
+
+    monkeypatch.setattr(vector_search, "_fetch", counted)
+    rows = list(enumerate(np.random.default_rng(4).integers(-99, 99, (20_000, 8)).tolist()))
+    va_file = materialize(build_va_file(frame(scattered, INTEGERS, rows), block_values=800))
+    queries = rows[::400]
+    found = top_k(va_file, frame(scattered, INTEGERS, queries), 2, batch_values=20)
+    assert rows_of(found) == brute_force(rows, queries, 2)
+    # Copying all blocks to each of the 25 batches would move 5,000 of them.
+    assert va_file.count() >= 200 and fetched[0] <= 5 * len(queries)
