@@ -5,8 +5,10 @@ A *view* is its moves, whole or without those around one reading. Miners that we
 seen on the same dates are linked if views of theirs cover the same dates and agree too well for an
 accident.
 
-Every two such views are compared, so no number of strangers can hide a link. That work grows with
-the square of the miners of one tenure, and is spread over tiles of bounded size.
+Views that agree lie close together in direction and size. They are sorted by those into blocks, and
+two blocks are compared, as a tile, unless the boxes around them are too far apart for any link. No
+number of strangers can therefore hide one. The boxes rule out most tiles of short tenures but few
+of long ones, whose work still grows with nearly the square of their distinct views.
 """
 
 import numpy as np
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
 from evenkeel.functions.numbers import NEGLIGIBLE, is_positive
-from evenkeel.operators.components import connected_components
+from evenkeel.operators.components import connected_components, link_through
 from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
+from evenkeel.operators.running import sum_before, with_running
 from evenkeel.operators.timeline import value_days_later
 from evenkeel.plans.rewards.owners import clustered_keys
 from evenkeel.plans.rewards.records import SUBNET_DAY
@@ -174,21 +177,61 @@ def _links(views: DataFrame) -> DataFrame:
         return pa.table({"a": miners.take(a), "b": miners.take(b), "coincidence": coincidence})
 
     # A single move agrees with any other by accident.
-    tiles = _tiles(views.where(F.size("sizes") > 1)).groupBy("dates", "low", "high")
-    return tiles.applyInArrow(compare, "a string, b string, coincidence double")
+    moving = views.where(F.size("sizes") > 1)
+    twins = link_through(moving.withColumn("view", F.struct("dates", "sizes")), "miner", "view")
+    distinct = moving.groupBy("dates", "sizes").agg(F.min("miner").alias("miner"))
+    tiles = _tiles(distinct).groupBy("dates", "low", "high")
+    compared = tiles.applyInArrow(compare, "a string, b string, coincidence double")
+    return compared.unionByName(twins.withColumn("coincidence", F.lit(0.0)))
 
 
 def _tiles(views: DataFrame) -> DataFrame:
-    """Deal the views of the same dates into blocks. Each two, ``low`` and ``high``, are a tile."""
-    counts = views.groupBy("dates").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / _BLOCK_VIEWS)
-    dealt = attach(views, counts, ["dates"]).select(
-        *views.columns,
-        F.pmod(F.xxhash64("miner"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    """The views of every two blocks, ``low`` and ``high``, between which there may be a link."""
+    placed = materialize(_with_points(views))
+    ranked = with_running(placed, ["dates"], ["cell", "miner"], rank=sum_before(F.lit(1)))
+    block = F.floor(F.col("rank") / _BLOCK_VIEWS).alias("block")
+    dealt = materialize(ranked.select(*views.columns, "point", "radius", block))
+
+    extents = dealt.select("dates", "block", "radius", F.posexplode("point").alias("axis", "at"))
+    side = F.struct("axis", F.min("at").alias("start"), F.max("at").alias("end"))
+    sides = extents.groupBy("dates", "block", "radius", "axis").agg(side.alias("side"))
+    box = F.sort_array(F.collect_list("side")).alias("box")
+    boxes = materialize(sides.groupBy("dates", "block", "radius").agg(box))
+
+    def squared_gap(own: Column, other: Column) -> Column:
+        return F.greatest(own["start"] - other["end"], other["start"] - own["end"], F.lit(0)) ** 2
+
+    highs = boxes.withColumnRenamed("block", "high")
+    lows = boxes.select("dates", F.col("block").alias("low"), F.col("box").alias("low_box"))
+    pairs = highs.withColumn("low", F.explode(F.sequence(F.lit(0), "high")))
+    apart = F.sqrt(F.aggregate(F.zip_with("box", "low_box", squared_gap), F.lit(0.0), _plus))
+    near = attach(pairs, lows, ["dates", "low"]).where(apart <= F.col("radius") + 1e-9)
+    members = F.explode(F.array_distinct(F.array("low", "high"))).alias("block")
+    tiles = near.select("dates", "low", "high", members)
+    return attach(dealt.drop("point", "radius"), tiles, ["dates", "block"])
+
+
+def _with_points(views: DataFrame) -> DataFrame:
+    """Add each view's ``point``, the ``radius`` that holds all its links, and its grid ``cell``.
+
+    The misfit of two views is one minus the cosine of their angle over the hyperbolic cosine of the
+    difference of their log lengths. If it is at most ``t``, the points made of each view's direction
+    and its log length times ``sqrt(1 - t)`` are at most ``sqrt(2 * t)`` apart.
+    """
+    length, radius = F.col("length"), F.col("radius")
+    measured = compute_once(
+        views,
+        length=F.sqrt(F.aggregate(F.transform("sizes", lambda x: x * x), F.lit(0.0), _plus)),
+        radius=F.pow(F.lit(MAX_COINCIDENCE), 1 / (F.size("sizes") - 1)),
     )
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return dealt.withColumns(sides).drop("other")
+    level = F.ln(length) * F.sqrt(1 - radius**2 / 2)
+    point = F.array_prepend(F.transform("sizes", lambda size: size / length), level)
+    cell = F.transform("point", lambda at: F.floor(at / radius))
+    return measured.withColumn("point", point).withColumn("cell", cell).drop("length")
+
+
+def _plus(total: Column, amount: Column) -> Column:
+    return total + amount
 
 
 def _chances(miners: DataFrame, links: DataFrame) -> DataFrame:

@@ -259,6 +259,26 @@ def test_noisy_groups_among_many_strangers_equal_brute_force(spark, monkeypatch)
     np.testing.assert_allclose(found.chance, chances, atol=1e-9)
 
 
+def test_few_tiles_are_compared_and_every_link_lies_in_one(scattered, monkeypatch):
+    # Made-up views of five moves. The first 1,000 have a partner near the limit of a link.
+    monkeypatch.setattr(lockstep, "_BLOCK_VIEWS", 20)
+    random, count = np.random.default_rng(11), 4000
+    sizes = random.normal(size=(count, 5))
+    sizes[1000:2000] = sizes[:1000] + random.normal(0, 0.03, (1000, 5))
+    squares = (sizes**2).sum(axis=1)
+    misfit = 1 - 2 * sizes @ sizes.T / np.add.outer(squares, squares)
+    links = np.argwhere(np.triu((2 * misfit) ** 2 <= lockstep.MAX_COINCIDENCE, 1))
+    assert 300 < len(links) < 900
+
+    rows = [(miner, 0, moves) for miner, moves in enumerate(sizes.tolist())]
+    views = frame(scattered, "miner int, dates bigint, sizes array<double>", rows)
+    tiles_of = [set() for _ in rows]
+    for miner, *tile in rows_of(lockstep._tiles(views), "miner", "low", "high"):
+        tiles_of[miner].add(tuple(tile))
+    assert all(tiles_of[a] & tiles_of[b] for a, b in links)
+    assert len(set.union(*tiles_of)) < 0.1 * (count / 20) ** 2 / 2
+
+
 def test_groups_in_lockstep_are_consistent(spark, data_dir):
     found = queries.hidden_operator_detection(spark, data_dir).toPandas()
     assert not found.duplicated(["netuid", "hotkey"]).any()
