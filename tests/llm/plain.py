@@ -6,9 +6,9 @@ import math
 import re
 import struct
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import tiktoken
@@ -29,15 +29,16 @@ def exact_groups(docs: list[tuple]) -> list[tuple]:
     copies = defaultdict(list)
     for doc_id, text in docs:
         copies[text or ""].append(doc_id)
-    return sorted((doc, max(ids), len(ids), doc == max(ids)) for ids in copies.values() for doc in ids)
+    groups = copies.values()
+    return sorted((doc, max(ids), len(ids), doc == max(ids)) for ids in groups for doc in ids)
 
 
 def fair_queue(docs: list[tuple], targets: dict, budget: float, epochs: int = 3) -> list[tuple]:
     """The position and id of each entry of a mix of (id, source, text) rows without nulls."""
 
     def draw(doc_id: int, source: str, text: str) -> int:
-        seed = 42
-        for field in (struct.pack("<i", 0), struct.pack("<q", doc_id), source.encode(), text.encode()):
+        seed, numbers = 42, (struct.pack("<i", 0), struct.pack("<q", doc_id))
+        for field in (*numbers, source.encode(), text.encode()):
             seed = xxhash.xxh64_intdigest(field, seed)
         return seed - (seed >> 63 << 64)
 
@@ -60,7 +61,7 @@ def subword_scores(texts: list[str], labels: list[int], settings, asked: list[st
 
     def features(text: str) -> list:
         own = text.split()
-        pairs = list(zip(own, own[1:], strict=False))
+        pairs = list(pairwise(own))
         grams = [
             ("within", f" {word} "[at : at + size], size)
             for word in own
@@ -194,22 +195,38 @@ def is_similar(a: str, b: str) -> bool:
     )
 
 
-def pairs_with_enough_trigrams(lines: list[str]) -> Iterator[tuple[str, str]]:
-    """All pairs but those that surely fail the bounds in :func:`is_similar`, by a matrix product.
+def shared_counts(features: list[Iterable]) -> np.ndarray:
+    """How many features each two lines share, in hashed columns, which can only overstate it."""
+    counts = np.zeros((len(features), 4096), np.float32)
+    for row, own in zip(counts, features, strict=True):
+        np.add.at(row, [hash(feature) % len(row) for feature in own], 1)
+    return counts @ counts.T
 
-    Trigrams are counted in hashed columns, which can only overstate how many two lines share.
-    """
-    counts = np.zeros((len(lines), 4096), np.float32)
-    for row, line in zip(counts, lines, strict=True):
-        np.add.at(row, [hash(gram) % len(row) for gram in trigrams(line)], 1)
+
+def pairs_with_enough_trigrams(lines: list[str]) -> Iterator[tuple[str, str]]:
+    """All pairs but those that surely fail the bounds in :func:`is_similar`."""
     lengths = np.array(list(map(len, lines)))
-    for number, shared in enumerate(counts @ counts.T):
+    for number, shared in enumerate(shared_counts(list(map(trigrams, lines)))):
         longer = np.maximum(lengths, lengths[number])
-        fits = (abs(lengths - lengths[number]) <= longer // 5) & (shared >= longer - 2 - longer // 5 * 3)
+        allowed = longer // 5
+        fits = (abs(lengths - lengths[number]) <= allowed) & (shared >= longer - 2 - 3 * allowed)
         yield from ((lines[other], lines[number]) for other in np.flatnonzero(fits[:number]))
 
 
-def without_repeated_lines(docs: list[tuple], distance: int = 64) -> list[tuple]:
+def pairs_with_common_phrases(lines: list[str]) -> Iterator[tuple[str, str]]:
+    """The pairs that share a quarter of their word pairs, where all pairs would be too many."""
+    phrases = [set(pairwise(["", *line.split(), ""])) for line in lines]
+    sizes = np.array(list(map(len, phrases)))
+    for number, shared in enumerate(shared_counts(phrases)):
+        needed = np.maximum(sizes, sizes[number]) / 4
+        for other in np.flatnonzero((shared >= needed)[:number]):
+            if len(phrases[other] & phrases[number]) >= needed[other]:
+                yield lines[other], lines[number]
+
+
+def without_repeated_lines(
+    docs: list[tuple], distance: int = 64, pairs: Callable = pairs_with_enough_trigrams
+) -> list[tuple]:
     """Only for texts without combining marks, which ``re`` does not count as part of a word.
 
     By default the fingerprints rule out no pair, so edit similarity alone decides.
@@ -223,7 +240,7 @@ def without_repeated_lines(docs: list[tuple], distance: int = 64) -> list[tuple]
     prints = {line: majority(list(set(line.split()))) for line in first}
     links = (
         (first[a], first[b])
-        for a, b in pairs_with_enough_trigrams(list(first))
+        for a, b in pairs(list(first))
         if bits_apart(prints[a], prints[b]) <= distance and is_similar(a, b)
     )
     staying = set(components(first.values(), links).values())

@@ -45,7 +45,10 @@ def test_whole_sample_documents_lose_nearly_all_similar_lines_and_no_others(spar
 
     docs = table_rows(sample_dir, "documents", "doc_id", "text")
     found = lines(rows_of(dedup_lines(frame(spark, DOCS, docs)), "doc_id", "text"))
-    expected, without_exact = (lines(plain.without_repeated_lines(docs, bits)) for bits in (64, -1))
+    expected, without_exact = (
+        lines(plain.without_repeated_lines(docs, bits, plain.pairs_with_common_phrases))
+        for bits in (64, -1)
+    )
     assert expected <= found
     assert (found - expected).total() <= 0.05 * (without_exact - expected).total()
 
@@ -132,7 +135,8 @@ def test_fewer_replaced_words_than_blocks_leave_a_block_equal(spark, size):
         blocks[variant].add(block)
     own = [blocks[variant] for place, variant, _ in found if place is not None]
     assert all(line & copy for line, copy in zip(own[::3], own[1::3], strict=True))
-    assert size == 1 or not any(line & other for line, other in zip(own[::3], own[2::3], strict=True))
+    unrelated = zip(own[::3], own[2::3], strict=True)
+    assert size == 1 or not any(line & other for line, other in unrelated)
 
 
 def test_lines_with_a_few_typos_go(spark):
