@@ -40,8 +40,8 @@ def exact_duplicates(
 ) -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    The texts are read once and never shuffled. Other columns are ignored, and an empty table gives
-    an empty result.
+    The texts are read once, whole however long they are, and never shuffled. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     # Row numbers only break ties between repeated rows. Once stored, they cannot change on a retry.
     rank = F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("number"))

@@ -4,6 +4,8 @@ Each source is a queue of its documents, shuffled and gone through up to ``max_e
 entry's virtual finish time is the source's words up to and including it, divided by the source's
 target. All entries are range-sorted by that time, and the list is cut off at the budget. Every
 prefix of the mix thus holds the sources in their target proportions, to within one document each.
+A very long document that straddles the cut holds up its queue, so a small source can miss its
+target by that document's size.
 
 Words are runs of anything but ASCII white space. Documents are taken whole. Those without a word,
 null texts included, are never taken. A null source is a source like any other, and a source without

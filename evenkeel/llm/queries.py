@@ -13,7 +13,7 @@ from evenkeel.llm.exact_dedup import exact_duplicates
 from evenkeel.llm.html_extraction import extract_main_text, train_block_labeller
 from evenkeel.llm.line_dedup import dedup_lines
 from evenkeel.llm.quality import SubwordModel, train_quality_model
-from evenkeel.llm.rows import text_of
+from evenkeel.llm.rows import pack, text_of, unpack
 from evenkeel.llm.simhash import near_duplicates
 from evenkeel.llm.toxicity import train_toxicity_model
 from evenkeel.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -165,14 +165,17 @@ def quality_model(spark: SparkSession, data_dir: str) -> SubwordModel:
 
 
 def with_checked_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``token_ids``, their number, and SHA-256 digests of them and of what they decode to."""
+    """Add ``token_ids``, their number, and SHA-256 digests of them and of what they decode to.
+
+    The four replace any columns of their names, and all other columns stay as they are.
+    """
     digests = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2("id_bytes", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    coded = bpe.round_trip(docs, tokenizer_path(BPE_RANKS))
-    return coded.withColumns(digests).drop("id_bytes", "decoded")
+    coded = bpe.round_trip(pack(docs, text=F.col("text")), tokenizer_path(BPE_RANKS))
+    return unpack(coded.withColumns(digests), "token_ids", *digests)
 
 
 def _predictions(docs: DataFrame, model: Classifier, holdout: Holdout) -> DataFrame:

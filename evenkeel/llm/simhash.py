@@ -45,7 +45,8 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per input row: its id, ``fingerprint`` and ``component_id``, the group's least id.
 
-    Other columns are ignored, and an empty table gives an empty result.
+    Every shingle of a very long text votes. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     members = _grouped(docs, id_column, text_column, shingle_words, max_distance)
     return members.select(

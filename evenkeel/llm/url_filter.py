@@ -42,6 +42,7 @@ def judge_urls(
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower
     case, and the path runs from there to ``?`` or ``#``. Both are empty for a null URL or one
     without ``://``. Every input row gives one row, and the added columns replace any of their name.
+    A very long URL is judged whole, and an empty table gives an empty result.
     """
     host, path = (F.regexp_extract(text_of(url_column), _HOST_AND_PATH, part) for part in (1, 2))
     rows = pack(pages, host=_fold_case(host), path=path).withColumn("url", F.concat("host", "path"))
