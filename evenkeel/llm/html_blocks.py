@@ -1,4 +1,4 @@
-"""Cut a page into its leaf blocks: the stretches of text that a browser shows on lines of their own."""
+"""Cut a page into its leaf blocks: the texts that a browser shows on lines of their own."""
 
 import re
 from collections import defaultdict
@@ -127,8 +127,8 @@ class _BlockReader(HTMLParser):
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             own.update(f".{word.lower()}" for word in _NAME_WORD.findall(names))
-            is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-            is_unread = is_unread or bool(is_hidden)
+            is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            is_unread = is_unread or is_styled_away or "hidden" in attributes
         path = parent.path if own <= parent.path else parent.path | own
         nesting = (place, parent.depth + 1) if tag in _BLOCK else (parent.block, parent.depth)
         self._stack.append(_Element(tag, path, is_unread, *nesting))

@@ -90,9 +90,9 @@ def build_index(
 ) -> DataFrame:
     """Invert whole texts of any length. Store the result if it is to be searched more than once.
 
-    A row is a ``term`` of a ``shard``: the numbers of the ``docs`` that hold it, their ``size``, and
-    its ``counts`` in each. Rows with a null id, a null text or no term are no documents. Repeated
-    rows are separate documents, and other columns are ignored.
+    A row is a ``term`` of a ``shard``: the numbers of the ``docs`` that hold it, their ``size``,
+    and its ``counts`` in each. Rows with a null id, a null text or no term are no documents.
+    Repeated rows are separate documents, and other columns are ignored.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint"), unicode_of(text_column)).toDF("id", "text")

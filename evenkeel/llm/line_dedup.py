@@ -200,7 +200,8 @@ def _open_pairs(members: DataFrame, settings: LineSettings) -> Stored:
 
     present = attach(labelled.rows, mixed.rows, ["block"])
     outsiders = dealt(present.where(F.col("group") != F.col("largest")), "rows", "columns")
-    everyone = dealt(present, "columns", "rows").withColumnsRenamed({"group": "theirs", "line": "other"})
+    renamed = {"group": "theirs", "line": "other"}
+    everyone = dealt(present, "columns", "rows").withColumnsRenamed(renamed)
     meetings = outsiders.join(everyone.hint("shuffle_merge"), ["block", "rows", "columns"])
     pairs = store(_close_pairs(meetings.where(F.col("group") != F.col("theirs")), settings))
     _discard(labelled, mixed)

@@ -1,7 +1,7 @@
 """A bidirectional long short-term memory layer in NumPy, its gradients, and the Adam optimiser.
 
-Sequences lie end to end in one matrix and are never padded. A step of the loop advances all that are
-still running, in both directions at once.
+Sequences lie end to end in one matrix and are never padded. A step of the loop advances all that
+are still running, in both directions at once.
 """
 
 from collections.abc import Callable

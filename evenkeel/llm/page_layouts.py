@@ -98,7 +98,8 @@ class _Composer:
         inserts = [kind for kind in inserts if self._has_names or self._has_tags and kind.tag]
         for _ in range(self._draw.randint(1, self._draw.choice((3, 8, 20)))):
             heading = "<h{0}>{1}</h{0}>".format(self._draw.randint(2, 4), self._main_text(1, 6))
-            parts += [heading * self._chance(0.2), self._passage(), self._some(*inserts, share=0.02)]
+            parts += [heading * self._chance(0.2), self._passage()]
+            parts.append(self._some(*inserts, share=0.02))
         if self._chance(0.3):
             parts[1:] = [self._element("section", _ARTICLE_NAMES, "".join(parts[1:]))]
         if self._has_names:

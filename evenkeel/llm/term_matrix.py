@@ -2,7 +2,8 @@
 
 Texts are read once and never shuffled. Each shard first counts its words under numbers of its own.
 Only its distinct words travel on, to the bucket of the dictionary that their hash picks, so a word
-that is in every document is sent once per shard. The ids that come back replace the shard's numbers.
+that is in every document is sent once per shard. The ids that come back replace the shard's
+numbers.
 
 A word is a run of characters other than ASCII white space, and case matters.
 """
@@ -25,7 +26,7 @@ from evenkeel.llm.terms import SHARD_BYTES, as_list, compress, regrouped, shards
 from evenkeel.llm.workers import use_small_batches
 from evenkeel.sources.workspace import LARGE_ROWS, store
 
-# The dictionary gets a bucket for about this many of the shards' words, which bounds a task's memory.
+# A bucket of the dictionary gets about this many of the shards' words, which bounds its memory.
 BUCKET_WORDS = 1 << 20
 
 _PARTS = ("offsets", "columns", "counts")

@@ -1,13 +1,13 @@
 """A toxicity classifier: logistic regression fitted by FTRL-proximal (McMahan et al., 2013).
 
-The features count a passage's words, word stems, word pairs and skip-grams, in lower case and hashed
-to 32 bits. Each has its own learning rate, and the L1 penalty leaves nearly all of them at exactly
-zero. The model is the short list of the others.
+The features count a passage's words, word stems, word pairs and skip-grams, in lower case and
+hashed to 32 bits. Each has its own learning rate, and the L1 penalty leaves nearly all of them at
+exactly zero. The model is the short list of the others.
 
 A window slides over the whole text a word at a time, and the text is as toxic as its worst passage,
 which is also the one that is learned from. Stray words in a very long text therefore do not add up,
-and as no weight is negative, no amount of harmless text can outweigh a toxic passage. A text without
-a word gets the lowest score, that of the bias.
+and as no weight is negative, no amount of harmless text can outweigh a toxic passage. A text
+without a word gets the lowest score, that of the bias.
 """
 
 import math

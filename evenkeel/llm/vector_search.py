@@ -136,7 +136,7 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _visits(scanned: DataFrame, k: int, stripes: int) -> DataFrame:
-    """Per query ``id`` and ``stripe``, the surviving ``blocks`` and the score that is ``assured``."""
+    """Per query ``id`` and ``stripe``, the surviving ``blocks`` and the ``assured`` score."""
     worst = scanned.select("query_id", F.explode("worst").alias("assured"))
     assured = best_per_query(worst, k, F.desc("assured")).where(F.col("rank") == k)
     blocks = scanned.join(assured, "query_id").select("query_id", "assured", F.inline("blocks"))
@@ -211,7 +211,8 @@ class Block:
         self, ids: np.ndarray, queries: np.ndarray, kind: np.dtype
     ) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`bounds`, within the range of the scores. A query's own id ranks below all."""
-        bounds, limit, is_own = self.bounds(queries), -float(_lowest(kind)), ids[:, None] == self.ids
+        bounds, limit = self.bounds(queries), -float(_lowest(kind))
+        is_own = ids[:, None] == self.ids
         for bound in bounds:
             bound.clip(-limit, limit, out=bound)
             bound[is_own] = -np.inf
@@ -229,7 +230,7 @@ class Block:
 
 
 class BestMatches:
-    """Some queries' best ``k`` matches so far, worst first. Those below ``assured`` are not sought."""
+    """Some queries' best ``k`` matches so far, worst first. None is sought below ``assured``."""
 
     def __init__(
         self,

@@ -21,7 +21,7 @@ from evenkeel.llm.queries import read_table
 from tests.llm.corpus import ODD_PAGES, prose, with_clashing_columns
 from tests.support.frames import frame, rows_of
 
-FIRST = "The council voted on Monday to rebuild the old harbour wall, which storms had broken twice."
+FIRST = "The council voted on Monday to rebuild the old harbour wall, which storms broke twice."
 SECOND = "Work is to begin in spring and will take two years, according to the engineers in charge."
 REMARK = "I have lived by this harbour for forty years, and nobody ever asked us what we wanted."
 ARTICLE = f"Harbour wall to rise again\n{FIRST}\nCosts\nStone\nLabour\n{SECOND}"
@@ -34,7 +34,8 @@ LAYOUTS = {
     "standard tags": (
         f"<header><h1>Daily Tide</h1><nav>{LINKS}</nav></header><main><article>"
         f"{BODY.format(f'<aside><h3>See also</h3>{LINKS}</aside>')}</article>"
-        f"<section id=comments><h2>2 comments</h2><article><p>{REMARK}</p></article></section></main>"
+        f"<section id=comments><h2>2 comments</h2><article><p>{REMARK}</p></article></section>"
+        "</main>"
         "<form><label>Get our letter</label><input><button>Go</button></form>"
         "<footer><p>Published by Tide Media since 1901.</p></footer>"
     ),
@@ -65,7 +66,10 @@ def model(spark, sample_dir):
         ("a<b>b</b> \n c&nbsp;&lt;d&#x3e;&amp;amp; e&copy", ["ab c <d>&amp; e©"]),
         ("<p><b>one<br><p>two</b> more<div>three</div>four", ["one", "two more", "three", "four"]),
         ('<script>t="</p>"</script><style>p{}</style><!-- <p>x -->1 < 2', ["1 < 2"]),
-        ("<p>a<svg><title>b</title><p>c</svg>d<span hidden>e</span><p style='display: none'>f", ["ad"]),
+        (
+            "<p>a<svg><title>b</title><p>c</svg>d<span hidden>e</span><p style='display: none'>f",
+            ["ad"],
+        ),
         ("<table><tr><td>a<td>b<tr><td><ul><li>c<li>d</table>e", [*"abcde"]),
         ("<p hidden>a<p>b<br/>c<!-- never closed <p>d", ["b", "c"]),
     ],
@@ -125,7 +129,8 @@ def test_gradients_equal_finite_differences():
     for name, values in weights.items():
         nudge = 1e-6 * draw.normal(size=values.shape)
         above, below = (margins(**{name: values + sign * nudge})[0] for sign in (1, -1))
-        assert emphasis @ (above - below) / 2 == pytest.approx((gradients[name] * nudge).sum(), 1e-4)
+        expected = (gradients[name] * nudge).sum()
+        assert emphasis @ (above - below) / 2 == pytest.approx(expected, 1e-4)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -145,7 +150,8 @@ def test_the_same_block_is_judged_by_what_surrounds_it(model):
     twin = next(block for block in blocks if block.text == "Labour")
     page = [*blocks[:2], twin, *blocks[2:]]
     (labels,) = model.label([page])
-    assert [label for block, label in zip(page, labels, strict=True) if block == twin] == [False, True]
+    twins = [label for block, label in zip(page, labels, strict=True) if block == twin]
+    assert twins == [False, True]
 
 
 def test_odd_rows_and_very_long_pages_have_defined_results(spark, model):
@@ -153,7 +159,10 @@ def test_odd_rows_and_very_long_pages_have_defined_results(spark, model):
     cases = [
         *ODD_PAGES.items(),
         *[(LAYOUTS["standard tags"], ARTICLE)] * 2,
-        (f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>", "\n".join(paragraphs)),
+        (
+            f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>",
+            "\n".join(paragraphs),
+        ),
         (f"<article><p>{'<span>' * 20_000}{prose(1, 100_000)}", prose(1, 100_000)),
     ]
     rows = [(number, html, "old") for number, (html, _) in enumerate(cases)]

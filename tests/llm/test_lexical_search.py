@@ -26,7 +26,8 @@ def brute_force(docs, queries, k):
 
     def score(asked, bag):
         m = 10 + 90 * bag.total() * size // total
-        weights = {t: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[t] + 1))) for t in asked}
+        rarities = {t: (2 * size + 2) / (2 * holders[t] + 1) for t in asked}
+        weights = {t: math.floor(1000 * math.log(rarity)) for t, rarity in rarities.items()}
         return sum(weights[t] * (10**9 * bag[t] // (1000 * bag[t] + 8 * m)) for t in asked)
 
     found = []
@@ -50,7 +51,8 @@ def test_many_shards_stripes_and_ties_equal_brute_force(scattered, k):
     docs = list(zip(draw.sample(range(-(2**62), 2**62 - 1), 600), texts, strict=True))
     queries = list(enumerate([texts[-1], *(text(12) for _ in range(40))]))
     index = build_index(frame(scattered, DOCS, docs), shard_bytes=2000)
-    found = search(index, frame(scattered, QUERIES, queries), k, stripe_postings=1500, batch_rows=200)
+    asked = frame(scattered, QUERIES, queries)
+    found = search(index, asked, k, stripe_postings=1500, batch_rows=200)
     assert rows_of(found) == brute_force(docs, queries, k)
 
 
@@ -60,7 +62,8 @@ def test_odd_rows_have_defined_results(spark):
         *[(50, "Listed TWICE, straße")] * 2,
         (None, "needle"),
     ]
-    queries = [*enumerate([*ODD_TEXTS, None, "needle NEEDLE", "unknown"]), (None, "x"), (3, "twice")]
+    queries = [*enumerate([*ODD_TEXTS, None, "needle NEEDLE", "unknown"])]
+    queries += [(None, "x"), (3, "twice")]
     index = materialize(build_index(with_clashing_columns(frame(spark, DOCS, docs))))
     asked = with_clashing_columns(frame(spark, QUERIES, queries))
     assert rows_of(search(index, asked, 3)) == brute_force(docs, queries, 3)
