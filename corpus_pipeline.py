@@ -39,7 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their number, and digests that prove the round trip."""
+    """Replace each text by its token ids, their number, and digests that prove the round trip.
+
+    Texts of any length are encoded whole, and a null text is empty. ``token_ids``, ``n_tokens``,
+    ``ids_sha256`` and ``decoded_sha256`` replace any columns of those names; all others are kept.
+    """
     return queries.with_checked_tokens(docs).drop("text")
 
 
