@@ -215,8 +215,8 @@ def _with_points(views: DataFrame) -> DataFrame:
     """Add each view's ``point``, the ``radius`` that holds all its links, and its grid ``cell``.
 
     The misfit of two views is one minus the cosine of their angle over the hyperbolic cosine of the
-    difference of their log lengths. If it is at most ``t``, the points made of each view's direction
-    and its log length times ``sqrt(1 - t)`` are at most ``sqrt(2 * t)`` apart.
+    difference of their log lengths. If it is at most ``t``, the points made of each view's
+    direction and its log length times ``sqrt(1 - t)`` are at most ``sqrt(2 * t)`` apart.
     """
     length, radius = F.col("length"), F.col("radius")
     measured = compute_once(

@@ -65,5 +65,6 @@ def _control(validators: DataFrame, points: DataFrame, event: date) -> DataFrame
     dates = sorted(row.date for row in known(points, "date").select("date").distinct().collect())
     first, last = (dates[0], dates[-1]) if dates else (event, event)
     step_days = math.gcd(*((day - first).days for day in dates)) or 1
-    measured = measure_counts(holding_histogram(validators, Calendar.through(first, last, step_days)))
+    calendar = Calendar.through(first, last, step_days)
+    measured = measure_counts(holding_histogram(validators, calendar))
     return measured.select("date", F.col("gini").alias("control"))

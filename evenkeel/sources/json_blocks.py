@@ -1,7 +1,8 @@
 """Read files in blocks, and outline the JSON structure of each without knowing what precedes it.
 
 A block ends at a comma, so it never splits a character or an escape. That comma may well lie inside
-a string. Each block is therefore outlined twice: as if it began ``outside`` a string, and ``inside``.
+a string. Each block is therefore outlined twice: as if it began ``outside`` a string, and
+``inside``.
 
 An outline tells how the ``whole`` block changes the stack of open brackets: how many it ``closed``,
 and which it ``opened`` and left open. It also proposes a ``cut``, the byte offset of the first of

@@ -56,7 +56,8 @@ def read_json_files(
     """Read a file, or all files below a folder. Each is an array, or has one under ``key``.
 
     A file is accepted if it is exactly one JSON value in UTF-8, neither compressed nor behind a
-    byte order mark. A value without such an array has no records; of a repeated key the last counts.
+    byte order mark. A value without such an array has no records; of a repeated key the last
+    counts.
     """
     pieces = spark.read.text(path, lineSep=",", recursiveFileLookup=True)
     files = _list_files(spark, path)

@@ -21,7 +21,7 @@ def recorded_steps(spark: SparkSession, folder: Path) -> Iterator[set[str]]:
 
 @contextmanager
 def counted_rows(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
-    """Keep an event log in ``folder``. Afterwards, the dict has the rows ``read`` and ``shuffled``."""
+    """Keep an event log in ``folder``. The dict then gets the rows ``read`` and ``shuffled``."""
     rows: dict[str, int] = {}
     with _event_log(spark, folder):
         yield rows
