@@ -1,20 +1,20 @@
 """Decide exactly whether two lines are similar by edit distance, mostly without computing it.
 
-The distance takes time in proportion to the product of the lengths. Words that both lines begin or
-end with are therefore left out, which does not change it. The rest is first compared piece by
-piece, which can only overstate it. Whole lines are compared only if that does not settle it.
+The distance takes time in proportion to the product of the lengths. One line is therefore cut into
+short anchors, which are looked up in the other in turn, and only the gaps between those found are
+compared. That can only overstate the distance. If it does not settle the matter, the lines are
+compared as a whole, less the words that both begin or end with, which does not change it.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.filters import compute_once
 
-# Short pieces are cheap, and long ones tolerate more inserted or deleted words.
-_PIECE_WORDS = (8, 256)
+# Long enough to be found by accident rarely, and short enough to fit between two edits.
+_ANCHOR_CHARS = 12
+# A gap that is longer on both sides is counted as wholly replaced.
+_COMPARED_GAP_CHARS = 256
 
 
 def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
@@ -26,41 +26,61 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
     Similarity is one minus the Levenshtein distance over the longer length, in characters.
     """
-    allowed = allowed_edits(F.length("text_a"), F.length("text_b"), min_similarity).alias("allowed")
-    words = F.split("text_a", " ").alias("left"), F.split("text_b", " ").alias("right")
+    lengths, allowed = (F.length("text_a"), F.length("text_b")), F.col("allowed")
+    limited = pairs.withColumn("allowed", allowed_edits(*lengths, min_similarity))
     # The distance is at least the difference of the lengths.
-    possible = pairs.where(F.abs(F.length("text_a") - F.length("text_b")) <= allowed)
-    middles = _reverse_after_common_start(possible.select("a", "b", allowed, *words))
-    middles = _reverse_after_common_start(middles)
+    possible = limited.where(F.abs(lengths[0] - lengths[1]) <= allowed)
+    bounded = compute_once(possible, settled=_anchored_distance("text_a", "text_b") <= allowed)
 
-    by_pieces = (_piecewise_distance(size) <= F.col("allowed") for size in _PIECE_WORDS)
-    texts = _text(F.col("left")), _text(F.col("right"))
-    as_a_whole = F.call_function("levenshtein", *texts, F.col("allowed")) >= 0
-    decided = compute_once(middles, similar=reduce(operator.or_, [*by_pieces, as_a_whole]))
+    sides = {"left": "text_a", "right": "text_b"}
+    words = (F.when(~F.col("settled"), F.split(sides[side], " ")).alias(side) for side in sides)
+    middles = _reverse_after_common_start(bounded.select("a", "b", "allowed", "settled", *words))
+    middles = _reverse_after_common_start(middles)
+    texts = (F.concat_ws(" ", side, F.lit("")) for side in sides)
+    as_a_whole = F.call_function("levenshtein", *texts, allowed) >= 0
+    decided = compute_once(middles, similar=F.col("settled") | as_a_whole)
     return decided.where("similar").select("a", "b")
 
 
-def _reverse_after_common_start(pairs: DataFrame) -> DataFrame:
-    agree = F.zip_with("left", "right", lambda left, right: left.eqNullSafe(right))
-    marked = compute_once(pairs, start=F.array_position(F.array_append(agree, False), False))
-    rests = {side: F.slice(side, F.col("start"), F.size(side)) for side in ("left", "right")}
-    return marked.withColumns({side: F.reverse(rest) for side, rest in rests.items()})
+def _anchored_distance(left: str, right: str) -> Column:
+    """The edits of one alignment, which matches anchors of ``left`` as early as it can."""
 
+    def progress(edits: Column, gap: Column, rest: Column) -> Column:
+        """Since the last match, ``gap`` has been passed on the left and ``rest`` remains right."""
+        return F.struct(edits.alias("edits"), gap.alias("gap"), rest.alias("rest"))
 
-def _piecewise_distance(piece_words: int) -> Column:
-    pieces = F.floor(F.greatest(F.size("left"), F.size("right")) / piece_words) + 1
+    def across(gap: Column, other: Column) -> Column:
+        lengths = F.length(gap), F.length(other)
+        is_compared = F.least(*lengths).between(1, _COMPARED_GAP_CHARS)
+        return F.when(is_compared, F.levenshtein(gap, other)).otherwise(F.greatest(*lengths))
 
-    def piece(side: str, number: Column) -> Column:
-        start, end = (F.floor(edge * F.size(side) / pieces) for edge in (number, number + 1))
-        return _text(F.slice(side, start + 1, end - start))
+    def step(state: Column, anchor: Column) -> Column:
+        edits, gap, rest = state["edits"], state["gap"], state["rest"]
+        place, nothing = F.instr(rest, anchor), F.lit("")
+        is_affordable = F.abs(place - 1 - F.length(gap)) <= F.col("allowed") - edits
+        more = across(gap, F.substring(rest, 1, place - 1))
 
-    def add(total: Column, number: Column) -> Column:
-        left, right = piece("left", number), piece("right", number)
-        return total + F.when(left == right, 0).otherwise(F.levenshtein(left, right))
+        def matched(edits: Column, place: Column | int) -> Column:
+            return progress(edits, nothing, F.substr(rest, F.length(anchor) + place))
 
-    return F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add)
+        return (
+            F.when((gap == nothing) & rest.startswith(anchor), matched(edits, 1))
+            .when((place > 0) & is_affordable, matched(edits + more, place))
+            .otherwise(progress(edits, F.concat(gap, anchor), rest))
+        )
 
+    def finish(state: Column) -> Column:
+        return state["edits"] + across(state["gap"], state["rest"])
 
-def _text(words: Column) -> Column:
-    """The words, each followed by a space."""
-    return F.concat_ws(" ", words, F.lit(""))
+    # The last anchor takes up the remainder, which alone would be found too easily.
+    pattern = rf"(?s).{{1,{2 * _ANCHOR_CHARS - 1}}}+\z|.{{{_ANCHOR_CHARS}}}"
+    anchors = F.regexp_extract_all(left, F.lit(pattern), 0)
+    start = progress(F.lit(0), F.lit(""), F.col(right))
+    return F.aggregate(anchors, start, step, finish)
+
+
+def _reverse_after_common_start(pairs: DataFrame) -> DataFrame:
+    agree = F.zip_with("left", "right", lambda left, right: left.eqNullSafe(right))
+    marked = compute_once(pairs, start=F.array_position(F.array_append(agree, False), False))
+    rests = {side: F.slice(side, F.col("start"), F.size(side)) for side in ("left", "right")}
+    return marked.withColumns({side: F.reverse(rest) for side, rest in rests.items()})

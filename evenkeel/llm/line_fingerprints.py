@@ -10,8 +10,8 @@ words are replaced than they have full blocks. Blocks are laid out from both end
 two more around its words with the lowest and highest hash, so that most insertions and deletions
 leave one in place too.
 
-The *summary* is a plain SimHash of all distinct words. The bits in which two summaries differ tell a
-near copy from a line that merely shares a passage, without looking at either text.
+The *summary* is a plain SimHash of all distinct words. The bits in which two summaries differ tell
+a near copy from a line that merely shares a passage, without looking at either text.
 """
 
 from collections.abc import Sequence
