@@ -107,12 +107,19 @@ def _discard(*tables: Stored) -> None:
 
 
 def _sharers(blocks: DataFrame) -> Stored:
-    """Each ``variant`` with every ``block`` that it has in common with another."""
+    """Each ``variant`` with a ``block`` for every set of others that it has one in common with.
+
+    Near copies share most of their blocks. Of the blocks that hold the very same variants, and so
+    propose the same pairs, only one goes on.
+    """
     varies = (F.min("variant") < F.max("variant")).alias("varies")
     shared = store(blocks.groupBy("block").agg(varies).where("varies").select("block"))
     likely, _ = BloomFilter.of(shared, "block").split(blocks.select("block", "variant"), "block")
-    sharers = store(attach(likely, shared.rows, ["block"]).distinct(), _HASHES)
-    shared.discard()
+    held = store(attach(likely, shared.rows, ["block"]).distinct(), _HASHES)
+    companies = held.rows.groupBy("block").agg(F.bit_xor("variant").alias("company"))
+    needed = companies.groupBy("company").agg(F.min("block").alias("block")).select("block")
+    sharers = store(attach(held.rows, needed, ["block"], "semi"), _HASHES)
+    _discard(shared, held)
     return sharers
 
 
