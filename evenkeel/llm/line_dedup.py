@@ -200,15 +200,18 @@ def _open_pairs(members: DataFrame, settings: LineSettings) -> Stored:
         .where(F.col("rows") > 0)
     )
 
-    def dealt(side: DataFrame, own: str, every: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, across: str, last: Column) -> DataFrame:
         part = F.pmod("line.variant", own).alias(own)
-        copies = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
+        copies = F.explode(F.sequence(F.lit(0), last)).alias(across)
         return side.select("block", part, copies, "group", "line")
 
     present = attach(labelled.rows, mixed.rows, ["block"])
-    outsiders = dealt(present.where(F.col("group") != F.col("largest")), "rows", "columns")
+    is_outsider = F.col("group") != F.col("largest")
+    outsiders = dealt(present.where(is_outsider), "rows", "columns", F.col("columns") - 1)
+    # Two outsiders need to meet only in the lower of their rows.
+    last_row = F.when(is_outsider, F.pmod("line.variant", "rows")).otherwise(F.col("rows") - 1)
     renamed = {"group": "theirs", "line": "other"}
-    everyone = dealt(present, "columns", "rows").withColumnsRenamed(renamed)
+    everyone = dealt(present, "columns", "rows", last_row).withColumnsRenamed(renamed)
     meetings = outsiders.join(everyone.hint("shuffle_merge"), ["block", "rows", "columns"])
     pairs = store(_close_pairs(meetings.where(F.col("group") != F.col("theirs")), settings))
     _discard(labelled, mixed)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -169,6 +170,33 @@ def test_a_common_passage_and_a_large_group_cost_few_verified_pairs(scattered, m
     assert sum(verified) < 5 * len(copies)
 
 
+def test_tiles_form_every_open_pair_and_few_of_them_twice(scattered, monkeypatch):
+    formed, close_pairs = [], line_dedup._close_pairs
+
+    def counted(meetings, settings):
+        formed.append(meetings.count())
+        return close_pairs(meetings, settings)
+
+    monkeypatch.setattr(line_dedup, "_close_pairs", counted)
+    group_of = {variant: max(variant // 2, -35) for variant in range(-100, 100)}
+    line = "line struct<length: int, variant: bigint, summary: struct<bits0: bigint>>"
+    members = scattered.createDataFrame(
+        [(1, variant, (50, variant, (0,)), group) for variant, group in group_of.items()],
+        f"block bigint, variant bigint, {line}, group bigint",
+    )
+    found = line_dedup._open_pairs(members, LineSettings(summary_bits=64, tile_lines=10))
+    expected = [(a, b) for a, b in combinations(group_of, 2) if group_of[a] != group_of[b]]
+    assert rows_of(found.rows) == expected
+    assert sum(formed) < 1.1 * len(expected)
+
+
+def test_one_block_stands_for_all_that_hold_the_same_lines(scattered):
+    holders = {1: [11, 22], 2: [22, 11, 11], 3: [11, 22, 47, 47], 4: [47, 22, 11], 5: [85, 85]}
+    rows = [(block, variant) for block, variants in holders.items() for variant in variants]
+    sharers = line_dedup._sharers(frame(scattered, "block bigint, variant bigint", rows))
+    assert rows_of(sharers.rows) == [(1, 11), (1, 22), (3, 11), (3, 22), (3, 47)]
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="multiple of 64"):
         LineSettings(summary_bits=100)
