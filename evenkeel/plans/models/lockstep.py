@@ -5,12 +5,18 @@ A *view* is its moves, whole or without those around one reading. Miners that we
 seen on the same dates are linked if views of theirs cover the same dates and agree too well for an
 accident.
 
-Views that agree lie close together in direction and size. They are sorted by those into blocks, and
-two blocks are compared, as a tile, unless the boxes around them are too far apart for any link. No
-number of strangers can therefore hide one. The boxes rule out most tiles of short tenures but few
-of long ones, whose work still grows with nearly the square of their distinct views.
+Most sets of dates have few views, which are compared as one tile; a view alone has nothing to be
+compared with. Where there are more, views that agree lie close together in direction and size. They
+are sorted by those into blocks, and two blocks are compared, as a tile, unless the boxes around
+them are too far apart for any link. No number of strangers can therefore hide one. The boxes rule
+out most tiles of short tenures but few of long ones, whose matrix products still grow with nearly
+the square of their distinct views.
 """
 
+from collections.abc import Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,14 +24,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.constants import DAYS_PER_WEEK
 from evenkeel.functions.numbers import NEGLIGIBLE, is_positive
-from evenkeel.operators.components import connected_components, link_through
+from evenkeel.operators.components import connected_components
 from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.running import sum_before, with_running
 from evenkeel.operators.timeline import value_days_later
 from evenkeel.plans.rewards.owners import clustered_keys
 from evenkeel.plans.rewards.records import SUBNET_DAY
-from evenkeel.sources.workspace import materialize
+from evenkeel.sources.workspace import materialize, store
 
 MINER = ("netuid", "hotkey")
 TENURE = ("first_date", "last_date")
@@ -37,6 +43,8 @@ MAX_COINCIDENCE = 1e-6
 _BLOCK_VIEWS = 4096
 _VIEWS_AT_ONCE = 128
 
+_TILE = ("dates", "low", "high")
+
 
 def hidden_operator_detection(
     history: DataFrame,
@@ -114,16 +122,17 @@ def _views(miners: DataFrame, min_moves: int) -> DataFrame:
         days_after = F.datediff(move["date"], "left_out")
         return F.col("left_out").isNull() | ~days_after.isin(0, DAYS_PER_WEEK)
 
-    move_starts = F.transform("moves.date", lambda day: F.date_sub(day, DAYS_PER_WEEK))
+    def weeks_before_moves(weeks: int) -> Column:
+        return F.transform("moves.date", lambda day: F.date_sub(day, weeks * DAYS_PER_WEEK))
+
+    # Unless another move follows it, leaving out a move's start gives the same view as some end.
+    move_starts = F.array_intersect(weeks_before_moves(1), weeks_before_moves(2))
     readings = F.array_append(F.array_union("moves.date", move_starts), F.lit(None).cast("date"))
     each = miners.withColumn("left_out", F.explode(readings))
     views = compute_once(each, moves=F.filter("moves", untouched))
     dates = F.xxhash64(*TENURE, "moves.date").alias("dates")
-    return (
-        views.where(F.size("moves") >= min_moves)
-        .select("miner", dates, F.col("moves.size").alias("sizes"))
-        .distinct()
-    )
+    sizes = F.col("moves.size").alias("sizes")
+    return views.where(F.size("moves") >= min_moves).select("miner", dates, sizes)
 
 
 def _links(views: DataFrame) -> DataFrame:
@@ -147,46 +156,95 @@ def _links(views: DataFrame) -> DataFrame:
                 kept[link] = True
         return np.flatnonzero(kept)
 
-    def agreeing(sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-        """All links between the views at two lists of positions."""
+    def agreeing(sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[list]:
+        """All links between the views at two lists of positions, for a few of the left at once."""
         # The part of all directions within a small angle of one goes with this power of it.
         power = (sizes.shape[1] - 1) / 2
         squares = np.einsum("ij,ij->i", sizes, sizes)
-        # Products rule out nearly all pairs, with a margin for their rounding.
-        needed = squares * (1 - MAX_COINCIDENCE ** (1 / power) / 2 - 1e-9) / 2
-        is_near = sizes[left] @ sizes[right].T >= needed[left, None] + needed[right]
-        rows, columns = np.divmod(np.flatnonzero(is_near), len(right))
-        a, b = left[rows], right[columns]
-        misfit = sum((move[a] - move[b]) ** 2 for move in sizes.T) / (squares[a] + squares[b])
-        coincidence = (2 * misfit) ** power
-        is_link = (a != b) & (coincidence <= MAX_COINCIDENCE)
-        return [a[is_link], b[is_link], coincidence[is_link]]
-
-    def compare(tile: pa.Table) -> pa.Table:
+        # Rough products rule out nearly all pairs, with a margin for their rounding. Two more terms
+        # take off what each product needs to reach.
+        margin = 4 * (sizes.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        needed = squares * (1 - MAX_COINCIDENCE ** (1 / power) / 2 - margin) / 2
+        ones = np.ones(len(sizes))
+        own = np.column_stack([sizes, needed, ones]).astype(np.float32)[left]
+        others = np.column_stack([sizes, -ones, -needed]).astype(np.float32)[right]
+        for start in range(0, len(left), _VIEWS_AT_ONCE):
+            # Within one block, a pair is taken in one order only.
+            skipped = start + 1 if left[0] == right[0] else 0
+            is_near = own[start : start + _VIEWS_AT_ONCE] @ others[skipped:].T >= 0
+            rows, columns = np.divmod(np.flatnonzero(is_near), is_near.shape[1])
+            a, b = left[start + rows], right[skipped + columns]
+            a, b = a[a != b], b[a != b]
+            if len(a):
+                gap = sum((move[a] - move[b]) ** 2 for move in sizes.T)
+                coincidence = (2 * (gap / (squares[a] + squares[b]))) ** power
+                is_link = coincidence <= MAX_COINCIDENCE
+                yield [a[is_link], b[is_link], coincidence[is_link]]
+
+    def compare(tile: pa.Table) -> list[pa.RecordBatch]:
         sizes = tile["sizes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         block = tile["block"].to_numpy()
         left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("low", "high"))
         links = [np.empty(0, int), np.empty(0, int), np.empty(0)]
-        for start in range(0, len(left), _VIEWS_AT_ONCE):
-            more = agreeing(sizes, left[start : start + _VIEWS_AT_ONCE], right)
+        for more in agreeing(sizes, left, right):
             links = [np.concatenate(parts) for parts in zip(links, more, strict=True)]
             kept = forest(len(tile), *links)
             links = [column[kept] for column in links]
         a, b, coincidence = links
-        miners = tile["miner"]
-        return pa.table({"a": miners.take(a), "b": miners.take(b), "coincidence": coincidence})
+        if not len(a):
+            return []
+        ends = {"a": tile["miner"].take(a), "b": tile["miner"].take(b)}
+        return pa.table({**ends, "coincidence": coincidence}).to_batches()
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+        """The key and the rows of each tile in a batch. Its last may go on in the next."""
+        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *starts.tolist(), len(batch)]):
+            yield keys[start].tolist(), batch.slice(start, end - start)
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+            yield from compare(pa.Table.from_batches(rows for _, rows in parts))
 
     # A single move agrees with any other by accident.
-    moving = views.where(F.size("sizes") > 1)
-    twins = link_through(moving.withColumn("view", F.struct("dates", "sizes")), "miner", "view")
-    distinct = moving.groupBy("dates", "sizes").agg(F.min("miner").alias("miner"))
-    tiles = _tiles(distinct).groupBy("dates", "low", "high")
-    compared = tiles.applyInArrow(compare, "a string, b string, coincidence double")
+    distinct, twins = _merge_twins(views.where(F.size("sizes") > 1))
+    # Most tiles are tiny, so many travel to Python in one batch.
+    tiles = _tiles(distinct).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    compared = tiles.mapInArrow(compare_all, "a string, b string, coincidence double")
     return compared.unionByName(twins.withColumn("coincidence", F.lit(0.0)))
 
 
+def _merge_twins(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct view under its first miner, and links from that one, ``a``, to the others.
+
+    Only the views whose hash repeats are shuffled and compared.
+    """
+    hashed = views.withColumn("hash", F.xxhash64("dates", "sizes"))
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    alike = attach(hashed, repeated, ["hash"], "semi")
+    firsts = alike.groupBy("dates", "sizes").agg(F.min("miner").alias("first"))
+    led = materialize(attach(alike, firsts, ["dates", "sizes"]))
+    is_first = F.col("miner") == F.col("first")
+    unique = attach(hashed, repeated, ["hash"], "anti").select(views.columns)
+    twins = led.where(~is_first).select("first", "miner").toDF("a", "b")
+    return unique.union(led.where(is_first).select(views.columns)), twins
+
+
 def _tiles(views: DataFrame) -> DataFrame:
     """The views of every two blocks, ``low`` and ``high``, between which there may be a link."""
+    counts = materialize(views.groupBy("dates").count().where("count > 1"))
+    fits_block = F.col("count") <= _BLOCK_VIEWS
+    only_block = dict.fromkeys(("block", "low", "high"), F.lit(0).cast("long"))
+    tiles = attach(views, counts.where(fits_block), ["dates"], "semi").withColumns(only_block)
+    crowded = store(counts.where(~fits_block))
+    if not crowded.count:
+        return tiles
+    return tiles.unionByName(_boxed_tiles(attach(views, crowded.rows, ["dates"], "semi")))
+
+
+def _boxed_tiles(views: DataFrame) -> DataFrame:
+    """The tiles of dates that have more views than fit a block."""
     placed = materialize(_with_points(views))
     ranked = with_running(placed, ["dates"], ["cell", "miner"], rank=sum_before(F.lit(1)))
     block = F.floor(F.col("rank") / _BLOCK_VIEWS).alias("block")

@@ -279,6 +279,22 @@ def test_few_tiles_are_compared_and_every_link_lies_in_one(scattered, monkeypatc
     assert len(set.union(*tiles_of)) < 0.1 * (count / 20) ** 2 / 2
 
 
+def test_lone_views_get_no_tile_and_small_tiles_survive_any_batch_size(spark):
+    # Made-up views: 1,000 sets of dates have one each, and 100 of them a twin and a near copy too.
+    sizes = np.random.default_rng(12).normal(size=(1000, 7))
+    own = [view[: 5 + dates % 3] for dates, view in enumerate(sizes)]
+    rows = [(f"a{dates}", dates, view.tolist()) for dates, view in enumerate(own)]
+    for name, factor in (("b", 1), ("c", 1.001)):
+        rows += [(f"{name}{dates}", dates, (own[dates] * factor).tolist()) for dates in range(100)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    views = frame(session, "miner string, dates bigint, sizes array<double>", rows)
+
+    assert lockstep._tiles(views).count() == 300
+    links = lockstep._links(views).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    assert rows_of(links) == sorted((f"a{n}", f"{name}{n}") for n in range(100) for name in "bc")
+
+
 def test_groups_in_lockstep_are_consistent(spark, data_dir):
     found = queries.hidden_operator_detection(spark, data_dir).toPandas()
     assert not found.duplicated(["netuid", "hotkey"]).any()
