@@ -60,11 +60,12 @@ def with_bands(
 def _draw_cuts(keys: DataFrame) -> list[str]:
     """Evenly spaced rows of a sample, in ascending order, each as JSON."""
     wanted = max(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_CUTS)
-    sample_size = wanted * _SAMPLES_PER_CUT
-    sample = keys.sample(sample_size / max(keys.count(), sample_size), seed=0)
+    sample_size, rows = wanted * _SAMPLES_PER_CUT, keys.count()
+    sample = keys.sample(sample_size / max(rows, sample_size), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*keys.columns))).alias("keys"))
 
     drawn = F.size("keys").cast("bigint")
-    bands = F.least(F.lit(wanted), F.floor(drawn / _SAMPLES_PER_CUT)) + 1
+    # The table's size decides, because a sample may by chance fall short of the size asked for.
+    bands = F.lit(min(wanted, rows // _SAMPLES_PER_CUT) + 1).cast("bigint")
     quantiles = F.filter("keys", lambda _, at: (at > 0) & (at * bands % drawn < bands))
     return ordered.select(F.transform(quantiles, lambda cut: F.to_json(cut, _EXACT_JSON))).head()[0]
