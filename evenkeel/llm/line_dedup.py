@@ -10,6 +10,7 @@ variants that share a block, and are joined to a pair only once its bits have pa
 """
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,15 @@ from evenkeel.llm.rows import identity_of, pack, unpack
 from evenkeel.operators.components import connected_components, with_component
 from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
+from evenkeel.operators.unions import union_all
 from evenkeel.sources.workspace import Stored, store
 
 # A dictionary cannot shorten hashes.
 _HASHES = {"parquet.enable.dictionary": False}
+# A block is crowded if it has more unconnected pairs than this for each of its lines.
+_OPEN_PAIRS_PER_LINE = 4
+# So many pairs between two groups are tried first, and each time after that so many times more.
+_PAIRS_AHEAD = 8
 
 
 @dataclass(frozen=True)
@@ -137,38 +143,87 @@ def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> Stored:
 def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings) -> Stored:
     """The first ``place`` of every variant that is connected to an earlier variant.
 
-    A first pass tries one partner per block, which already connects most of a large group. A second
-    tries every candidate pair that is still unconnected, so no link is lost.
+    A first pass tries one partner per block, which connects most groups. Where that partner is
+    unlike the rest and the block stays crowded, others are drawn for as long as that helps. Then
+    all candidate pairs that are still unconnected are listed. One link is enough to connect two
+    groups, so a few of their pairs go ahead. In the end every pair is either tried or connected,
+    and no link is lost.
     """
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(wanted: Stored) -> DataFrame:
         # A pair is small but costly to verify, so pairs are spread by their number, not their size.
-        pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "a", "b")
+        tasks = texts.sparkSession.sparkContext.defaultParallelism
+        pairs = wanted.rows.select("a", "b").repartition(tasks, "a", "b")
         for end in ("a", "b"):
-            pairs = attach(pairs, texts.select("variant", "text").toDF(end, f"text_{end}"), [end])
+            named = texts.select("variant", "text").toDF(end, f"text_{end}")
+            likely, _ = BloomFilter.of(wanted, end).split(named, end)
+            pairs = attach(pairs, likely, [end])
         return similar_pairs(pairs, settings.min_similarity)
 
+    def with_groups(lines: DataFrame, grouped: Stored) -> DataFrame:
+        return attach(lines.drop("group"), grouped.rows.select("variant", "group"), ["variant"])
+
+    def untried(pairs: DataFrame) -> DataFrame:
+        return pairs.join(union_all(*(table.rows for table in tried)), ["a", "b"], "left_anti")
+
     summaries = line_summaries(texts, settings.summary_bits // 64)
     line = F.struct("length", "variant", "summary").alias("line")
     members = store(attach(sharers, summaries, ["variant"]).select("block", "variant", line))
-    tried = store(_pairs_with_shortest(members.rows, settings))
-    groups = connected_components(links(tried.rows))
+    tried = [store(_pairs_with_shortest(members.rows, settings))]
+    groups = connected_components(links(tried[0]))
     grouped = store(with_component(texts.select("variant", "place"), "variant", groups, "group"))
 
-    group_of = grouped.rows.select("variant", "group")
-    still_open = _open_pairs(attach(members.rows, group_of, ["variant"]), settings)
-    bridges = links(still_open.rows.join(tried.rows, ["a", "b"], "left_anti"))
-    for end in ("a", "b"):
-        bridges = attach(bridges, group_of.toDF(end, f"group_{end}"), [end]).drop(end)
-    merged = connected_components(bridges.toDF("a", "b"))
-
-    whole = with_component(grouped.rows, "group", merged, "whole")
-    firsts = attach(whole, whole.groupBy("whole").agg(F.min("place").alias("first")), ["whole"])
+    crowded, before = _in_crowded_blocks(members.rows, with_groups(members.rows, grouped)), inf
+    # Each draw but the last clears a quarter of the lines, so all cost a few times the first.
+    while 0 < crowded.count <= 0.75 * before:
+        drawn = _pairs_with_drawn(with_groups(crowded.rows, grouped), len(tried), settings)
+        tried.append(store(untried(drawn)))
+        outdated, before = (grouped, crowded), crowded.count
+        grouped = store(_merge_groups(grouped.rows, links(tried[-1])))
+        crowded = _in_crowded_blocks(crowded.rows, with_groups(crowded.rows, grouped))
+        _discard(*outdated)
+
+    listed = _open_pairs(with_groups(members.rows, grouped), settings)
+    still_open = store(_between_groups(untried(listed.rows), grouped.rows))
+    _discard(members, *tried, crowded, listed)
+    quota = _PAIRS_AHEAD
+    while (ahead := store(_pairs_ahead(still_open.rows, quota))).count < still_open.count / 2:
+        outdated, quota = (grouped, still_open, ahead), quota * _PAIRS_AHEAD
+        grouped = store(_merge_groups(grouped.rows, links(ahead)))
+        behind = still_open.rows.join(ahead.rows, ["a", "b"], "left_anti")
+        still_open = store(_between_groups(behind, grouped.rows))
+        _discard(*outdated)
+
+    whole = _merge_groups(grouped.rows, links(still_open))
+    firsts = attach(whole, whole.groupBy("group").agg(F.min("place").alias("first")), ["group"])
     later = store(firsts.where(F.col("place") != F.col("first")).select("place"))
-    _discard(members, tried, grouped, still_open)
+    _discard(grouped, still_open, ahead)
     return later
 
 
+def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups, with those as ``group_a`` and ``group_b``."""
+    pairs, group_of = pairs.select("a", "b"), grouped.select("variant", "group")
+    for end in ("a", "b"):
+        pairs = attach(pairs, group_of.toDF(end, f"group_{end}"), [end])
+    return pairs.where(F.col("group_a") != F.col("group_b"))
+
+
+def _merge_groups(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """The same rows, with one ``group`` for all groups that links between variants connect."""
+    bridges = _between_groups(links, grouped).select("group_a", "group_b").toDF("a", "b")
+    merged = with_component(grouped, "group", connected_components(bridges), "whole")
+    return merged.drop("group").withColumnRenamed("whole", "group")
+
+
+def _pairs_ahead(pairs: DataFrame, quota: int) -> DataFrame:
+    """Up to ``quota`` scattered pairs of those between each two groups."""
+    groups, lot = ("group_a", "group_b"), F.xxhash64("a", "b")
+    dealt = pairs.groupBy(F.least(*groups), F.greatest(*groups), F.pmod(lot, F.lit(quota)))
+    winners = dealt.agg(F.min(lot).alias("lot")).select("lot")
+    return attach(pairs.withColumn("lot", lot), winners, ["lot"], "semi").select("a", "b")
+
+
 def _close_pairs(meetings: DataFrame, settings: LineSettings) -> DataFrame:
     """The distinct variants ``a < b`` of the rows whose ``line`` and ``other`` are close."""
     ends = F.col("line.variant"), F.col("other.variant")
@@ -182,6 +237,40 @@ def _pairs_with_shortest(members: DataFrame, settings: LineSettings) -> DataFram
     return _close_pairs(attach(members, shortest, ["block"]), settings)
 
 
+def _in_crowded_blocks(members: DataFrame, labelled: DataFrame) -> Stored:
+    """The members of the blocks that are crowded, given each one's ``group`` in ``labelled``."""
+    size = F.col("count").cast("double")
+    open_pairs = (F.sum(size) ** 2 - F.sum(size * size)) / 2
+    is_crowded = (open_pairs > _OPEN_PAIRS_PER_LINE * F.sum(size)).alias("is_crowded")
+    blocks = labelled.groupBy("block", "group").count().groupBy("block").agg(is_crowded)
+    return store(attach(members, blocks.where("is_crowded"), ["block"], "semi"))
+
+
+def _pairs_with_drawn(members: DataFrame, seed: int, settings: LineSettings) -> DataFrame:
+    """Pair each line with one drawn from its block, and keep the closest pair of any two groups.
+
+    The draw is likely to fall among the block's most numerous near copies.
+    """
+    line, other = F.col("line"), F.col("other")
+    lot = F.xxhash64(F.lit(seed), "variant")
+    winners = members.groupBy("block").agg(F.min(lot).alias("lot"))
+    drawn = attach(members.withColumn("lot", lot), winners, ["block", "lot"], "semi")
+    partners = drawn.select("block", "group", "line").toDF("block", "theirs", "other")
+    meetings = attach(members, partners, ["block"]).where(F.col("group") != F.col("theirs"))
+    ends = line["variant"], other["variant"]
+    pair = F.struct(
+        bits_apart(line["summary"], other["summary"], settings.summary_bits // 64).alias("bits"),
+        F.least(*ends).alias("a"),
+        F.greatest(*ends).alias("b"),
+    )
+    return (
+        meetings.where(settings.are_close(line, other))
+        .groupBy(F.least("group", "theirs"), F.greatest("group", "theirs"))
+        .agg(F.min(pair).alias("pair"))
+        .select("pair.a", "pair.b")
+    )
+
+
 def _open_pairs(members: DataFrame, settings: LineSettings) -> Stored:
     """All candidate pairs whose lines are in different groups.
 

@@ -170,6 +170,26 @@ def test_a_common_passage_and_a_large_group_cost_few_verified_pairs(scattered, m
     assert sum(verified) < 5 * len(copies)
 
 
+def test_a_large_group_costs_few_verified_pairs_though_shorter_lines_share_its_blocks(
+    spark, monkeypatch
+):
+    verified = []
+
+    def counted(pairs, min_similarity):
+        verified.append(pairs.count())
+        return similar_pairs(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "similar_pairs", counted)
+    # The block's shortest line is unlike the near copies, and so connects none of them.
+    copies = sorted({edited(prose(-5000, 40), seed) for seed in range(200)})
+    rows = [(number, number, text) for number, text in enumerate([prose(1, 6), *copies])]
+    texts = frame(spark, "place int, variant bigint, text string", rows)
+    sharers = texts.selectExpr("1L AS block", "variant")
+    later = line_dedup._later_variants(sharers, texts, LineSettings())
+    assert rows_of(later.rows) == [(place,) for place in range(2, len(rows))]
+    assert sum(verified) < 5 * len(copies)
+
+
 def test_tiles_form_every_open_pair_and_few_of_them_twice(scattered, monkeypatch):
     formed, close_pairs = [], line_dedup._close_pairs
 
