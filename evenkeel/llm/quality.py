@@ -52,9 +52,14 @@ class SubwordSettings:
 
 @dataclass(frozen=True)
 class SubwordModel:
+    """What scoring needs, and all that travels to the workers.
+
+    The output layer is linear, so it is applied to the vectors before they are averaged. That
+    leaves one number of each: its margin in favour of the label 1.
+    """
+
     settings: SubwordSettings
-    vectors: np.ndarray
-    output: np.ndarray
+    margins: np.ndarray
     bias: np.ndarray
 
     @classmethod
@@ -63,7 +68,7 @@ class SubwordModel:
     ) -> "SubwordModel":
         """Learn from labelled texts. Without any, every text scores one half."""
         random = np.random.default_rng(settings.seed)
-        model = cls(
+        network = _Network(
             settings,
             vectors=np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32),
             output=random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)),
@@ -74,20 +79,31 @@ class SubwordModel:
         # Features take many times the room of their text, so they are hashed anew for each visit.
         features = ngrams.per_text(settings.features(texts[row] for row in visits), len(visits))
         for step, (row, buckets) in enumerate(zip(visits, features, strict=True)):
-            model._learn(*_bag(buckets), labels[row], pace=1 - step / len(visits))
-        return model
+            network.learn(*_bag(buckets), labels[row], pace=1 - step / len(visits))
+        return cls(settings, network.margins(), network.bias)
 
     def probabilities(self, texts: Iterable[str], count: int) -> np.ndarray:
-        # The output layer is linear, so it can be applied to the vectors before they are averaged.
-        margins = self.vectors @ (self.output[:, 1] - self.output[:, 0]).astype(np.float32)
         sums, sizes = np.zeros(count), np.zeros(count)
         for grams in self.settings.features(texts):
-            sums += np.bincount(grams.rows, margins.take(grams.values), count)
+            sums += np.bincount(grams.rows, self.margins.take(grams.values), count)
             sizes += np.bincount(grams.rows, minlength=count)
         logits = np.column_stack([np.zeros(count), sums / sizes.clip(min=1)]) + self.bias
         return _softmax(logits)[:, 1]
 
-    def _learn(self, buckets: np.ndarray, shares: np.ndarray, label: int, pace: float) -> None:
+
+@dataclass(frozen=True)
+class _Network:
+    """The weights while they are learned."""
+
+    settings: SubwordSettings
+    vectors: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    def margins(self) -> np.ndarray:
+        return self.vectors @ (self.output[:, 1] - self.output[:, 0]).astype(np.float32)
+
+    def learn(self, buckets: np.ndarray, shares: np.ndarray, label: int, pace: float) -> None:
         vectors = self.vectors.take(buckets, axis=0)
         average = shares @ vectors
         error = _softmax(average @ self.output + self.bias)

@@ -1,8 +1,10 @@
 """What the executors' Python workers hold: small batches, and objects that outlive a task."""
 
+import gc
 import pickle
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -25,14 +27,24 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
     """A function for tasks to call, which runs ``build`` only the first time in each worker.
 
     What ``build`` refers to is broadcast, and so must have a known bound on its size. The object
-    is kept beside the broadcast, and is freed with it.
+    takes its place in the broadcast. Workers serve one job after another, so what earlier jobs
+    left behind is freed before it is built.
     """
     shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def built() -> T:
         slot = shared.value
         if "built" not in slot:
+            _release_unused_memory()
             slot["built"] = pickle.loads(slot["build"])()
+            del slot["build"]
         return slot["built"]
 
     return built
+
+
+def _release_unused_memory() -> None:
+    """Arrow and NumPy have separate allocators, and neither can reuse what the other holds back."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -1,7 +1,18 @@
+import gc
+import pickle
+import weakref
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from evenkeel.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
+from evenkeel.llm.quality import SubwordModel, SubwordSettings
+from evenkeel.llm.workers import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    once_per_worker,
+    use_small_batches,
+)
 
 
 def test_texts_reach_python_whole_and_in_small_batches(spark):
@@ -23,3 +34,24 @@ def test_a_batch_size_that_the_session_names_is_kept(spark):
     session.conf.set(BATCH_BYTES_SETTING, "32m")
     use_small_batches(session)
     assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
+def test_an_earlier_object_is_freed_for_the_next_though_it_refers_to_itself(spark):
+    class Circular:
+        def __init__(self):
+            self.itself = self
+
+    gc.disable()
+    try:
+        earlier = weakref.ref(once_per_worker(spark, Circular)())
+        later = once_per_worker(spark, Circular)
+        assert later() is later()
+        assert earlier() is None
+    finally:
+        gc.enable()
+
+
+def test_a_quality_model_travels_as_one_number_for_each_bucket():
+    settings = SubwordSettings(min_steps=10)
+    model = SubwordModel.fit(["one one one", "two three"], np.arange(2), settings)
+    assert len(pickle.dumps(model)) < 1.01 * (4 << settings.bucket_bits)
