@@ -9,6 +9,7 @@ compared as a whole, less the words that both begin or end with, which does not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.binding import bind
 from evenkeel.operators.filters import compute_once
 
 # Long enough to be found by accident rarely, and short enough to fit between two edits.
@@ -22,27 +23,31 @@ def allowed_edits(length: Column, other_length: Column, min_similarity: float) -
 
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``a`` and ``b`` of the rows whose ``text_a`` and ``text_b`` are similar enough.
-
-    Similarity is one minus the Levenshtein distance over the longer length, in characters.
-    """
-    lengths, allowed = (F.length("text_a"), F.length("text_b")), F.col("allowed")
-    limited = pairs.withColumn("allowed", allowed_edits(*lengths, min_similarity))
-    # The distance is at least the difference of the lengths.
-    possible = limited.where(F.abs(lengths[0] - lengths[1]) <= allowed)
-    bounded = compute_once(possible, settled=_anchored_distance("text_a", "text_b") <= allowed)
-
-    sides = {"left": "text_a", "right": "text_b"}
-    words = (F.when(~F.col("settled"), F.split(sides[side], " ")).alias(side) for side in sides)
-    middles = _reverse_after_common_start(bounded.select("a", "b", "allowed", "settled", *words))
-    middles = _reverse_after_common_start(middles)
-    texts = (F.concat_ws(" ", side, F.lit("")) for side in sides)
-    as_a_whole = F.call_function("levenshtein", *texts, allowed) >= 0
-    decided = compute_once(middles, similar=F.col("settled") | as_a_whole)
-    return decided.where("similar").select("a", "b")
-
-
-def _anchored_distance(left: str, right: str) -> Column:
+    """The ``a`` and ``b`` of the rows whose ``text_a`` and ``text_b`` are similar enough."""
+    similar = are_similar(F.col("text_a"), F.col("text_b"), min_similarity)
+    return compute_once(pairs, similar=similar).where("similar").select("a", "b")
+
+
+def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Similarity is one minus the Levenshtein distance over the longer length, in characters."""
+    lengths = F.length(left), F.length(right)
+    words = F.array(F.split(left, " "), F.split(right, " "))
+    middles = bind(bind(words, _reverse_after_common_start), _reverse_after_common_start)
+
+    def within(allowed: Column) -> Column:
+        def as_a_whole(sides: Column) -> Column:
+            texts = (F.concat_ws(" ", sides[side], F.lit("")) for side in (0, 1))
+            return F.call_function("levenshtein", *texts, allowed) >= 0
+
+        # The distance is at least the difference of the lengths.
+        possible = F.abs(lengths[0] - lengths[1]) <= allowed
+        settled = _anchored_distance(left, right, allowed) <= allowed
+        return possible & (settled | bind(middles, as_a_whole))
+
+    return bind(allowed_edits(*lengths, min_similarity), within)
+
+
+def _anchored_distance(left: Column, right: Column, allowed: Column) -> Column:
     """The edits of one alignment, which matches anchors of ``left`` as early as it can."""
 
     def progress(edits: Column, gap: Column, rest: Column) -> Column:
@@ -57,7 +62,7 @@ def _anchored_distance(left: str, right: str) -> Column:
     def step(state: Column, anchor: Column) -> Column:
         edits, gap, rest = state["edits"], state["gap"], state["rest"]
         place, nothing = F.instr(rest, anchor), F.lit("")
-        is_affordable = F.abs(place - 1 - F.length(gap)) <= F.col("allowed") - edits
+        is_affordable = F.abs(place - 1 - F.length(gap)) <= allowed - edits
         more = across(gap, F.substring(rest, 1, place - 1))
 
         def matched(edits: Column, place: Column | int) -> Column:
@@ -75,12 +80,13 @@ def _anchored_distance(left: str, right: str) -> Column:
     # The last anchor takes up the remainder, which alone would be found too easily.
     pattern = rf"(?s).{{1,{2 * _ANCHOR_CHARS - 1}}}+\z|.{{{_ANCHOR_CHARS}}}"
     anchors = F.regexp_extract_all(left, F.lit(pattern), 0)
-    start = progress(F.lit(0), F.lit(""), F.col(right))
+    start = progress(F.lit(0), F.lit(""), right)
     return F.aggregate(anchors, start, step, finish)
 
 
-def _reverse_after_common_start(pairs: DataFrame) -> DataFrame:
-    agree = F.zip_with("left", "right", lambda left, right: left.eqNullSafe(right))
-    marked = compute_once(pairs, start=F.array_position(F.array_append(agree, False), False))
-    rests = {side: F.slice(side, F.col("start"), F.size(side)) for side in ("left", "right")}
-    return marked.withColumns({side: F.reverse(rest) for side, rest in rests.items()})
+def _reverse_after_common_start(sides: Column) -> Column:
+    def rests(start: Column) -> Column:
+        return F.transform(sides, lambda words: F.reverse(F.slice(words, start, F.size(words))))
+
+    agree = F.zip_with(sides[0], sides[1], lambda left, right: left.eqNullSafe(right))
+    return bind(F.array_position(F.array_append(agree, False), False), rests)

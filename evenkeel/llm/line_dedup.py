@@ -6,17 +6,20 @@ texts are similar by edit distance. Of each connected group only the first occur
 and then by line number. Whether two lines are linked depends on those two alone.
 
 Equal lines are merged first and enter the search as one *variant*. Texts are fetched only for the
-variants that share a block, and are joined to a pair only once its bits have passed.
+variants that share a block, and are compared only once their bits have passed.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.bloom import BloomFilter
-from evenkeel.llm.edit_similarity import allowed_edits, similar_pairs
+from evenkeel.llm.edit_similarity import allowed_edits, are_similar, similar_pairs
 from evenkeel.llm.line_fingerprints import bits_apart, line_blocks, line_summaries, words_of
 from evenkeel.llm.rows import identity_of, pack, unpack
 from evenkeel.operators.components import connected_components, with_component
@@ -29,8 +32,12 @@ from evenkeel.sources.workspace import Stored, store
 _HASHES = {"parquet.enable.dictionary": False}
 # A block is crowded if it has more unconnected pairs than this for each of its lines.
 _OPEN_PAIRS_PER_LINE = 4
-# So many pairs between two groups are tried first, and each time after that so many times more.
-_PAIRS_AHEAD = 8
+# Of the pairs between two groups, about so many have been tried before and after each pass.
+_TURNS = (0, 16, 512, inf)
+# A line carries so many of its lowest blocks, by which two lines tell that they meet elsewhere too.
+_CARRIED_BLOCKS = 16
+# Texts cost far more to compare than summaries, so their tiles are so many times narrower.
+_TEXT_TILE_DIVISOR = 8
 
 
 @dataclass(frozen=True)
@@ -145,9 +152,7 @@ def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings
 
     A first pass tries one partner per block, which connects most groups. Where that partner is
     unlike the rest and the block stays crowded, others are drawn for as long as that helps. Then
-    all candidate pairs that are still unconnected are listed. One link is enough to connect two
-    groups, so a few of their pairs go ahead. In the end every pair is either tried or connected,
-    and no link is lost.
+    all candidates that are still unconnected are compared, so no link is lost.
     """
 
     def links(wanted: Stored) -> DataFrame:
@@ -160,9 +165,6 @@ def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings
             pairs = attach(pairs, likely, [end])
         return similar_pairs(pairs, settings.min_similarity)
 
-    def with_groups(lines: DataFrame, grouped: Stored) -> DataFrame:
-        return attach(lines.drop("group"), grouped.rows.select("variant", "group"), ["variant"])
-
     def untried(pairs: DataFrame) -> DataFrame:
         return pairs.join(union_all(*(table.rows for table in tried)), ["a", "b"], "left_anti")
 
@@ -173,34 +175,88 @@ def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings
     groups = connected_components(links(tried[0]))
     grouped = store(with_component(texts.select("variant", "place"), "variant", groups, "group"))
 
-    crowded, before = _in_crowded_blocks(members.rows, with_groups(members.rows, grouped)), inf
+    crowded, before = _in_crowded_blocks(members.rows, _with_groups(members.rows, grouped)), inf
     # Each draw but the last clears a quarter of the lines, so all cost a few times the first.
     while 0 < crowded.count <= 0.75 * before:
-        drawn = _pairs_with_drawn(with_groups(crowded.rows, grouped), len(tried), settings)
+        drawn = _pairs_with_drawn(_with_groups(crowded.rows, grouped), len(tried), settings)
         tried.append(store(untried(drawn)))
         outdated, before = (grouped, crowded), crowded.count
         grouped = store(_merge_groups(grouped.rows, links(tried[-1])))
-        crowded = _in_crowded_blocks(crowded.rows, with_groups(crowded.rows, grouped))
+        crowded = _in_crowded_blocks(crowded.rows, _with_groups(crowded.rows, grouped))
         _discard(*outdated)
 
-    listed = _open_pairs(with_groups(members.rows, grouped), settings)
-    still_open = store(_between_groups(untried(listed.rows), grouped.rows))
-    _discard(members, *tried, crowded, listed)
-    quota = _PAIRS_AHEAD
-    while (ahead := store(_pairs_ahead(still_open.rows, quota))).count < still_open.count / 2:
-        outdated, quota = (grouped, still_open, ahead), quota * _PAIRS_AHEAD
-        grouped = store(_merge_groups(grouped.rows, links(ahead)))
-        behind = still_open.rows.join(ahead.rows, ["a", "b"], "left_anti")
-        still_open = store(_between_groups(behind, grouped.rows))
-        _discard(*outdated)
+    contenders = _contenders(members.rows, grouped.rows, texts, settings)
+    _discard(members, *tried, crowded)
+    grouped = _connect_contenders(contenders.rows, grouped, settings)
 
-    whole = _merge_groups(grouped.rows, links(still_open))
-    firsts = attach(whole, whole.groupBy("group").agg(F.min("place").alias("first")), ["group"])
+    earliest = grouped.rows.groupBy("group").agg(F.min("place").alias("first"))
+    firsts = attach(grouped.rows, earliest, ["group"])
     later = store(firsts.where(F.col("place") != F.col("first")).select("place"))
-    _discard(grouped, still_open, ahead)
+    _discard(grouped, contenders)
     return later
 
 
+def _contenders(
+    members: DataFrame, grouped: DataFrame, texts: DataFrame, settings: LineSettings
+) -> Stored:
+    """The members that have a candidate of another group, found without listing any pair.
+
+    Their ``line`` gains its ``text``, its ``group_size`` and some of its ``earlier`` blocks.
+    """
+    line = F.col("line")
+    lowest = F.slice(F.sort_array(F.collect_list("block")), 1, _CARRIED_BLOCKS).alias("lowest")
+    sized = attach(grouped, grouped.groupBy("group").count(), ["group"])
+    traits = attach(sized, members.groupBy("variant").agg(lowest), ["variant"])
+    earlier = F.filter("lowest", lambda block: block < F.col("block"))
+    described = line.withField("earlier", earlier).withField("group_size", F.col("count"))
+    labelled = attach(members, traits, ["variant"]).withColumn("line", described)
+
+    with _tiles(labelled, settings.tile_lines) as (outsiders, everyone, meet):
+        is_candidate = meet & _is_first_candidacy(settings)
+        left = outsiders.join(everyone, is_candidate, "semi").select("block", "line")
+        right = everyone.join(outsiders, is_candidate, "semi").select("their_block", "other")
+        found = left.union(right).distinct().withColumn("variant", line["variant"])
+        worded = attach(found, texts.select("variant", "text"), ["variant"])
+        return store(worded.withColumn("line", line.withField("text", F.col("text"))).drop("text"))
+
+
+def _is_first_candidacy(settings: LineSettings) -> Column:
+    """Whether ``line`` and ``other`` are close, and not known to share a lower block as well."""
+    line, other = F.col("line"), F.col("other")
+    return settings.are_close(line, other) & ~F.arrays_overlap(line["earlier"], other["earlier"])
+
+
+def _connect_contenders(contenders: DataFrame, grouped: Stored, settings: LineSettings) -> Stored:
+    """Replace ``grouped`` by a table in which all similar candidates have the same group.
+
+    Lines that just miss the similarity can only be ruled out pair by pair. Their texts are compared
+    in the join where they meet, so only links are shuffled and stored. One link is enough to
+    connect two groups, so a few scattered pairs of theirs take their turn ahead of the rest.
+    """
+    line, other = F.col("line"), F.col("other")
+    ends = line["variant"], other["variant"]
+    lot = F.xxhash64(F.least(*ends), F.greatest(*ends))
+    turn = F.pmod(lot, line["group_size"] * other["group_size"])
+    similar = are_similar(line["text"], other["text"], settings.min_similarity)
+    narrow = replace(settings, tile_lines=max(1, settings.tile_lines // _TEXT_TILE_DIVISOR))
+    (largest,) = contenders.agg(F.max(line["group_size"])).first()
+
+    for start, end in pairwise(_TURNS):
+        if (largest or 0) ** 2 <= start:
+            break
+        is_due = (turn >= start) & (turn < end) & _is_first_candidacy(settings)
+        links = _open_pairs(_with_groups(contenders, grouped), narrow, F.when(is_due, similar))
+        if links.count:
+            outdated, grouped = grouped, store(_merge_groups(grouped.rows, links.rows))
+            outdated.discard()
+        links.discard()
+    return grouped
+
+
+def _with_groups(lines: DataFrame, grouped: Stored) -> DataFrame:
+    return attach(lines.drop("group"), grouped.rows.select("variant", "group"), ["variant"])
+
+
 def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The pairs whose ends are in different groups, with those as ``group_a`` and ``group_b``."""
     pairs, group_of = pairs.select("a", "b"), grouped.select("variant", "group")
@@ -216,14 +272,6 @@ def _merge_groups(grouped: DataFrame, links: DataFrame) -> DataFrame:
     return merged.drop("group").withColumnRenamed("whole", "group")
 
 
-def _pairs_ahead(pairs: DataFrame, quota: int) -> DataFrame:
-    """Up to ``quota`` scattered pairs of those between each two groups."""
-    groups, lot = ("group_a", "group_b"), F.xxhash64("a", "b")
-    dealt = pairs.groupBy(F.least(*groups), F.greatest(*groups), F.pmod(lot, F.lit(quota)))
-    winners = dealt.agg(F.min(lot).alias("lot")).select("lot")
-    return attach(pairs.withColumn("lot", lot), winners, ["lot"], "semi").select("a", "b")
-
-
 def _close_pairs(meetings: DataFrame, settings: LineSettings) -> DataFrame:
     """The distinct variants ``a < b`` of the rows whose ``line`` and ``other`` are close."""
     ends = F.col("line.variant"), F.col("other.variant")
@@ -271,40 +319,54 @@ def _pairs_with_drawn(members: DataFrame, seed: int, settings: LineSettings) ->
     )
 
 
-def _open_pairs(members: DataFrame, settings: LineSettings) -> Stored:
-    """All candidate pairs whose lines are in different groups.
+def _open_pairs(members: DataFrame, settings: LineSettings, wanted: Column | bool = True) -> Stored:
+    """The candidate pairs of different groups whose ``line`` and ``other`` are ``wanted``."""
+    with _tiles(members, settings.tile_lines) as (outsiders, everyone, meet):
+        return store(_close_pairs(outsiders.join(everyone, meet & wanted), settings))
+
+
+@contextmanager
+def _tiles(members: DataFrame, tile_lines: int) -> Iterator[tuple[DataFrame, DataFrame, Column]]:
+    """Two sides, and the join condition by which a block's lines of different groups meet once.
 
     A block's largest group stands on one side only, so its many inner pairs are never formed. Each
     side is cut into as many parts as its size calls for, and every two parts meet in a tile.
     """
-    labelled = store(members.drop("variant"))
+    labelled = store(members.select("block", "group", "line"))
     sizes = labelled.rows.groupBy("block", "group").count()
     mixed = store(
         sizes.groupBy("block")
         .agg(
             F.max_by("group", "count").alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / settings.tile_lines).alias("rows"),
-            F.ceil(F.sum("count") / settings.tile_lines).alias("columns"),
+            F.ceil((F.sum("count") - F.max("count")) / tile_lines).alias("rows"),
+            F.ceil(F.sum("count") / tile_lines).alias("columns"),
         )
         .where(F.col("rows") > 0)
     )
 
-    def dealt(side: DataFrame, own: str, across: str, last: Column) -> DataFrame:
-        part = F.pmod("line.variant", own).alias(own)
-        copies = F.explode(F.sequence(F.lit(0), last)).alias(across)
-        return side.select("block", part, copies, "group", "line")
+    def up_to(last: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), last))
 
     present = attach(labelled.rows, mixed.rows, ["block"])
     is_outsider = F.col("group") != F.col("largest")
-    outsiders = dealt(present.where(is_outsider), "rows", "columns", F.col("columns") - 1)
-    # Two outsiders need to meet only in the lower of their rows.
-    last_row = F.when(is_outsider, F.pmod("line.variant", "rows")).otherwise(F.col("rows") - 1)
-    renamed = {"group": "theirs", "line": "other"}
-    everyone = dealt(present, "columns", "rows", last_row).withColumnsRenamed(renamed)
-    meetings = outsiders.join(everyone.hint("shuffle_merge"), ["block", "rows", "columns"])
-    pairs = store(_close_pairs(meetings.where(F.col("group") != F.col("theirs")), settings))
+    row, column = (F.pmod("line.variant", parts) for parts in ("rows", "columns"))
+    outsiders = (
+        present.where(is_outsider)
+        .select("block", row, up_to(F.col("columns") - 1), "group", "line")
+        .toDF("block", "row", "column", "group", "line")
+    )
+    # Two outsiders need to meet only in the lower of their rows, and within a row only one way.
+    home = F.when(is_outsider, row)
+    everyone = present.select(
+        "block", up_to(F.coalesce(home, F.col("rows") - 1)), column, "group", "line", home
+    ).toDF("their_block", "their_row", "their_column", "theirs", "other", "home")
+    is_mutual = F.col("home").eqNullSafe(F.col("row"))
+    ascends = F.col("line.variant") < F.col("other.variant")
+    meet = (F.col("group") != F.col("theirs")) & (ascends | ~is_mutual)
+    for key in ("block", "row", "column"):
+        meet &= F.col(key) == F.col(f"their_{key}")
+    yield outsiders, everyone.hint("shuffle_merge"), meet
     _discard(labelled, mixed)
-    return pairs
 
 
 def _without_lines(rows: DataFrame, removals: DataFrame, text_column: str) -> DataFrame:

@@ -190,6 +190,29 @@ def test_a_large_group_costs_few_verified_pairs_though_shorter_lines_share_its_b
     assert sum(verified) < 5 * len(copies)
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_the_pairs_between_two_large_groups_are_all_tried_and_never_stored(
+    spark, monkeypatch, bridged
+):
+    stored, store = [], line_dedup.store
+
+    def counted(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(line_dedup, "store", counted)
+    # Each step replaces eight more words, and is similar only to the steps beside it.
+    old, new = prose(1, 40).split(), prose(2, 40).split()
+    steps = [" ".join(new[:replaced] + old[replaced:]) for replaced in (0, 8, 16, 24)]
+    lines = [edited(steps[end], seed) for end in (0, 3) for seed in range(100)]
+    lines += steps[1:3] if bridged else []
+    docs = frame(spark, DOCS, enumerate(lines))
+    found = dedup_lines(docs, settings=LineSettings(max_distance=256))
+    staying = [doc for doc, text in rows_of(found, "doc_id", "text") if text]
+    assert staying == ([0] if bridged else [0, 100])
+    assert max(table.count for table in stored) < 15 * len(lines)
+
+
 def test_tiles_form_every_open_pair_and_few_of_them_twice(scattered, monkeypatch):
     formed, close_pairs = [], line_dedup._close_pairs
 
