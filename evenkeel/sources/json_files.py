@@ -7,8 +7,9 @@
    it, it is a small document of its own. A file is valid exactly if all of these are.
 4. Running totals over the segments number their records.
 
-Nothing is guessed from a file's beginning, its indentation or its keys. The text is shuffled once.
-The running totals see a row of a few numbers per block, and a task holds a block or two at a time,
+Nothing is guessed from a file's beginning, its indentation or its keys. The running totals see a
+row of a few numbers per block. The text streams through the joins, and is sorted only to form the
+segments, by as many tasks as its size calls for. Otherwise a task holds a block or two at a time,
 or one record if that is larger.
 """
 
@@ -28,6 +29,8 @@ from evenkeel.sources.workspace import LARGE_ROWS, materialize, store
 
 BLOCK_BYTES = 1 << 20
 
+# About so much text is sorted into segments by one task.
+_TASK_BYTES = 64 << 20
 # A value beside the records is split too, down to this depth. A deeper one stays in one segment.
 _CUT_LEVELS = 8
 _BLOCK_KEY = ["file_id", "range_start", "number"]
@@ -64,14 +67,14 @@ def read_json_files(
     blocks = store(read_blocks(pieces, key, block_bytes), LARGE_ROWS)
     cuts = store(_find_cuts(blocks.rows.drop("content"), files))
     # A file whose brackets do not add up may have no cuts at all, so it goes no further.
-    closed = blocks.rows.join(cuts.rows.where(F.col("fault").isNull()), _BLOCK_KEY)
+    closed = _with_notes(blocks.rows, cuts.rows.where(F.col("fault").isNull()), _BLOCK_KEY)
     segments = store(_examine(_segments(closed), key), LARGE_ROWS).rows
     verdicts = materialize(_judge(files, cuts.rows, segments))
     blocks.discard()
     cuts.discard()
 
     starts = _first_positions(segments, verdicts.where(F.col("fault").isNull()))
-    listed = segments.select(*_SEGMENT_KEY, "elements").join(starts, _SEGMENT_KEY)
+    listed = _with_notes(segments.select(*_SEGMENT_KEY, "elements"), starts, _SEGMENT_KEY)
     records = listed.select("file_id", "start", F.posexplode("elements").alias("pos", "record"))
     position = (F.col("start") + F.col("pos")).alias("pos")
     return JsonFiles(verdicts, records.select("file_id", position, "record"))
@@ -90,6 +93,11 @@ def _candidates(document: Column, key: str) -> Column:
     )
 
 
+def _with_notes(texts: DataFrame, notes: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a few numbers to each long text. A merge join would sort the texts in memory."""
+    return texts.join(notes.hint("shuffle_hash"), keys)
+
+
 def _in_file(*order: Column | str) -> WindowSpec:
     return Window.partitionBy("file_id").orderBy(*order)
 
@@ -169,9 +177,12 @@ def _segments(blocks: DataFrame) -> DataFrame:
         .otherwise(F.array(head, rest))
     )
     text = F.array_join(F.sort_array(F.collect_list("part"))["text"], "")
+    # Spark would go by the compressed size, which for JSON is a small part of what a task sorts.
+    (size,) = blocks.agg(F.sum("size")).first()
+    tasks = max((size or 0) // _TASK_BYTES + 1, blocks.sparkSession.sparkContext.defaultParallelism)
     return (
         blocks.select("file_id", F.inline(parts))
-        .repartition(*_SEGMENT_KEY)
+        .repartition(tasks, *_SEGMENT_KEY)
         .groupBy(_SEGMENT_KEY)
         .agg(text.alias("text"), F.max("before").alias("before"), F.max("after").alias("after"))
     )

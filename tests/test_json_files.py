@@ -107,6 +107,29 @@ def test_no_segment_outgrows_its_blocks_whatever_the_layout(spark, tmp_path, mon
     assert len(sizes) > 500 and max(sizes) < 2 * 2100
 
 
+def test_a_task_sorts_little_text_however_few_shuffle_partitions_there_are(
+    spark, tmp_path, monkeypatch
+):
+    shares, plans, join_parts = [], [], json_files._segments
+
+    def measured(blocks):
+        segments = join_parts(blocks)
+        sizes = segments.select(F.spark_partition_id().alias("task"), "text").groupBy("task")
+        shares.extend(size for _, size in rows_of(sizes.agg(F.sum(F.octet_length("text")))))
+        plans.append(segments._jdf.queryExecution().executedPlan().toString())
+        return segments
+
+    monkeypatch.setattr(json_files, "_segments", measured)
+    monkeypatch.setattr(json_files, "_TASK_BYTES", 20_000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbers = list(range(50_000))
+    assert read(session, tmp_path, [json.dumps(numbers)], block_bytes=500) == [(None, numbers)]
+    assert max(shares) < 2 * 20_000
+    assert "SortMergeJoin" not in plans[0]
+
+
 def test_source_texts_equal_the_elements_at_any_depth(spark):
     deep = json.loads('{"a":[1,' * 200 + "0" + ',2],"b":"]"}' * 200)
     texts = [
