@@ -5,8 +5,8 @@ summaries differ in few bits (see ``line_fingerprints``). Candidates are linked
 texts are similar by edit distance. Of each connected group only the first occurrence stays, by id
 and then by line number. Whether two lines are linked depends on those two alone.
 
-Equal lines are merged first and enter the search as one *variant*. Texts are fetched only for the
-variants that share a block, and are compared only once their bits have passed.
+Each line is normalised once. Equal lines are then merged and enter the search as one *variant*.
+Texts are compared only once their bits have passed.
 """
 
 from collections.abc import Iterator
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.bloom import BloomFilter
 from evenkeel.llm.edit_similarity import allowed_edits, are_similar, similar_pairs
-from evenkeel.llm.line_fingerprints import bits_apart, line_blocks, line_summaries, words_of
+from evenkeel.llm.line_fingerprints import bits_apart, line_summaries, normalised, variant_blocks
+from evenkeel.llm.repeats import repeated_hashes
 from evenkeel.llm.rows import identity_of, pack, unpack
 from evenkeel.operators.components import connected_components, with_component
 from evenkeel.operators.filters import compute_once, known
 from evenkeel.operators.joins import attach
 from evenkeel.operators.unions import union_all
-from evenkeel.sources.workspace import Stored, store
+from evenkeel.sources.workspace import LARGE_ROWS, Stored, store
 
 # A dictionary cannot shorten hashes.
 _HASHES = {"parquet.enable.dictionary": False}
@@ -87,17 +88,22 @@ def dedup_lines(
     document = identity_of(id_column, text_column)
     corpus = docs.select(document.alias("document"), F.col(text_column).alias("text"))
 
-    blocks = store(line_blocks(_lines(corpus), settings.block_words), _HASHES)
-    occurrences = known(blocks.rows, "place").select("place", "variant")
-    summary = F.min("place").alias("first"), F.count("*").alias("count")
-    variants = store(occurrences.groupBy("variant").agg(*summary), _HASHES)
-    repeats = attach(occurrences, variants.rows.where(F.col("count") > 1), ["variant"])
-    exact = store(repeats.where(F.col("place") != F.col("first")).select("place"))
-    sharers = _sharers(blocks.rows)
-    blocks.discard()
-
-    texts = _fetch_texts(corpus, variants.rows.join(sharers.rows, "variant", "left_semi"))
-    variants.discard()
+    lines = store(normalised(_lines(corpus)), LARGE_ROWS)
+    counts = lines.rows.groupBy("variant").count()
+    repeated = store(counts.where(F.col("count") > 1).select("variant"), _HASHES)
+    suspects, unique = BloomFilter.of(repeated, "variant").split(lines.rows, "variant")
+    earliest = F.min("place").alias("place"), F.first("text").alias("text")
+    merged = store(suspects.groupBy("variant").agg(*earliest), LARGE_ROWS)
+    firsts = merged.rows.select("variant", F.col("place").alias("first"))
+    exact = store(_after_first(attach(suspects, firsts, ["variant"])))
+
+    variants = unique.unionByName(merged.rows)
+    sharers = _sharers(variant_blocks(variants, settings.block_words))
+    wanted = store(sharers.rows.select("variant").distinct(), _HASHES)
+    likely, _ = BloomFilter.of(wanted, "variant").split(variants, "variant")
+    texts = store(likely, LARGE_ROWS)
+    _discard(lines, repeated, merged, wanted)
+
     fuzzy = _later_variants(sharers.rows, texts.rows, settings)
     removals = store(
         exact.rows.union(fuzzy.rows)
@@ -119,40 +125,36 @@ def _discard(*tables: Stored) -> None:
         table.discard()
 
 
+def _after_first(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("place") != F.col("first")).select("place")
+
+
 def _sharers(blocks: DataFrame) -> Stored:
     """Each ``variant`` with a ``block`` for every set of others that it has one in common with.
 
     Near copies share most of their blocks. Of the blocks that hold the very same variants, and so
     propose the same pairs, only one goes on.
     """
-    varies = (F.min("variant") < F.max("variant")).alias("varies")
-    shared = store(blocks.groupBy("block").agg(varies).where("varies").select("block"))
-    likely, _ = BloomFilter.of(shared, "block").split(blocks.select("block", "variant"), "block")
-    held = store(attach(likely, shared.rows, ["block"]).distinct(), _HASHES)
-    companies = held.rows.groupBy("block").agg(F.bit_xor("variant").alias("company"))
+    listed = store(blocks.select("block", "variant"), _HASHES)
+    shared = repeated_hashes(listed, "block")
+    likely, _ = BloomFilter.of(shared, "block").split(listed.rows, "block")
+    held = store(likely.distinct(), _HASHES)
+    company = F.bit_xor("variant").alias("company"), F.count("*").alias("count")
+    companies = held.rows.groupBy("block").agg(*company).where(F.col("count") > 1)
     needed = companies.groupBy("company").agg(F.min("block").alias("block")).select("block")
-    sharers = store(attach(held.rows, needed, ["block"], "semi"), _HASHES)
-    _discard(shared, held)
+    sharers = store(attach(held.rows, needed.hint("shuffle_hash"), ["block"], "semi"), _HASHES)
+    _discard(listed, shared, held)
     return sharers
 
 
-def _fetch_texts(corpus: DataFrame, variants: DataFrame) -> Stored:
-    """The first ``place`` and the normalised ``text`` of each ``variant``."""
-    wanted = store(variants.select(F.col("first").alias("place"), "variant"))
-    documents, _ = BloomFilter.of(wanted, "place.document").split(corpus, "document")
-    suspects, _ = BloomFilter.of(wanted, "place").split(_lines(documents), "place")
-    found = suspects.dropDuplicates(["place"]).join(wanted.rows, "place")
-    texts = store(found.withColumn("text", F.array_join(words_of("text"), " ")))
-    wanted.discard()
-    return texts
-
-
 def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings) -> Stored:
     """The first ``place`` of every variant that is connected to an earlier variant.
 
     A first pass tries one partner per block, which connects most groups. Where that partner is
     unlike the rest and the block stays crowded, others are drawn for as long as that helps. Then
     all candidates that are still unconnected are compared, so no link is lost.
+
+    A group is named after one of its variants, and the table ``grouped`` lists only the others.
     """
 
     def links(wanted: Stored) -> DataFrame:
@@ -168,56 +170,71 @@ def _later_variants(sharers: DataFrame, texts: DataFrame, settings: LineSettings
     def untried(pairs: DataFrame) -> DataFrame:
         return pairs.join(union_all(*(table.rows for table in tried)), ["a", "b"], "left_anti")
 
-    summaries = line_summaries(texts, settings.summary_bits // 64)
+    def after_draws(lines: DataFrame, grouped: Stored) -> Stored:
+        crowded, before = _in_crowded_blocks(lines, _with_groups(lines, grouped)), inf
+        # Each draw but the last clears a quarter of the lines, so all cost a few times the first.
+        while 0 < crowded.count <= 0.75 * before:
+            drawn = _pairs_with_drawn(_with_groups(crowded.rows, grouped), len(tried), settings)
+            tried.append(store(untried(drawn)))
+            if not tried[-1].count:
+                break
+            outdated, before = (grouped, crowded), crowded.count
+            grouped = store(_merge_groups(grouped, links(tried[-1])), _HASHES)
+            crowded = _in_crowded_blocks(crowded.rows, _with_groups(crowded.rows, grouped))
+            _discard(*outdated)
+        crowded.discard()
+        return grouped
+
+    summaries = line_summaries(texts, settings.summary_bits // 64).hint("shuffle_hash")
     line = F.struct("length", "variant", "summary").alias("line")
-    members = store(attach(sharers, summaries, ["variant"]).select("block", "variant", line))
-    tried = [store(_pairs_with_shortest(members.rows, settings))]
-    groups = connected_components(links(tried[0]))
-    grouped = store(with_component(texts.select("variant", "place"), "variant", groups, "group"))
-
-    crowded, before = _in_crowded_blocks(members.rows, _with_groups(members.rows, grouped)), inf
-    # Each draw but the last clears a quarter of the lines, so all cost a few times the first.
-    while 0 < crowded.count <= 0.75 * before:
-        drawn = _pairs_with_drawn(_with_groups(crowded.rows, grouped), len(tried), settings)
-        tried.append(store(untried(drawn)))
-        outdated, before = (grouped, crowded), crowded.count
-        grouped = store(_merge_groups(grouped.rows, links(tried[-1])))
-        crowded = _in_crowded_blocks(crowded.rows, _with_groups(crowded.rows, grouped))
-        _discard(*outdated)
-
-    contenders = _contenders(members.rows, grouped.rows, texts, settings)
-    _discard(members, *tried, crowded)
-    grouped = _connect_contenders(contenders.rows, grouped, settings)
-
-    earliest = grouped.rows.groupBy("group").agg(F.min("place").alias("first"))
-    firsts = attach(grouped.rows, earliest, ["group"])
-    later = store(firsts.where(F.col("place") != F.col("first")).select("place"))
-    _discard(grouped, contenders)
+    everyone = store(sharers.join(summaries, "variant").select("block", line), _HASHES)
+    members = store(_beside_shortest(everyone.rows, settings), _HASHES)
+    everyone.discard()
+    ends = F.least("variant", "partner").alias("a"), F.greatest("variant", "partner").alias("b")
+    tried = [store(known(members.rows, "partner").select(*ends).distinct(), _HASHES)]
+    grouped = store(_followers(connected_components(links(tried[0]))), _HASHES)
+
+    def in_blocks_above(size: int) -> DataFrame:
+        return members.rows.where(F.col("size") > size).select("block", "variant", "line")
+
+    # A block that fits one tile is cheap to search, so its draws wait until it is thinned out.
+    grouped = after_draws(in_blocks_above(settings.tile_lines), grouped)
+    contenders = _contenders(in_blocks_above(1), grouped, settings)
+    grouped = after_draws(contenders.rows, grouped)
+    described = store(_with_traits(contenders.rows, grouped, texts), LARGE_ROWS)
+    _discard(members, *tried, contenders)
+    grouped = _connect_contenders(described.rows, grouped, settings)
+
+    linked = grouped.rows.union(grouped.rows.select("group", "group").distinct())
+    placed = attach(linked, texts.select("variant", "place"), ["variant"])
+    earliest = placed.groupBy("group").agg(F.min("place").alias("first"))
+    later = store(_after_first(attach(placed, earliest, ["group"])))
+    _discard(grouped, described)
     return later
 
 
-def _contenders(
-    members: DataFrame, grouped: DataFrame, texts: DataFrame, settings: LineSettings
-) -> Stored:
-    """The members that have a candidate of another group, found without listing any pair.
-
-    Their ``line`` gains its ``text``, its ``group_size`` and some of its ``earlier`` blocks.
-    """
-    line = F.col("line")
-    lowest = F.slice(F.sort_array(F.collect_list("block")), 1, _CARRIED_BLOCKS).alias("lowest")
-    sized = attach(grouped, grouped.groupBy("group").count(), ["group"])
-    traits = attach(sized, members.groupBy("variant").agg(lowest), ["variant"])
-    earlier = F.filter("lowest", lambda block: block < F.col("block"))
-    described = line.withField("earlier", earlier).withField("group_size", F.col("count"))
-    labelled = attach(members, traits, ["variant"]).withColumn("line", described)
-
-    with _tiles(labelled, settings.tile_lines) as (outsiders, everyone, meet):
-        is_candidate = meet & _is_first_candidacy(settings)
+def _contenders(members: DataFrame, grouped: Stored, settings: LineSettings) -> Stored:
+    """The members that have a candidate of another group, found without listing any pair."""
+    with _tiles(_with_groups(members, grouped), settings.tile_lines) as (outsiders, everyone, meet):
+        is_candidate = meet & settings.are_close(F.col("line"), F.col("other"))
         left = outsiders.join(everyone, is_candidate, "semi").select("block", "line")
         right = everyone.join(outsiders, is_candidate, "semi").select("their_block", "other")
-        found = left.union(right).distinct().withColumn("variant", line["variant"])
-        worded = attach(found, texts.select("variant", "text"), ["variant"])
-        return store(worded.withColumn("line", line.withField("text", F.col("text"))).drop("text"))
+        return store(left.union(right).distinct().select("block", "line.variant", "line"), _HASHES)
+
+
+def _with_traits(contenders: DataFrame, grouped: Stored, texts: DataFrame) -> DataFrame:
+    """Give each ``line`` its ``text``, its ``group_size`` and some of its ``earlier`` blocks."""
+    lowest = F.slice(F.sort_array(F.collect_list("block")), 1, _CARRIED_BLOCKS).alias("lowest")
+    variants = _with_groups(contenders.groupBy("variant").agg(lowest), grouped)
+    sized = attach(variants, grouped.rows.groupBy("group").count(), ["group"], "left")
+    traits = sized.hint("shuffle_hash").join(texts.select("variant", "text"), "variant")
+    line = (
+        F.col("line")
+        .withField("earlier", F.filter("lowest", lambda block: block < F.col("block")))
+        .withField("group_size", F.coalesce("count", F.lit(0)) + 1)
+        .withField("text", F.col("text"))
+    )
+    return contenders.join(traits, "variant").select("block", "variant", line.alias("line"))
 
 
 def _is_first_candidacy(settings: LineSettings) -> Column:
@@ -247,29 +264,27 @@ def _connect_contenders(contenders: DataFrame, grouped: Stored, settings: LineSe
         is_due = (turn >= start) & (turn < end) & _is_first_candidacy(settings)
         links = _open_pairs(_with_groups(contenders, grouped), narrow, F.when(is_due, similar))
         if links.count:
-            outdated, grouped = grouped, store(_merge_groups(grouped.rows, links.rows))
+            outdated, grouped = grouped, store(_merge_groups(grouped, links.rows), _HASHES)
             outdated.discard()
         links.discard()
     return grouped
 
 
 def _with_groups(lines: DataFrame, grouped: Stored) -> DataFrame:
-    return attach(lines.drop("group"), grouped.rows.select("variant", "group"), ["variant"])
+    return with_component(lines, "variant", grouped.rows.toDF("node", "component"), "group")
 
 
-def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups, with those as ``group_a`` and ``group_b``."""
-    pairs, group_of = pairs.select("a", "b"), grouped.select("variant", "group")
-    for end in ("a", "b"):
-        pairs = attach(pairs, group_of.toDF(end, f"group_{end}"), [end])
-    return pairs.where(F.col("group_a") != F.col("group_b"))
+def _followers(components: DataFrame) -> DataFrame:
+    """The ``group`` of each ``variant`` that it is not named after."""
+    return components.where(F.col("node") != F.col("component")).toDF("variant", "group")
 
 
-def _merge_groups(grouped: DataFrame, links: DataFrame) -> DataFrame:
-    """The same rows, with one ``group`` for all groups that links between variants connect."""
-    bridges = _between_groups(links, grouped).select("group_a", "group_b").toDF("a", "b")
-    merged = with_component(grouped, "group", connected_components(bridges), "whole")
-    return merged.drop("group").withColumnRenamed("whole", "group")
+def _merge_groups(grouped: Stored, links: DataFrame) -> DataFrame:
+    """Like ``grouped``, with one ``group`` for all groups that links between variants connect."""
+    for end in ("a", "b"):
+        links = with_component(links, end, grouped.rows.toDF("node", "component"), end)
+    wholes = connected_components(links)
+    return with_component(grouped.rows, "group", wholes, "group").unionByName(_followers(wholes))
 
 
 def _close_pairs(meetings: DataFrame, settings: LineSettings) -> DataFrame:
@@ -279,10 +294,22 @@ def _close_pairs(meetings: DataFrame, settings: LineSettings) -> DataFrame:
     return close.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def _pairs_with_shortest(members: DataFrame, settings: LineSettings) -> DataFrame:
-    """Pair each line with its block's shortest, which adds the least to what they all share."""
-    shortest = members.groupBy("block").agg(F.min("line").alias("other"))
-    return _close_pairs(attach(members, shortest, ["block"]), settings)
+def _beside_shortest(members: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line but its block's shortest, which adds the least to what they all share.
+
+    The shortest is the ``partner`` of the lines that are close to it, and so has no candidate left
+    in the block. ``size`` counts the lines that remain there.
+    """
+    line, other = F.col("line"), F.col("other")
+    size = (F.count("*") - 1).alias("size")
+    shortest = members.groupBy("block").agg(F.min(line).alias("other"), size)
+    meetings = attach(members, shortest.hint("shuffle_hash"), ["block"])
+    partner = F.when(settings.are_close(line, other), other["variant"]).alias("partner")
+    return (
+        meetings.where(line["variant"] != other["variant"])
+        .select("block", "line.variant", line, "size", partner)
+        .where((F.col("size") > 1) | F.col("partner").isNotNull())
+    )
 
 
 def _in_crowded_blocks(members: DataFrame, labelled: DataFrame) -> Stored:
@@ -332,7 +359,7 @@ def _tiles(members: DataFrame, tile_lines: int) -> Iterator[tuple[DataFrame, Dat
     A block's largest group stands on one side only, so its many inner pairs are never formed. Each
     side is cut into as many parts as its size calls for, and every two parts meet in a tile.
     """
-    labelled = store(members.select("block", "group", "line"))
+    labelled = store(members.select("block", "group", "line"), _HASHES)
     sizes = labelled.rows.groupBy("block", "group").count()
     mixed = store(
         sizes.groupBy("block")

@@ -22,14 +22,26 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.filters import compute_once
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# Words with nothing but spaces between them, as one match. Latin-1 is spelt out because characters
+# in a list are quicker to test than categories.
+_LATIN = "".join(filter(str.isalnum, map(chr, range(256))))
+_WORDS = f"{_LETTER}(?:[{_LATIN} ]+|{_LETTER}++)*+"
 # A long as four 16-bit counters. The lead of one side in a vote of n distinct words is about the
 # square root of n, so it fits for lines of millions of them.
 _LANES = 0x0001_0001_0001_0001
+# The votes of so many words are tallied by bit operations, and reach the counters as one row.
+_BATCH_WORDS = 15
 
 
-def words_of(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+def normalised(lines: DataFrame) -> DataFrame:
+    """The ``place`` of each line with a word, its words as ``text``, and their hash ``variant``."""
+    runs = F.concat_ws(" ", F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), 0))
+    text = F.col("text")
+    spaced = compute_once(lines, text=F.rtrim(runs)).where(text != "")
+    narrowed = F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+    worded = spaced.withColumn("text", narrowed)
+    return worded.select("place", F.xxhash64("text").alias("variant"), "text")
 
 
 def line_blocks(lines: DataFrame, block_words: int) -> DataFrame:
@@ -37,11 +49,15 @@ def line_blocks(lines: DataFrame, block_words: int) -> DataFrame:
 
     ``variant`` is a hash of the line's words. Its ``place`` is set on just one of its rows.
     """
-    hashed = compute_once(lines, hashes=_hashes(words_of("text"))).select("place", "hashes")
+    return variant_blocks(normalised(lines), block_words)
+
+
+def variant_blocks(variants: DataFrame, block_words: int) -> DataFrame:
+    """Like :func:`line_blocks`, for lines that are already :func:`normalised`."""
+    hashed = compute_once(variants, hashes=_word_hashes("text")).drop("text")
     hashes, slot, count = F.col("hashes"), F.col("slot"), F.size("hashes")
     extremes = (F.array_position(hashes, pick(hashes)) - 1 for pick in (F.array_min, F.array_max))
-    pivots = F.array(*extremes).cast("array<int>")
-    keyed = compute_once(hashed.where(count > 0), variant=F.xxhash64(hashes), pivots=pivots)
+    keyed = compute_once(hashed, pivots=F.array(*(place.cast("int") for place in extremes)))
 
     # Even slots count from the start and odd ones from the end; -2 and -1 lie around the pivots.
     slots = F.sequence(F.lit(-2), F.ceil(count / block_words).cast("int") - 1)
@@ -70,20 +86,31 @@ def line_blocks(lines: DataFrame, block_words: int) -> DataFrame:
 
 def line_summaries(texts: DataFrame, longs: int) -> DataFrame:
     """The ``length`` and ``summary`` of each ``variant``, given its normalised ``text``."""
-    distinct = F.array_distinct(_hashes(F.split("text", " ")))
-    measured = compute_once(texts, length=F.length("text"))
-    words = measured.select("variant", "length", F.explode(distinct).alias("word"))
-    seeded = words.withColumn("seed", F.explode(F.lit(list(range(longs)))))
+    # A text is shorter than its counters, so it is shuffled and they are not.
+    measured = compute_once(texts.repartition("variant"), length=F.length("text"))
+    hashed = compute_once(measured, hashes=_word_hashes("text"))
+    distinct = compute_once(hashed, words=F.array_distinct("hashes"))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(_BATCH_WORDS))
+    batch = F.slice("words", "start", _BATCH_WORDS).alias("batch")
+    batches = distinct.withColumn("start", F.explode(starts)).select("variant", "length", batch)
+    sized = batches.withColumn("voters", F.size("batch") * _LANES)
+    seeded = sized.withColumn("seed", F.explode(F.lit(list(range(longs)))))
+    words = (F.get("batch", number) for number in range(_BATCH_WORDS))
+    votes = [F.when(word.isNull(), 0).otherwise(F.xxhash64(word, "seed")) for word in words]
+    tallied, digits = _tally(seeded, votes)
 
     def majority(shift: int) -> Column:
         """Four bits of a long. Each word votes plus or minus one in each lane of a sum."""
-        lead = F.sum(2 * F.shiftright("hash", shift).bitwiseAND(_LANES) - _LANES)
+        lanes = (F.shiftright(digit, shift).bitwiseAND(_LANES) for digit in digits)
+        twice = reduce(_either, (F.shiftleft(lane, n) for n, lane in enumerate(lanes, start=1)))
+        lead = F.sum(twice - F.col("voters"))
         is_ahead = F.shiftright(lead + (2**14 - 1) * _LANES, 14).bitwiseAND(_LANES)
         return F.shiftleft(is_ahead, shift)
 
-    voters = seeded.withColumn("hash", F.xxhash64("word", "seed")).groupBy("variant", "length", "seed")
-    voted = voters.agg(reduce(_either, map(majority, range(16))).alias("bits"))
-    parts = (F.max(F.when(F.col("seed") == n, F.col("bits"))).alias(f"bits{n}") for n in range(longs))
+    bits = reduce(_either, map(majority, range(16))).alias("bits")
+    voted = tallied.groupBy("variant", "length", "seed").agg(bits)
+    seed = F.col("seed")
+    parts = (F.max(F.when(seed == n, F.col("bits"))).alias(f"bits{n}") for n in range(longs))
     return voted.groupBy("variant", "length").agg(F.struct(*parts).alias("summary"))
 
 
@@ -92,8 +119,32 @@ def bits_apart(summary: Column, other: Column, longs: int) -> Column:
     return sum(F.bit_count(summary[name].bitwiseXOR(other[name])) for name in names)
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+
+
+def _tally(df: DataFrame, votes: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+    """Count how many of ``2**n - 1`` longs have each bit set, for all 64 bits at once.
+
+    Gives the ``n`` binary digits of the counts, lowest first, and a frame to read them from.
+    """
+
+    def named(*values: Column) -> list[Column]:
+        nonlocal df
+        names = [f"_tally{len(df.columns) + number}" for number in range(len(values))]
+        df = df.withColumns(dict(zip(names, values, strict=True)))
+        return [F.col(name) for name in names]
+
+    digits, addends = [], named(*votes)
+    while addends:
+        carries = []
+        while len(addends) > 1:
+            a, b, c, *addends = addends
+            total, carry = named(a.bitwiseXOR(b).bitwiseXOR(c), _majority([a, b, c]))
+            addends.append(total)
+            carries.append(carry)
+        digits, addends = digits + addends, carries
+    return df, digits
 
 
 def _either(bits: Column, more: Column) -> Column:

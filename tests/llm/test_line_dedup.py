@@ -3,14 +3,18 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.llm import line_dedup
 from evenkeel.llm.edit_similarity import similar_pairs
 from evenkeel.llm.line_dedup import LineSettings, dedup_lines
-from evenkeel.llm.line_fingerprints import line_blocks
+from evenkeel.llm.line_fingerprints import line_blocks, line_summaries, normalised
+from evenkeel.llm.repeats import repeated_hashes
+from evenkeel.sources import workspace
 from tests.llm import plain
-from tests.llm.corpus import DOCS, edited, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose, table_rows, with_clashing_columns
 from tests.support.frames import frame, rows_of
+from tests.support.plans import counted_rows
 
 
 def test_one_occurrence_per_connected_group_equals_brute_force(scattered):
@@ -240,6 +244,52 @@ def test_one_block_stands_for_all_that_hold_the_same_lines(scattered):
     assert rows_of(sharers.rows) == [(1, 11), (1, 22), (3, 11), (3, 22), (3, 47)]
 
 
+def test_blocks_that_nobody_shares_are_not_shuffled_one_by_one(spark, tmp_path):
+    lines, words = 100, 2000
+    docs = frame(spark, DOCS, [(seed, prose(seed, words)) for seed in range(lines)])
+    with counted_rows(spark, tmp_path) as rows:
+        removed = rows_of(dedup_lines(docs), "removed_lines")
+    assert removed == [([],)] * lines
+    assert rows["shuffled"] < 0.1 * lines * words / LineSettings().block_words
+
+
+@pytest.mark.parametrize("bucket_hashes", [8, 256, 100_000])
+def test_repeated_hashes_are_each_found_once(scattered, bucket_hashes):
+    draw = random.Random(6)
+    counts = {draw.getrandbits(64) - 2**63: draw.choice([1, 1, 1, 2, 3, 30]) for _ in range(900)}
+    counts |= {-(2**63): 2, 0: 5000, 2**63 - 1: 2}
+    hashes = [(value,) for value in Counter(counts).elements()]
+    draw.shuffle(hashes)
+    table = workspace.store(frame(scattered, "hash bigint", hashes))
+    expected = sorted((value,) for value, count in counts.items() if count > 1)
+    assert rows_of(repeated_hashes(table, "hash", bucket_hashes).rows) == expected
+
+
+def test_a_normalised_line_is_its_words_in_any_script(spark):
+    # Made up for the test: every early character beside spaces, and a long line of mixed scripts.
+    texts = [f" {c}a{c} {c}  b {c}{c}c {c} " for c in map(chr, range(0x3100))]
+    texts += [*ODD_TEXTS, "aя é語 " * 50_000]
+    lines = frame(spark, "place int, text string", enumerate(texts))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    expected = lines.withColumn("text", F.array_join(words, " ")).where("text != ''")
+    assert rows_of(normalised(lines), "place", "text") == rows_of(expected)
+
+
+def test_each_summary_bit_is_the_majority_of_the_distinct_words(spark):
+    def majority(votes):
+        return sum(1 << n for n in range(64) if 2 * sum(v >> n & 1 for v in votes) > len(votes))
+
+    rows = [(size, " ".join([prose(size, size)] * 2)) for size in [*range(1, 48), 3000]]
+    texts = frame(spark, "variant bigint, text string", rows)
+    words = "array_distinct(split(text, ' '))"
+    hashes = (f"transform({words}, w -> xxhash64(xxhash64(w), {n})) AS v{n}" for n in range(4))
+    voters = rows_of(texts.selectExpr("variant", *hashes))
+    found = rows_of(line_summaries(texts, 4).select("variant", "summary.*"))
+    assert [[bits % 2**64 for bits in summary] for _, *summary in found] == [
+        [majority(votes) for votes in longs] for _, *longs in voters
+    ]
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="multiple of 64"):
         LineSettings(summary_bits=100)
